@@ -1,0 +1,103 @@
+"""Jobs that start from the text of CSV files, kept line by line in ``claim_file_lines``."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimloom.functions import measures as M
+from claimloom.jobs import reporting
+from claimloom.jobs.exports import export_deliveries
+from claimloom.jobs.load import Load, Steps
+from claimloom.jobs.staging import Delivery, delivered_files, stage
+from claimloom.model import CALENDAR, FACTS, FILE_LINES, VEHICLE
+from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.claim_csv import count_data_rows, parse_line_table, report_row_counts
+from claimloom.sources.literals import literal_rows
+from claimloom.sources.scratch import scratch_folder
+from claimloom.sources.versioned import VersionedFolder
+from claimloom.sources.warehouse import Warehouse
+
+
+def csv_extract_claims(spark: SparkSession, source: Source, expected_rows: int | None = None) -> DataFrame:
+    """Every data line as 39 text columns with its position in its file; each file's size is logged."""
+    lines = open_tables(spark, source)[FILE_LINES]
+    report_row_counts(count_data_rows(lines), expected_rows)
+    return parse_line_table(lines)
+
+
+def csv_star_exports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write each exportable file to ``output`` as seven cleaned CSV tables, replacing the last export.
+
+    One row per file gives its status and, read back from the exports, its control figures. An export
+    needs only sound lines, dates and unique policy numbers; other gaps are exported as they are.
+    """
+    lines = open_tables(spark, source)[FILE_LINES]
+    staging = VersionedFolder(spark, scratch_folder(spark, "staging"))
+    deliveries = stage(staging, parse_line_table(lines), delivered_files(lines)).values()
+    statuses = {delivery.source_file: _export_status(delivery) for delivery in deliveries}
+
+    folder = VersionedFolder(spark, output or scratch_folder(spark, "exports"))
+    exported = export_deliveries(folder, [d for d in deliveries if statuses[d.source_file] == "exported"]).tables
+    days = exported[CALENDAR.name].read(spark).groupBy("source_file").agg(F.count("*").alias("date_rows"))
+    facts = (
+        exported[FACTS.name]
+        .read(spark)
+        .groupBy("source_file")
+        .agg(
+            M.claims().alias("claim_rows"),
+            M.total("total_claim_amount").alias("total_claim_amount"),
+            M.fraud_claims().alias("fraud_claims"),
+        )
+    )
+    return (
+        literal_rows(spark, statuses.items(), "source_file string, status string")
+        .join(facts.join(days, "source_file"), "source_file", "left")
+        .select("source_file", "status", "claim_rows", "date_rows", "total_claim_amount", "fraud_claims")
+    )
+
+
+def csv_warehouse_first_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Build a new warehouse in ``output`` from all files, and return its facts with their risk scores.
+
+    There may be many files, so they share one merge and one commit, each with its own logged run.
+    """
+    lines = open_tables(spark, source)[FILE_LINES]
+    warehouse = Warehouse.create(spark, output or scratch_folder(spark, "warehouse"))
+    files = delivered_files(lines)
+    read = partial(stage, warehouse.core, parse_line_table(lines), files)
+    load = Load(warehouse, files, read, steps=Steps.ALL & ~Steps.EXPORT).run()
+    if load.committed is None:
+        reporting.refresh(warehouse, warehouse.core.current())
+
+    tables = warehouse.tables()
+    scores = warehouse.reporting.read(f"{reporting.MARTS_LAYER}.fraud_risk_score")
+    return (
+        tables.claims_with(VEHICLE)
+        .join(scores.select("claim_key", "incident_state", "risk_score", "risk_band"), "claim_key")
+        .join(tables[CALENDAR], F.expr("incident_date_key = date_key"))
+        .selectExpr(
+            *FACTS.identifiers,
+            "policy_number",
+            "last_file AS source_file",
+            "full_date AS incident_date",
+            "incident_state",
+            "auto_make",
+            "total_claim_amount",
+            "fraud_reported_flag",
+            "risk_score",
+            "risk_band",
+        )
+    )
+
+
+def _export_status(delivery: Delivery) -> str:
+    obstacles = {
+        "empty": delivery.row_count == 0,
+        "malformed": delivery.malformed_rows,
+        "bad_date": delivery.undated_rows,
+        "duplicate": delivery.duplicate_rows,
+    }
+    return next((status for status, applies in obstacles.items() if applies), "exported")

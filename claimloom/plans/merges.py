@@ -1,0 +1,204 @@
+"""What the waiting deliveries do to the warehouse, table by table.
+
+The ``merge_*`` jobs apply every accepted file of ``raw_claims``, in name order, to the stored tables
+and write the outcome to ``output``, leaving the stored tables as they are. ``load_action`` tells for
+each row whether it was inserted, updated by any file, delivered unchanged or not in the source.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimloom.concurrency import run_together
+from claimloom.jobs.load import Load, Steps
+from claimloom.jobs.merging import merge_calendar, merge_keyed_tables, require_sound_keys
+from claimloom.jobs.staging import delivered_files, stage
+from claimloom.model import (
+    CALENDAR,
+    CLAIM_COLUMNS,
+    CUSTOMER,
+    DERIVED_COLUMNS,
+    FACTS,
+    INCIDENT,
+    KEYED_TABLES,
+    LINEAGE_COLUMNS,
+    POLICY,
+    RAW_CLAIMS,
+    RUN_EVENTS,
+    VEHICLE,
+    KeyedTable,
+)
+from claimloom.operators.cleaning import clean, with_derived_columns, with_features
+from claimloom.operators.merge import resolve_keys, upsert
+from claimloom.operators.run_events import table_counts
+from claimloom.operators.scoring import scored_claims
+from claimloom.operators.validation import verdicts
+from claimloom.sources.catalog import Source, open_tables, working_warehouse
+from claimloom.sources.literals import literal_rows
+from claimloom.sources.scratch import materialize, scratch_folder
+from claimloom.sources.tables import Tables
+from claimloom.sources.versioned import VersionedFolder
+
+
+class _Accepted(NamedTuple):
+    """The cleaned rows of the accepted files, and the days that each of them spans."""
+
+    rows: DataFrame
+    spans: DataFrame
+
+
+def merge_dim_date(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Extend the calendar with every day that a delivery spans, and return the days that were new."""
+    tables, folder = open_tables(spark, source), _output_folder(spark, output)
+    base = folder.current()
+    calendar = merge_calendar(folder, tables, _accepted(spark, tables).spans)
+    folder.commit(base, {**base.tables, CALENDAR.name: calendar})
+    return calendar.read(spark).where("source_file IS NOT NULL")
+
+
+def merge_dim_customer(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The customer dimension after the merge, with each customer's age group."""
+    first = ("customer_key", "policy_number", "age", "age_group")
+    return _merged(spark, source, output, CUSTOMER).selectExpr(*first, f"* EXCEPT ({', '.join(first)})")
+
+
+def merge_dim_policy(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The policy dimension after the merge, with each policy's tenure in years and as a cohort."""
+    return _merged(spark, source, output, POLICY)
+
+
+def merge_dim_incident(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The incident dimension after the merge, with the time of day next to each hour."""
+    last = ("property_damage", "police_report_available", "load_action")
+    return _merged(spark, source, output, INCIDENT).selectExpr(f"* EXCEPT ({', '.join(last)})", *last)
+
+
+def merge_dim_vehicle(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The vehicle dimension after the merge, with each delivered vehicle's age at its incident."""
+    return _merged(spark, source, output, VEHICLE)
+
+
+def merge_fact_claims(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The facts after the merge. The dimensions are merged and written with them, and keys are checked."""
+    return _merged(spark, source, output, FACTS)
+
+
+def merge_table_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load all deliveries into the warehouse ``output`` in one commit, and return what each run logged:
+    per table, the rows inserted, updated and left unchanged against the state the files before it left.
+    """
+    raw = open_tables(spark, source)[RAW_CLAIMS]
+    warehouse = working_warehouse(spark, source, output)
+    load = Load(warehouse, delivered_files(raw), lambda: stage(warehouse.core, raw), steps=Steps.NONE).run()
+    events = warehouse.tables()[RUN_EVENTS].where(F.col("run_id").isin(load.run_ids))
+    return table_counts(events).select("source_file", "table_name", "inserted", "updated", "unchanged")
+
+
+def claims_not_in_source(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored claims that the latest delivery lacks, with how many files hold each and which last did.
+
+    Such claims are reported and never deleted. Refused files count like any other.
+    """
+    tables = open_tables(spark, source)
+    raw = tables[RAW_CLAIMS]
+    seen = (
+        clean(raw)
+        .groupBy("policy_number")
+        .agg(F.count_distinct("source_file").alias("files_seen"), F.expr("max(DISTINCT source_file) AS last_seen_file"))
+    )
+    latest_file = raw.agg(F.max("source_file")).scalar()
+    return (
+        tables[FACTS]
+        .join(seen, "policy_number", "left")
+        .where(F.isnull("last_seen_file") | (F.col("last_seen_file") != latest_file))
+        .select("claim_key", "claim_id", "policy_number", "total_claim_amount", "files_seen", "last_seen_file")
+        .fillna({"files_seen": 0})
+    )
+
+
+def delivery_change_preview(spark: SparkSession, source: Source) -> DataFrame:
+    """Per delivery, table and column: how many of its rows differ from what is stored now.
+
+    Nothing is merged, and refused files count too, so one policy may fill much of a file. Each
+    table is a join of its own between two plain scans, the shape in which Spark splits a hot key.
+    """
+    tables = open_tables(spark, source)
+    delivered = clean(tables[RAW_CLAIMS]).alias("new")
+
+    def changes(table: KeyedTable) -> DataFrame:
+        columns = [name for name in table.tracked if name in CLAIM_COLUMNS]
+        changed = ", ".join(f"'{name}', count_if(NOT new.{name} <=> old.{name})" for name in columns)
+        return (
+            delivered.join(tables[table].alias("old"), "policy_number")
+            .groupBy("source_file")
+            .agg(F.expr("count(*) AS rows_compared"), F.expr(f"map({changed}) AS changed"))
+            .selectExpr("*", f"'{table.name}' AS table_name", "explode(changed) AS (column_name, rows_changed)")
+            .select("source_file", "table_name", "column_name", "rows_compared", "rows_changed")
+        )
+
+    return reduce(DataFrame.unionByName, map(changes, KEYED_TABLES))
+
+
+def risk_band_shift_after_load(spark: SparkSession, source: Source) -> DataFrame:
+    """How loading the deliveries would move claims between risk bands.
+
+    Corrections and new claims also shift the portfolio's threshold, so even an undelivered claim
+    can move. 'Unscored' facts lack a dimension row; 'New' ones are not stored yet.
+    """
+    tables = open_tables(spark, source)
+    before, after = run_together(
+        spark,
+        lambda: scored_claims(tables, "claim_key", how="left"),
+        lambda: scored_claims(_scoring_tables_after_load(spark, tables), "claim_key", "total_claim_amount", how="left"),
+    )
+    band = "coalesce(risk_band, 'Unscored')"
+    return (
+        after.selectExpr("claim_key", "total_claim_amount", f"{band} AS band_after")
+        .join(before.selectExpr("claim_key", f"{band} AS band_before"), "claim_key", "left")
+        .fillna({"band_before": "New"})
+        .groupBy("band_before", "band_after")
+        .agg(F.count("*").alias("claims"), F.sum("total_claim_amount").alias("total_claim_amount"))
+    )
+
+
+def _scoring_tables_after_load(spark: SparkSession, stored: Tables) -> Tables:
+    """The merged facts, policies and incidents, with no more columns than the score needs."""
+    narrow = (
+        FACTS.narrowed("policy_key", "incident_key", "total_claim_amount", "policy_annual_premium"),
+        POLICY.narrowed("months_as_customer"),
+        INCIDENT.narrowed("incident_type", "incident_severity"),
+    )
+    delivered = _accepted(spark, stored).rows
+    keys = materialize(resolve_keys(delivered, stored, narrow), "keys")
+    return open_tables(spark, {table.name: upsert(table, stored[table], delivered, keys) for table in narrow})
+
+
+def _accepted(spark: SparkSession, tables: Tables) -> _Accepted:
+    rows = with_features(clean(tables[RAW_CLAIMS]))
+    accepted = verdicts(rows).where("accepted").select("source_file", "first_day", "last_day")
+    spans = accepted.collect()
+    return _Accepted(
+        rows.where(F.col("source_file").isin([span.source_file for span in spans])),
+        literal_rows(spark, spans, accepted.schema.toDDL()),
+    )
+
+
+def _merged(spark: SparkSession, source: Source, output: str | None, table: KeyedTable) -> DataFrame:
+    tables, folder = open_tables(spark, source), _output_folder(spark, output)
+    base = folder.current()
+    needed = KEYED_TABLES if table is FACTS else (table,)
+    written = merge_keyed_tables(folder, tables, _accepted(spark, tables).rows, needed)
+    merged = {each: stored.read(spark) for each, stored in written.items()}
+    if table is FACTS:
+        require_sound_keys(merged)
+    folder.commit(base, {**base.tables, **{each.name: stored for each, stored in written.items()}})
+    own = (name for name in table.columns if name not in LINEAGE_COLUMNS)
+    return with_derived_columns(table, merged[table]).selectExpr(*own, *DERIVED_COLUMNS.get(table, ()), "load_action")
+
+
+def _output_folder(spark: SparkSession, output: str | None) -> VersionedFolder:
+    return VersionedFolder(spark, output or scratch_folder(spark, "merged"))

@@ -1,0 +1,45 @@
+"""Fitted models, to test the hand-made score against."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.functions.measures import IS_FRAUD
+from claimloom.operators.fraud_model import PENALTY, FraudModel, model_inputs
+from claimloom.operators.logistic import Cells
+from claimloom.operators.scoring import FLAGS, RULES, scored_claims
+from claimloom.plans.risk import HOLDOUT_START
+from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.literals import literal_rows
+from claimloom.sources.scratch import materialize, scratch_folder
+from claimloom.sources.versioned import VersionedFolder
+
+
+def risk_weights_fitted(spark: SparkSession, source: Source) -> DataFrame:
+    """The logistic weight of each rule and the intercept, next to the points that were chosen by hand."""
+    cells = Cells.count(scored_claims(open_tables(spark, source), "fraud_reported_flag"), FLAGS, IS_FRAUD)
+    terms = ("intercept", *FLAGS)
+    rows = zip(
+        terms,
+        cells.fit(PENALTY) or [None] * len(terms),
+        (cells.sizes @ cells.design).tolist(),
+        (cells.positives @ cells.design).tolist(),
+        (None, *(rule.points for rule in RULES)),
+        strict=True,
+    )
+    ddl = "term string, coefficient double, claims bigint, fraud_claims bigint, rule_points int"
+    return literal_rows(spark, rows, ddl)
+
+
+def fraud_model_holdout(
+    spark: SparkSession, source: Source, output: str | None = None, holdout_start: int = HOLDOUT_START
+) -> DataFrame:
+    """Train on earlier claims, save the model in ``output``, and give each later claim a probability."""
+    held_out = f"incident_date_key >= {holdout_start:d} AS held_out"
+    inputs = materialize(
+        model_inputs(open_tables(spark, source), "claim_key", "fraud_reported_flag", held_out), "model-inputs"
+    )
+    folder = VersionedFolder(spark, output or scratch_folder(spark, "fraud-model"))
+    FraudModel.train(inputs.where("NOT held_out")).save(folder)
+    scored = FraudModel.load(folder).predict(inputs.where("held_out"))
+    return scored.select("claim_key", "fraud_reported_flag", "fraud_probability")

@@ -1,0 +1,39 @@
+"""Publishing the reporting layer on its own, outside a load."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.jobs.reporting import publish
+from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.scratch import scratch_folder
+from claimloom.sources.versioned import VersionedFolder
+
+# How many claims a row of each aggregated result stands for. In the others a row is a claim.
+_CLAIMS_PER_ROW = {
+    "mart_claim_summary_by_state": "total_claims",
+    "mart_fraud_risk_factors": "total_claims",
+    "mart_vehicle_loss_profile": "total_claims",
+    "mart_customer_demographics": "total_claims",
+    "mart_claims_to_premium": "total_policies_claimed",
+    "outlier_fraud_metrics": "true_positive + false_positive + false_negative + true_negative",
+}
+
+
+def reporting_layer_publish(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Publish the ten results to ``output``, and return each one's size and coverage as a reader finds it."""
+    folder = VersionedFolder(spark, output or scratch_folder(spark, "reporting"))
+    summaries = []
+    for published_name, table in publish(folder, open_tables(spark, source)).tables.items():
+        layer, _, name = published_name.partition(".")
+        summaries.append(
+            table.read(spark).selectExpr(
+                f"'{name}' AS result_name",
+                f"'{layer}' AS layer",
+                "count(*) AS row_count",
+                f"coalesce(sum({_CLAIMS_PER_ROW.get(name, 1)}), 0) AS claims_covered",
+            )
+        )
+    return reduce(DataFrame.unionByName, summaries)

@@ -1,0 +1,53 @@
+"""The streams as catch-up jobs: each takes what has arrived, stops, and returns its output table.
+
+``source`` is a folder of tables. Given the same ``output`` again, a job takes only the files that
+have been added since. To keep a stream running instead, use ``start`` in ``claimloom.streaming``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.model import FACTS, QUALITY_AUDIT, RAW_CLAIMS, RUN_EVENTS
+from claimloom.operators.scoring import multiple_threshold, scoring_inputs
+from claimloom.sources.catalog import open_tables, stream_table
+from claimloom.sources.scratch import materialize, scratch_folder
+from claimloom.streaming import arrival_quality, daily_totals, duplicate_alerts, quality_alerts, risk_triage
+
+
+def stream_arrival_quality(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Volume, missing keys, sentinels and 'None' authorities per delivery and hour of arrival."""
+    output = output or scratch_folder(spark, "arrival-quality")
+    arrival_quality.start(stream_table(spark, source, RAW_CLAIMS), output).awaitTermination()
+    return arrival_quality.read(spark, output)
+
+
+def stream_daily_claim_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Claims, loss and fraud per incident day and state, counting each policy by its latest row."""
+    output = output or scratch_folder(spark, "daily-totals")
+    daily_totals.start(stream_table(spark, source, RAW_CLAIMS), output).awaitTermination()
+    return daily_totals.read(spark, output)
+
+
+def stream_duplicate_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The policy numbers that have arrived more than once within a delivery, and when."""
+    output = output or scratch_folder(spark, "duplicate-alerts")
+    duplicate_alerts.start(stream_table(spark, source, RAW_CLAIMS), output).awaitTermination()
+    return duplicate_alerts.read(spark, output)
+
+
+def stream_risk_triage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Arriving rows that reach the High band against the threshold of the stored portfolio."""
+    output = output or scratch_folder(spark, "risk-triage")
+    tables = open_tables(spark, source)
+    threshold = multiple_threshold(materialize(scoring_inputs(tables).select("multiple"), "multiples"))
+    risk_triage.start(stream_table(spark, source, RAW_CLAIMS), tables[FACTS], threshold, output).awaitTermination()
+    return risk_triage.read(spark, output)
+
+
+def stream_quality_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Critical check failures found within an hour of their run's commit."""
+    output = output or scratch_folder(spark, "quality-alerts")
+    events, audit = (stream_table(spark, source, table) for table in (RUN_EVENTS, QUALITY_AUDIT))
+    quality_alerts.start(events, audit, output).awaitTermination()
+    return quality_alerts.read(spark, output)
