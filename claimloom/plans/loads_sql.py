@@ -1,0 +1,77 @@
+"""What the load job leaves behind, as DuckDB SQL."""
+
+from claimloom.plans.intake_sql import STAGING
+from claimloom.plans.merges_sql import MERGE
+from claimloom.plans.shared_sql import FRAUD, FRAUD_RATE_PCT, average, quotient, total
+
+# The logged runs without their ids, which are new each time.
+INCREMENTAL_RUNS = f"""
+WITH {MERGE}
+SELECT v.source_file, 'incremental' AS mode, if(v.accepted, 'SUCCESS', 'FAILED') AS status,
+       if(v.accepted, row_count, NULL) AS rows_extracted, inserted AS fact_inserted, updated AS fact_updated,
+       unchanged AS fact_unchanged,
+       ((SELECT count(*) FROM fact_claims) + sum(inserted) OVER (ORDER BY v.source_file) - rows_extracted)::BIGINT
+           AS not_in_source,
+       duplicate_rows AS rejected_rows
+FROM verdicts v LEFT JOIN table_counts c ON c.source_file = v.source_file AND table_name = 'fact_claims'
+"""
+
+WAREHOUSE_FULL_REFRESH = f"""
+WITH {STAGING}
+SELECT source_row_number AS claim_key, 'CLM-' || (10000 + claim_key) AS claim_id, policy_number,
+       claim_key AS customer_key, claim_key AS policy_key, claim_key AS incident_key, claim_key AS vehicle_key,
+       incident_date_key, policy_bind_date_key, total_claim_amount, policy_annual_premium, fraud_reported_flag
+FROM accepted
+WHERE source_file = (SELECT max(source_file) FROM accepted)
+"""
+
+_SIZES = ", ".join(
+    f"""(SELECT count(*) FROM dim_{name})
+        + (SELECT sum(inserted)::BIGINT FROM table_counts c WHERE table_name = 'dim_{name}' AND c.source_file <= loaded)
+        AS {name}_rows"""
+    for name in ("date", "customer", "policy", "incident", "vehicle")
+)
+
+WAREHOUSE_RECONCILE = f"""
+WITH {MERGE},
+sizes AS (
+    SELECT *, {_SIZES} FROM (SELECT source_file AS loaded, count(*) AS staging_rows FROM accepted GROUP BY 1)
+), states AS (
+    SELECT * FROM sizes JOIN fact_claims_history ON coalesce(source_file, '') <= loaded
+    QUALIFY row_number() OVER (PARTITION BY loaded, policy_number ORDER BY source_file DESC NULLS LAST) = 1
+)
+SELECT loaded AS source_file, staging_rows, date_rows, customer_rows, policy_rows, incident_rows, vehicle_rows,
+       count(*) AS fact_rows, count(*) FILTER (states.source_file = loaded) AS matched_claims,
+       matched_claims = staging_rows
+           AND least(customer_rows, policy_rows, incident_rows, vehicle_rows) >= staging_rows AS reconciled,
+       {total("total_claim_amount")} AS total_incurred, {average("total_claim_amount")} AS avg_claim,
+       {FRAUD} AS fraud_claims, {FRAUD_RATE_PCT} AS fraud_rate_pct,
+       {quotient("sum(total_claim_amount)", "sum(policy_annual_premium)", 22, 2)} AS claims_to_premium_multiple
+FROM states
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
+WAREHOUSE_RESTART_AFTER_STOP = f"""
+WITH {MERGE},
+last_load AS (
+    SELECT * FROM table_counts WHERE table_name = 'fact_claims' ORDER BY source_file DESC LIMIT 1
+), earlier_facts AS (
+    SELECT claim_key, h.total_claim_amount
+    FROM fact_claims_history h JOIN facts USING (policy_number)
+    WHERE h.source_file IS DISTINCT FROM (SELECT source_file FROM last_load)
+    QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY h.source_file DESC NULLS LAST) = 1
+), visible AS (
+    SELECT [1] AS attempts, count(*) AS fact_rows, max(claim_key) AS max_claim_key,
+           {total("total_claim_amount")} AS total_claim_amount
+    FROM earlier_facts
+    UNION ALL
+    SELECT [2, 3], count(*), max(claim_key), {total("total_claim_amount")} FROM facts
+), runs AS (
+    SELECT unnest([1, 2, 3]) AS attempt, source_file, unnest(['RUNNING', 'SUCCESS', 'SUCCESS']) AS status,
+           unnest([NULL, inserted, 0]) AS fact_inserted, unnest([NULL, updated, 0]) AS fact_updated,
+           unnest([NULL, unchanged, inserted + updated + unchanged]) AS fact_unchanged
+    FROM last_load
+)
+SELECT * EXCLUDE (attempts), if(attempt = 3, 14, 0)::BIGINT AS audit_rows
+FROM runs JOIN visible ON list_contains(attempts, attempt)
+"""

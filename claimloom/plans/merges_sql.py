@@ -1,0 +1,171 @@
+"""The merges as DuckDB SQL: each table's history is the stored row followed by the delivered ones."""
+
+from claimloom.plans.intake_sql import STAGING
+from claimloom.plans.risk_sql import scored
+from claimloom.plans.shared_sql import AGE_GROUP, TENURE_GROUP, TIME_WINDOW, quotient, stored_multiple, total
+
+_AMOUNTS = """total_claim_amount, injury_claim, property_claim, vehicle_claim, policy_annual_premium, policy_deductible,
+    umbrella_limit, capital_gains, capital_loss, number_of_vehicles_involved, bodily_injuries, witnesses"""
+_INSURED = """insured_sex, insured_education_level, insured_occupation, insured_hobbies, insured_relationship,
+    insured_zip"""
+_CIRCUMSTANCES = """incident_type, collision_type, incident_severity, authorities_contacted, incident_state,
+    incident_city, incident_location, incident_hour_of_the_day"""
+
+# The columns that each table shares with a cleaned row.
+_SHARED = {
+    "dim_customer": f"age, {_INSURED}",
+    "dim_policy": """policy_bind_date, policy_state, policy_csl, policy_deductible, policy_annual_premium,
+        months_as_customer""",
+    "dim_incident": f"{_CIRCUMSTANCES}, property_damage, police_report_available",
+    "dim_vehicle": "auto_make, auto_model, auto_year",
+    "fact_claims": _AMOUNTS,
+}
+_FACT_VALUES = f"""incident_date_key, policy_bind_date_key, customer_key, policy_key, incident_key, vehicle_key,
+    {_AMOUNTS}, fraud_reported_flag, fraud_reported_desc"""
+_DIMENSION_KEYS = {f"dim_{name}": f"{name}_key" for name in ("customer", "policy", "incident", "vehicle")}
+
+
+def _merge(table: str, key: str, values: str, delivered: str = "accepted") -> str:
+    return f"""
+{table}_history AS (
+    SELECT *, CASE WHEN source_file IS NULL THEN 'stored' WHEN row_number() OVER history = 1 THEN 'inserted'
+                   WHEN row({values}) = lag(row({values})) OVER history THEN 'unchanged' ELSE 'updated' END AS action
+    FROM (
+        SELECT policy_number, {key} AS stored_key, {values} FROM {table}
+        UNION ALL BY NAME
+        SELECT policy_number, source_file, line_id, incident_date, {values} FROM {delivered}
+    )
+    WINDOW history AS (PARTITION BY policy_number ORDER BY source_file NULLS FIRST)
+), {table}_merged AS (
+    SELECT *, coalesce(max(stored_key) OVER policy, coalesce(max(stored_key) OVER (), 0) + arrival) AS {key},
+           count(*) FILTER (action = 'updated') OVER policy AS times_updated,
+           min(source_file) OVER policy AS first_file,
+           CASE WHEN arrival > 0 THEN 'inserted' WHEN action = 'stored' THEN 'not_in_source'
+                WHEN times_updated > 0 THEN 'updated' ELSE 'unchanged' END AS load_action
+    FROM {table}_history LEFT JOIN (
+        SELECT policy_number, row_number() OVER (ORDER BY source_file, line_id) AS arrival
+        FROM {table}_history WHERE action = 'inserted'
+    ) USING (policy_number)
+    WINDOW policy AS (PARTITION BY policy_number)
+    QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY source_file DESC NULLS LAST) = 1
+)"""
+
+
+_WITH_KEYS = "accepted " + " ".join(
+    f"JOIN (SELECT policy_number, {key} FROM {table}_merged) USING (policy_number)"
+    for table, key in _DIMENSION_KEYS.items()
+)
+_ACTIONS = " UNION ALL ".join(
+    f"SELECT source_file, '{table}' AS table_name, action FROM {table}_history" for table in (*_SHARED, "dim_date")
+)
+
+# Common table expressions for every table's history and outcome, and for the counts per file.
+MERGE = rf"""{STAGING},
+{", ".join(_merge(table, key, _SHARED[table]) for table, key in _DIMENSION_KEYS.items())},
+{_merge("fact_claims", "claim_key", _FACT_VALUES, _WITH_KEYS)},
+facts AS (
+    SELECT m.*, coalesce(claim_id, 'CLM-' || (arrival + (
+        SELECT coalesce(max(claim_id[5:]::HUGEINT), 10000) FROM fact_claims WHERE claim_id SIMILAR TO 'CLM-[0-9]+'
+    ))) AS claim_id
+    FROM fact_claims_merged m LEFT JOIN fact_claims USING (policy_number)
+), days AS (
+    SELECT source_file,
+           unnest(generate_series(min(least(policy_bind_date, incident_date)),
+                                  max(greatest(policy_bind_date, incident_date)), INTERVAL 1 DAY))::DATE AS full_date
+    FROM accepted
+    GROUP BY source_file
+), dim_date_history AS (
+    SELECT *, if(source_file = min(source_file) OVER (PARTITION BY full_date)
+                 AND strftime(days.full_date, '%Y%m%d')::BIGINT NOT IN (SELECT date_key FROM dim_date),
+                 'inserted', 'unchanged') AS action
+    FROM days
+), table_counts AS (
+    SELECT source_file, table_name, count(*) FILTER (action = 'inserted') AS inserted,
+           count(*) FILTER (action = 'updated') AS updated, count(*) FILTER (action = 'unchanged') AS unchanged
+    FROM ({_ACTIONS})
+    WHERE source_file IS NOT NULL
+    GROUP BY 1, 2
+)"""
+
+MERGE_DIM_DATE = f"""
+WITH {MERGE}
+SELECT strftime(full_date, '%Y%m%d')::BIGINT AS date_key, full_date, year(full_date)::INT AS year,
+       quarter(full_date)::INT AS quarter, month(full_date)::INT AS month, monthname(full_date) AS month_name,
+       day(full_date)::INT AS day, isodow(full_date)::INT AS day_of_week, dayname(full_date) AS day_name,
+       isodow(full_date) > 5 AS is_weekend, source_file
+FROM dim_date_history
+WHERE action = 'inserted'
+"""
+
+MERGE_DIM_CUSTOMER = f"""
+WITH {MERGE}
+SELECT customer_key, policy_number, age, {AGE_GROUP} AS age_group, {_INSURED}, load_action FROM dim_customer_merged
+"""
+
+MERGE_DIM_POLICY = f"""
+WITH {MERGE}
+SELECT policy_key, policy_number, {_SHARED["dim_policy"]},
+       {quotient("months_as_customer::BIGINT", "12", 12, 2)} AS tenure_years, {TENURE_GROUP} AS tenure_group,
+       load_action
+FROM dim_policy_merged
+"""
+
+MERGE_DIM_INCIDENT = f"""
+WITH {MERGE}
+SELECT incident_key, policy_number, {_CIRCUMSTANCES}, {TIME_WINDOW} AS incident_time_window, property_damage,
+       police_report_available, load_action
+FROM dim_incident_merged
+"""
+
+MERGE_DIM_VEHICLE = f"""
+WITH {MERGE}
+SELECT vehicle_key, policy_number, auto_make, auto_model, auto_year,
+       year(incident_date) - auto_year AS vehicle_age_at_incident, load_action
+FROM dim_vehicle_merged
+"""
+
+MERGE_FACT_CLAIMS = f"""
+WITH {MERGE}
+SELECT claim_key, claim_id, policy_number, {_FACT_VALUES}, {stored_multiple("facts")} AS claims_to_premium_multiple,
+       load_action
+FROM facts
+"""
+
+MERGE_TABLE_COUNTS = f"WITH {MERGE} SELECT * FROM table_counts"
+
+CLAIMS_NOT_IN_SOURCE = """
+SELECT claim_key, claim_id, f.policy_number, f.total_claim_amount, count(DISTINCT source_file) AS files_seen,
+       max(source_file) AS last_seen_file
+FROM fact_claims f LEFT JOIN raw_claims r ON f.policy_number = coalesce(r.policy_number, 0)
+WHERE f.policy_number NOT IN (
+    SELECT coalesce(policy_number, 0) FROM raw_claims WHERE source_file = (SELECT max(source_file) FROM raw_claims)
+)
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def _compared(table: str) -> str:
+    columns = [column.strip() for column in _SHARED[table].split(",")]
+    differences = ", ".join(f"c.{column} IS DISTINCT FROM t.{column}" for column in columns)
+    return f"""
+    SELECT source_file, '{table}' AS table_name, unnest({columns}) AS column_name, unnest([{differences}]) AS differs
+    FROM cleaned c JOIN {table} t USING (policy_number)"""
+
+
+DELIVERY_CHANGE_PREVIEW = f"""
+WITH {STAGING}
+SELECT source_file, table_name, column_name, count(*) AS rows_compared, count(*) FILTER (differs) AS rows_changed
+FROM ({" UNION ALL ".join(map(_compared, _SHARED))})
+GROUP BY 1, 2, 3
+"""
+
+RISK_BAND_SHIFT_AFTER_LOAD = f"""
+WITH {MERGE}
+SELECT if(f.load_action = 'inserted', 'New', coalesce(earlier.risk_band, 'Unscored')) AS band_before,
+       coalesce(later.risk_band, 'Unscored') AS band_after, count(*) AS claims,
+       {total("f.total_claim_amount")} AS total_claim_amount
+FROM facts f
+LEFT JOIN {scored()} earlier USING (policy_number)
+LEFT JOIN {scored("facts", "dim_policy_merged", "dim_incident_merged")} later USING (policy_number)
+GROUP BY 1, 2
+"""

@@ -1,0 +1,76 @@
+"""Building blocks of the DuckDB statements in the ``*_sql`` modules.
+
+The statements use none of the library's code or constants and take the plainest route, with global
+windows and sorts, so that a mistake in the Spark jobs is not repeated in their test.
+"""
+
+from __future__ import annotations
+
+FRAUD = "count(*) FILTER (fraud_reported_flag = 1)"
+
+# Values that mean "no value" in a claim file.
+MISSING_MARKERS = """(
+    '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
+    'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan')"""
+
+AGE_GROUP = """CASE
+    WHEN age < 1 THEN NULL WHEN age < 25 THEN '<25' WHEN age < 35 THEN '25-34' WHEN age < 45 THEN '35-44'
+    WHEN age < 55 THEN '45-54' WHEN age <= 150 THEN '55+' END"""
+
+TENURE_GROUP = """CASE
+    WHEN months_as_customer < 0 THEN NULL WHEN months_as_customer < 24 THEN '<2 Years'
+    WHEN months_as_customer < 60 THEN '2-5 Years' WHEN months_as_customer < 120 THEN '5-10 Years'
+    WHEN months_as_customer < 240 THEN '10-20 Years' WHEN months_as_customer <= 1000 THEN '20+ Years' END"""
+
+TIME_WINDOW = """CASE
+    WHEN incident_hour_of_the_day BETWEEN 0 AND 5 THEN 'Night (00-06)'
+    WHEN incident_hour_of_the_day BETWEEN 6 AND 11 THEN 'Morning (06-12)'
+    WHEN incident_hour_of_the_day BETWEEN 12 AND 16 THEN 'Afternoon (12-17)' ELSE 'Evening (17-24)' END"""
+
+
+def strip(text: str) -> str:
+    """The text without surrounding Unicode white space."""
+    return rf"regexp_replace({text}, '^[\t-\r\x{{85}}\pZ]+|[\t-\r\x{{85}}\pZ]+$', '', 'g')"
+
+
+def quotient(numerator: str, denominator: str, precision: int, scale: int) -> str:
+    """The exact quotient of two amounts or counts, rounded half away from zero."""
+    top, bottom = _cents(numerator), f"nullif({_cents(denominator)}, 0)"
+    units = f"sign({top} * {bottom}) * ((2 * abs({top}) * {10**scale} + abs({bottom})) // (2 * abs({bottom})))"
+    return f"CAST({units} * {10**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"
+
+
+def percentage(part: str, whole: str, precision: int = 5) -> str:
+    """``part`` in percent of ``whole``, to two decimals."""
+    return quotient(f"100 * ({part})", whole, precision, 2)
+
+
+def average(value: str, scale: int = 2) -> str:
+    """The rounded mean; a BIGINT if it has no decimals."""
+    mean = quotient(f"sum({value})", "count(*)", 12, scale)
+    return mean if scale else f"{mean}::BIGINT"
+
+
+def total(amount: str) -> str:
+    """The sum of an amount."""
+    return f"sum({amount})::DECIMAL(22,2)"
+
+
+def multiple(row: str) -> str:
+    """The amount over the premium of the table ``row``, to four decimals, half to even."""
+    top, bottom = f"(10000 * {_cents(f'{row}.total_claim_amount')})", _cents(f"{row}.policy_annual_premium")
+    whole, rest = f"(abs({top}) // abs({bottom}))", f"(abs({top}) % abs({bottom}))"
+    up = f"2 * {rest} > abs({bottom}) OR 2 * {rest} = abs({bottom}) AND {whole} % 2 = 1"
+    return f"CASE WHEN {bottom} != 0 THEN sign({top} * {bottom}) * ({whole} + ({up})::INT) * 0.0001 END"
+
+
+def stored_multiple(row: str) -> str:
+    """The multiple as the warehouse holds it: null from one million upwards."""
+    return f"TRY_CAST({multiple(row)} AS DECIMAL(10,4))"
+
+
+def _cents(amount: str) -> str:
+    return f"CAST(({amount}) * 100 AS HUGEINT)"
+
+
+FRAUD_RATE_PCT = percentage(FRAUD, "count(*)")
