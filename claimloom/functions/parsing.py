@@ -1,56 +1,66 @@
-"""Strict parsing of numbers and dates from stripped text, as SQL expressions.
+"""Strict parsing of numbers and dates from raw text, as SQL expressions.
 
 Spark's own casts are too forgiving for a source file: they read '3d' as a number and '2026-1-9' as
-a date. Each parser here checks the notation first and never raises, whatever the ANSI setting.
+a date. Each parser here checks the notation first, allows white space around it, and never raises,
+whatever the ANSI setting. Values in the usual notation take a short path straight to a cast.
 """
 
 from __future__ import annotations
 
 from claimloom.functions.text import matches, quoted
 
-_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_PLAIN_INTEGER = r"\A-?\d{1,18}\z"
-_NONZERO_NEGATIVE = r"\A-[0.]*+[1-9]"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_NEGATIVE_NUMBER = rf"(?=-[0.]*+[1-9]){_NUMBER}"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+
+_USUAL_INTEGER = r"\A-?\d{1,18}\z"
+_USUAL_AMOUNT = r"\A\d{1,10}(?:\.\d\d?)?\z"
 
 # Digits after the 17th decimal matter only by not being all zero, so one digit can stand for them.
 _LONG_FRACTION = r"(?<=\.\d{17})0*+[1-9]\d*+\z"
 
-
-def _exact_value(value: str) -> str:
-    """A readable number as decimal(38,18), or null if it is too large for that.
-
-    The magnitude is settled in floating point first: expanding an exponent such as 1e-999999999
-    into a decimal would stall the task.
-    """
-    magnitude = f"abs(CAST({value} AS double))"
-    shortened = f"regexp_replace({value}, {quoted(_LONG_FRACTION)}, '1')"
-    return (
-        f"CASE WHEN {magnitude} < 1e-9D THEN 0 "
-        f"WHEN {magnitude} < 1e19D THEN try_cast({shortened} AS decimal(38,18)) END"
-    )
+# The readable number ``found`` as a decimal, or null if it is too large for one. A tiny one is
+# settled in floating point, because expanding an exponent such as 1e-999999999 would stall the task.
+_EXACT_VALUE = (
+    "IF(abs(CAST(found AS double)) < 1e-9D, 0, "
+    f"try_cast(regexp_replace(found, {quoted(_LONG_FRACTION)}, '1') AS decimal(38,18)))"
+)
 
 
 def whole_number(value: str, sql_type: str) -> str:
     """The number truncated towards zero: 0 if null or unreadable, null if too large for the type."""
-    truncated = (
-        f"CASE WHEN {matches(value, _PLAIN_INTEGER)} THEN CAST({value} AS bigint) "
-        f"WHEN {matches(value, _NUMBER)} THEN try_cast({_exact_value(value)} AS bigint) "
-        "ELSE 0 END"
-    )
-    return f"try_cast({truncated} AS {sql_type})"
+    unusual = _parse_unusual(value, _NUMBER, f"try_cast({_EXACT_VALUE} AS bigint)", otherwise="0")
+    return f"try_cast(IF({matches(value, _USUAL_INTEGER)}, CAST({value} AS bigint), {unusual}) AS {sql_type})"
 
 
-def amount_in_cents(value: str, sql_type: str) -> str:
-    """The number rounded to cents, half to even: null if null, unreadable or too large."""
-    return f"IF({matches(value, _NUMBER)}, try_cast(bround({_exact_value(value)}, 2) AS {sql_type}), NULL)"
+def amount_in_cents(value: str, sql_type: str, clamp_negative: bool = False) -> str:
+    """The number rounded to cents, half to even: null if null, unreadable or too large for the type."""
+    amount = f"try_cast(bround({_EXACT_VALUE}, 2) AS {sql_type})"
+    if clamp_negative:
+        amount = f"IF(startswith(found, '-'), 0, {amount})"
+    return f"IF({matches(value, _USUAL_AMOUNT)}, CAST({value} AS {sql_type}), {_parse_unusual(value, _NUMBER, amount)})"
+
+
+def iso_date(value: str) -> str:
+    """The date if the text is exactly yyyy-MM-dd and names a real day, else null."""
+    unpadded = matches(value, rf"\A{_ISO_DATE}\z")
+    return f"IF({unpadded}, try_cast({value} AS date), {_parse_unusual(value, _ISO_DATE, 'try_cast(found AS date)')})"
 
 
 def is_negative_number(value: str) -> str:
     """Whether the text is a readable number below zero, however small or large."""
-    return f"({matches(value, _NONZERO_NEGATIVE)} AND {matches(value, _NUMBER)})"
+    return matches(value, _padded(_NEGATIVE_NUMBER))
 
 
-def iso_date(value: str) -> str:
-    """The date if the text is exactly yyyy-MM-dd and names a real day, else null."""
-    return f"IF({matches(value, _ISO_DATE)}, try_cast({value} AS date), NULL)"
+def _padded(notation: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+({notation})\p{{IsWhite_Space}}*+\z"
+
+
+def _parse_unusual(value: str, notation: str, parsed: str, otherwise: str = "NULL") -> str:
+    """``parsed``, in which ``found`` is the stripped value, if that has the notation.
+
+    The lambda only binds the name, but Spark interprets lambdas, and so the rare case stays out of
+    generated code. Inlined for eighteen columns, it makes a method too long for the JVM to compile.
+    """
+    found = f"regexp_extract({value}, {quoted(_padded(notation))})"
+    return f"transform(array({found}), found -> IF(found != '', {parsed}, {otherwise}))[0]"

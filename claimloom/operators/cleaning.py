@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import cohorts
 from claimloom.functions.dates import date_key
-from claimloom.functions.parsing import amount_in_cents, is_negative_number, iso_date, whole_number
+from claimloom.functions.parsing import amount_in_cents, iso_date, whole_number
 from claimloom.functions.ratios import claims_to_premium_multiple
 from claimloom.functions.text import is_missing, one_of, quoted, stripped
 from claimloom.model import CLAIM_COLUMNS, DERIVED_COLUMNS, RAW_NAMES, Table
@@ -33,6 +33,9 @@ REPLACEMENTS = {
     **{column: {SENTINEL: "UNKNOWN"} for column in SENTINEL_COLUMNS},
 }
 
+# The amounts that keep their cents. Every other number is a whole one.
+AMOUNTS_WITH_CENTS = ("policy_annual_premium", "umbrella_limit")
+
 # On stripped values: the collision type is unknown because there was no collision.
 COLLISION_NOT_APPLICABLE = f"(collision_type = {quoted(SENTINEL)} AND {one_of('incident_type', NON_COLLISIONS)})"
 
@@ -47,16 +50,13 @@ def clean(raw: DataFrame) -> DataFrame:
     if absent:
         raise ValueError(f"The source lacks claim columns: {', '.join(absent)}")
 
-    others = [f"`{name}`" for name in raw_types if name not in RAW_NAMES.values()]
-    prepared, typed = [], []
-    for name, raw_name in RAW_NAMES.items():
-        if name == "policy_number" and raw_types[name] == "bigint":
-            prepared.append(name)
-            typed.append(f"coalesce({name}, 0) AS {name}")
-        else:
-            prepared.append(f"{_prepared(name, raw_name)} AS {name}")
-            typed.append(f"{_typed(name)} AS {name}")
-    return raw.selectExpr(*others, *prepared).selectExpr(*others, *typed)
+    others = (f"`{name}`" for name in raw_types if name not in RAW_NAMES.values())
+    typed = {name: _typed(name, raw_name) for name, raw_name in RAW_NAMES.items()}
+    if raw_types["policy_number"] == "bigint":
+        typed["policy_number"] = "coalesce(policy_number, 0)"
+    return raw.selectExpr(*others, *(f"{value} AS {name}" for name, value in typed.items())).withColumns(
+        {name: _mended(name) for name in REPLACEMENTS}
+    )
 
 
 def with_features(cleaned: DataFrame) -> DataFrame:
@@ -85,28 +85,20 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _prepared(name: str, raw_name: str) -> str:
-    """The stripped text. A missing marker is no number or date, so only text is checked for one."""
-    if CLAIM_COLUMNS[name] == "string":
-        return f"IF({is_missing(raw_name)}, NULL, {stripped(raw_name)})"
-    return stripped(raw_name)
-
-
-def _typed(name: str) -> str:
+def _typed(name: str, raw_name: str) -> str:
+    """A missing marker is no number and no date, so only text has to be checked for one."""
     sql_type = CLAIM_COLUMNS[name]
     if sql_type == "string":
-        return _mended(name)
+        return f"IF({is_missing(raw_name)}, NULL, {stripped(raw_name)})"
     if sql_type == "date":
-        return iso_date(name)
-    if name == "policy_annual_premium":
-        return amount_in_cents(name, sql_type)
-    if name == "umbrella_limit":
-        return f"IF({is_negative_number(name)}, 0, {amount_in_cents(name, sql_type)})"
-    return whole_number(name, sql_type)
+        return iso_date(raw_name)
+    if name in AMOUNTS_WITH_CENTS:
+        return amount_in_cents(raw_name, sql_type, clamp_negative=name == "umbrella_limit")
+    return whole_number(raw_name, sql_type)
 
 
-def _mended(name: str) -> str:
-    cases = [f"WHEN {name} = {quoted(old)} THEN {quoted(new)}" for old, new in REPLACEMENTS.get(name, {}).items()]
+def _mended(name: str) -> Column:
+    cases = [f"WHEN {name} = {quoted(old)} THEN {quoted(new)}" for old, new in REPLACEMENTS[name].items()]
     if name == "collision_type":
         cases.insert(0, f"WHEN {COLLISION_NOT_APPLICABLE} THEN 'Not Applicable'")
-    return f"CASE {' '.join(cases)} ELSE {name} END" if cases else name
+    return F.expr(f"CASE {' '.join(cases)} ELSE {name} END")
