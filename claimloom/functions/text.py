@@ -31,14 +31,10 @@ MISSING_MARKERS = (
 )
 
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    "           "
-    "    　"
+WHITE_SPACE = "\t\n\v\f\r " + "".join(
+    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-_UNPADDED_ASCII = r"\A[!-~][ -~]*+(?<! )\z"
-
 
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
@@ -64,7 +60,9 @@ def is_missing(value: str) -> str:
 def stripped(value: str) -> str:
     """``value`` without surrounding Unicode white space.
 
-    Trimming a set of characters costs about four times as much as recognising unpadded ASCII,
-    which nearly every value is, so only the rest is trimmed.
+    Trimming a set of characters costs about five times as much as seeing that a value is ASCII and
+    starts and ends with a visible character. Nearly every value does, so only the rest is trimmed.
     """
-    return f"IF({matches(value, _UNPADDED_ASCII)}, {value}, btrim({value}, {quoted(WHITE_SPACE)}))"
+    is_ascii = f"octet_length({value}) = char_length({value})"
+    unpadded = f"{value} >= '!' AND {is_ascii} AND substr(binary({value}), -1) >= binary('!')"
+    return f"IF({unpadded}, {value}, btrim({value}, {quoted(WHITE_SPACE)}))"

@@ -1,8 +1,10 @@
 """What the load job leaves behind, as DuckDB SQL."""
 
-from claimloom.plans.intake_sql import STAGING
-from claimloom.plans.merges_sql import MERGE
-from claimloom.plans.shared_sql import FRAUD, FRAUD_RATE_PCT, average, quotient, total
+from claimloom.functions.shared_sql import FRAUD, FRAUD_RATE_PCT, average, quotient, total
+from claimloom.operators.cleaning_sql import STAGING
+from claimloom.operators.merge_sql import MERGE
+
+MERGE_TABLE_COUNTS = f"WITH {MERGE} SELECT * FROM table_counts"
 
 # The logged runs without their ids, which are new each time.
 INCREMENTAL_RUNS = f"""

@@ -12,7 +12,7 @@ from claimloom.jobs import reporting
 from claimloom.jobs.exports import export_deliveries
 from claimloom.jobs.load import Load, Steps
 from claimloom.jobs.staging import Delivery, delivered_files, stage
-from claimloom.model import CALENDAR, FACTS, FILE_LINES, VEHICLE
+from claimloom.model import CALENDAR, CLAIM_HISTORY, FACTS, FILE_LINES, VEHICLE
 from claimloom.sources.catalog import Source, open_tables
 from claimloom.sources.claim_csv import count_data_rows, parse_line_table, report_row_counts
 from claimloom.sources.literals import literal_rows
@@ -68,20 +68,22 @@ def csv_warehouse_first_load(spark: SparkSession, source: Source, output: str |
     warehouse = Warehouse.create(spark, output or scratch_folder(spark, "warehouse"))
     files = delivered_files(lines)
     read = partial(stage, warehouse.core, parse_line_table(lines), files)
-    load = Load(warehouse, files, read, steps=Steps.ALL & ~Steps.EXPORT).run()
-    if load.committed is None:
+    load = Load(warehouse, files, read, steps=Steps.AFTER_COMMIT).run()
+    if not load.committed:
         reporting.refresh(warehouse, warehouse.core.current())
 
     tables = warehouse.tables()
     scores = warehouse.reporting.read(f"{reporting.MARTS_LAYER}.fraud_risk_score")
+    last_files = tables[CLAIM_HISTORY].groupBy("claim_key").agg(F.max("source_file").alias("source_file"))
     return (
         tables.claims_with(VEHICLE)
+        .join(last_files, "claim_key")
         .join(scores.select("claim_key", "incident_state", "risk_score", "risk_band"), "claim_key")
         .join(tables[CALENDAR], F.expr("incident_date_key = date_key"))
         .selectExpr(
             *FACTS.identifiers,
             "policy_number",
-            "last_file AS source_file",
+            "source_file",
             "full_date AS incident_date",
             "incident_state",
             "auto_make",

@@ -1,8 +1,8 @@
 """The jobs on CSV text as DuckDB SQL."""
 
-from claimloom.plans.intake_sql import FIELDS, staging
+from claimloom.functions.shared_sql import MISSING_MARKERS, total
+from claimloom.operators.cleaning_sql import FIELDS, staging
 from claimloom.plans.risk_sql import scored
-from claimloom.plans.shared_sql import MISSING_MARKERS, total
 
 _FIELD = '("([^"]|"")*"|[^",]*),'
 _COLUMNS = ", ".join(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.concurrency import map_together, run_together
-from claimloom.model import FACTS
+from claimloom.model import AUDIT_TABLES, CLAIM_HISTORY, FACTS, KEYED_TABLES, RUN_EVENTS, STAGING, STAR_TABLES
+from claimloom.operators.cleaning import with_derived_columns
+from claimloom.operators.run_events import run_states
 from claimloom.plans import marts, outliers, risk
+from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import Tables
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
 from claimloom.sources.warehouse import Warehouse
@@ -26,11 +30,39 @@ MARTS: tuple[Callable[..., DataFrame], ...] = (
     marts.mart_claims_to_premium,
 )
 
-
-def publish(folder: VersionedFolder, tables: Tables, revision: int | None = None) -> Version:
+# How many claims a row of each aggregated result stands for. In the others a row is a claim.
+_CLAIMS_PER_ROW = {
+    "mart_claim_summary_by_state": "total_claims",
+    "mart_fraud_risk_factors": "total_claims",
+    "mart_vehicle_loss_profile": "total_claims",
+    "mart_customer_demographics": "total_claims",
+    "mart_claims_to_premium": "total_policies_claimed",
+    "outlier_fraud_metrics": "true_positive + false_positive + false_negative + true_negative",
+}
+
+
+def reporting_layer_publish(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Publish the ten results to ``output``, and return each one's size and coverage as a reader finds it."""
+    folder = VersionedFolder(spark, output or scratch_folder(spark, "reporting"))
+    summaries = []
+    for published_name, table in publish(folder, open_tables(spark, source)).tables.items():
+        layer, _, name = published_name.partition(".")
+        summaries.append(
+            table.read(spark).selectExpr(
+                f"'{name}' AS result_name",
+                f"'{layer}' AS layer",
+                "count(*) AS row_count",
+                f"coalesce(sum({_CLAIMS_PER_ROW.get(name, 1)}), 0) AS claims_covered",
+            )
+        )
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def publish(folder: VersionedFolder, tables: Tables, built_from: Sequence[str] | None = None) -> Version:
     """Compute the ten results from one state of the warehouse and switch readers to all at once.
 
-    Each is stored under ``<layer>.<name>``, such as ``marts.fraud_risk_score``.
+    Each is stored under ``<layer>.<name>``, such as ``marts.fraud_risk_score``. ``built_from`` records
+    the paths of the tables, so that ``refresh`` can tell whether the results are still current.
     """
     spark = folder.spark
     base = folder.current()
@@ -40,23 +72,35 @@ def publish(folder: VersionedFolder, tables: Tables, revision: int | None = None
         return {name: folder.write(name, report(spark, tables))}
 
     def write_outliers() -> dict[str, StoredTable]:
-        results = {f"{ANALYTICS_LAYER}.{name}": rows for name, rows in outliers.all_checks(tables[FACTS]).items()}
-        return map_together(spark, lambda name: folder.write(name, results[name]), results)
+        checks = {f"{ANALYTICS_LAYER}.{name}": rows for name, rows in outliers.all_checks(tables[FACTS]).items()}
+        return map_together(spark, lambda name: folder.write(name, checks[name]), checks)
 
     written = run_together(spark, write_outliers, *(partial(write_mart, report) for report in MARTS))
-    return folder.commit(base, {name: table for part in written for name, table in part.items()}, revision=revision)
+    results = {name: table for part in written for name, table in part.items()}
+    return folder.commit(base, results, built_from=built_from)
 
 
 def refresh(warehouse: Warehouse, version: Version) -> None:
     """Bring the warehouse's reporting layer up to ``version``, unless no claim has changed since."""
-    revision = version.notes["revision"]
-    if warehouse.reporting.current().notes.get("revision") != revision:
-        publish(warehouse.reporting, warehouse.tables(version), revision)
+    paths = [path for table in KEYED_TABLES for path in version.table_or_empty(table.name, table.ddl).paths]
+    if warehouse.reporting.current().notes.get("built_from") != paths:
+        publish(warehouse.reporting, warehouse.tables(version), paths)
+
 
+def register_views(warehouse: Warehouse) -> list[str]:
+    """Offer the warehouse to ``spark.sql`` as temporary views, and return their names.
 
-def register_views(folder: VersionedFolder) -> list[str]:
-    """Offer the published results to ``spark.sql`` as temporary views, and return their names."""
-    views = {name.partition(".")[2]: table for name, table in folder.current().tables.items()}
-    for view, table in views.items():
-        table.read(folder.spark).createOrReplaceTempView(view)
+    There is one for each table, with its derived columns, and for each published result.
+    ``run_log`` has the current state of every run.
+    """
+    tables = warehouse.tables()
+    views = {
+        table.name: with_derived_columns(table, tables[table])
+        for table in (STAGING, *STAR_TABLES, CLAIM_HISTORY, *AUDIT_TABLES)
+    }
+    views["run_log"] = run_states(tables[RUN_EVENTS])
+    for published_name, table in warehouse.reporting.current().tables.items():
+        views[published_name.partition(".")[2]] = table.read(warehouse.spark)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
     return sorted(views)

@@ -70,14 +70,8 @@ FEATURE_COLUMNS = {
 # Where a staged row stood in its file.
 POSITION_COLUMNS = {"line_id": "bigint", "source_file": "string", "source_row_number": "bigint"}
 
-# How a warehouse row came to be. Rows stored before a column existed read it as null.
-LINEAGE_COLUMNS = {
-    "created_at": "timestamp",
-    "updated_at": "timestamp",
-    "first_file": "string",
-    "last_file": "string",
-    "times_updated": "bigint",
-}
+# When a warehouse row was inserted, and when a load last changed it.
+TIMESTAMP_COLUMNS = {"created_at": "timestamp", "updated_at": "timestamp"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,21 +91,19 @@ class KeyedTable(Table):
     """A dimension or the fact table: one row per policy number, overwritten on change.
 
     ``identifiers`` are given once and never change; the first is the surrogate key.
-    A difference in ``tracked`` makes a delivered row an update. ``untracked`` columns
-    follow the delivery without counting as a change.
+    A difference in ``attributes`` makes a delivered row an update.
     """
 
     identifiers: tuple[str, ...]
-    tracked: tuple[str, ...]
-    untracked: tuple[str, ...]
+    attributes: tuple[str, ...]
 
     @property
     def key(self) -> str:
         return self.identifiers[0]
 
-    def narrowed(self, *tracked: str) -> KeyedTable:
+    def narrowed(self, *attributes: str) -> KeyedTable:
         """The table reduced to its key and some attributes, for previews that need no more."""
-        return replace(self, identifiers=(self.key,), tracked=tracked, untracked=())
+        return replace(self, identifiers=(self.key,), attributes=attributes)
 
 
 _IDENTIFIER_COLUMNS = {
@@ -124,19 +116,16 @@ _IDENTIFIER_COLUMNS = {
 }
 
 
-def _keyed_table(
-    name: str, identifiers: tuple[str, ...], tracked: tuple[str, ...], untracked: tuple[str, ...] = ()
-) -> KeyedTable:
+def _keyed_table(name: str, identifiers: tuple[str, ...], attributes: tuple[str, ...]) -> KeyedTable:
     types = _IDENTIFIER_COLUMNS | CLAIM_COLUMNS | FEATURE_COLUMNS
-    names = (*identifiers, "policy_number", *tracked, *untracked)
-    columns = {column: types[column] for column in names} | LINEAGE_COLUMNS
-    return KeyedTable(name, columns, identifiers, tracked, untracked)
+    columns = {column: types[column] for column in (*identifiers, "policy_number", *attributes)}
+    return KeyedTable(name, columns | TIMESTAMP_COLUMNS, identifiers, attributes)
 
 
 CUSTOMER = _keyed_table(
     "dim_customer",
     identifiers=("customer_key",),
-    tracked=(
+    attributes=(
         "age",
         "insured_sex",
         "insured_education_level",
@@ -150,7 +139,7 @@ CUSTOMER = _keyed_table(
 POLICY = _keyed_table(
     "dim_policy",
     identifiers=("policy_key",),
-    tracked=(
+    attributes=(
         "policy_bind_date",
         "policy_state",
         "policy_csl",
@@ -163,7 +152,7 @@ POLICY = _keyed_table(
 INCIDENT = _keyed_table(
     "dim_incident",
     identifiers=("incident_key",),
-    tracked=(
+    attributes=(
         "incident_type",
         "collision_type",
         "incident_severity",
@@ -180,14 +169,13 @@ INCIDENT = _keyed_table(
 VEHICLE = _keyed_table(
     "dim_vehicle",
     identifiers=("vehicle_key",),
-    tracked=("auto_make", "auto_model", "auto_year"),
-    untracked=("vehicle_age_at_incident",),
+    attributes=("auto_make", "auto_model", "auto_year"),
 )
 
 FACTS = _keyed_table(
     "fact_claims",
     identifiers=("claim_key", "claim_id"),
-    tracked=(
+    attributes=(
         "incident_date_key",
         "policy_bind_date_key",
         "customer_key",
@@ -249,6 +237,9 @@ FOREIGN_KEYS: dict[str, tuple[Table, str]] = {
 
 STAGING = Table("stg_claims", POSITION_COLUMNS | CLAIM_COLUMNS | FEATURE_COLUMNS)
 
+# What each loaded file did to each of its claims: 'inserted', 'updated' or 'unchanged'.
+CLAIM_HISTORY = Table("claim_history", {"claim_key": "bigint", "source_file": "string", "load_action": "string"})
+
 RAW_CLAIMS = Table(
     "raw_claims",
     {"line_id": "bigint", "source_file": "string", "received_at": "timestamp"}

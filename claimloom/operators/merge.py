@@ -1,124 +1,148 @@
 """Upserting accepted deliveries into the dimensions and the facts.
 
-Any number of files is merged in one pass, with the result of merging them one by one in name order.
-Keys are settled first, on two narrow columns per table; after that the tables are independent, and
-each is one outer join on ``policy_number``. An accepted file holds a policy once, so no policy has
-more delivered rows than there are files.
+A merge is planned once, for any number of files, and then applied table by table. Planning settles
+the identifiers of each delivered row, and whether it inserts, updates or changes nothing, as if the
+files came one by one in name order. Of a stored row only the policy number, the key and a 128-bit
+fingerprint of the attributes are shuffled, so finding out that nothing changed is cheap.
+
+An accepted file holds a policy once, so no policy has more delivered rows than there are files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.model import FACTS, FOREIGN_KEYS, KeyedTable, Table
+from claimloom.concurrency import run_together
+from claimloom.model import FACTS, FOREIGN_KEYS, TIMESTAMP_COLUMNS, KeyedTable, Table
 from claimloom.operators.ordering import with_running_totals
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables
 
 CLAIM_ID_PREFIX = "CLM-"
 # The first claim of an empty warehouse gets the number after this one.
 CLAIM_NUMBER_BASE = 10_000
 
+_CLAIM_NUMBER = rf"try_cast(nullif(regexp_extract(claim_id, r'\A{CLAIM_ID_PREFIX}(\d+)\z'), '') AS decimal(37,0))"
+_BY_FILE = "PARTITION BY policy_number ORDER BY source_file"
 
-def resolve_keys(delivered: DataFrame, stored: Tables, tables: Sequence[KeyedTable]) -> DataFrame:
-    """One row per delivered policy, with its identifiers in each of ``tables``.
-
-    Stored identifiers are kept. Policies that are new to a table continue after its highest key,
-    without gaps, in order of first appearance: by file, then by line.
-    """
-    policies = (
-        delivered.groupBy("policy_number")
-        .agg(F.min(F.struct("source_file", "line_id")).alias("first"))
-        .select("policy_number", "first.*")
-    )
-    for table in tables:
-        policies = policies.join(stored[table].select("policy_number", *table.identifiers), "policy_number", "left")
 
-    is_new = {f"new_{table.key}": F.expr(f"CAST({table.key} IS NULL AS int)") for table in tables}
-    numbered = with_running_totals(policies, is_new, order_by=["source_file", "line_id"])
+class ActionCounts(NamedTuple):
+    """How many rows of a table a file inserts, updates and leaves as they are."""
 
-    fresh = {table.key: _highest(stored[table], table.key, 0) + F.col(f"new_{table.key}") for table in tables}
-    if FACTS in tables:
-        number = rf"try_cast(nullif(regexp_extract(claim_id, r'\A{CLAIM_ID_PREFIX}(\d+)\z'), '') AS decimal(37,0))"
-        highest = _highest(stored[FACTS], number, CLAIM_NUMBER_BASE)
-        fresh["claim_id"] = F.concat(F.lit(CLAIM_ID_PREFIX), (highest + F.col("new_claim_key")).cast("string"))
-    return numbered.select("policy_number", *(F.coalesce(name, value).alias(name) for name, value in fresh.items()))
+    inserted: int
+    updated: int
+    unchanged: int
 
 
-def upsert(table: KeyedTable, stored: DataFrame, delivered: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table after the merge: its own columns, and two that say what the merge did.
+@dataclass(frozen=True)
+class MergePlan:
+    """The delivered rows with their identifiers and their action on each of ``tables``.
 
-    ``file_actions`` lists for each file that delivered the policy whether it inserted, updated or
-    left the row unchanged. ``load_action`` sums that up, and is 'not_in_source' for a row that no
-    file delivered. Such rows stay; nothing is ever deleted.
+    ``<table>_action`` is what a row does after the files before it. On the last row of a policy,
+    marked ``is_latest``, ``<table>_net_action`` is what all the files do together.
     """
-    values = ", ".join((*table.tracked, *table.untracked))
-    incoming = (
-        delivered.join(keys, "policy_number")
-        .groupBy("policy_number", *table.identifiers)
-        .agg(F.expr(f"sort_array(collect_list(struct(source_file, {values})))").alias("versions"))
-    )
-    paired = stored.alias("old").join(incoming.alias("new"), "policy_number", "full")
-
-    def tracked(row: str) -> str:
-        return f"struct({', '.join(f'{row}.{name}' for name in table.tracked)})"
-
-    is_new = f"old.{table.key} IS NULL"
-    file_actions = f"""
-        transform(versions, (version, place) -> struct(
-            version.source_file,
-            CASE
-                WHEN place = 0 AND {is_new} THEN 'inserted'
-                WHEN {tracked("version")} <=> IF(place = 0, {tracked("old")}, {tracked("versions[place - 1]")})
-                    THEN 'unchanged'
-                ELSE 'updated'
-            END AS action))"""
-    latest = "element_at(versions, -1)"
-    changed = "array_contains(file_actions.action, 'updated')"
-    updates = "array_size(file_actions) - array_size(array_remove(file_actions.action, 'updated'))"
-    return paired.withColumn("file_actions", F.expr(file_actions)).selectExpr(
-        *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in table.identifiers),
+
+    tables: Sequence[KeyedTable]
+    rows: DataFrame
+
+    @classmethod
+    def of(
+        cls, delivered: DataFrame, stored: Tables, tables: Sequence[KeyedTable], carry: Sequence[str] = ()
+    ) -> MergePlan:
+        """Plan the merge of staged rows into ``tables``, keeping their columns ``carry`` as well.
+
+        Stored identifiers are kept. Policies that are new to a table continue after its highest key,
+        without gaps, in order of first appearance: by file, then by line. A table can be planned only
+        together with the dimensions that it points to.
+        """
+        policies, highest = run_together(
+            delivered.sparkSession,
+            lambda: materialize(_match_stored(delivered, stored, tables), "policies"),
+            lambda: _highest_numbers(stored, tables),
+        )
+        wanted = {"source_file", "policy_number", *carry, *(name for table in tables for name in table.attributes)}
+        values = delivered.selectExpr(*(name for name in delivered.columns if name in wanted))
+        # The actions need the rows sorted by policy anyway, so a merge join adds no shuffle.
+        identifiers = _with_new_identifiers(policies, highest, tables).hint("merge")
+        keyed = _with_fingerprints(_with_fingerprints(values, tables).join(identifiers, "policy_number"), tables)
+        return cls(tables, materialize(_with_actions(keyed, tables), "merge-plan"))
+
+    def counts(self) -> dict[str, dict[KeyedTable, ActionCounts]]:
+        """What each file does to each table."""
+        tallies = (
+            f"array({', '.join(f'count_if({table.name}_action = {action!r})' for action in ActionCounts._fields)})"
+            for table in self.tables
+        )
+        return {
+            source_file: {table: ActionCounts(*tally) for table, tally in zip(self.tables, counted, strict=True)}
+            for source_file, *counted in self.rows.groupBy("source_file").agg(*map(F.expr, tallies)).collect()
+        }
+
+    def changes(self, table: KeyedTable, source_file: str | None = None) -> DataFrame:
+        """One row per delivered policy with its ``load_action``: that of one file, or else of all together."""
+        if source_file is None:
+            return self.rows.where("is_latest").withColumnRenamed(f"{table.name}_net_action", "load_action")
+        return self.actions(table, source_file)
+
+    def actions(self, table: KeyedTable, source_file: str | None = None) -> DataFrame:
+        """Every row of one file, or else of all, with its own ``load_action``."""
+        rows = self.rows if source_file is None else self.rows.where(F.col("source_file") == source_file)
+        return rows.withColumnRenamed(f"{table.name}_action", "load_action")
+
+
+def inserted_rows(table: KeyedTable, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows that ``MergePlan.changes`` adds to the table, with the columns ``carry`` of the changes."""
+    return changes.where("load_action = 'inserted'").selectExpr(
+        *table.identifiers,
         "policy_number",
-        *(f"IF(versions IS NULL, old.{name}, {latest}.{name}) AS {name}" for name in table.tracked + table.untracked),
-        f"IF({is_new}, current_timestamp(), old.created_at) AS created_at",
-        f"IF({is_new} OR {changed}, current_timestamp(), old.updated_at) AS updated_at",
-        "coalesce(old.first_file, versions[0].source_file) AS first_file",
-        f"coalesce({latest}.source_file, old.last_file) AS last_file",
-        f"coalesce(old.times_updated, 0) + coalesce({updates}, 0) AS times_updated",
-        "file_actions",
-        f"""CASE WHEN versions IS NULL THEN 'not_in_source' WHEN {is_new} THEN 'inserted'
-                 WHEN {changed} THEN 'updated' ELSE 'unchanged' END AS load_action""",
+        *table.attributes,
+        *(f"current_timestamp() AS {name}" for name in TIMESTAMP_COLUMNS),
+        *carry,
     )
 
 
-def count_actions(merged: Mapping[KeyedTable, DataFrame]) -> DataFrame:
-    """Per ``source_file`` and ``table_name``, the rows inserted, updated and left unchanged."""
-    actions = (
-        rows.selectExpr(f"'{table.name}' AS table_name", "inline(file_actions)") for table, rows in merged.items()
-    )
-    return (
-        reduce(DataFrame.unionByName, actions)
-        .groupBy("source_file", "table_name")
-        .agg(*(F.expr(f"count_if(action = '{name}') AS {name}") for name in ("inserted", "updated", "unchanged")))
+def upsert(table: KeyedTable, stored: DataFrame, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The whole table after the changes. Rows that were not delivered stay, with nulls for ``carry``.
+
+    Only updates, and unchanged rows if something of theirs is carried, are joined to the stored
+    rows. If Spark finds them few enough to broadcast, the stored rows are not shuffled at all.
+    """
+    matched = changes.where("load_action != 'inserted'" if carry else "load_action = 'updated'")
+    is_update = "new.load_action = 'updated'"
+    kept = (
+        stored.alias("old")
+        .join(matched.alias("new"), "policy_number", "left")
+        .selectExpr(
+            *(f"old.{name}" for name in table.identifiers),
+            "policy_number",
+            *(f"IF({is_update}, new.{name}, old.{name}) AS {name}" for name in table.attributes),
+            "created_at",
+            f"IF({is_update}, current_timestamp(), updated_at) AS updated_at",
+            *(f"new.{name}" for name in carry),
+        )
     )
+    return kept.unionByName(inserted_rows(table, changes, carry))
 
 
-def broken_keys(merged: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per key column of the delivered facts, how many values do not match exactly one row.
+def broken_keys(merged: Tables, delivered: DataFrame, dimensions: Sequence[Table]) -> DataFrame:
+    """Per key column of the delivered policies' facts, how many values do not match exactly one row.
 
     The facts' own keys are sought in the facts, which finds repeats, and their foreign keys in
-    those of the referenced tables that ``merged`` holds. A sound merge gives no rows.
+    ``dimensions``. A sound merge gives no rows.
     """
     targets = {"claim_key": (FACTS, "claim_key"), "policy_number": (FACTS, "policy_number")}
-    targets |= {column: target for column, target in FOREIGN_KEYS.items() if target[0] in merged}
+    targets |= {column: target for column, target in FOREIGN_KEYS.items() if target[0] in dimensions}
 
     # Columns travel by their place in ``targets``, which keeps the one shuffle narrow.
     uses = (
         merged[FACTS]
-        .where("load_action != 'not_in_source'")
+        .join(delivered, "policy_number", "left_semi")
         .selectExpr(f"posexplode(array({', '.join(targets)})) AS (place, value)", "true AS used", "0 AS matches")
     )
     rows = (
@@ -135,5 +159,79 @@ def broken_keys(merged: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def _highest(rows: DataFrame, value: str, default: int) -> Column:
-    return rows.selectExpr(f"coalesce(max({value}), {default})").scalar()
+def _fingerprint(table: KeyedTable) -> str:
+    values = ", ".join(table.attributes)
+    return f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)"
+
+
+def _with_fingerprints(rows: DataFrame, tables: Sequence[KeyedTable]) -> DataFrame:
+    """Add the fingerprints that are still missing and whose attributes are at hand.
+
+    Dimensions get theirs before the keys are joined and the facts after. Hashing all columns in
+    one stage would generate a method too long for the JVM to compile.
+    """
+    columns = set(rows.columns)
+    due = (table for table in tables if f"{table.name}_delivered" not in columns and columns >= set(table.attributes))
+    return rows.selectExpr("*", *(f"{_fingerprint(table)} AS {table.name}_delivered" for table in due))
+
+
+def _match_stored(delivered: DataFrame, stored: Tables, tables: Sequence[KeyedTable]) -> DataFrame:
+    """Per delivered policy: where it first appears, and its key and fingerprint in each table that has it."""
+    policies = (
+        delivered.groupBy("policy_number")
+        .agg(F.expr("min(struct(source_file AS first_file, line_id AS first_line)) AS first"))
+        .selectExpr("policy_number", "first.*")
+    )
+    for table in tables:
+        known = stored[table].selectExpr("policy_number", table.key, f"{_fingerprint(table)} AS {table.name}_stored")
+        policies = policies.join(known, "policy_number", "left")
+    return policies
+
+
+def _highest_numbers(stored: Tables, tables: Sequence[KeyedTable]) -> dict[str, int]:
+    """For each identifier, the number after which new ones start."""
+    numbers = (
+        stored[table].selectExpr(
+            f"'{table.key}' AS identifier",
+            f"{table.key} AS key",
+            f"{_CLAIM_NUMBER if 'claim_id' in table.identifiers else 'CAST(NULL AS decimal(37,0))'} AS claim_number",
+        )
+        for table in tables
+    )
+    highest = {table.key: 0 for table in tables} | {"claim_id": CLAIM_NUMBER_BASE}
+    for identifier, key, claim_number in reduce(DataFrame.union, numbers).groupBy("identifier").max().collect():
+        highest[identifier] = key
+        if claim_number is not None:
+            highest["claim_id"] = int(claim_number)
+    return highest
+
+
+def _with_new_identifiers(policies: DataFrame, highest: Mapping[str, int], tables: Sequence[KeyedTable]) -> DataFrame:
+    """Fill in the keys that policies lack, and give those that are new to the facts a ``claim_id``."""
+    is_new = {f"new_{table.key}": f"{table.key} IS NULL" for table in tables}
+    identifiers = [f"coalesce({t.key}, {highest[t.key]}L + new_{t.key}) AS {t.key}" for t in tables]
+    if any("claim_id" in table.identifiers for table in tables):
+        claim_id = f"concat('{CLAIM_ID_PREFIX}', CAST({highest['claim_id']}BD + new_claim_key AS string))"
+        identifiers.append(f"IF({FACTS.name}_stored IS NULL, {claim_id}, NULL) AS claim_id")
+    return with_running_totals(policies, is_new, order_by=["first_file", "first_line"]).selectExpr(
+        "policy_number", *identifiers, *(f"{table.name}_stored" for table in tables)
+    )
+
+
+def _with_actions(keyed: DataFrame, tables: Sequence[KeyedTable]) -> DataFrame:
+    """Compare each row with the policy's row in the file before it, or else with the stored one."""
+    differs = {}
+    for table in tables:
+        stored, delivered = f"{table.name}_stored", f"{table.name}_delivered"
+        differs[f"{table.name}_action"] = f"{delivered} != coalesce(lag({delivered}) OVER ({_BY_FILE}), {stored})"
+        differs[f"{table.name}_net_action"] = (
+            f"bool_or({delivered} != {stored}) OVER ({_BY_FILE} ROWS UNBOUNDED PRECEDING)"
+        )
+    # A comparison is null where there was no row to compare with.
+    action = "CASE {0} WHEN true THEN 'updated' WHEN false THEN 'unchanged' ELSE 'inserted' END AS {0}".format
+    compared = keyed.selectExpr(
+        f"* EXCEPT ({', '.join(f'{table.name}_stored, {table.name}_delivered' for table in tables)})",
+        f"lead(source_file) OVER ({_BY_FILE}) IS NULL AS is_latest",
+        *(f"{comparison} AS {name}" for name, comparison in differs.items()),
+    )
+    return compared.selectExpr(f"* EXCEPT ({', '.join(differs)})", *map(action, differs))

@@ -1,9 +1,9 @@
 """Running totals and row numbers over groups of any size.
 
 A window ordered within a file would sort the whole file in one task. Here rows are cut into blocks
-by the high bits of their position. Each block is summed by a window of its own, and starts from the
-total of the blocks before it, which is the same problem on far fewer rows. Positions are unique, so
-a block of ``b`` bits holds at most ``2 ** b`` rows however the positions are spread.
+by the high bits of their position. Each block is summed by a window of its own, after one extra row
+that carries the total of the blocks before it, which is the same problem on far fewer rows. Positions
+are unique, so a block of ``b`` bits holds at most ``2 ** b`` rows however the positions are spread.
 
 Nothing depends on physical partitions or sampling, so a retried task gives the same numbers.
 """
@@ -12,54 +12,57 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# Bits of a 64-bit position that each level takes; the top level is left with the last 23.
-BLOCK_BITS = (18, 23)
+# Bits of a 64-bit position that each level takes; the top level is left with the last 26.
+BLOCK_BITS = (13, 25)
 
 
 def with_running_totals(
     rows: DataFrame,
-    amounts: Mapping[str, Column],
+    amounts: Mapping[str, str],
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
-    """Add, under each name, the sum of its amount up to and including the row.
+    """Add, under each name, the sum of its integer SQL amount up to and including the row.
 
-    The last column of ``order_by`` is the position: an integer that is unique among the rows that
-    agree in all other ordering and partitioning columns. None of these columns may be null.
+    The last column of ``order_by`` is the position: an integer that is never null, and unique among
+    the rows that agree in all other ordering and partitioning columns.
     """
-    *outer, position = order_by
-    if not block_bits:
-        return rows.withColumns(_window_sums(amounts, partition_by, order_by))
-
-    block = f"{position}_block"
-    block_key = [*partition_by, *outer, block]
-    blocked = rows.withColumn(block, F.shiftright(position, block_bits[0]))
-
-    block_sums = blocked.groupBy(*block_key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    through = {f"{name}_through": F.col(name) for name in amounts}
-    starts = with_running_totals(block_sums, through, [*outer, block], partition_by, block_bits[1:]).selectExpr(
-        *block_key, *(f"{name}_through - {name} AS {name}_start" for name in amounts)
-    )
-    return (
-        blocked.withColumns(_window_sums(amounts, block_key, [position]))
-        .join(starts, block_key)
-        .selectExpr(*(f"`{name}`" for name in rows.columns), *(f"{name}_start + {name} AS {name}" for name in amounts))
-    )
+    with_amounts = rows.selectExpr("*", *(f"CAST({amount} AS bigint) AS {name}" for name, amount in amounts.items()))
+    return _accumulate(with_amounts, list(amounts), order_by, partition_by, block_bits, inclusive=True)
 
 
 def with_source_row_number(rows: DataFrame) -> DataFrame:
     """Number the rows of each ``source_file`` from 1 in the order of ``line_id``, unless they already are."""
     if "source_row_number" in rows.columns:
         return rows
-    return with_running_totals(rows, {"source_row_number": F.lit(1)}, ["line_id"], ["source_file"])
+    return with_running_totals(rows, {"source_row_number": "1"}, ["line_id"], ["source_file"])
+
 
+def _accumulate(
+    rows: DataFrame,
+    amounts: Sequence[str],
+    order_by: Sequence[str],
+    partition_by: Sequence[str],
+    block_bits: Sequence[int],
+    inclusive: bool,
+) -> DataFrame:
+    """Replace each amount by the sum over the rows before it, and over the row itself if ``inclusive``."""
+    *outer, position = order_by
+    others = [f"`{name}`" for name in rows.columns if name not in amounts]
+    if block_bits:
+        block = f"{position}_block"
+        block_key = [*partition_by, *outer, block]
+        rows = rows.selectExpr("*", f"shiftright({position}, {block_bits[0]}) AS {block}")
+        sums = rows.groupBy(*block_key).sum(*amounts).toDF(*block_key, *amounts)
+        carried = _accumulate(sums, amounts, [*outer, block], partition_by, block_bits[1:], inclusive=False)
+        # A carried row has no position, so it comes first in its block.
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+        partition_by, order_by = block_key, [position]
 
-def _window_sums(
-    amounts: Mapping[str, Column], partition_by: Sequence[str], order_by: Sequence[str]
-) -> dict[str, Column]:
-    so_far = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    partitions = f"PARTITION BY {', '.join(partition_by)} " if partition_by else ""
+    so_far = f"({partitions}ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING)"
+    totals = (f"sum({name}) OVER {so_far} - {0 if inclusive else name} AS {name}" for name in amounts)
+    return rows.selectExpr(*others, *totals).where(f"{position} IS NOT NULL")

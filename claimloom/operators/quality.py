@@ -7,7 +7,6 @@ one over the files' policy numbers. A failed check is a result like any other an
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -173,13 +172,11 @@ def fraud_comparison(claims_with_severity: DataFrame, *more: Column) -> DataFram
     ).withColumn("relative_risk", ratio("major_fraud_rate_pct", "other_fraud_rate_pct", 7, 1))
 
 
-def check_results(
-    tables: Tables, totals: DataFrame, staged: DataFrame, loaded_together: Sequence[str] = ()
-) -> DataFrame:
+def check_results(tables: Tables, totals: DataFrame, staged: DataFrame, loaded_together: bool = False) -> DataFrame:
     """Fourteen rows for each file of ``totals``, which has the columns of ``source_totals``.
 
-    ``loaded_together`` names files that went into one commit. Where a later one of them replaced
-    an incident, the earlier file is not blamed for the difference.
+    ``loaded_together`` says that the staged files went into one commit. Where a later one of them
+    replaced an incident, the earlier file is then not blamed for the difference.
     """
     counts = (
         totals.join(_delivery_counts(tables, staged, loaded_together), "source_file", "left")
@@ -214,24 +211,21 @@ def _warehouse_counts(tables: Tables) -> DataFrame:
     ).withColumn("sentinel_incidents", sentinel_incidents)
 
 
-def _delivery_counts(tables: Tables, staged: DataFrame, loaded_together: Sequence[str]) -> DataFrame:
+def _delivery_counts(tables: Tables, staged: DataFrame, loaded_together: bool) -> DataFrame:
     """One row per file. Policies are counted first, so a much-repeated one is joined as one row."""
     is_none = f"authorities_contacted = {quoted(NO_AUTHORITY)}"
-    replaced = f"last_file > source_file AND {one_of('last_file', loaded_together)}" if loaded_together else "false"
+    replaced = "source_file < max(source_file) OVER (PARTITION BY policy_number)" if loaded_together else "false"
     return (
         staged.groupBy("source_file", "policy_number")
         .agg(F.expr("count(*) AS occurrences"), F.expr(f"count_if({is_none}) AS staged_none"))
+        .withColumn("replaced", F.expr(replaced))
         .join(tables[FACTS].select("policy_number", "claim_key"), "policy_number", "left")
-        .join(
-            tables[INCIDENT].selectExpr("policy_number", f"{is_none} AS stored_none", "last_file"),
-            "policy_number",
-            "left",
-        )
+        .join(tables[INCIDENT].selectExpr("policy_number", f"{is_none} AS stored_none"), "policy_number", "left")
         .groupBy("source_file")
         .agg(
             F.expr("sum(occurrences) AS staged_rows"),
             F.expr("count(claim_key) AS matched_claims"),
-            F.expr(f"sum(CASE WHEN {replaced} THEN staged_none WHEN stored_none THEN 1 END) AS stored_none_rows"),
+            F.expr("sum(CASE WHEN replaced THEN staged_none WHEN stored_none THEN 1 END) AS stored_none_rows"),
         )
     )
 

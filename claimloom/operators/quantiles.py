@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordering import with_running_totals
+from claimloom.operators.partitioning import with_group_summary
 
 # The first histogram is logarithmic, so it needs no range: a bigint has under 12,000 such buckets.
 _BUCKETS_PER_LOG_UNIT = 128
@@ -67,15 +68,13 @@ def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) ->
     return [interpolate(position) for position in positions]
 
 
-def exact_quantiles_by(
-    value_counts: DataFrame, groups: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
+def exact_quantiles_by(value_counts: DataFrame, groups: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """One row per group, with a decimal column for each named quantile.
 
     ``value_counts`` has one row per group and integer ``value``, with its ``occurrences``.
     """
     sizes = value_counts.groupBy(*groups).agg(F.sum("occurrences").alias("size"))
-    ranked = with_running_totals(value_counts, {"through": F.col("occurrences")}, ["value"], groups)
+    ranked = with_running_totals(value_counts, {"through": "occurrences"}, ["value"], groups)
 
     def quantile(fraction: float) -> str:
         lower, upper = (
@@ -84,7 +83,7 @@ def exact_quantiles_by(
         return f"{lower} + ({upper} - {lower}) * ({fraction}BD * (max(size) - 1) % 1)"
 
     return (
-        ranked.join(sizes, list(groups))
+        with_group_summary(ranked, sizes, groups)
         .groupBy(*groups)
         .agg(*(F.expr(quantile(fraction)).alias(name) for name, fraction in fractions.items()))
     )

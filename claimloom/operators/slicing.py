@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import IS_FRAUD
 from claimloom.functions.ratios import fraction
 from claimloom.functions.text import one_of
-from claimloom.operators.scoring import HIGH_BAND
+from claimloom.model import FACTS, INCIDENT, POLICY
+from claimloom.operators.cleaning import with_derived_columns
+from claimloom.operators.scoring import HIGH_BAND, scored_claims
+from claimloom.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -27,12 +30,10 @@ class Slicers:
     risk_band: Sequence[str] | None = None
     tenure_group: Sequence[str] | None = None
 
-    def keeps(self, slicer: str) -> str:
-        """The SQL condition of one slicer."""
-        values = getattr(self, slicer)
-        if values is None:
-            return "true"
-        return one_of(slicer, values) if values else "false"
+    def keeps(self, *slicers: str) -> str:
+        """The SQL condition that the named slicers set together."""
+        chosen = {slicer: values for slicer in slicers if (values := getattr(self, slicer)) is not None}
+        return " AND ".join(one_of(name, values) if values else "false" for name, values in chosen.items()) or "true"
 
 
 SLICERS = tuple(field.name for field in fields(Slicers))
@@ -47,9 +48,26 @@ _BASE_COUNTS = {
 }
 
 
+def selection(tables: Tables, slicers: Slicers) -> Tables:
+    """The tables with only the facts that the slicers keep, for any report that needs no score.
+
+    An open slicer costs nothing, and keeps even the facts that lack its dimension row.
+    """
+    facts = tables[FACTS]
+    if slicers.incident_state is not None or slicers.incident_severity is not None:
+        incidents = tables[INCIDENT].where(slicers.keeps("incident_state", "incident_severity"))
+        facts = facts.join(incidents, INCIDENT.key, "left_semi")
+    if slicers.tenure_group is not None:
+        policies = with_derived_columns(POLICY, tables[POLICY]).where(slicers.keeps("tenure_group"))
+        facts = facts.join(policies, POLICY.key, "left_semi")
+    if slicers.risk_band is not None:
+        facts = facts.join(scored_claims(tables, FACTS.key).where(slicers.keeps("risk_band")), FACTS.key, "left_semi")
+    return tables.replacing(FACTS, facts)
+
+
 def measures(scored: DataFrame, by: Sequence[str] = (), slicers: Slicers = ALL_OPEN) -> DataFrame:
     """All measures for each group of ``by`` that has selected claims. Spark skips the unused ones."""
-    base = scored.where(" AND ".join(slicers.keeps(slicer) for slicer in SLICERS if slicer != "risk_band"))
+    base = scored.where(slicers.keeps(*(slicer for slicer in SLICERS if slicer != "risk_band")))
     totals = base.groupBy(*by).agg(*_totals(selected=slicers.keeps("risk_band")))
     if "risk_band" in by:
         totals = _across_bands(totals, by)

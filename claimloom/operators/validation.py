@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.cohorts import AGE_GROUPS, TENURE_GROUPS
 from claimloom.functions.text import quoted
 from claimloom.model import CLAIM_COLUMNS
+from claimloom.operators.cleaning import clean, with_features
 from claimloom.operators.ordering import with_source_row_number
+from claimloom.operators.partitioning import spread
+from claimloom.sources.literals import literal_rows
 
 # The longest text that each column may hold, in code points.
 DEFAULT_TEXT_LIMIT = 50
@@ -38,6 +41,14 @@ class DuplicatePolicyNumbers(ValueError):
     """A file holds a policy number more than once."""
 
 
+class Accepted(NamedTuple):
+    """The accepted files in name order, their cleaned rows, and the first and last day of each."""
+
+    files: list[str]
+    rows: DataFrame
+    spans: DataFrame
+
+
 class Constraint(NamedTuple):
     """``column`` has the given ``violation`` where the SQL condition ``broken`` is true."""
 
@@ -120,6 +131,19 @@ def verdicts(staged: DataFrame) -> DataFrame:
     )
 
 
+def accepted_deliveries(raw: DataFrame) -> Accepted:
+    """Clean and judge the files of raw rows, without staging them, and keep those that may be loaded."""
+    staged = with_features(clean(spread(raw)))
+    spans = verdicts(staged).where("accepted").selectExpr("source_file", "first_day", "last_day")
+    collected = sorted(spans.collect())
+    files = [span.source_file for span in collected]
+    return Accepted(
+        files,
+        staged.where(F.col("source_file").isin(files)),
+        literal_rows(staged.sparkSession, collected, spans.schema.toDDL()),
+    )
+
+
 def duplicate_keys(cleaned: DataFrame) -> DataFrame:
     """The policy numbers that a file repeats, with how often and where first and last."""
     return _occurrences(cleaned).where("occurrences > 1")

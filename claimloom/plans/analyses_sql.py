@@ -1,6 +1,6 @@
 """The standard analyses as DuckDB SQL."""
 
-from claimloom.plans.shared_sql import (
+from claimloom.functions.shared_sql import (
     FRAUD,
     FRAUD_RATE_PCT,
     TENURE_GROUP,

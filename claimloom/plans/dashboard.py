@@ -1,4 +1,4 @@
-"""The data behind the dashboard: its pages, slicers, row-level security and import model.
+"""The data behind the dashboard: its pages, their four slicers and row-level security.
 
 As in a BI tool, a visual that needs no risk score counts every fact, and shows those that lack a
 dimension row under a null label. Ratios are unrounded fractions; formatting is the dashboard's job.
@@ -9,21 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.concurrency import map_together
 from claimloom.functions import cohorts
 from claimloom.functions import measures as M
 from claimloom.functions.ratios import fraction
 from claimloom.functions.text import one_of
-from claimloom.model import CALENDAR, DIMENSIONS, FACTS, INCIDENT, POLICY, STAR_TABLES, STATE_GRANTS, VEHICLE
+from claimloom.model import CALENDAR, FACTS, INCIDENT, POLICY, STATE_GRANTS, VEHICLE
 from claimloom.operators.calendar import totals_by_incident_day
-from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.scoring import HIGH_BAND, band_order, scored_claims
-from claimloom.operators.slicing import ALL_OPEN, SLICERS, Slicers, measure_cube, measures
-from claimloom.plans.risk import fraud_risk_score
+from claimloom.operators.slicing import ALL_OPEN, SLICERS, Slicers, measure_cube, measures, selection
 from claimloom.sources.catalog import Source, open_tables
-from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import Tables
-from claimloom.sources.versioned import StoredTable, VersionedFolder
 
 # The selection that investigators open the dashboard with.
 REFERRAL_SLICERS = Slicers(incident_state=("NY", "OH", "PA"), risk_band=("High", "Medium"))
@@ -35,14 +30,12 @@ SEVERITY_COLUMNS = {
     "total_loss": "Total Loss",
 }
 
-RISK_TABLE = "fraud_risk_score"
-
 _RATE_MEASURES = ("claim_count", "reported_fraud_claims", "fraud_rate", "fraud_lift")
 
 
-def bi_measures_by_severity(spark: SparkSession, source: Source) -> DataFrame:
+def bi_measures_by_severity(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
     """The executive measures for each severity, and in a row marked ``is_total`` for all claims."""
-    claims = open_tables(spark, source).claims_with(INCIDENT, how="left")
+    claims = selection(open_tables(spark, source), slicers).claims_with(INCIDENT, how="left")
     by_severity = claims.groupBy("incident_severity").agg(
         M.claims().alias("claims"),
         F.expr(M.LOSS).alias("loss"),
@@ -101,17 +94,19 @@ def bi_sliced_make_rates(spark: SparkSession, source: Source, slicers: Slicers =
     return measures(claims, ["auto_make"], slicers).select("auto_make", *_RATE_MEASURES)
 
 
-def bi_high_band_claims(spark: SparkSession, source: Source) -> DataFrame:
-    """The investigators' worklist: every claim of the High band."""
+def bi_high_band_claims(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+    """The investigators' worklist: every selected claim of the High band."""
     claim = ("claim_key", "claim_id", "policy_number")
-    details = ("total_claim_amount", "incident_severity", "fraud_reported_flag")
-    scored = scored_claims(open_tables(spark, source), *claim, *details)
-    return scored.where(F.col("risk_band") == HIGH_BAND).select(*claim, "risk_score", *details)
+    return (
+        _sliceable(open_tables(spark, source), *claim)
+        .where(f"risk_band = '{HIGH_BAND}' AND {slicers.keeps(*SLICERS)}")
+        .select(*claim, "risk_score", "total_claim_amount", "incident_severity", "fraud_reported_flag")
+    )
 
 
-def bi_tenure_fraud_rate(spark: SparkSession, source: Source) -> DataFrame:
+def bi_tenure_fraud_rate(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
     """Fraud rate by tenure cohort, from the newest customers to the oldest, then the unknown."""
-    claims = open_tables(spark, source).claims_with(POLICY, how="left")
+    claims = selection(open_tables(spark, source), slicers).claims_with(POLICY, how="left")
     return (
         claims.withColumn("tenure_group", cohorts.tenure_group())
         .groupBy("tenure_group")
@@ -125,24 +120,24 @@ def bi_tenure_fraud_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def bi_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
+def bi_daily_trend(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
     """Claims and their amount for each incident date that has any."""
-    days = totals_by_incident_day(open_tables(spark, source), how="left")
+    days = totals_by_incident_day(selection(open_tables(spark, source), slicers), how="left")
     return days.groupBy("full_date").agg(
         F.sum("claims").alias("claim_count"), M.total("amount").alias("total_claims_amount")
     )
 
 
-def bi_weekday_counts(spark: SparkSession, source: Source) -> DataFrame:
+def bi_weekday_counts(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
     """Claims by weekday of the incident, from Monday on."""
-    days = totals_by_incident_day(open_tables(spark, source), how="left")
+    days = totals_by_incident_day(selection(open_tables(spark, source), slicers), how="left")
     weekdays = days.groupBy("day_of_week", "day_name").agg(F.sum("claims").alias("claim_count"))
     return weekdays.orderBy(F.asc_nulls_last("day_of_week"))
 
 
-def bi_date_roles_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def bi_date_roles_by_year(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
     """Claims by the year of the incident, side by side with claims by the year the policy was bound."""
-    tables = open_tables(spark, source)
+    tables = selection(open_tables(spark, source), slicers)
     roles = {"incident": "is_incident", "bind": "NOT is_incident"}
     days = (
         tables[FACTS]
@@ -160,9 +155,9 @@ def bi_date_roles_by_year(spark: SparkSession, source: Source) -> DataFrame:
     return days.join(tables[CALENDAR], "date_key", "left").groupBy("year").agg(*totals)
 
 
-def bi_state_severity_matrix(spark: SparkSession, source: Source) -> DataFrame:
+def bi_state_severity_matrix(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
     """The geography page: claims by incident state and severity, with each state's total and fraud rate."""
-    claims = open_tables(spark, source).claims_with(INCIDENT, how="left")
+    claims = selection(open_tables(spark, source), slicers).claims_with(INCIDENT, how="left")
     is_known = one_of("incident_severity", SEVERITY_COLUMNS.values())
     return claims.groupBy("incident_state").agg(
         *(F.expr(f"count_if(incident_severity = '{label}') AS {name}") for name, label in SEVERITY_COLUMNS.items()),
@@ -207,57 +202,6 @@ def rls_user_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def dashboard_model_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the facts, five dimensions and the risk score to ``output``, in place of the last export.
-
-    The tables get the derived columns that a dashboard slices by. The result is the exported model
-    as the dashboard sees it: one row per fact, following every relationship and both date roles.
-    """
-    tables = open_tables(spark, source)
-    folder = VersionedFolder(spark, output or scratch_folder(spark, "dashboard"))
-    star = {table.name: table for table in STAR_TABLES}
-
-    def write(name: str) -> StoredTable:
-        if name == RISK_TABLE:
-            return folder.write(name, fraud_risk_score(spark, tables))
-        rows = with_derived_columns(star[name], tables[star[name]])
-        return folder.write(name, rows.withColumn("tenure_sort", cohorts.tenure_sort()) if name == POLICY.name else rows)
-
-    version = folder.commit(folder.current(), map_together(spark, write, [RISK_TABLE, *star]))
-    exported = {name: table.read(spark) for name, table in version.tables.items()}
-    return _flat_model(open_tables(spark, exported), exported[RISK_TABLE])
-
-
-def _flat_model(model: Tables, scores: DataFrame) -> DataFrame:
-    incident_day = model[CALENDAR].selectExpr("date_key AS incident_date_key", "full_date AS incident_date", "day_name")
-    bind_day = model[CALENDAR].selectExpr("date_key AS policy_bind_date_key", "full_date AS bind_date")
-    claims = (
-        model.claims_with(*DIMENSIONS, how="left")
-        .join(scores.select("claim_key", "risk_score", "risk_band"), "claim_key", "left")
-        .join(incident_day, "incident_date_key", "left")
-        .join(bind_day, "policy_bind_date_key", "left")
-    )
-    return claims.fillna({"tenure_sort": cohorts.UNKNOWN_TENURE_SORT}).selectExpr(
-        "claim_key",
-        "claim_id",
-        "policy_number",
-        "incident_date",
-        "bind_date",
-        "day_name",
-        "incident_state",
-        "incident_severity",
-        "auto_make",
-        "age_group",
-        "tenure_group",
-        "tenure_sort",
-        "total_claim_amount",
-        "policy_annual_premium",
-        "fraud_reported_flag",
-        "risk_score",
-        "risk_band",
-    )
-
-
 def _sliceable(tables: Tables, *columns: str) -> DataFrame:
     """Scored claims with all that ``slicing.measures`` needs, and ``columns``."""
     amounts = ("total_claim_amount", "policy_annual_premium", "fraud_reported_flag")

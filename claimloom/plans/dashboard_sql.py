@@ -1,7 +1,7 @@
 """The dashboard's data as DuckDB SQL."""
 
+from claimloom.functions.shared_sql import FRAUD, TENURE_GROUP, total
 from claimloom.plans.risk_sql import SCORED
-from claimloom.plans.shared_sql import AGE_GROUP, FRAUD, TENURE_GROUP, total
 
 _AMOUNT = f"{total('total_claim_amount')} AS total_claims_amount"
 _FRAUD_RATE = f"{FRAUD} / count(*)"
@@ -9,7 +9,7 @@ _FRAUD_MEASURES = f"{FRAUD} AS reported_fraud_claims, {_FRAUD_RATE} AS fraud_rat
 _FRAUD_EXPOSURE = f"{total('if(fraud_reported_flag = 1, total_claim_amount, 0)')} AS fraud_dollar_exposure"
 _RATIOS = """sum(total_claim_amount)::DOUBLE / nullif(sum(policy_annual_premium), 0) AS claims_to_premium_multiple,
     sum(total_claim_amount)::DOUBLE / count(*) AS avg_claim_severity"""
-_TENURE_SORT = """coalesce(
+TENURE_SORT = """coalesce(
     list_position(['<2 Years', '2-5 Years', '5-10 Years', '10-20 Years', '20+ Years'], tenure_group), 99)::INT"""
 _BASE = f"""{_FRAUD_RATE} AS base_rate, {FRAUD} AS base_fraud, count(*) FILTER (risk_band = 'High') AS high_risk_claims,
     count(*) FILTER (risk_band = 'High' AND fraud_reported_flag = 1) AS high_fraud"""
@@ -85,7 +85,7 @@ WHERE risk_score >= 4
 """
 
 BI_TENURE_FRAUD_RATE = f"""
-SELECT tenure_group, {_TENURE_SORT} AS tenure_sort, count(*) AS claim_count, {_FRAUD_MEASURES}
+SELECT tenure_group, {TENURE_SORT} AS tenure_sort, count(*) AS claim_count, {_FRAUD_MEASURES}
 FROM (SELECT *, {TENURE_GROUP} AS tenure_group FROM fact_claims LEFT JOIN dim_policy USING (policy_key))
 GROUP BY 1
 ORDER BY tenure_sort
@@ -134,18 +134,3 @@ FROM (SELECT DISTINCT user_name, incident_state FROM state_grants WHERE user_nam
 LEFT JOIN (fact_claims JOIN dim_incident USING (incident_key)) USING (incident_state)
 GROUP BY 1
 """
-
-DASHBOARD_MODEL_EXPORT = f"""
-SELECT claim_key, claim_id, f.policy_number, incident.full_date AS incident_date, bind.full_date AS bind_date,
-       incident.day_name, incident_state, incident_severity, auto_make, {AGE_GROUP} AS age_group,
-       {TENURE_GROUP} AS tenure_group, {_TENURE_SORT} AS tenure_sort, total_claim_amount, f.policy_annual_premium,
-       fraud_reported_flag, risk_score, risk_band
-FROM fact_claims f
-LEFT JOIN dim_customer USING (customer_key)
-LEFT JOIN dim_policy USING (policy_key)
-LEFT JOIN dim_incident USING (incident_key)
-LEFT JOIN dim_vehicle USING (vehicle_key)
-LEFT JOIN dim_date incident ON incident.date_key = incident_date_key
-LEFT JOIN dim_date bind ON bind.date_key = policy_bind_date_key
-LEFT JOIN (SELECT claim_key, risk_score, risk_band FROM {SCORED}) USING (claim_key)
-"""

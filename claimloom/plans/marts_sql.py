@@ -1,6 +1,6 @@
 """The marts as DuckDB SQL."""
 
-from claimloom.plans.shared_sql import (
+from claimloom.functions.shared_sql import (
     AGE_GROUP,
     FRAUD,
     FRAUD_RATE_PCT,

@@ -13,6 +13,7 @@ from claimloom.functions import measures as M
 from claimloom.functions.ratios import ratio
 from claimloom.model import FACTS, INCIDENT
 from claimloom.operators.outliers import AMOUNT_IN_CENTS, FENCE_FACTOR, QUARTILES, Moments, Quartiles
+from claimloom.operators.partitioning import with_group_summary
 from claimloom.operators.quantiles import SKETCH_ACCURACY, exact_quantiles_by
 from claimloom.sources.catalog import Source, open_tables
 from claimloom.sources.literals import literal_rows
@@ -72,7 +73,7 @@ def outlier_iqr_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     fence = f"q3 + {FENCE_FACTOR}BD * (q3 - q1)"
     limits = {"q1": "q1", "q3": "q3", "upper_threshold": fence}
     return (
-        amounts.join(exact_quantiles_by(amounts, _SEGMENT, QUARTILES), _SEGMENT)
+        with_group_summary(amounts, exact_quantiles_by(amounts, _SEGMENT, QUARTILES), _SEGMENT)
         .groupBy(*_SEGMENT)
         .agg(
             F.expr("sum(occurrences) AS claims"),

@@ -1,6 +1,6 @@
 """The outlier checks as DuckDB SQL."""
 
-from claimloom.plans.shared_sql import quotient
+from claimloom.functions.shared_sql import quotient
 
 _CLAIM = "claim_key, claim_id, policy_number, total_claim_amount"
 

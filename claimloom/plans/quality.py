@@ -1,39 +1,53 @@
-"""Data quality: the check suite, the claims behind its findings, and the history of its results."""
+"""Data quality: audits of the stored tables, the claims behind each finding, and the history of results."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.jobs.audit import record_results
-from claimloom.jobs.run_log import new_run_id
-from claimloom.model import CALENDAR, FACTS, FOREIGN_KEYS, INCIDENT, POLICY, QUALITY_AUDIT, RAW_CLAIMS
+from claimloom.model import (
+    CALENDAR,
+    FACTS,
+    FOREIGN_KEYS,
+    INCIDENT,
+    KEYED_TABLES,
+    POLICY,
+    QUALITY_AUDIT,
+    STAR_TABLES,
+    Table,
+)
 from claimloom.operators import quality
-from claimloom.operators.cleaning import clean
+from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.streaks import streaks
-from claimloom.sources.catalog import Source, open_tables, working_warehouse
-from claimloom.sources.literals import literal_rows
+from claimloom.operators.validation import CONSTRAINTS
+from claimloom.sources.catalog import Source, open_tables
 
 
-def quality_suite(
-    spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Audit the stored tables, as they are, against each delivery with the fourteen checks.
+def warehouse_table_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of rows in each table of the star schema."""
+    counts = open_tables(spark, source).row_counts({table: table.name for table in STAR_TABLES})
+    return counts.unpivot([], counts.columns, "table_name", "row_count")
 
-    The results are appended to the audit history of the warehouse ``output``, under ``run_id`` or
-    else a new id for each file.
+
+def warehouse_constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per stored table, column and rule: how many rows break the constraints that a delivery must meet.
+
+    Parquet enforces none, so tables that were adopted or repaired by hand may hold what a load would
+    refuse. 'repeated' counts the rows beyond the first of each key, claim id and policy number.
     """
     tables = open_tables(spark, source)
-    raw = tables[RAW_CLAIMS]
-    counted = quality.source_totals(raw)
-    totals = counted.collect()
-    results = quality.check_results(tables, literal_rows(spark, totals, counted.schema.toDDL()), clean(raw))
-    run_ids = {file.source_file: run_id or new_run_id() for file in totals}
-    return record_results(working_warehouse(spark, source, output), results, run_ids).select(
-        "source_file", "check_name", "severity", "records_evaluated", "records_failed", "status", "details"
-    )
+    audits = []
+    for table in KEYED_TABLES:
+        rows = with_derived_columns(table, tables[table])
+        values = {(c.column, c.violation): f"count_if({c.broken})" for c in CONSTRAINTS if c.column in rows.columns}
+        unique = (*table.identifiers, "policy_number")
+        keys = {(name, "repeated"): f"count({name}) - count(DISTINCT {name})" for name in unique}
+        # Counted apart, so that only the keys are shuffled.
+        audits += [_failure_counts(table, rows, values), _failure_counts(table, rows, keys)]
+    return reduce(DataFrame.unionByName, audits)
 
 
 def quality_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,3 +152,13 @@ def quality_check_trend(spark: SparkSession, source: Source) -> DataFrame:
         "last_status",
         "max_records_failed",
     )
+
+
+def _failure_counts(table: Table, rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
+    """One row for each column and violation of ``counts``, whose values are SQL aggregates."""
+    results = ", ".join(
+        f"struct('{table.name}', '{column}', '{violation}', count(*), {failed})"
+        for (column, violation), failed in counts.items()
+    )
+    names = "table_name, column_name, violation, rows_checked, rows_failed"
+    return rows.selectExpr(f"array({results}) AS results").selectExpr(f"inline(results) AS ({names})")

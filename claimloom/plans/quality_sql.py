@@ -1,6 +1,8 @@
 """The quality checks and their history as DuckDB SQL."""
 
-from claimloom.plans.shared_sql import FRAUD, FRAUD_RATE_PCT, percentage, quotient, strip
+from claimloom.functions.shared_sql import FRAUD, FRAUD_RATE_PCT, percentage, quotient, stored_multiple
+from claimloom.operators.cleaning_sql import FIELDS
+from claimloom.operators.merge_sql import DIMENSION_KEYS, SHARED_COLUMNS
 
 _REFERENCES = {
     "customer_key": "customer_key FROM dim_customer",
@@ -10,7 +12,39 @@ _REFERENCES = {
     "incident_date_key": "date_key FROM dim_date",
     "policy_bind_date_key": "date_key FROM dim_date",
 }
-_SENTINELS = "(collision_type = '?')::INT + (property_damage = '?')::INT + (police_report_available = '?')::INT"
+SENTINELS = "(collision_type = '?')::INT + (property_damage = '?')::INT + (police_report_available = '?')::INT"
+
+WAREHOUSE_TABLE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in ("dim_date", *SHARED_COLUMNS)
+)
+
+_COLUMNS = [(table, column.strip()) for table, columns in SHARED_COLUMNS.items() for column in columns.split(",")]
+_UNIQUE_COLUMNS = [
+    *DIMENSION_KEYS.items(),
+    ("fact_claims", "claim_key"),
+    ("fact_claims", "claim_id"),
+    *((table, "policy_number") for table in SHARED_COLUMNS),
+]
+_BROKEN = [
+    *((table, column, "missing", f"{column} IS NULL") for table, column in _COLUMNS),
+    *((table, "policy_number", "missing", "policy_number IS NULL") for table in SHARED_COLUMNS),
+    *(
+        (table, column, "too_long", f"length({column}) > {FIELDS[column]}")
+        for table, column in _COLUMNS
+        if isinstance(FIELDS.get(column), int)
+    ),
+    ("dim_customer", "age", "out_of_range", "age < 1 OR age > 150"),
+    ("dim_policy", "months_as_customer", "out_of_range", "months_as_customer < 0 OR months_as_customer > 1000"),
+    ("fact_claims", "claims_to_premium_multiple", "out_of_range", f"{stored_multiple('fact_claims')} IS NULL"),
+    *((table, name, "repeated", f"row_number() OVER (PARTITION BY {name}) > 1") for table, name in _UNIQUE_COLUMNS),
+]
+
+WAREHOUSE_CONSTRAINT_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{violation}' AS violation,
+               count(*) AS rows_checked, count(*) FILTER (broken) AS rows_failed
+        FROM (SELECT {broken} AS broken FROM {table})"""
+    for table, column, violation, broken in _BROKEN
+)
 
 QUALITY_ORPHAN_KEYS = " UNION ALL ".join(
     f"""SELECT claim_key, '{column}' AS key_column, claim_id, {column} AS key_value
@@ -26,7 +60,7 @@ FROM (
                    'anomaly_incident_prior_to_policy_bind', 'sentinel_value_cleansing']) AS check_name,
            unnest([total_claim_amount - (injury_claim + property_claim + vehicle_claim),
                    if(umbrella_limit < 0, umbrella_limit, 0),
-                   if(full_date < policy_bind_date, policy_bind_date - full_date, 0), {_SENTINELS}]) AS measure
+                   if(full_date < policy_bind_date, policy_bind_date - full_date, 0), {SENTINELS}]) AS measure
     FROM fact_claims f
     LEFT JOIN dim_policy USING (policy_key)
     LEFT JOIN dim_incident USING (incident_key)
@@ -35,50 +69,6 @@ FROM (
 WHERE measure != 0
 """
 
-
-def _orphans(column: str) -> str:
-    return f"(SELECT count(*) FROM orphans WHERE key_column = '{column}')"
-
-
-def _flagged(check: str) -> str:
-    return f"(SELECT count(*) FROM flagged WHERE flagged.check_name = '{check}')"
-
-
-# The results of the suite without their details, which are free text.
-CHECK_RESULTS = f"""
-WITH orphans AS ({QUALITY_ORPHAN_KEYS}), flagged AS ({QUALITY_FLAGGED_CLAIMS}),
-policies AS (SELECT DISTINCT source_file, coalesce(policy_number, 0) AS policy_number FROM raw_claims),
-files AS (
-    SELECT source_file, count(*) AS file_rows, count(*) FILTER ({strip("authorities_contacted")} = 'None') AS file_none
-    FROM raw_claims
-    GROUP BY 1
-), failures AS (
-    SELECT source_file, file_rows, 0::BIGINT AS raw_to_staging_reconciliation,
-           file_rows - (SELECT count(*) FROM fact_claims JOIN policies p USING (policy_number)
-                        WHERE p.source_file = files.source_file) AS staging_to_fact_reconciliation,
-           {_flagged("claim_arithmetic_integrity")} AS claim_arithmetic_integrity,
-           {_orphans("customer_key")} AS orphan_fk_dim_customer, {_orphans("policy_key")} AS orphan_fk_dim_policy,
-           {_orphans("incident_key")} AS orphan_fk_dim_incident, {_orphans("vehicle_key")} AS orphan_fk_dim_vehicle,
-           {_orphans("incident_date_key")} AS orphan_fk_dim_date,
-           {_flagged("anomaly_negative_umbrella_limit")} AS anomaly_negative_umbrella_limit,
-           {_flagged("anomaly_incident_prior_to_policy_bind")} AS anomaly_incident_prior_to_policy_bind,
-           (SELECT count(*) FROM dim_incident WHERE {_SENTINELS} > 0) AS sentinel_value_cleansing,
-           abs(file_none - (SELECT count(*) FROM dim_incident JOIN policies p USING (policy_number)
-                            WHERE p.source_file = files.source_file AND authorities_contacted = 'None'))
-               AS authorities_contacted_none_preservation,
-           0::BIGINT AS fraud_reported_target_validation, 0::BIGINT AS anomaly_fraud_correlation_comparison
-    FROM files
-)
-SELECT source_file, check_name,
-       CASE WHEN check_name LIKE '%fraud%' THEN 'INFO' WHEN check_name LIKE 'anomaly%' THEN 'WARNING'
-            ELSE 'CRITICAL' END AS severity,
-       if(check_name LIKE '%reconciliation', file_rows, (SELECT count(*) FROM fact_claims)) AS records_evaluated,
-       records_failed,
-       CASE WHEN records_failed = 0 THEN 'PASSED' WHEN check_name LIKE '%bind' THEN 'FLAGGED' ELSE 'FAILED' END
-           AS status
-FROM (UNPIVOT failures ON COLUMNS(* EXCLUDE (source_file, file_rows)) INTO NAME check_name VALUE records_failed)
-"""
-
 QUALITY_FRAUD_COMPARISON = f"""
 SELECT *, {quotient("major_fraud_rate_pct", "other_fraud_rate_pct", 7, 1)} AS relative_risk
 FROM (

@@ -1,6 +1,6 @@
 """The risk score and its evaluation as DuckDB SQL."""
 
-from claimloom.plans.shared_sql import FRAUD, FRAUD_RATE_PCT, multiple, percentage, quotient
+from claimloom.functions.shared_sql import FRAUD, FRAUD_RATE_PCT, multiple, percentage, quotient
 
 
 def scored(

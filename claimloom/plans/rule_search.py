@@ -1,4 +1,4 @@
-"""Looking for better scoring rules among the circumstances of an incident."""
+"""Looking for a better score: other rules among the circumstances of an incident, and other weights."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from claimloom.functions import measures as M
 from claimloom.functions.ratios import lift, percent
 from claimloom.model import INCIDENT
+from claimloom.operators.fraud_model import PENALTY
+from claimloom.operators.logistic import Cells
+from claimloom.operators.scoring import FLAGS, RULES, scored_claims
 from claimloom.sources.catalog import Source, open_tables
 from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import materialize
@@ -66,6 +69,22 @@ def risk_rule_greedy_selection(spark: SparkSession, source: Source) -> DataFrame
     return literal_rows(spark, steps, ddl).withColumn("cumulative_recall_pct", recall).drop("covered_fraud")
 
 
+def risk_weights_fitted(spark: SparkSession, source: Source) -> DataFrame:
+    """The logistic weight of each rule and the intercept, next to the points that were chosen by hand."""
+    cells = Cells.count(scored_claims(open_tables(spark, source), "fraud_reported_flag"), FLAGS, M.IS_FRAUD)
+    terms = ("intercept", *FLAGS)
+    rows = zip(
+        terms,
+        cells.fit(PENALTY) or [None] * len(terms),
+        (cells.sizes @ cells.design).tolist(),
+        (cells.positives @ cells.design).tolist(),
+        (None, *(rule.points for rule in RULES)),
+        strict=True,
+    )
+    ddl = "term string, coefficient double, claims bigint, fraud_claims bigint, rule_points int"
+    return literal_rows(spark, rows, ddl)
+
+
 def _cells(spark: SparkSession, source: Source) -> DataFrame:
     claims = open_tables(spark, source).claims_with(INCIDENT)
     return claims.groupBy(*FACTORS).agg(M.claims().alias("claims"), M.fraud_claims().alias("fraud_claims"))

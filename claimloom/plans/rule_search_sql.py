@@ -1,6 +1,6 @@
 """The screening of candidate rules as DuckDB SQL."""
 
-from claimloom.plans.shared_sql import FRAUD, percentage, quotient
+from claimloom.functions.shared_sql import FRAUD, percentage, quotient
 
 RISK_CANDIDATE_RULES = f"""
 WITH matched AS (

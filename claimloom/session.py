@@ -13,10 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Dimension partitions are narrow, and hashing one is cheaper than sorting both join sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM does not compile longer methods, and cleaning 39 columns in one stage generates one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every delivery runs the same few hundred generated classes; the default keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

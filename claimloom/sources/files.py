@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def unused_path(parent: str, prefix: str) -> str:
+    """A path in ``parent`` that no other job or attempt will choose."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -58,9 +65,19 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(path)
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        folder = unused_path(parent, prefix)
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder that is removed when the block ends."""
+        folder = unused_path(parent, prefix)
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

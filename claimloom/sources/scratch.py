@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
-import functools
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.files import Files
+from claimloom.sources.files import Files, escape_glob, unused_path
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not _SINGLE_MACHINE.fullmatch(spark.sparkContext.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.gettempdir()
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``.
 
-@functools.cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Files(spark, shared_folder).create_temporary_folder(shared_folder, "claimloom")
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    parent = _scope_folder.get()
+    if parent is None:
+        shared = _shared_folder(spark)
+        parent = Files(spark, shared).folder_until_exit(shared, "claimloom")
+    return unused_path(parent, purpose)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends, so that loads and batches do not pile it up."""
+    shared = _shared_folder(spark)
+    with Files(spark, shared).temporary_folder(shared, "claimloom") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,4 +49,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not _SINGLE_MACHINE.fullmatch(spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return tempfile.gettempdir()

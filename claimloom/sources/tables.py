@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,16 @@ class Tables:
             claims = claims.join(self.attributes(dimension), dimension.key, how)
         return claims
 
+    def row_counts(self, names: Mapping[Table, str]) -> DataFrame:
+        """One row with the size of each table under the given column name, from a single pass."""
+        tagged = (self[table].selectExpr(f"{place} AS place") for place, table in enumerate(names))
+        counts = (f"count_if(place = {place}) AS {name}" for place, name in enumerate(names.values()))
+        return reduce(DataFrame.union, tagged).selectExpr(*counts)
+
+    def replacing(self, table: Table, rows: DataFrame) -> Tables:
+        """The same tables with other rows in one of them."""
+        return Tables(lambda wanted: rows if wanted.name == table.name else self[wanted])
+
     def attributes(self, dimension: KeyedTable) -> DataFrame:
         """A dimension's key and those of its columns that the facts do not have themselves."""
         return self[dimension].drop(*(FACTS.columns.keys() & dimension.columns.keys() - {dimension.key}))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 from claimloom.sources.files import Files, escape_glob
 from claimloom.sources.literals import literal_rows
 
-_PARTITION = "delivery"
-_FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
+# A table that grows by parts is written anew as a single one once it has this many.
+MAX_PARTS = 32
+
+FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
     "parquet": {},
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 
+_PARTITION = "delivery"
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer committed first; the work was based on a version that is no longer current."""
@@ -42,7 +47,8 @@ class StoredTable:
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
             return literal_rows(spark, [], self.ddl)
-        return spark.read.load(list(map(escape_glob, self.paths)), self.format, self.ddl, **_FORMAT_OPTIONS[self.format])
+        paths = [escape_glob(path) for path in self.paths]
+        return spark.read.load(paths, self.format, self.ddl, **FORMAT_OPTIONS[self.format])
 
 
 @dataclass(frozen=True)
@@ -69,7 +75,10 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The latest committed version; number 0 without tables before the first commit."""
-        number = self._latest_number()
+        return self.version(self._latest_number())
+
+    def version(self, number: int) -> Version:
+        """The state after the given number of commits."""
         if number == 0:
             return Version()
         manifest = json.loads(self.files.read_text(self._manifest(number)))
@@ -83,14 +92,20 @@ class VersionedFolder:
     def write(self, name: str, rows: DataFrame, format: str = "parquet") -> StoredTable:
         """Write rows that no reader sees until they are committed."""
         folder = self._fresh_folder(name)
-        rows.write.save(folder, format, **_FORMAT_OPTIONS[format])
+        rows.write.save(folder, format, **FORMAT_OPTIONS[format])
         return StoredTable([folder], rows.schema.toNullable().toDDL(), format)
 
+    def append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
+        """Like ``write``, for a Parquet table that keeps the rows of ``table`` and gains ``rows``."""
+        if len(table.paths) + 1 >= MAX_PARTS:
+            return self.write(name, table.read(self.spark).unionByName(rows))
+        return replace(table, paths=[*table.paths, *self.write(name, rows).paths])
+
     def write_per_file(self, name: str, rows: DataFrame, format: str = "parquet") -> StoredTable:
         """Like ``write``, with one path for each ``source_file``; ``source_file_of`` tells which."""
         folder = self._fresh_folder(name)
         partitioned = rows.withColumn(_PARTITION, F.col("source_file"))
-        partitioned.write.save(folder, format, partitionBy=_PARTITION, **_FORMAT_OPTIONS[format])
+        partitioned.write.save(folder, format, partitionBy=_PARTITION, **FORMAT_OPTIONS[format])
         paths = [f"{folder}/{subfolder}" for subfolder in self.files.names(folder)]
         return StoredTable(paths, rows.schema.toNullable().toDDL(), format)
 
@@ -103,6 +118,21 @@ class VersionedFolder:
             raise ConcurrentCommit(f"{self.root} has moved on from version {base.number}") from None
         return version
 
+    def unreferenced(self, keep_versions: int) -> list[str]:
+        """The folders under ``data/`` that none of the last ``keep_versions`` versions reads.
+
+        They are for a retention policy to expire while no job is writing, as they include its drafts.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept.")
+        latest = self._latest_number()
+        kept = (self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1))
+        paths = (path for version in kept for table in version.tables.values() for path in table.paths)
+        used = {path.partition(f"/{_PARTITION}=")[0] for path in paths}
+        tables = (f"{self.root}/data/{name}" for name in self.files.names(f"{self.root}/data"))
+        folders = (f"{table}/{part}" for table in tables for part in self.files.names(table))
+        return [folder for folder in folders if folder not in used]
+
     def _fresh_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
 
@@ -125,4 +155,5 @@ class VersionedFolder:
 
 def source_file_of(path: str) -> str:
     """The file whose rows ``VersionedFolder.write_per_file`` put at ``path``."""
-    return unquote(path.rpartition(f"/{_PARTITION}=")[2])
+    partition = path.rpartition(f"/{_PARTITION}=")[2]
+    return "" if partition == _UNNAMED_PARTITION else unquote(partition)

@@ -2,7 +2,7 @@
 
 ::
 
-    commits/, data/   staging and the star schema, replaced together by each load
+    commits/, data/   staging, the star schema and the claim history, changed together by each load
     audit/            run log, quality results and rejected rows; only ever appended to
     reporting/        the published marts, outlier checks and risk score
     exports/          the CSV exports of the latest delivery
@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.model import AUDIT_TABLES, RUN_EVENTS, STAR_TABLES, Table
-from claimloom.sources.files import Files
+from claimloom.sources.files import Files, escape_glob
 from claimloom.sources.tables import Tables, parquet_path
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
 
@@ -34,6 +34,14 @@ class Warehouse:
         self.reporting = VersionedFolder(spark, f"{self.root}/reporting")
         self.exports = VersionedFolder(spark, f"{self.root}/exports")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """Open a warehouse that must exist."""
+        warehouse = cls(spark, root)
+        if warehouse.core.current().number == 0:
+            raise FileNotFoundError(f"No warehouse at {root}")
+        return warehouse
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, adopt_from: str | None = None) -> Warehouse:
         """Open the warehouse, creating it first if there is none.
@@ -43,7 +51,7 @@ class Warehouse:
         """
         warehouse = cls(spark, root)
         if warehouse.core.current().number == 0:
-            warehouse.core.commit(Version(), _existing_tables(spark, adopt_from) if adopt_from else {}, revision=0)
+            warehouse.core.commit(Version(), _existing_tables(spark, adopt_from) if adopt_from else {})
         return warehouse
 
     def tables(self, version: Version | None = None) -> Tables:
@@ -79,10 +87,11 @@ class Warehouse:
         folder = self._audit_folder(table)
         if self.core.files.exists(folder):
             file_format = "json" if table is RUN_EVENTS else "parquet"
-            parts.append(self.spark.read.load(folder, file_format, table.ddl, recursiveFileLookup=True))
+            parts.append(self.spark.read.load(escape_glob(folder), file_format, table.ddl, recursiveFileLookup=True))
         if table is RUN_EVENTS:
             # SUCCESS events are part of their commit, so they appear at the same instant as its data.
-            commits = self.spark.read.json(self.core.commits, f"notes struct<events: array<struct<{table.ddl}>>>")
+            manifest = f"notes struct<events: array<struct<{table.ddl}>>>"
+            commits = self.spark.read.json(escape_glob(self.core.commits), manifest)
             parts.append(commits.selectExpr("inline(notes.events)"))
         return parts
 

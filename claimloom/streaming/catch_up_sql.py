@@ -1,8 +1,8 @@
 """What the streams hold once everything has arrived, as DuckDB SQL."""
 
-from claimloom.plans.intake_sql import STAGING
+from claimloom.functions.shared_sql import multiple, strip, total
+from claimloom.operators.cleaning_sql import STAGING
 from claimloom.plans.risk_sql import SCORED
-from claimloom.plans.shared_sql import multiple, strip, total
 
 STREAM_ARRIVAL_QUALITY = f"""
 SELECT source_file, date_trunc('hour', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.jobs.load import Load, Steps, finish_load
 from claimloom.jobs.staging import delivered_files, stage
-from claimloom.model import FACTS, QUALITY_AUDIT, RUN_EVENTS
+from claimloom.model import CLAIM_HISTORY, FACTS, QUALITY_AUDIT, RUN_EVENTS
 from claimloom.sources.claim_csv import parse_file_lines, stream_file_lines
+from claimloom.sources.scratch import scratch_scope
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import runtime
 
@@ -24,7 +25,8 @@ def start(warehouse: Warehouse, landing: str, interval: str | None = None, steps
     """Load what lands in the folder. A refused file is logged as FAILED and does not stop the stream."""
 
     def handle(lines: DataFrame, _batch_id: int) -> None:
-        load_arrivals(Warehouse(lines.sparkSession, warehouse.root), lines, steps)
+        with scratch_scope(lines.sparkSession):
+            load_arrivals(Warehouse(lines.sparkSession, warehouse.root), lines, steps)
 
     writer = stream_file_lines(warehouse.spark, landing).writeStream.foreachBatch(handle)
     return runtime.start(writer, f"{warehouse.root}/landing", interval)
@@ -47,9 +49,15 @@ def load_arrivals(warehouse: Warehouse, lines: DataFrame, steps: Steps = Steps.A
 
 def delivered_claims(warehouse: Warehouse) -> DataFrame:
     """The facts that any file has delivered: the first and last such file, and how many changed each."""
-    facts = warehouse.tables()[FACTS].where("last_file IS NOT NULL")
-    lineage = ("first_file", "last_file", "times_updated")
-    return facts.select(*FACTS.identifiers, "policy_number", "total_claim_amount", "fraud_reported_flag", *lineage)
+    tables = warehouse.tables()
+    history = tables[CLAIM_HISTORY].groupBy("claim_key")
+    deliveries = history.agg(
+        F.expr("min(source_file) AS first_file"),
+        F.expr("max(source_file) AS last_file"),
+        F.expr("count_if(load_action = 'updated') AS times_updated"),
+    )
+    facts = tables[FACTS].select(*FACTS.identifiers, "policy_number", "total_claim_amount", "fraud_reported_flag")
+    return facts.join(deliveries, "claim_key")
 
 
 def _settled_files(warehouse: Warehouse, names: Sequence[str]) -> list[str]:

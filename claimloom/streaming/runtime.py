@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
-
-# A change log is rewritten as a single part once it has this many.
-MAX_LOG_PARTS = 32
+from claimloom.sources.scratch import scratch_scope
+from claimloom.sources.versioned import MAX_PARTS, StoredTable, Version, VersionedFolder
 
 BatchStep = Callable[[VersionedFolder, Version, DataFrame], Mapping[str, StoredTable]]
 
@@ -47,7 +45,8 @@ def commit_batches(rows: DataFrame, output: str, step: BatchStep) -> DataStreamW
         folder = VersionedFolder(batch.sparkSession, output)
         base = folder.current()
         if batch_id > base.notes.get("batch_id", -1):
-            folder.commit(base, step(folder, base, batch), batch_id=batch_id)
+            with scratch_scope(batch.sparkSession):
+                folder.commit(base, step(folder, base, batch), batch_id=batch_id)
 
     return rows.writeStream.foreachBatch(handle)
 
@@ -77,7 +76,7 @@ class ChangeLog:
         part = folder.write(self.name, changed.withColumn("version", F.lit(base.number + 1).cast("bigint")))
         stored = self._stored(base)
         stored = replace(stored, paths=stored.paths + part.paths)
-        if len(stored.paths) >= MAX_LOG_PARTS:
+        if len(stored.paths) >= MAX_PARTS:
             stored = folder.write(self.name, self._newest(stored.read(folder.spark)))
         return stored, part.read(folder.spark).drop("version")
 
