@@ -16,26 +16,24 @@ _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _USUAL_INTEGER = r"\A-?\d{1,18}\z"
 _USUAL_AMOUNT = r"\A\d{1,10}(?:\.\d\d?)?\z"
 
-# Digits after the 17th decimal matter only by not being all zero, so one digit can stand for them.
-_LONG_FRACTION = r"(?<=\.\d{17})0*+[1-9]\d*+\z"
-
-# The readable number ``found`` as a decimal, or null if it is too large for one. A tiny one is
-# settled in floating point, because expanding an exponent such as 1e-999999999 would stall the task.
-_EXACT_VALUE = (
-    "IF(abs(CAST(found AS double)) < 1e-9D, 0, "
-    f"try_cast(regexp_replace(found, {quoted(_LONG_FRACTION)}, '1') AS decimal(38,18)))"
-)
+# A bigint has at most 19 significant digits. An amount has 15 down to the half cent, and those after
+# them matter only by not being all zero, so the 16th can stand for them.
+_WHOLE_DIGITS = 19
+_AMOUNT_DIGITS = 15
 
 
 def whole_number(value: str, sql_type: str) -> str:
     """The number truncated towards zero: 0 if null or unreadable, null if too large for the type."""
-    unusual = _parse_unusual(value, _NUMBER, f"try_cast({_EXACT_VALUE} AS bigint)", otherwise="0")
+    truncated = f"try_cast({_as_decimal('found', _WHOLE_DIGITS)} AS bigint)"
+    unusual = _parse_unusual(value, _NUMBER, truncated, otherwise="0")
     return f"try_cast(IF({matches(value, _USUAL_INTEGER)}, CAST({value} AS bigint), {unusual}) AS {sql_type})"
 
 
 def amount_in_cents(value: str, sql_type: str, clamp_negative: bool = False) -> str:
     """The number rounded to cents, half to even: null if null, unreadable or too large for the type."""
-    amount = f"try_cast(bround({_EXACT_VALUE}, 2) AS {sql_type})"
+    zero_before_more = rf"({_significant(_AMOUNT_DIGITS)})0(?=[0.]*+[1-9])"
+    marked = f"regexp_replace(found, {quoted(zero_before_more)}, '$11')"
+    amount = f"try_cast(bround({_as_decimal(marked, _AMOUNT_DIGITS + 1)}, 2) AS {sql_type})"
     if clamp_negative:
         amount = f"IF(startswith(found, '-'), 0, {amount})"
     return f"IF({matches(value, _USUAL_AMOUNT)}, CAST({value} AS {sql_type}), {_parse_unusual(value, _NUMBER, amount)})"
@@ -52,6 +50,22 @@ def is_negative_number(value: str) -> str:
     return matches(value, _padded(_NEGATIVE_NUMBER))
 
 
+def _significant(digits: int) -> str:
+    """Matches a number from its start to its significant digit of that place."""
+    return rf"\A[+-]?+[0.]*+(?:\d\.?+){{{digits}}}"
+
+
+def _as_decimal(number: str, digits: int) -> str:
+    """The first significant digits of the text ``number`` as a decimal; null if it is too large for one.
+
+    Later digits are set to zero, or the cast would round them. Whether ``found`` is next to nothing is
+    settled in floating point, because expanding an exponent such as 1e-999999999 would stall the task.
+    """
+    later_digit = rf"({_significant(digits)}|\G(?!\A)\.?+)\d"
+    shortened = f"regexp_replace({number}, {quoted(later_digit)}, '$10')"
+    return f"IF(abs(CAST(found AS double)) < 1e-9D, 0, try_cast({shortened} AS decimal(38,19)))"
+
+
 def _padded(notation: str) -> str:
     return rf"\A\p{{IsWhite_Space}}*+({notation})\p{{IsWhite_Space}}*+\z"
 

@@ -37,8 +37,8 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 
 
 def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a SQL string literal, in which Spark substitutes no ``${variable}``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

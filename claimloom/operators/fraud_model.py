@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import IS_FRAUD
@@ -71,9 +71,11 @@ class FraudModel:
         folder.commit(folder.current(), {}, model=asdict(self))
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Add ``fraud_probability`` to rows of ``model_inputs``."""
+        """Add the rule score and ``fraud_probability`` to rows of ``model_inputs``."""
+        return with_score(inputs, self.threshold).withColumn("fraud_probability", self._probability())
+
+    def _probability(self) -> Column:
         if self.intercept is None:
-            return inputs.withColumn("fraud_probability", F.lit(self.fraud_share))
+            return F.lit(self.fraud_share)
         log_odds = " + ".join([f"{self.intercept!r}D", *(f"{w!r}D * {name}" for name, w in self.weights.items())])
-        probability = F.expr(f"1 / (1 + exp(-({log_odds})))")
-        return with_score(inputs, self.threshold).withColumn("fraud_probability", probability)
+        return F.expr(f"1 / (1 + exp(-({log_odds})))")

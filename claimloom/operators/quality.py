@@ -20,11 +20,12 @@ from claimloom.operators.cleaning import NO_AUTHORITY, SENTINEL, SENTINEL_COLUMN
 from claimloom.operators.scoring import IS_MAJOR_DAMAGE
 from claimloom.sources.tables import Tables
 
-# What the row-level checks measure. A claim is sound where each is 0.
-IMBALANCE = "(total_claim_amount - injury_claim - property_claim - vehicle_claim)"
-NEGATIVE_UMBRELLA = "least(umbrella_limit, 0)"
-DAYS_BEFORE_BIND = "greatest(date_diff(policy_bind_date, full_date), 0)"
-SENTINELS_LEFT = f"({' + '.join(f'IF({column} = {quoted(SENTINEL)}, 1, 0)' for column in SENTINEL_COLUMNS)})"
+# What the row-level checks look for.
+IS_UNBALANCED = "total_claim_amount != injury_claim + property_claim + vehicle_claim"
+HAS_NEGATIVE_UMBRELLA = "umbrella_limit < 0"
+IS_BEFORE_BIND = "full_date < policy_bind_date"
+IS_SENTINEL = tuple(f"{column} = {quoted(SENTINEL)}" for column in SENTINEL_COLUMNS)
+HAS_SENTINEL = " OR ".join(IS_SENTINEL)
 
 IS_CRITICAL_FAILURE = "severity = 'CRITICAL' AND status = 'FAILED'"
 
@@ -193,20 +194,20 @@ def _warehouse_counts(tables: Tables) -> DataFrame:
     joined = tables[FACTS].selectExpr(
         *_AUDITED_KEYS,
         "fraud_reported_flag",
-        f"{IMBALANCE} != 0 AS unbalanced",
-        f"{NEGATIVE_UMBRELLA} != 0 AS negative_umbrella",
+        f"{IS_UNBALANCED} AS unbalanced",
+        f"{HAS_NEGATIVE_UMBRELLA} AS negative_umbrella",
     )
     needed = {CALENDAR: ["full_date"], POLICY: ["policy_bind_date"], INCIDENT: ["incident_severity"]}
     for column, (table, key) in _AUDITED_KEYS.items():
         found = tables[table].selectExpr(f"{key} AS {column}", f"true AS found_{column}", *needed.get(table, []))
         joined = joined.join(found, column, "left")
 
-    sentinel_incidents = tables[INCIDENT].selectExpr(f"count_if({SENTINELS_LEFT} != 0)").scalar()
+    sentinel_incidents = tables[INCIDENT].selectExpr(f"count_if({HAS_SENTINEL})").scalar()
     return fraud_comparison(
         joined,
         F.expr("count_if(unbalanced) AS unbalanced_claims"),
         F.expr("count_if(negative_umbrella) AS negative_umbrellas"),
-        F.expr(f"count_if({DAYS_BEFORE_BIND} != 0) AS incidents_before_bind"),
+        F.expr(f"count_if({IS_BEFORE_BIND}) AS incidents_before_bind"),
         *(F.expr(f"count_if(found_{column} IS NULL) AS orphan_{column}") for column in _AUDITED_KEYS),
     ).withColumn("sentinel_incidents", sentinel_incidents)
 

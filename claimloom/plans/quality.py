@@ -68,30 +68,27 @@ def quality_flagged_claims(spark: SparkSession, source: Source) -> DataFrame:
     ``measure`` says how far off each is: in dollars, in days, or in question marks.
     """
     tables = open_tables(spark, source)
-    findings = {
-        quality.ARITHMETIC: quality.IMBALANCE,
-        quality.UMBRELLA: quality.NEGATIVE_UMBRELLA,
-        quality.CHRONOLOGY: quality.DAYS_BEFORE_BIND,
-        quality.SENTINELS: quality.SENTINELS_LEFT,
-    }
-    # Each check joins only what it needs, so its filter reaches the scan before anything is shuffled.
-    inputs = {
-        quality.CHRONOLOGY: tables.claims_with(POLICY).join(tables[CALENDAR], F.expr("incident_date_key = date_key")),
-        quality.SENTINELS: tables.claims_with(INCIDENT),
-    }
-    flagged = (
-        inputs.get(check, tables[FACTS])
-        .where(f"{measure} != 0")
-        .selectExpr(
+
+    def flagged(check: quality.Check, claims: DataFrame, condition: str, measure: str) -> DataFrame:
+        return claims.where(condition).selectExpr(
             "claim_key",
             f"'{check.name}' AS check_name",
             "claim_id",
             "policy_number",
             f"CAST({measure} AS decimal(16,2)) AS measure",
         )
-        for check, measure in findings.items()
+
+    imbalance = "total_claim_amount - injury_claim - property_claim - vehicle_claim"
+    dated = tables.claims_with(POLICY).join(tables[CALENDAR], F.expr("incident_date_key = date_key"))
+    sentinels = " + ".join(f"CAST({condition} AS int)" for condition in quality.IS_SENTINEL)
+    # Each check joins only what it needs, so its filter reaches the scan before anything is shuffled.
+    findings = (
+        flagged(quality.ARITHMETIC, tables[FACTS], quality.IS_UNBALANCED, imbalance),
+        flagged(quality.UMBRELLA, tables[FACTS], quality.HAS_NEGATIVE_UMBRELLA, "umbrella_limit"),
+        flagged(quality.CHRONOLOGY, dated, quality.IS_BEFORE_BIND, "date_diff(policy_bind_date, full_date)"),
+        flagged(quality.SENTINELS, tables.claims_with(INCIDENT), quality.HAS_SENTINEL, sentinels),
     )
-    return reduce(DataFrame.unionByName, flagged)
+    return reduce(DataFrame.unionByName, findings)
 
 
 def quality_fraud_comparison(spark: SparkSession, source: Source) -> DataFrame:
