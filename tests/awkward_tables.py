@@ -14,7 +14,7 @@ _VARIETY = {
     "months_as_customer": ("0", "23", "24", "59", "60", "119", "120", "239", "240", "1000"),
     "age": ("1", "24", "25", "34", "35", "44", "45", "54", "55", "150"),
     "policy_bind_date": ("2023-12-31", "2024-02-29", "2025-01-02"),
-    "policy_state": ("OH", "oh", "IL", ""),
+    "policy_state": ("OH", "oh", "IL", " "),
     "policy_csl": ("100/300", "250/500"),
     "policy_annual_premium": ("320.00", "640.00", "999.99", "1600.00", "-80.00"),
     "insured_sex": ("FEMALE", "MALE", "male"),
