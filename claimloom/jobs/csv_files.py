@@ -11,10 +11,10 @@ from claimloom.functions import measures as M
 from claimloom.jobs import reporting
 from claimloom.jobs.exports import export_deliveries
 from claimloom.jobs.load import Load, Steps
-from claimloom.jobs.staging import Delivery, delivered_files, stage
+from claimloom.jobs.staging import Delivery, stage
 from claimloom.model import CALENDAR, CLAIM_HISTORY, FACTS, FILE_LINES, VEHICLE
 from claimloom.sources.catalog import Source, open_tables
-from claimloom.sources.claim_csv import count_data_rows, parse_line_table, report_row_counts
+from claimloom.sources.claim_csv import parse_line_table, report_row_counts
 from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.versioned import VersionedFolder
@@ -23,9 +23,9 @@ from claimloom.sources.warehouse import Warehouse
 
 def csv_extract_claims(spark: SparkSession, source: Source, expected_rows: int | None = None) -> DataFrame:
     """Every data line as 39 text columns with its position in its file; each file's size is logged."""
-    lines = open_tables(spark, source)[FILE_LINES]
-    report_row_counts(count_data_rows(lines), expected_rows)
-    return parse_line_table(lines)
+    rows, row_counts = parse_line_table(open_tables(spark, source)[FILE_LINES])
+    report_row_counts(row_counts, expected_rows)
+    return rows
 
 
 def csv_star_exports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -34,9 +34,9 @@ def csv_star_exports(spark: SparkSession, source: Source, output: str | None = N
     One row per file gives its status and, read back from the exports, its control figures. An export
     needs only sound lines, dates and unique policy numbers; other gaps are exported as they are.
     """
-    lines = open_tables(spark, source)[FILE_LINES]
+    rows, row_counts = parse_line_table(open_tables(spark, source)[FILE_LINES])
     staging = VersionedFolder(spark, scratch_folder(spark, "staging"))
-    deliveries = stage(staging, parse_line_table(lines), delivered_files(lines)).values()
+    deliveries = stage(staging, rows, files=row_counts).values()
     statuses = {delivery.source_file: _export_status(delivery) for delivery in deliveries}
 
     folder = VersionedFolder(spark, output or scratch_folder(spark, "exports"))
@@ -64,11 +64,10 @@ def csv_warehouse_first_load(spark: SparkSession, source: Source, output: str |
 
     There may be many files, so they share one merge and one commit, each with its own logged run.
     """
-    lines = open_tables(spark, source)[FILE_LINES]
+    rows, row_counts = parse_line_table(open_tables(spark, source)[FILE_LINES])
     warehouse = Warehouse.create(spark, output or scratch_folder(spark, "warehouse"))
-    files = delivered_files(lines)
-    read = partial(stage, warehouse.core, parse_line_table(lines), files)
-    load = Load(warehouse, files, read, steps=Steps.AFTER_COMMIT).run()
+    files = list(row_counts)
+    load = Load(warehouse, files, partial(stage, warehouse.core, rows, files), steps=Steps.AFTER_COMMIT).run()
     if not load.committed:
         reporting.refresh(warehouse, warehouse.core.current())
 

@@ -5,7 +5,7 @@ by the high bits of their position. Each block is summed by a window of its own,
 that carries the total of the blocks before it, which is the same problem on far fewer rows. Positions
 are unique, so a block of ``b`` bits holds at most ``2 ** b`` rows however the positions are spread.
 
-Nothing depends on physical partitions or sampling, so a retried task gives the same numbers.
+No total depends on physical partitions or sampling, so a retried task gives the same numbers.
 """
 
 from __future__ import annotations
@@ -24,21 +24,23 @@ def with_running_totals(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     block_bits: Sequence[int] = BLOCK_BITS,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Add, under each name, the sum of its integer SQL amount up to and including the row.
 
     The last column of ``order_by`` is the position: an integer that is never null, and unique among
-    the rows that agree in all other ordering and partitioning columns.
+    the rows that agree in all other ordering and partitioning columns. ``in_ranges`` spends a
+    sampling pass on giving each task neighbouring blocks, which does not change the totals.
     """
     with_amounts = rows.selectExpr("*", *(f"CAST({amount} AS bigint) AS {name}" for name, amount in amounts.items()))
-    return _accumulate(with_amounts, list(amounts), order_by, partition_by, block_bits, inclusive=True)
+    return _accumulate(with_amounts, list(amounts), order_by, partition_by, block_bits, in_ranges=in_ranges)
 
 
-def with_source_row_number(rows: DataFrame) -> DataFrame:
+def with_source_row_number(rows: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Number the rows of each ``source_file`` from 1 in the order of ``line_id``, unless they already are."""
     if "source_row_number" in rows.columns:
         return rows
-    return with_running_totals(rows, {"source_row_number": "1"}, ["line_id"], ["source_file"])
+    return with_running_totals(rows, {"source_row_number": "1"}, ["line_id"], ["source_file"], in_ranges=in_ranges)
 
 
 def _accumulate(
@@ -47,7 +49,9 @@ def _accumulate(
     order_by: Sequence[str],
     partition_by: Sequence[str],
     block_bits: Sequence[int],
-    inclusive: bool,
+    *,
+    inclusive: bool = True,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Replace each amount by the sum over the rows before it, and over the row itself if ``inclusive``."""
     *outer, position = order_by
@@ -60,6 +64,8 @@ def _accumulate(
         carried = _accumulate(sums, amounts, [*outer, block], partition_by, block_bits[1:], inclusive=False)
         # A carried row has no position, so it comes first in its block.
         rows = rows.unionByName(carried, allowMissingColumns=True)
+        if in_ranges:
+            rows = rows.repartitionByRange(*block_key)
         partition_by, order_by = block_key, [position]
 
     partitions = f"PARTITION BY {', '.join(partition_by)} " if partition_by else ""

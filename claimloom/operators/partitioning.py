@@ -2,20 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Shuffling raw rows costs about a third of cleaning them, so it pays once a task has this many fair shares.
+_IMBALANCE = 3
+
+# A policy is hot if it has more than one in this many rows, so there are fewer hot policies than that.
+_HOT_ONE_IN = 1000
+
 
 def spread(raw: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out by ``line_id`` if they come from a few small files, before costly work.
+    """Deal the rows of a scan out by ``line_id`` before costly work, if a few tasks would get them all.
 
-    Such files have too few row groups to occupy the cluster. Any larger input is left as it is.
+    That happens where a small table has fewer row groups than there are cores. A large one is left as it is.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    is_small = raw.select("line_id").rdd.getNumPartitions() <= cores and 0 < len(raw.inputFiles()) < cores
-    return raw.repartition("line_id") if is_small else raw
+    splits = raw.select().rdd.getNumPartitions()
+    if splits > cores:
+        return raw
+    if splits * _IMBALANCE > cores:
+        sizes = [size for _, size in raw.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) * cores < _IMBALANCE * sum(sizes):
+            return raw
+    return raw.repartition("line_id")
+
+
+@dataclass(frozen=True)
+class HotPolicies:
+    """The policy numbers that fill much of some delivered rows, and into how many parts each is cut."""
+
+    parts: Mapping[int, int]
+
+    @classmethod
+    def of(cls, delivered: DataFrame) -> HotPolicies:
+        """Find them by a count that is combined before its shuffle. A part is about half a partition."""
+        partitions = int(delivered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = F.col("count") / delivered.selectExpr("count(*)").scalar()
+        shares = delivered.groupBy("policy_number").count().select("policy_number", share.alias("share"))
+        hot = shares.where(F.col("share") > 1 / min(_HOT_ONE_IN, 2 * partitions)).collect()
+        return cls({row.policy_number: math.ceil(2 * partitions * row.share) for row in hot})
+
+    def join(self, delivered: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join on ``policy_number`` that gives the same rows as a plain one.
+
+        The rows of a hot policy are salted by ``line_id``, and its stored row is copied to each part.
+        """
+        if not self.parts:
+            return delivered.join(stored, "policy_number", how)
+        cases = " ".join(f"WHEN {policy}L THEN {count}" for policy, count in self.parts.items())
+        parts = f"CASE policy_number {cases} ELSE 1 END"
+        salted = delivered.selectExpr("*", f"pmod(hash(line_id), {parts}) AS salt")
+        copied = stored.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS salt")
+        return salted.join(copied, ["policy_number", "salt"], how).drop("salt")
 
 
 def with_group_summary(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

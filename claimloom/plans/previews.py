@@ -11,6 +11,7 @@ from claimloom.concurrency import run_together
 from claimloom.model import CLAIM_COLUMNS, FACTS, INCIDENT, KEYED_TABLES, POLICY, RAW_CLAIMS, KeyedTable
 from claimloom.operators.cleaning import clean
 from claimloom.operators.merge import MergePlan, upsert
+from claimloom.operators.partitioning import HotPolicies
 from claimloom.operators.scoring import scored_claims
 from claimloom.operators.validation import accepted_deliveries
 from claimloom.sources.catalog import Source, open_tables
@@ -54,17 +55,18 @@ def claims_not_in_source(spark: SparkSession, source: Source) -> DataFrame:
 def delivery_change_preview(spark: SparkSession, source: Source) -> DataFrame:
     """Per delivery, table and column: how many of its rows differ from what is stored now.
 
-    Nothing is merged, and refused files count too, so one policy may fill much of a file. Each
-    table is a join of its own between two plain scans, the shape in which Spark splits a hot key.
+    Nothing is merged. Refused files count too, so one policy may fill much of a file and is salted.
     """
     tables = open_tables(spark, source)
-    delivered = clean(tables[RAW_CLAIMS]).alias("new")
+    delivered = clean(tables[RAW_CLAIMS])
+    hot = HotPolicies.of(delivered)
 
     def changes(table: KeyedTable) -> DataFrame:
         columns = [name for name in table.attributes if name in CLAIM_COLUMNS]
-        changed = ", ".join(f"'{name}', count_if(NOT new.{name} <=> old.{name})" for name in columns)
+        stored = tables[table].selectExpr("policy_number", *(f"{name} AS stored_{name}" for name in columns))
+        changed = ", ".join(f"'{name}', count_if(NOT {name} <=> stored_{name})" for name in columns)
         return (
-            delivered.join(tables[table].alias("old"), "policy_number")
+            hot.join(delivered, stored)
             .groupBy("source_file")
             .agg(F.expr("count(*) AS rows_compared"), F.expr(f"map({changed}) AS changed"))
             .selectExpr("*", f"'{table.name}' AS table_name", "explode(changed) AS (column_name, rows_changed)")

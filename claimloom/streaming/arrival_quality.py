@@ -50,4 +50,4 @@ def start(raw: DataFrame, output: str, interval: str | None = None) -> Streaming
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """The counts so far."""
-    return VersionedFolder(spark, output).current().table_or_empty(TABLE, _DDL).read(spark)
+    return runtime.committed_rows(spark, output, TABLE, _DDL)

@@ -36,7 +36,7 @@ def start(raw: DataFrame, output: str, interval: str | None = None) -> Streaming
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """The totals so far."""
-    return VersionedFolder(spark, output).current().table_or_empty(TOTALS, _TOTALS_DDL).read(spark)
+    return runtime.committed_rows(spark, output, TOTALS, _TOTALS_DDL)
 
 
 def _apply_batch(folder: VersionedFolder, base: Version, claims: DataFrame) -> dict[str, StoredTable]:

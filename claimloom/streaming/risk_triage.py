@@ -3,38 +3,54 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.operators.cleaning import clean
+from claimloom.operators.partitioning import HotPolicies
 from claimloom.operators.scoring import HIGH_BAND, with_score, with_scoring_inputs
+from claimloom.sources.scratch import materialize
+from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
 from claimloom.streaming import runtime
 
+TABLE = "referrals"
 _DDL = (
     "line_id bigint, source_file string, policy_number bigint, claim_id string, "
     "total_claim_amount decimal(12,2), risk_score int"
 )
 
 
-def referrals(raw: DataFrame, facts: DataFrame, threshold: Fraction | None) -> DataFrame:
-    """The rows that reach the High band, each scored on its own, with the claim id if one is stored."""
+def high_band_rows(raw: DataFrame, threshold: Fraction | None) -> DataFrame:
+    """The rows that reach the High band, each scored on its own."""
     scored = with_score(with_scoring_inputs(clean(raw)), threshold)
-    return (
-        scored.where(F.col("risk_band") == HIGH_BAND)
-        .join(facts.select("policy_number", "claim_id"), "policy_number", "left")
-        .select("line_id", "source_file", "policy_number", "claim_id", "total_claim_amount", "risk_score")
+    return scored.where(F.col("risk_band") == HIGH_BAND).select(
+        "line_id", "source_file", "policy_number", "total_claim_amount", "risk_score"
     )
 
 
 def start(
     raw: DataFrame, facts: DataFrame, threshold: Fraction | None, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append referrals to ``output``. The stream has no state, so Spark can split a hot policy in the join."""
-    return runtime.start(runtime.append_rows(referrals(raw, facts, threshold), output), output, interval)
+    """Append referrals to ``output``, each with its claim id if ``facts`` has the policy."""
+    writer = runtime.commit_batches(high_band_rows(raw, threshold), output, partial(_apply_batch, facts))
+    return runtime.start(writer, output, interval)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """The referrals so far."""
-    return runtime.appended_rows(spark, output, _DDL)
+    return runtime.committed_rows(spark, output, TABLE, _DDL)
+
+
+def _apply_batch(facts: DataFrame, folder: VersionedFolder, base: Version, rows: DataFrame) -> dict[str, StoredTable]:
+    """A left join straight to the facts would shuffle them all in every batch, however small.
+
+    With the batch's size known, Spark can broadcast its policies and pick out their facts in the scan.
+    """
+    referred = materialize(rows, "referred")
+    policies = referred.select("policy_number").distinct()
+    claim_ids = facts.select("policy_number", "claim_id").join(policies, "policy_number", "left_semi")
+    referrals = HotPolicies.of(referred).join(referred, claim_ids, "left")
+    return {TABLE: folder.append(TABLE, base.table_or_empty(TABLE, _DDL), referrals)}

@@ -51,6 +51,11 @@ def commit_batches(rows: DataFrame, output: str, step: BatchStep) -> DataStreamW
     return rows.writeStream.foreachBatch(handle)
 
 
+def committed_rows(spark: SparkSession, output: str, table: str, ddl: str) -> DataFrame:
+    """A table as the last committed batch left it; empty before the first."""
+    return VersionedFolder(spark, output).current().table_or_empty(table, ddl).read(spark)
+
+
 @dataclass(frozen=True)
 class ChangeLog:
     """A keyed table to which a batch appends only the rows it changed; a key's newest row counts.

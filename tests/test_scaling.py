@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from claimloom.model import CUSTOMER, RAW_CLAIMS
 from claimloom.operators.merge import MergePlan, upsert
 from claimloom.operators.ordering import with_source_row_number
-from claimloom.operators.partitioning import spread, with_group_summary
+from claimloom.operators.partitioning import HotPolicies, spread, with_group_summary
 from claimloom.operators.validation import accepted_deliveries, duplicate_rows
 from claimloom.plans import analyses, intake, quality
 from claimloom.sources.catalog import open_tables
+from tests.support import rows_of
 
 ROWS = 300_000
 
@@ -62,6 +63,16 @@ def test_the_rows_of_a_hot_policy_are_rejected_by_many_tasks(as_if_large, one_ho
     assert largest_share(duplicate_rows(one_hot_file)) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_policy_and_gives_the_same_rows(spark, as_if_large, one_hot_file, how):
+    stored = spark.range(0, ROWS, 2).selectExpr("id AS policy_number", "-id AS claim_key")
+
+    joined = HotPolicies.of(one_hot_file).join(one_hot_file, stored, how)
+
+    assert largest_share(joined) < 0.2
+    assert rows_of(joined) == rows_of(one_hot_file.join(stored, "policy_number", how))
+
+
 def test_a_hot_group_is_split_although_an_aggregate_by_group_follows(as_if_large, configure, one_hot_file, plan_of):
     configure(
         {
@@ -83,12 +94,17 @@ def test_a_few_corrections_do_not_shuffle_the_stored_table(spark, sample_dir, pl
     assert "Exchange hashpartitioning" not in plan_of(upsert(CUSTOMER, tables[CUSTOMER], plan.changes(CUSTOMER)))
 
 
-def test_only_an_input_with_too_few_splits_is_spread(spark, sample_dir, configure):
-    raw = open_tables(spark, sample_dir)[RAW_CLAIMS]
-    assert spread(raw) is not raw
+def test_only_an_input_with_too_few_row_groups_is_spread(spark, sample_dir, configure):
+    one_row_group = open_tables(spark, sample_dir)[RAW_CLAIMS]
+    balanced = spark.range(90, numPartitions=3).toDF("line_id")
+    assert spread(one_row_group) is not one_row_group
+    assert spread(balanced) is balanced
+
+    configure({"spark.sql.files.maxPartitionBytes": "40k"})
+    assert spread(one_row_group) is not one_row_group
 
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    assert spread(raw) is raw
+    assert spread(one_row_group) is one_row_group
 
 
 def test_cleaning_stays_in_the_jvm_and_broadcasts_nothing(spark, sample_dir, plan_of):
