@@ -14,9 +14,12 @@ from claimloom.functions.display import with_dollar_text
 from claimloom.jobs.audit import audit_against_file
 from claimloom.jobs.load import load_file
 from claimloom.jobs.reporting import register_views
+from claimloom.model import RAW_CLAIMS
 from claimloom.operators.slicing import ALL_OPEN, SLICERS, Slicers
 from claimloom.registry import named_functions
 from claimloom.session import build_session
+from claimloom.sources.catalog import open_tables
+from claimloom.sources.claim_csv import read_claim_file
 from claimloom.sources.versioned import FORMAT_OPTIONS
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import landing
@@ -31,10 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.handler is _run:
-        unknown = _keywords(args).keys() - inspect.signature(named_functions()[args.name]).parameters.keys()
-        if unknown:
-            parser.error(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    if args.handler is _run and (unsuitable := _unsuitable_options(args)):
+        parser.error(f"{args.name} takes no {', '.join(unsuitable)}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
@@ -61,19 +62,22 @@ def _watch(args: Namespace) -> None:
 
 def _audit(args: Namespace) -> None:
     """Run the quality suite against a CSV delivery, and add the results to the audit history."""
-    _deliver(audit_against_file(Warehouse.open(_session(), args.warehouse), args.source, args.run_id), args)
+    _present(audit_against_file(Warehouse.open(_session(), args.warehouse), args.source, args.run_id), args)
 
 
 def _run(args: Namespace) -> None:
     """Run a report or job by name."""
-    _deliver(named_functions()[args.name](_session(), args.source, **_keywords(args)), args)
+    spark, source = _session(), args.source
+    if args.delivery:
+        source = open_tables(spark, source).replacing(RAW_CLAIMS, read_claim_file(spark, args.delivery))
+    _present(named_functions()[args.name](spark, source, **_keywords(args)), args)
 
 
 def _sql(args: Namespace) -> None:
     """Run a query over the warehouse's tables and published results."""
     warehouse = Warehouse.open(_session(), args.warehouse)
     register_views(warehouse)
-    _deliver(warehouse.spark.sql(args.query), args)
+    _present(warehouse.spark.sql(args.query), args)
 
 
 def _list(_args: Namespace) -> None:
@@ -100,7 +104,14 @@ def _keywords(args: Namespace) -> dict[str, Any]:
     return keywords if slicers == ALL_OPEN and not args.open_slicers else {**keywords, "slicers": slicers}
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
+def _unsuitable_options(args: Namespace) -> list[str]:
+    parameters = inspect.signature(named_functions()[args.name]).parameters
+    unsuitable = [name for name in _keywords(args) if name not in parameters]
+    is_job = "output" in parameters
+    return [*unsuitable, "delivery"] if args.delivery and is_job else unsuitable
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
     formatted = with_dollar_text(result, args.dollars)
     if args.save:
         formatted.write.save(args.save, args.format, **FORMAT_OPTIONS[args.format])
@@ -153,6 +164,7 @@ def _result_options() -> ArgumentParser:
 def _add_run_options(run: ArgumentParser) -> None:
     run.add_argument("name", choices=named_functions(), metavar="NAME", help="see the command 'list'")
     run.add_argument("--source", required=True, help="a warehouse, or a folder of <table>.parquet")
+    run.add_argument("--delivery", metavar="CSV", help="let a report read this file in place of raw_claims")
     run.add_argument("--output", metavar="FOLDER", help="where a job writes; without it, a trial run")
     run.add_argument("--run-id", help="the run that quality results belong to")
     run.add_argument("--expected-rows", type=int, help="warn of files with another number of rows")

@@ -45,7 +45,7 @@ def start(raw: DataFrame, output: str, interval: str | None = None) -> Streaming
         folder.commit(folder.current(), {TABLE: folder.write(TABLE, counts)})
 
     writer = hourly_counts(raw).writeStream.outputMode("complete").foreachBatch(replace_table)
-    return runtime.start(writer, output, interval)
+    return runtime.start_stateful(raw.sparkSession, writer, output, interval)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -16,6 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from claimloom.sources.scratch import scratch_scope
 from claimloom.sources.versioned import MAX_PARTS, StoredTable, Version, VersionedFolder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A stream keeps its number of stores for life, and may start before the cluster has scaled up.
+_MIN_CORES_ASSUMED = 8
+
 BatchStep = Callable[[VersionedFolder, Version, DataFrame], Mapping[str, StoredTable]]
 
 
@@ -25,6 +30,21 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return triggered.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    """``start`` for a stream that uses Spark's state stores, with no more of them than there are cores.
+
+    Spark makes one store per shuffle partition and commits each in every batch, so the thousands of
+    partitions that suit a load would cost far more than the small state of these streams.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES_ASSUMED)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
+    try:
+        return start(writer, output, interval)
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def append_rows(rows: DataFrame, output: str) -> DataStreamWriter:
     """A writer for rows that never change. The file sink's own log makes it exactly-once."""
     return rows.writeStream.format("parquet").option("path", f"{output}/rows")

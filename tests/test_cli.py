@@ -12,6 +12,7 @@ import claimloom
 from claimloom.cli import main
 from claimloom.registry import named_functions
 from tests.builders import claim, write_csv
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,18 @@ def test_a_sliced_page_is_saved_as_csv(folder):
     assert saved.read_text().splitlines() == ["full_date,claim_count,total_claims_amount", "2024-12-10,2,12000.00"]
 
 
+def test_a_file_can_be_tried_against_the_warehouse_without_loading_it(spark, folder):
+    delivery = write_csv(folder / "draft.csv", [claim(2, witnesses="3"), claim(9)])
+    dry_run = ["run", "load_dry_run", "--source", f"{folder}/warehouse", "--delivery", delivery]
+
+    assert main([*dry_run, "--save", f"{folder}/dry-run"]) == 0
+    actions = spark.read.parquet(f"{folder}/dry-run")
+    assert rows_of(actions, "claim_key", "dim_policy_action", "fact_claims_action") == [
+        (2, "unchanged", "updated"),
+        (4, "inserted", "inserted"),
+    ]
+
+
 def test_sql_reads_the_run_log(folder, capsys):
     query = "SELECT concat(source_file, ':', fact_inserted) FROM run_log WHERE status = 'SUCCESS'"
 
