@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.display import with_dollar_text
 from claimloom.jobs.audit import audit_against_file
-from claimloom.jobs.load import load_file
+from claimloom.jobs.load import DeliveryRefused, load_file
 from claimloom.jobs.reporting import register_views
 from claimloom.model import RAW_CLAIMS
 from claimloom.operators.slicing import ALL_OPEN, SLICERS, Slicers
@@ -41,6 +41,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("claimloom").setLevel(logging.INFO)
     try:
         args.handler(args)
+    except (DeliveryRefused, FileNotFoundError) as error:
+        logger.error("The command '%s' failed: %s", args.command, error)
+        return 1
     except Exception:
         logger.exception("The command '%s' failed.", args.command)
         return 1

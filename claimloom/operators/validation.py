@@ -94,6 +94,14 @@ def violations(staged: DataFrame) -> DataFrame:
     )
 
 
+def describe_violations(staged: DataFrame) -> dict[str, str]:
+    """For each file that breaks constraints, a sentence naming them and how many rows break each."""
+    findings = violations(staged).groupBy("source_file", "column_name", "violation").count()
+    named = "concat(column_name, ' ', replace(violation, '_', ' '), ' (x', count, ')')"
+    sentence = f"concat('Values: ', listagg({named}, ', ') WITHIN GROUP (ORDER BY column_name, violation), '.')"
+    return dict(sorted(findings.groupBy("source_file").agg(F.expr(sentence)).collect()))
+
+
 def verdicts(staged: DataFrame) -> DataFrame:
     """One row per file: its counts of faults, whether it is ``accepted``, and the days it spans.
 

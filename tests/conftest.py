@@ -18,8 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of generated classes pass through this one JVM.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
