@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.model import Table
-from claimloom.sources.files import Files, escape_glob
+from claimloom.sources.files import ANY_FILE_AGE, Files, escape_glob
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import Tables, parquet_path
 from claimloom.sources.versioned import VersionedFolder
@@ -46,4 +46,5 @@ def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     if not Files(spark, path).exists(path):
         raise FileNotFoundError(f"No table at {path}")
     # A file stream takes a single file only if it is named by a pattern.
-    return spark.readStream.schema(table.ddl).parquet(f"{escape_glob(folder)}/{{{table.name}.parquet}}")
+    pattern = f"{escape_glob(folder)}/{{{table.name}.parquet}}"
+    return spark.readStream.schema(table.ddl).options(**ANY_FILE_AGE).parquet(pattern)

@@ -13,6 +13,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips what was written over a week before its newest file, however recently it arrived.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers take literally instead of as a pattern."""

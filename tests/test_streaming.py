@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ from tests.support import assert_same_rows, duckdb_over, rows_of
 STREAMED = (RAW_CLAIMS, RUN_EVENTS, QUALITY_AUDIT)
 SELF_COMMITTING = ("stream_arrival_quality", "stream_daily_claim_totals", "stream_duplicate_alerts")
 BATCHES = 4
+LONG_AGO = (10**9, 10**9)
 
 
 def expected(name: str, folder: str):
@@ -61,12 +63,22 @@ def test_an_alert_comes_with_the_second_row_and_follows_later_ones(spark, tmp_pa
     assert alerts == [[], [("a.csv", 1, 2, at(5), at(9), at(9))], [("a.csv", 1, 3, at(2), at(5), at(9))]]
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
+    for part, row in enumerate(delivered({"a.csv": [claim(1), claim(2)]})):
+        add_part(tmp_path, RAW_CLAIMS, [row])
+        if part:
+            os.utime(tmp_path / "raw_claims.parquet" / f"part-{part}.parquet", LONG_AGO)
+        totals = catch_up.stream_daily_claim_totals(spark, str(tmp_path), str(tmp_path / "output"))
+
+    assert rows_of(totals, "claim_count") == [(2,)]
+
+
 def test_each_landed_file_is_loaded_or_refused_once(warehouse, tmp_path):
     folder = tmp_path / "landing"
     write_csv(folder / "2.csv", [claim(1), claim(1)])
     write_csv(folder / "1.csv", [claim(2), claim(1)])
     landing.start(warehouse, str(folder), steps=Steps.NONE).awaitTermination()
-    write_csv(folder / "3.csv", [claim(1, total_claim_amount="50"), claim(3)])
+    os.utime(write_csv(folder / "3.csv", [claim(1, total_claim_amount="50"), claim(3)]), LONG_AGO)
     write_csv(folder / "4.csv", [])
     for _ in range(2):
         landing.start(warehouse, str(folder), steps=Steps.NONE).awaitTermination()
