@@ -28,6 +28,9 @@ FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 
+# Manifests name their own folder like this, so that it can be copied or restored elsewhere.
+_OWN_ROOT = "."
+
 _PARTITION = "delivery"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,6 +53,12 @@ class StoredTable:
         paths = [escape_glob(path) for path in self.paths]
         return spark.read.load(paths, self.format, self.ddl, **FORMAT_OPTIONS[self.format])
 
+    def moved(self, old_root: str, new_root: str) -> StoredTable:
+        """The table with those of its paths that lie under one root put under the other."""
+        inside = f"{old_root}/"
+        paths = [f"{new_root}/{path.removeprefix(inside)}" if path.startswith(inside) else path for path in self.paths]
+        return replace(self, paths=paths)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -82,7 +91,7 @@ class VersionedFolder:
         if number == 0:
             return Version()
         manifest = json.loads(self.files.read_text(self._manifest(number)))
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        tables = {name: StoredTable(**table).moved(_OWN_ROOT, self.root) for name, table in manifest["tables"].items()}
         return Version(number, tables, manifest["notes"])
 
     def read(self, name: str) -> DataFrame:
@@ -112,8 +121,9 @@ class VersionedFolder:
     def commit(self, base: Version, tables: Mapping[str, StoredTable], **notes: Any) -> Version:
         """Make ``tables`` the version after ``base``, in place of all of its tables."""
         version = Version(base.number + 1, dict(tables), notes)
+        portable = replace(version, tables={name: table.moved(self.root, _OWN_ROOT) for name, table in tables.items()})
         try:
-            self.files.create_text(self._manifest(version.number), json.dumps(asdict(version)))
+            self.files.create_text(self._manifest(version.number), json.dumps(asdict(portable)))
         except FileExistsError:
             raise ConcurrentCommit(f"{self.root} has moved on from version {base.number}") from None
         return version

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,16 @@ def test_rows_appear_only_with_their_commit_and_readers_keep_their_version(spark
         folder.commit(first, {})
 
 
+def test_a_copied_folder_reads_its_own_files(spark, folder, tmp_path):
+    folder.commit(folder.current(), {"ids": folder.write("ids", spark.range(2))})
+
+    copy = VersionedFolder(spark, str(shutil.copytree(tmp_path / "tables", tmp_path / "backup")))
+
+    assert copy.read("ids").count() == 2
+    assert all("/backup/" in path for path in copy.read("ids").inputFiles())
+    assert copy.unreferenced(keep_versions=1) == []
+
+
 def test_the_latest_of_many_versions_is_found(folder):
     for number in range(1, 12):
         folder.commit(folder.current(), {}, step=number)
