@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.concurrency import map_together, run_together
-from claimloom.model import AUDIT_TABLES, CLAIM_HISTORY, FACTS, KEYED_TABLES, RUN_EVENTS, STAGING, STAR_TABLES
+from claimloom.model import AUDIT_TABLES, CLAIM_HISTORY, FACTS, KEYED_TABLES, RUN_EVENTS, STAGING, STAR_TABLES, VEHICLE
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.run_events import run_states
 from claimloom.plans import marts, outliers, risk
@@ -98,9 +99,17 @@ def register_views(warehouse: Warehouse) -> list[str]:
         table.name: with_derived_columns(table, tables[table])
         for table in (STAGING, *STAR_TABLES, CLAIM_HISTORY, *AUDIT_TABLES)
     }
+    views[VEHICLE.name] = _vehicles_with_age(tables)
     views["run_log"] = run_states(tables[RUN_EVENTS])
     for published_name, table in warehouse.reporting.current().tables.items():
         views[published_name.partition(".")[2]] = table.read(warehouse.spark)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)
+
+
+def _vehicles_with_age(tables: Tables) -> DataFrame:
+    """The age needs the claim's date. As a subquery, it costs a join only in queries that ask for it."""
+    own_claim = tables[FACTS].alias("claim").where(F.col("claim.vehicle_key") == F.col("vehicle.vehicle_key").outer())
+    incident_year = own_claim.selectExpr("max(incident_date_key) DIV 10000").scalar()
+    return tables[VEHICLE].alias("vehicle").withColumn("vehicle_age_at_incident", incident_year - F.col("auto_year"))

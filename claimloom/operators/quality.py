@@ -147,13 +147,14 @@ CHECKS = (
 )
 
 
-def source_totals(raw: DataFrame) -> DataFrame:
-    """Per file, the control totals that the warehouse is held to, taken before any cleaning."""
+def source_totals(raw: DataFrame, *more: Column) -> DataFrame:
+    """Per file, the control totals that the warehouse is held to, taken before any cleaning, and ``more``."""
     malformed = "is_malformed" if "is_malformed" in raw.columns else "false"
     return raw.groupBy("source_file").agg(
         F.expr("count(*) AS source_rows"),
         F.expr(f"count_if({stripped('authorities_contacted')} = {quoted(NO_AUTHORITY)}) AS source_none_rows"),
         F.expr(f"count_if({malformed}) AS malformed_rows"),
+        *more,
     )
 
 
