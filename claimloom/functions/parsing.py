@@ -31,8 +31,8 @@ def whole_number(value: str, sql_type: str) -> str:
 
 def amount_in_cents(value: str, sql_type: str, clamp_negative: bool = False) -> str:
     """The number rounded to cents, half to even: null if null, unreadable or too large for the type."""
-    zero_before_more = rf"({_significant(_AMOUNT_DIGITS)})0(?=[0.]*+[1-9])"
-    marked = f"regexp_replace(found, {quoted(zero_before_more)}, '$11')"
+    zero_before_more = rf"(?<kept>{_significant(_AMOUNT_DIGITS)})0(?=[0.]*+[1-9])"
+    marked = f"regexp_replace(found, {quoted(zero_before_more)}, {quoted('${kept}1')})"
     amount = f"try_cast(bround({_as_decimal(marked, _AMOUNT_DIGITS + 1)}, 2) AS {sql_type})"
     if clamp_negative:
         amount = f"IF(startswith(found, '-'), 0, {amount})"
@@ -61,8 +61,8 @@ def _as_decimal(number: str, digits: int) -> str:
     Later digits are set to zero, or the cast would round them. Whether ``found`` is next to nothing is
     settled in floating point, because expanding an exponent such as 1e-999999999 would stall the task.
     """
-    later_digit = rf"({_significant(digits)}|\G(?!\A)\.?+)\d"
-    shortened = f"regexp_replace({number}, {quoted(later_digit)}, '$10')"
+    later_digit = rf"(?<kept>{_significant(digits)}|\G(?!\A)\.?+)\d"
+    shortened = f"regexp_replace({number}, {quoted(later_digit)}, {quoted('${kept}0')})"
     return f"IF(abs(CAST(found AS double)) < 1e-9D, 0, try_cast({shortened} AS decimal(38,19)))"
 
 

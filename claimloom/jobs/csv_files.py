@@ -13,11 +13,10 @@ from claimloom.jobs.exports import export_deliveries
 from claimloom.jobs.load import Load, Steps
 from claimloom.jobs.staging import Delivery, stage
 from claimloom.model import CALENDAR, CLAIM_HISTORY, FACTS, FILE_LINES, VEHICLE
-from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.catalog import Source, open_tables, output_folder
 from claimloom.sources.claim_csv import parse_line_table, report_row_counts
 from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import scratch_folder
-from claimloom.sources.versioned import VersionedFolder
 from claimloom.sources.warehouse import Warehouse
 
 
@@ -35,11 +34,11 @@ def csv_star_exports(spark: SparkSession, source: Source, output: str | None = N
     needs only sound lines, dates and unique policy numbers; other gaps are exported as they are.
     """
     rows, row_counts = parse_line_table(open_tables(spark, source)[FILE_LINES])
-    staging = VersionedFolder(spark, scratch_folder(spark, "staging"))
+    staging = output_folder(spark, None, "staging")
     deliveries = stage(staging, rows, files=row_counts).values()
     statuses = {delivery.source_file: _export_status(delivery) for delivery in deliveries}
 
-    folder = VersionedFolder(spark, output or scratch_folder(spark, "exports"))
+    folder = output_folder(spark, output, "exports")
     exported = export_deliveries(folder, [d for d in deliveries if statuses[d.source_file] == "exported"]).tables
     days = exported[CALENDAR.name].read(spark).groupBy("source_file").agg(F.count("*").alias("date_rows"))
     facts = (

@@ -9,10 +9,9 @@ from claimloom.functions import cohorts
 from claimloom.model import CALENDAR, DIMENSIONS, POLICY, STAR_TABLES
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.plans.risk import fraud_risk_score
-from claimloom.sources.catalog import Source, open_tables
-from claimloom.sources.scratch import scratch_folder
+from claimloom.sources.catalog import Source, open_tables, output_folder
 from claimloom.sources.tables import Tables
-from claimloom.sources.versioned import StoredTable, VersionedFolder
+from claimloom.sources.versioned import StoredTable
 
 RISK_TABLE = "fraud_risk_score"
 
@@ -24,7 +23,7 @@ def dashboard_model_export(spark: SparkSession, source: Source, output: str | No
     as the dashboard sees it: one row per fact, following every relationship and both date roles.
     """
     tables = open_tables(spark, source)
-    folder = VersionedFolder(spark, output or scratch_folder(spark, "dashboard"))
+    folder = output_folder(spark, output, "dashboard")
     star = {table.name: table for table in STAR_TABLES}
 
     def write(name: str) -> StoredTable:

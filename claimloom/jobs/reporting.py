@@ -13,8 +13,7 @@ from claimloom.model import AUDIT_TABLES, CLAIM_HISTORY, FACTS, KEYED_TABLES, RU
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.run_events import run_states
 from claimloom.plans import marts, outliers, risk
-from claimloom.sources.catalog import Source, open_tables
-from claimloom.sources.scratch import scratch_folder
+from claimloom.sources.catalog import Source, open_tables, output_folder
 from claimloom.sources.tables import Tables
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
 from claimloom.sources.warehouse import Warehouse
@@ -44,7 +43,7 @@ _CLAIMS_PER_ROW = {
 
 def reporting_layer_publish(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the ten results to ``output``, and return each one's size and coverage as a reader finds it."""
-    folder = VersionedFolder(spark, output or scratch_folder(spark, "reporting"))
+    folder = output_folder(spark, output, "reporting")
     summaries = []
     for published_name, table in publish(folder, open_tables(spark, source)).tables.items():
         layer, _, name = published_name.partition(".")

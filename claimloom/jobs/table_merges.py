@@ -28,15 +28,15 @@ from claimloom.operators.calendar import new_days
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.merge import MergePlan, upsert
 from claimloom.operators.validation import accepted_deliveries
-from claimloom.sources.catalog import Source, open_tables
-from claimloom.sources.scratch import scratch_folder, scratch_scope
+from claimloom.sources.catalog import Source, open_tables, output_folder
+from claimloom.sources.scratch import scratch_scope
 from claimloom.sources.tables import Tables
-from claimloom.sources.versioned import StoredTable, VersionedFolder
+from claimloom.sources.versioned import StoredTable
 
 
 def merge_dim_date(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Extend the calendar with every day that a delivery spans, and return the days that were new."""
-    tables, folder = open_tables(spark, source), _output_folder(spark, output)
+    tables, folder = open_tables(spark, source), output_folder(spark, output, "merged")
     base = folder.current()
     added = new_days(accepted_deliveries(tables[RAW_CLAIMS]).spans, tables[CALENDAR])
     calendar = folder.write(CALENDAR.name, tables[CALENDAR].unionByName(added, allowMissingColumns=True))
@@ -73,7 +73,7 @@ def merge_fact_claims(spark: SparkSession, source: Source, output: str | None =
 
 def _merged(spark: SparkSession, source: Source, output: str | None, table: KeyedTable, *features: str) -> DataFrame:
     """Write the merged table and return it, with ``features`` from each policy's last delivered row."""
-    stored, folder = open_tables(spark, source), _output_folder(spark, output)
+    stored, folder = open_tables(spark, source), output_folder(spark, output, "merged")
     base = folder.current()
     carry = (*features, "load_action")
     with scratch_scope(spark):
@@ -92,7 +92,3 @@ def _merged(spark: SparkSession, source: Source, output: str | None, table: Keye
     return with_derived_columns(table, merged[table]).selectExpr(
         *table.identifiers, "policy_number", *table.attributes, *DERIVED_COLUMNS.get(table, ()), *carry
     )
-
-
-def _output_folder(spark: SparkSession, output: str | None) -> VersionedFolder:
-    return VersionedFolder(spark, output or scratch_folder(spark, "merged"))

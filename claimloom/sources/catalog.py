@@ -31,6 +31,11 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return Tables(lambda table: spark.read.schema(table.ddl).parquet(escape_glob(parquet_path(source, table))))
 
 
+def output_folder(spark: SparkSession, output: str | None, kind: str) -> VersionedFolder:
+    """The folder that a job commits its tables to: ``output``, or else one in scratch space."""
+    return VersionedFolder(spark, output or scratch_folder(spark, kind), kind)
+
+
 def working_warehouse(spark: SparkSession, source: Source, output: str | None) -> Warehouse:
     """The warehouse that a job writes to: ``output``, or else one in scratch space.
 

@@ -67,6 +67,7 @@ class Version:
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    kind: str | None = None
 
     def table_or_empty(self, name: str, ddl: str) -> StoredTable:
         """A Parquet table with the given columns: null where its files lack one, and empty if it is absent."""
@@ -74,10 +75,15 @@ class Version:
 
 
 class VersionedFolder:
-    """The tables under ``root``. It takes one writer at a time and any number of readers."""
+    """The tables under ``root``. It takes one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The first commit fixes the folder's ``kind``, so that a job that is given the wrong output folder
+    cannot put its own tables in place of a warehouse's.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str = "tables") -> None:
         self.spark = spark
+        self.kind = kind
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.commits = f"{self.root}/commits"
@@ -92,7 +98,7 @@ class VersionedFolder:
             return Version()
         manifest = json.loads(self.files.read_text(self._manifest(number)))
         tables = {name: StoredTable(**table).moved(_OWN_ROOT, self.root) for name, table in manifest["tables"].items()}
-        return Version(number, tables, manifest["notes"])
+        return Version(number, tables, manifest["notes"], manifest["kind"])
 
     def read(self, name: str) -> DataFrame:
         """A table of the current version."""
@@ -120,7 +126,9 @@ class VersionedFolder:
 
     def commit(self, base: Version, tables: Mapping[str, StoredTable], **notes: Any) -> Version:
         """Make ``tables`` the version after ``base``, in place of all of its tables."""
-        version = Version(base.number + 1, dict(tables), notes)
+        if base.kind not in (None, self.kind):
+            raise ValueError(f"{self.root} is a folder of the kind '{base.kind}', not '{self.kind}'")
+        version = Version(base.number + 1, dict(tables), notes, self.kind)
         portable = replace(version, tables={name: table.moved(self.root, _OWN_ROOT) for name, table in tables.items()})
         try:
             self.files.create_text(self._manifest(version.number), json.dumps(asdict(portable)))

@@ -29,10 +29,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.core = VersionedFolder(spark, root)
+        self.core = VersionedFolder(spark, root, "warehouse")
         self.root = self.core.root
-        self.reporting = VersionedFolder(spark, f"{self.root}/reporting")
-        self.exports = VersionedFolder(spark, f"{self.root}/exports")
+        self.reporting = VersionedFolder(spark, f"{self.root}/reporting", "reporting")
+        self.exports = VersionedFolder(spark, f"{self.root}/exports", "exports")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse:

@@ -123,6 +123,15 @@ def test_a_second_run_replaces_the_first(spark, awkward_dir, folder, job, tables
     assert len(folder.current().tables) == len(folder.unreferenced(keep_versions=1)) == tables
 
 
+def test_a_job_that_is_pointed_at_a_warehouse_does_not_replace_its_tables(spark, awkward_dir, warehouse):
+    before = warehouse.core.current()
+
+    with pytest.raises(ValueError, match="'warehouse', not 'staging'"):
+        derive_claim_features(spark, awkward_dir, warehouse.root)
+
+    assert warehouse.core.current() == before
+
+
 def test_the_quality_suite_adds_to_the_history_under_the_given_run(spark, awkward_dir, folder):
     for run_id in ("first", "second"):
         quality_suite(spark, awkward_dir, folder.root, run_id)
