@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,7 +47,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table survives lost executors; unlike a checkpoint, later passes read only
     the columns they need and the planner knows its true size.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like ``materialize`` for the rows that ``build`` returns, and free all scratch space that it took on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _stored(build(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
