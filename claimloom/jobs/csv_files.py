@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions import measures as M
 from claimloom.jobs import reporting
 from claimloom.jobs.exports import export_deliveries
-from claimloom.jobs.load import Load, Steps
+from claimloom.jobs.load import Load
 from claimloom.jobs.staging import Delivery, stage
 from claimloom.model import CALENDAR, CLAIM_HISTORY, FACTS, FILE_LINES, VEHICLE
 from claimloom.sources.catalog import Source, open_tables, output_folder
@@ -66,7 +66,7 @@ def csv_warehouse_first_load(spark: SparkSession, source: Source, output: str |
     rows, row_counts = parse_line_table(open_tables(spark, source)[FILE_LINES])
     warehouse = Warehouse.create(spark, output or scratch_folder(spark, "warehouse"))
     files = list(row_counts)
-    load = Load(warehouse, files, partial(stage, warehouse.core, rows, files), steps=Steps.AFTER_COMMIT).run()
+    load = Load(warehouse, files, partial(stage, warehouse.core, rows, files)).run()
     if not load.committed:
         reporting.refresh(warehouse, warehouse.core.current())
 
