@@ -1,4 +1,4 @@
-"""Keeping all cores busy: on inputs with too few splits, and in joins on a hot key."""
+"""Keeping all cores busy in joins on a hot key."""
 
 from __future__ import annotations
 
@@ -9,29 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shuffling raw rows costs about a third of cleaning them, so it pays once a task has this many fair shares.
-_IMBALANCE = 3
-
 # A policy is hot if it has more than one in this many rows, so there are fewer hot policies than that.
 _HOT_ONE_IN = 1000
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out by ``line_id`` before costly work, if a few tasks would get them all.
-
-    That happens where a small table has fewer row groups than there are cores. A large one is left as it is.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    splits = raw.select().rdd.getNumPartitions()
-    if splits > cores:
-        return raw
-    if splits * _IMBALANCE > cores:
-        sizes = [size for _, size in raw.groupBy(F.spark_partition_id()).count().collect()]
-        if max(sizes, default=0) * cores < _IMBALANCE * sum(sizes):
-            return raw
-    return raw.repartition("line_id")
-
-
 @dataclass(frozen=True)
 class HotPolicies:
     """The policy numbers that fill much of some delivered rows, and into how many parts each is cut."""

@@ -16,7 +16,6 @@ from claimloom.functions.text import quoted
 from claimloom.model import CLAIM_COLUMNS
 from claimloom.operators.cleaning import clean, with_features
 from claimloom.operators.ordering import with_source_row_number
-from claimloom.operators.partitioning import spread
 from claimloom.sources.literals import literal_rows
 
 # The longest text that each column may hold, in code points.
@@ -141,7 +140,7 @@ def verdicts(staged: DataFrame) -> DataFrame:
 
 def accepted_deliveries(raw: DataFrame) -> Accepted:
     """Clean and judge the files of raw rows, without staging them, and keep those that may be loaded."""
-    staged = with_features(clean(spread(raw)))
+    staged = with_features(clean(raw))
     spans = verdicts(staged).where("accepted").selectExpr("source_file", "first_day", "last_day")
     collected = sorted(spans.collect())
     files = [span.source_file for span in collected]

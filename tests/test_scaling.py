@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.model import CUSTOMER, RAW_CLAIMS
 from claimloom.operators.merge import MergePlan, upsert
 from claimloom.operators.ordering import with_source_row_number
-from claimloom.operators.partitioning import HotPolicies, spread, with_group_summary
+from claimloom.operators.partitioning import HotPolicies, with_group_summary
 from claimloom.operators.validation import accepted_deliveries, duplicate_rows
 from claimloom.plans import analyses, intake, quality
 from claimloom.sources.catalog import open_tables
@@ -94,17 +94,8 @@ def test_a_few_corrections_do_not_shuffle_the_stored_table(spark, sample_dir, pl
     assert "Exchange hashpartitioning" not in plan_of(upsert(CUSTOMER, tables[CUSTOMER], plan.changes(CUSTOMER)))
 
 
-def test_only_an_input_with_too_few_row_groups_is_spread(spark, sample_dir, configure):
-    one_row_group = open_tables(spark, sample_dir)[RAW_CLAIMS]
-    balanced = spark.range(90, numPartitions=3).toDF("line_id")
-    assert spread(one_row_group) is not one_row_group
-    assert spread(balanced) is balanced
-
-    configure({"spark.sql.files.maxPartitionBytes": "40k"})
-    assert spread(one_row_group) is not one_row_group
-
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    assert spread(one_row_group) is one_row_group
+def test_constraints_are_checked_without_a_shuffle_however_small_the_input(spark, sample_dir, plan_of):
+    assert "Exchange" not in plan_of(intake.constraint_violations(spark, sample_dir))
 
 
 def test_cleaning_stays_in_the_jvm_and_broadcasts_nothing(spark, sample_dir, plan_of):
