@@ -33,11 +33,17 @@ TEXT_LIMITS = {
 }
 
 DUPLICATE_REASON = "Duplicate policy_number"
-_DUPLICATES_NAMED = 20
+
+# How many repeated policy numbers a message names unless it is told otherwise.
+DUPLICATES_NAMED = 20
 
 
 class DuplicatePolicyNumbers(ValueError):
-    """A file holds a policy number more than once."""
+    """A file holds a policy number more than once. ``duplicates`` has all of them, as ``duplicate_keys`` gives them."""
+
+    def __init__(self, message: str, duplicates: DataFrame) -> None:
+        super().__init__(message)
+        self.duplicates = duplicates
 
 
 class Accepted(NamedTuple):
@@ -166,25 +172,31 @@ def duplicate_rows(cleaned: DataFrame) -> DataFrame:
     return with_source_row_number(cleaned).join(unrepeated, ["source_file", "line_id"], "left_anti")
 
 
-def describe_duplicates(cleaned: DataFrame) -> dict[str, str]:
-    """For each file that repeats policy numbers, a sentence naming the lowest of them and their counts."""
-    lowest_first = Window.partitionBy("source_file").orderBy("policy_number")
-    named = f"IF(place > {_DUPLICATES_NAMED}, 'and more', concat(policy_number, ' (x', occurrences, ')'))"
-    sentences = (
-        duplicate_keys(cleaned)
-        .withColumn("place", F.row_number().over(lowest_first))
-        .where(f"place <= {_DUPLICATES_NAMED + 1}")
-        .groupBy("source_file")
-        .agg(F.expr(f"concat('Repeated policy numbers: ', listagg({named}, ', ') WITHIN GROUP (ORDER BY place), '.')"))
-    )
-    return dict(sorted(sentences.collect()))
+def describe_duplicates(cleaned: DataFrame, named: int = DUPLICATES_NAMED) -> dict[str, str]:
+    """For each file that repeats policy numbers, a sentence with their totals and the ``named`` most frequent."""
+    duplicates = duplicate_keys(cleaned).select("source_file", "policy_number", "occurrences")
+    most_frequent = Window.partitionBy("source_file").orderBy(F.desc("occurrences"), "policy_number")
+    listed = "listagg(concat(policy_number, ' (x', occurrences, ')'), ', ') WITHIN GROUP (ORDER BY policy_number)"
+    ranked = duplicates.withColumn("place", F.row_number().over(most_frequent)).where(F.col("place") <= named)
+    names = ranked.groupBy("source_file").agg(F.expr(listed))
+    totals = duplicates.groupBy("source_file").agg(F.count("*"), F.sum("occurrences"))
 
+    sentences = {}
+    for source_file, numbers, rows, examples in sorted(totals.join(names, "source_file", "left").collect()):
+        which = "" if examples is None else f"{', most often' if numbers > named else ''}: {examples}"
+        sentences[source_file] = f"{numbers} repeated policy numbers in {rows} rows{which}."
+    return sentences
 
-def require_unique_policy_numbers(cleaned: DataFrame) -> None:
-    """Fail fast with ``DuplicatePolicyNumbers`` if any file repeats a policy number."""
-    described = describe_duplicates(cleaned)
+
+def require_unique_policy_numbers(cleaned: DataFrame, named: int = DUPLICATES_NAMED) -> None:
+    """Fail fast with ``DuplicatePolicyNumbers`` if any file repeats a policy number.
+
+    The message has each file's totals and names its ``named`` most frequent numbers; the error carries the full list.
+    """
+    described = describe_duplicates(cleaned, named)
     if described:
-        raise DuplicatePolicyNumbers(" ".join(f"{name}: {sentence}" for name, sentence in described.items()))
+        message = " ".join(f"{name}: {sentence}" for name, sentence in described.items())
+        raise DuplicatePolicyNumbers(message, duplicate_keys(cleaned))
 
 
 def _occurrences(cleaned: DataFrame) -> DataFrame:

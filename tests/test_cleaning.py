@@ -9,6 +9,7 @@ import pytest
 from claimloom.model import RAW_CLAIMS
 from claimloom.operators import validation
 from claimloom.operators.cleaning import clean, with_features
+from claimloom.sources.literals import literal_rows
 from tests.builders import claim, delivered, frame
 from tests.support import rows_of
 
@@ -76,10 +77,15 @@ def test_a_policy_may_come_again_in_another_file_but_not_in_the_same(spark):
     assert rows_of(validation.duplicate_rows(rows), "source_file", "source_row_number") == [("b.csv", 1), ("b.csv", 3)]
 
 
-def test_the_fail_fast_check_names_repeated_numbers_and_their_counts(spark):
-    validation.require_unique_policy_numbers(staged(spark, {"a.csv": [claim(1)], "b.csv": [claim(1)]}))
+def test_the_fail_fast_check_gives_totals_the_most_frequent_numbers_and_the_full_list(spark):
+    def check(numbers: list[int], **options) -> validation.DuplicatePolicyNumbers:
+        lines = ((line, "a.csv", number) for line, number in enumerate(numbers))
+        with pytest.raises(validation.DuplicatePolicyNumbers) as raised:
+            rows = literal_rows(spark, lines, "line_id long, source_file string, policy_number long")
+            validation.require_unique_policy_numbers(rows, **options)
+        return raised.value
 
-    with pytest.raises(validation.DuplicatePolicyNumbers, match=r"a\.csv: .* 9 \(x2\), 10 \(x3\)\.$"):
-        validation.require_unique_policy_numbers(staged(spark, {"a.csv": [claim(n) for n in (10, 9, 10, 1, 9, 10)]}))
-    with pytest.raises(validation.DuplicatePolicyNumbers, match=r" 19 \(x2\), and more\.$"):
-        validation.require_unique_policy_numbers(staged(spark, {"a.csv": [claim(n // 2) for n in range(60)]}))
+    assert str(check([10, 9, 8, 10, 9, 10])) == "a.csv: 2 repeated policy numbers in 5 rows: 9 (x2), 10 (x3)."
+    many = check([*range(30), *range(30), *[99] * 500], named=2)
+    assert str(many) == "a.csv: 31 repeated policy numbers in 560 rows, most often: 0 (x2), 99 (x500)."
+    assert many.duplicates.count() == 31
