@@ -41,13 +41,16 @@ def run_states(events: DataFrame) -> DataFrame:
 def table_counts(events: DataFrame) -> DataFrame:
     """Each event once per table that its details count, with ``table_name`` and the ``ACTIONS``.
 
-    An absent count is 0. Details that are cut short or of another shape give no rows.
+    An absent count is 0, and of a table that is named twice the last entry counts. Details that are
+    cut short or of another shape give no rows.
     """
     counts = ", ".join(f"{action}: bigint" for action in ACTIONS)
+    well_shaped = "IF(exists(map_values(tables), t -> t IS NULL), NULL, tables)"
     return (
         events.withColumn("tables", parse_json("details", f"tables: map<string, struct<{counts}>>")["tables"])
-        .selectExpr("*", "explode(IF(exists(map_values(tables), t -> t IS NULL), NULL, tables)) AS (table_name, t)")
-        .selectExpr("* EXCEPT (tables, t)", *(f"coalesce(t.{action}, 0) AS {action}" for action in ACTIONS))
+        .selectExpr("*", f"posexplode({well_shaped}) AS (place, table_name, t)")
+        .where("place = size(tables) - array_position(reverse(map_keys(tables)), table_name)")
+        .selectExpr("* EXCEPT (tables, place, t)", *(f"coalesce(t.{action}, 0) AS {action}" for action in ACTIONS))
     )
 
 
@@ -56,8 +59,10 @@ def parse_json(text: str, members: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value and returns what it could read
     of a broken one. Nested in an object that must be read to its end, the text gets no such leniency.
+    It must also be the only element of an array, or else it could bring further members for that object.
     """
     wrapped = F.expr(f"""concat('{{"body": ', {text}, ', "ended": true}}')""")
     parsed = F.from_json(wrapped, f"body struct<{members}>, ended boolean, corrupt string", _STRICT_JSON)
     # Inside an array the result stays whole; otherwise Spark would parse each field on its own.
-    return F.get(F.filter(F.array(parsed), lambda json: json["ended"] & json["corrupt"].isNull()), 0)["body"]
+    body = F.get(F.filter(F.array(parsed), lambda json: json["ended"] & json["corrupt"].isNull()), 0)["body"]
+    return F.when(F.expr(f"json_array_length(concat('[', {text}, ']')) = 1"), body)

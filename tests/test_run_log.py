@@ -41,6 +41,8 @@ def test_only_a_boolean_in_wholly_valid_json_says_that_a_load_was_committed(spar
         '{"load_committed": true, "cut": "sho': None,
         '{"load_committed": true} and more': None,
         '{"load_committed": true}}': None,
+        '{"load_committed": true}]': None,
+        '{"load_committed": true}, "x": 1': None,
         '[{"load_committed": true}]': None,
         "": None,
     }
@@ -56,12 +58,20 @@ def test_details_of_another_shape_count_for_nothing(spark):
         '{"a": {"inserted": 20}, "b": {"updated": 1.5}}',
         '{"a": {"inserted": "40"}}',
         '{"a": {"inserted": 80}',
+        '{"a": {"inserted": 160}}}, "x": {',
     )
     log = log_of(spark, [{"run_id": text, "details": f'{{"tables": {text}}}'} for text in tables])
 
     assert rows_of(run_log_table_activity(spark, log)) == [(date(2026, 1, 1), "incremental", "a", 1, 2, 0, 0)]
 
 
+def test_text_after_the_details_voids_them_and_a_table_named_twice_counts_once(spark):
+    texts = ('{"tables":{"a":{"inserted":1}}}, "x": 1', '{"tables": {"a": {"inserted": 2}, "a": {"inserted": 4}}}')
+    log = log_of(spark, [{"run_id": text, "details": text} for text in texts])
+
+    assert rows_of(run_log_table_activity(spark, log), "table_name", "runs", "inserted") == [("a", 1, 4)]
+
+
 def test_months_are_in_utc_whatever_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
     events = [{"run_id": str(minute), "event_at": at(minute), "details": '{"tables": {"a": {}}}'} for minute in (-1, 0)]
