@@ -13,7 +13,7 @@ from claimloom.jobs.exports import export_deliveries
 from claimloom.jobs.load import Load
 from claimloom.jobs.staging import Delivery, stage
 from claimloom.model import CALENDAR, CLAIM_HISTORY, FACTS, FILE_LINES, VEHICLE
-from claimloom.sources.catalog import Source, open_tables, output_folder
+from claimloom.sources.catalog import Source, export_folder, open_tables, output_folder
 from claimloom.sources.claim_csv import parse_line_table, report_row_counts
 from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import scratch_folder
@@ -28,7 +28,7 @@ def csv_extract_claims(spark: SparkSession, source: Source, expected_rows: int |
 
 
 def csv_star_exports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write each exportable file to ``output`` as seven cleaned CSV tables, replacing the last export.
+    """Write each exportable file as seven cleaned CSV tables to ``<output>/<table>``, replacing the last export.
 
     One row per file gives its status and, read back from the exports, its control figures. An export
     needs only sound lines, dates and unique policy numbers; other gaps are exported as they are.
@@ -38,12 +38,11 @@ def csv_star_exports(spark: SparkSession, source: Source, output: str | None = N
     deliveries = stage(staging, rows, files=row_counts).values()
     statuses = {delivery.source_file: _export_status(delivery) for delivery in deliveries}
 
-    folder = output_folder(spark, output, "exports")
-    exported = export_deliveries(folder, [d for d in deliveries if statuses[d.source_file] == "exported"]).tables
-    days = exported[CALENDAR.name].read(spark).groupBy("source_file").agg(F.count("*").alias("date_rows"))
+    folder = export_folder(spark, output, "exports")
+    export_deliveries(folder, [d for d in deliveries if statuses[d.source_file] == "exported"])
+    days = folder.read(CALENDAR.name).groupBy("source_file").agg(F.count("*").alias("date_rows"))
     facts = (
-        exported[FACTS.name]
-        .read(spark)
+        folder.read(FACTS.name)
         .groupBy("source_file")
         .agg(
             M.claims().alias("claim_rows"),

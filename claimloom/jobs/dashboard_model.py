@@ -4,38 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.concurrency import map_together
 from claimloom.functions import cohorts
 from claimloom.model import CALENDAR, DIMENSIONS, POLICY, STAR_TABLES
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.plans.risk import fraud_risk_score
-from claimloom.sources.catalog import Source, open_tables, output_folder
+from claimloom.sources.catalog import Source, export_folder, open_tables
 from claimloom.sources.tables import Tables
-from claimloom.sources.versioned import StoredTable
 
 RISK_TABLE = "fraud_risk_score"
 
 
 def dashboard_model_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the facts, five dimensions and the risk score to ``output``, in place of the last export.
+    """Write the facts, five dimensions and the risk score to ``<output>/<table>``, in place of the last export.
 
     The tables get the derived columns that a dashboard slices by. The result is the exported model
     as the dashboard sees it: one row per fact, following every relationship and both date roles.
     """
     tables = open_tables(spark, source)
-    folder = output_folder(spark, output, "dashboard")
-    star = {table.name: table for table in STAR_TABLES}
+    model = {table.name: with_derived_columns(table, tables[table]) for table in STAR_TABLES}
+    model[POLICY.name] = model[POLICY.name].withColumn("tenure_sort", cohorts.tenure_sort())
+    model[RISK_TABLE] = fraud_risk_score(spark, tables)
 
-    def write(name: str) -> StoredTable:
-        if name == RISK_TABLE:
-            return folder.write(name, fraud_risk_score(spark, tables))
-        rows = with_derived_columns(star[name], tables[star[name]])
-        if name == POLICY.name:
-            rows = rows.withColumn("tenure_sort", cohorts.tenure_sort())
-        return folder.write(name, rows)
-
-    version = folder.commit(folder.current(), map_together(spark, write, [RISK_TABLE, *star]))
-    exported = {name: table.read(spark) for name, table in version.tables.items()}
+    folder = export_folder(spark, output, "dashboard")
+    folder.replace(model)
+    exported = {name: folder.read(name) for name in model}
     return _flat_model(open_tables(spark, exported), exported[RISK_TABLE])
 
 

@@ -1,8 +1,8 @@
 """Merging the waiting deliveries into one warehouse table at a time.
 
-Each job applies every accepted file of ``raw_claims``, in name order, to a stored table and writes
-the outcome to ``output``, leaving the stored table as it is. ``load_action`` tells for each row
-whether it was inserted, updated by any file, delivered unchanged or not in the source.
+Each job applies every accepted file of ``raw_claims``, in name order, to its table in ``output``. The
+first time, that is a copy of the table in ``source``, which stays as it is. ``load_action`` tells for each
+row whether it was inserted, updated by any file, delivered unchanged or not in the source.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.concurrency import map_together
-from claimloom.jobs.merging import require_sound_keys
+from claimloom.jobs.merging import require_sound_keys, write_changes
 from claimloom.model import (
     CALENDAR,
     CUSTOMER,
@@ -21,6 +21,7 @@ from claimloom.model import (
     KEYED_TABLES,
     POLICY,
     RAW_CLAIMS,
+    STAR_TABLES,
     VEHICLE,
     KeyedTable,
 )
@@ -29,19 +30,20 @@ from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.merge import MergePlan, upsert
 from claimloom.operators.validation import accepted_deliveries
 from claimloom.sources.catalog import Source, open_tables, output_folder
-from claimloom.sources.scratch import scratch_scope
+from claimloom.sources.scratch import materialize, materialize_result
 from claimloom.sources.tables import Tables
-from claimloom.sources.versioned import StoredTable
+from claimloom.sources.versioned import StoredTable, Version
 
 
 def merge_dim_date(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Extend the calendar with every day that a delivery spans, and return the days that were new."""
-    tables, folder = open_tables(spark, source), output_folder(spark, output, "merged")
+    folder = output_folder(spark, output, "merged")
     base = folder.current()
-    added = new_days(accepted_deliveries(tables[RAW_CLAIMS]).spans, tables[CALENDAR])
-    calendar = folder.write(CALENDAR.name, tables[CALENDAR].unionByName(added, allowMissingColumns=True))
+    tables = _so_far(spark, source, base)
+    added = materialize(new_days(accepted_deliveries(tables[RAW_CLAIMS]).spans, tables[CALENDAR]), "new-days")
+    calendar = folder.write(CALENDAR.name, tables[CALENDAR].unionByName(added.drop("source_file")))
     folder.commit(base, {**base.tables, CALENDAR.name: calendar})
-    return calendar.read(spark).where("source_file IS NOT NULL")
+    return added
 
 
 def merge_dim_customer(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -73,22 +75,36 @@ def merge_fact_claims(spark: SparkSession, source: Source, output: str | None =
 
 def _merged(spark: SparkSession, source: Source, output: str | None, table: KeyedTable, *features: str) -> DataFrame:
     """Write the merged table and return it, with ``features`` from each policy's last delivered row."""
-    stored, folder = open_tables(spark, source), output_folder(spark, output, "merged")
+    folder = output_folder(spark, output, "merged")
     base = folder.current()
-    carry = (*features, "load_action")
-    with scratch_scope(spark):
-        delivered = accepted_deliveries(stored[RAW_CLAIMS]).rows
+    stored = _so_far(spark, source, base)
+
+    def merge() -> DataFrame:
+        delivered = accepted_deliveries(stored[RAW_CLAIMS], parse_once=table is FACTS).rows
         plan = MergePlan.of(delivered, stored, KEYED_TABLES if table is FACTS else [table], features)
 
         def write(each: KeyedTable) -> StoredTable:
-            rows = upsert(each, stored[each], plan.changes(each), carry)
-            return folder.write(each.name, rows.fillna({"load_action": "not_in_source"}))
+            if each.name in base.tables:
+                return write_changes(folder, each, base.table_or_empty(each.name, each.ddl), plan.changes(each))
+            return folder.write(each.name, upsert(each, stored[each], plan.changes(each)))
 
         written = {each.name: result for each, result in map_together(spark, write, plan.tables).items()}
-        merged = Tables(lambda each: written[each.name].read(spark))
         if table is FACTS:
-            require_sound_keys(merged, plan.rows, DIMENSIONS)
-    folder.commit(base, {**base.tables, **written})
-    return with_derived_columns(table, merged[table]).selectExpr(
-        *table.identifiers, "policy_number", *table.attributes, *DERIVED_COLUMNS.get(table, ()), *carry
+            require_sound_keys(Tables(lambda each: written[each.name].read(spark)), plan.rows, DIMENSIONS)
+        folder.commit(base, {**base.tables, **written})
+        return plan.changes(table).select("policy_number", *features, "load_action")
+
+    actions = materialize_result(spark, merge, "load-actions")
+    merged = with_derived_columns(table, folder.read(table.name)).join(actions, "policy_number", "left")
+    return merged.fillna({"load_action": "not_in_source"}).selectExpr(
+        *table.identifiers, "policy_number", *table.attributes, *DERIVED_COLUMNS.get(table, ()), *actions.columns[1:]
     )
+
+
+def _so_far(spark: SparkSession, source: Source, merged: Version) -> Tables:
+    """The tables of ``source``, except where an earlier merge has left its own."""
+    tables = open_tables(spark, source)
+    for table in STAR_TABLES:
+        if table.name in merged.tables:
+            tables = tables.replacing(table, merged.table_or_empty(table.name, table.ddl).read(spark))
+    return tables

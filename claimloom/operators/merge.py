@@ -96,63 +96,62 @@ class MergePlan:
         return rows.withColumnRenamed(f"{table.name}_action", "load_action")
 
 
-def inserted_rows(table: KeyedTable, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The rows that ``MergePlan.changes`` adds to the table, with the columns ``carry`` of the changes."""
+def inserted_rows(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The rows that ``MergePlan.changes`` adds to the table."""
     return changes.where("load_action = 'inserted'").selectExpr(
         *table.identifiers,
         "policy_number",
         *table.attributes,
         *(f"current_timestamp() AS {name}" for name in TIMESTAMP_COLUMNS),
-        *carry,
     )
 
 
-def upsert(table: KeyedTable, stored: DataFrame, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The whole table after the changes. Rows that were not delivered stay, with nulls for ``carry``.
+def upsert(table: KeyedTable, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows after the changes, and the new ones. A row that ends as it was keeps its ``updated_at``.
 
-    Only updates, and unchanged rows if something of theirs is carried, are joined to the stored
-    rows. If Spark finds them few enough to broadcast, the stored rows are not shuffled at all.
+    Only updates are joined to the stored rows. If Spark finds them few enough to broadcast, the
+    stored rows are not shuffled at all.
     """
-    matched = changes.where("load_action != 'inserted'" if carry else "load_action = 'updated'")
-    is_update = "new.load_action = 'updated'"
+    is_changed = " OR ".join(f"NOT new.{name} <=> old.{name}" for name in table.attributes)
+    is_update = "new.load_action IS NOT NULL"
     kept = (
         stored.alias("old")
-        .join(matched.alias("new"), "policy_number", "left")
+        .join(changes.where("load_action = 'updated'").alias("new"), "policy_number", "left")
         .selectExpr(
             *(f"old.{name}" for name in table.identifiers),
             "policy_number",
             *(f"IF({is_update}, new.{name}, old.{name}) AS {name}" for name in table.attributes),
             "created_at",
-            f"IF({is_update}, current_timestamp(), updated_at) AS updated_at",
-            *(f"new.{name}" for name in carry),
+            f"IF({is_update} AND ({is_changed}), current_timestamp(), updated_at) AS updated_at",
         )
     )
-    return kept.unionByName(inserted_rows(table, changes, carry))
+    return kept.unionByName(inserted_rows(table, changes))
 
 
 def broken_keys(merged: Tables, delivered: DataFrame, dimensions: Sequence[Table]) -> DataFrame:
     """Per key column of the delivered policies' facts, how many values do not match exactly one row.
 
     The facts' own keys are sought in the facts, which finds repeats, and their foreign keys in
-    ``dimensions``. A sound merge gives no rows.
+    ``dimensions``. A sound merge gives no rows. The delivered keys are stored first, so Spark knows
+    their size, and for a small delivery picks the matching rows out in the scans without shuffling the others.
     """
     targets = {"claim_key": (FACTS, "claim_key"), "policy_number": (FACTS, "policy_number")}
     targets |= {column: target for column, target in FOREIGN_KEYS.items() if target[0] in dimensions}
 
-    # Columns travel by their place in ``targets``, which keeps the one shuffle narrow.
-    uses = (
-        merged[FACTS]
-        .join(delivered, "policy_number", "left_semi")
-        .selectExpr(f"posexplode(array({', '.join(targets)})) AS (place, value)", "true AS used", "0 AS matches")
-    )
-    rows = (
-        merged[table].selectExpr(f"{place} AS place", f"{column} AS value", "false AS used", "1 AS matches")
+    claims = materialize(merged[FACTS].join(delivered, "policy_number", "left_semi").select(*targets), "delivered-keys")
+
+    # Columns travel by their place in ``targets``, which keeps the shuffle narrow.
+    keys = claims.selectExpr(f"posexplode(array({', '.join(targets)})) AS (place, value)")
+    stored = (
+        merged[table].selectExpr(f"{place} AS place", f"{column} AS value")
         for place, (table, column) in enumerate(targets.values())
     )
+    matches = reduce(DataFrame.union, stored).join(keys, ["place", "value"], "left_semi")
     return (
-        reduce(DataFrame.unionByName, rows, uses)
+        keys.withColumn("matches", F.lit(0))
+        .union(matches.withColumn("matches", F.lit(1)))
         .groupBy("place", "value")
-        .agg(F.expr("bool_or(used) AND sum(matches) != 1").alias("broken"))
+        .agg(F.expr("sum(matches) != 1").alias("broken"))
         .where("broken")
         .groupBy(F.lit(list(targets))[F.col("place")].alias("key_column"))
         .agg(F.count("*").alias("broken_values"))

@@ -17,6 +17,7 @@ from claimloom.model import CLAIM_COLUMNS
 from claimloom.operators.cleaning import clean, with_features
 from claimloom.operators.ordering import with_source_row_number
 from claimloom.sources.literals import literal_rows
+from claimloom.sources.scratch import materialize
 
 # The longest text that each column may hold, in code points.
 DEFAULT_TEXT_LIMIT = 50
@@ -144,9 +145,14 @@ def verdicts(staged: DataFrame) -> DataFrame:
     )
 
 
-def accepted_deliveries(raw: DataFrame) -> Accepted:
-    """Clean and judge the files of raw rows, without staging them, and keep those that may be loaded."""
+def accepted_deliveries(raw: DataFrame, parse_once: bool = False) -> Accepted:
+    """Clean and judge the files of raw rows, and keep those that may be loaded.
+
+    ``parse_once`` stores the cleaned rows in scratch space, which pays if most of their columns are used again.
+    """
     staged = with_features(clean(raw))
+    if parse_once:
+        staged = materialize(staged, "cleaned")
     spans = verdicts(staged).where("accepted").selectExpr("source_file", "first_day", "last_day")
     collected = sorted(spans.collect())
     files = [span.source_file for span in collected]

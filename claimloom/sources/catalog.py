@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.model import Table
+from claimloom.sources.export_folder import ExportFolder
 from claimloom.sources.files import ANY_FILE_AGE, Files, escape_glob
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import Tables, parquet_path
@@ -36,6 +37,11 @@ def output_folder(spark: SparkSession, output: str | None, kind: str) -> Version
     return VersionedFolder(spark, output or scratch_folder(spark, kind), kind)
 
 
+def export_folder(spark: SparkSession, output: str | None, kind: str) -> ExportFolder:
+    """``output_folder`` for tables that other tools read."""
+    return ExportFolder(spark, output or scratch_folder(spark, kind), kind)
+
+
 def working_warehouse(spark: SparkSession, source: Source, output: str | None) -> Warehouse:
     """The warehouse that a job writes to: ``output``, or else one in scratch space.
 

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,14 @@ def unused_path(parent: str, prefix: str) -> str:
     return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
+class FileEntry(NamedTuple):
+    """A file, with its bytes and the millisecond of its last change."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -49,6 +58,25 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def walk(self, path: str) -> list[FileEntry]:
+        """The file at ``path``, or all files under it that are not hidden, in name order."""
+        status = self._fs.getFileStatus(self._path(path))
+        if status.isFile():
+            return [FileEntry(path, status.getLen(), status.getModificationTime())]
+        return [entry for name in self.names(path) for entry in self.walk(f"{path}/{name}")]
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all that a folder holds."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is still free."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -71,7 +99,7 @@ class Files:
     def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
         folder = unused_path(parent, prefix)
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
@@ -79,7 +107,7 @@ class Files:
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a new, uniquely named folder that is removed when the block ends."""
         folder = unused_path(parent, prefix)
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         try:
             yield folder
         finally:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 from claimloom.sources.files import Files, escape_glob
 from claimloom.sources.literals import literal_rows
 
-# A table that grows by parts is written anew as a single one once it has this many.
-MAX_PARTS = 32
+# Once a table has gained this many small parts, they are merged into one. Larger parts are left alone.
+MAX_SMALL_PARTS = 16
+SMALL_PART_BYTES = 64 << 20
 
 FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
     "parquet": {},
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 
-# Manifests name their own folder like this, so that it can be copied or restored elsewhere.
+# Manifests name their own folder, and one that it is nested in, like this, so that it can be copied elsewhere.
 _OWN_ROOT = "."
+_OUTER_ROOT = ".."
 
-_PARTITION = "delivery"
+PARTITION = "delivery"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -78,15 +80,17 @@ class VersionedFolder:
     """The tables under ``root``. It takes one writer at a time and any number of readers.
 
     The first commit fixes the folder's ``kind``, so that a job that is given the wrong output folder
-    cannot put its own tables in place of a warehouse's.
+    cannot put its own tables in place of a warehouse's. A ``nested`` folder is only ever copied with its parent.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kind: str = "tables") -> None:
+    def __init__(self, spark: SparkSession, root: str, kind: str = "tables", nested: bool = False) -> None:
         self.spark = spark
         self.kind = kind
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.commits = f"{self.root}/commits"
+        self._outer = self.root.rpartition("/")[0]
+        self._nested = nested
 
     def current(self) -> Version:
         """The latest committed version; number 0 without tables before the first commit."""
@@ -97,39 +101,64 @@ class VersionedFolder:
         if number == 0:
             return Version()
         manifest = json.loads(self.files.read_text(self._manifest(number)))
-        tables = {name: StoredTable(**table).moved(_OWN_ROOT, self.root) for name, table in manifest["tables"].items()}
+        tables = {
+            name: StoredTable(**table).moved(_OWN_ROOT, self.root).moved(_OUTER_ROOT, self._outer)
+            for name, table in manifest["tables"].items()
+        }
         return Version(number, tables, manifest["notes"], manifest["kind"])
 
     def read(self, name: str) -> DataFrame:
         """A table of the current version."""
         return self.current().tables[name].read(self.spark)
 
-    def write(self, name: str, rows: DataFrame, format: str = "parquet") -> StoredTable:
+    def write(self, name: str, rows: DataFrame) -> StoredTable:
         """Write rows that no reader sees until they are committed."""
         folder = self._fresh_folder(name)
-        rows.write.save(folder, format, **FORMAT_OPTIONS[format])
-        return StoredTable([folder], rows.schema.toNullable().toDDL(), format)
+        rows.write.parquet(folder)
+        return StoredTable([folder], rows.schema.toNullable().toDDL())
 
     def append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
         """Like ``write``, for a Parquet table that keeps the rows of ``table`` and gains ``rows``."""
-        if len(table.paths) + 1 >= MAX_PARTS:
-            return self.write(name, table.read(self.spark).unionByName(rows))
+        latest = table.paths[-2 * MAX_SMALL_PARTS :]
+        small = [path for path in latest if self.files.size(path) < SMALL_PART_BYTES]
+        if len(small) + 1 >= MAX_SMALL_PARTS:
+            rows = replace(table, paths=small).read(self.spark).unionByName(rows).hint("rebalance")
+            table = replace(table, paths=[path for path in table.paths if path not in small])
         return replace(table, paths=[*table.paths, *self.write(name, rows).paths])
 
-    def write_per_file(self, name: str, rows: DataFrame, format: str = "parquet") -> StoredTable:
-        """Like ``write``, with one path for each ``source_file``; ``source_file_of`` tells which."""
+    def split(self, table: StoredTable, keys: DataFrame) -> tuple[StoredTable, StoredTable]:
+        """The files of a table that hold any of ``keys``, and the others, so that only the first need be rewritten."""
+        if not table.paths:
+            return table, table
+        located = table.read(self.spark).select(*keys.columns, "_metadata.file_path")
+        holders = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = {self.files.qualified(unquote(uri)) for (uri,) in holders.collect()}
+        opened = {path[:end] for path in touched for end, character in enumerate(path) if character == "/"}
+
+        def entries(path: str) -> Iterator[str]:
+            if path not in opened:
+                yield path
+                return
+            for name in self.files.names(path):
+                yield from entries(f"{path}/{name}")
+
+        paths = [entry for path in table.paths for entry in entries(path)]
+        if unknown := touched.difference(paths):
+            raise FileNotFoundError(f"Rows were read from {min(unknown)}, which the table does not list")
+        return replace(table, paths=sorted(touched)), replace(table, paths=[p for p in paths if p not in touched])
+
+    def write_partitioned(self, name: str, rows: DataFrame, by: str = "source_file") -> StoredTable:
+        """Like ``write``, with one path for each value of the SQL expression ``by``; ``partition_of`` tells which."""
         folder = self._fresh_folder(name)
-        partitioned = rows.withColumn(_PARTITION, F.col("source_file"))
-        partitioned.write.save(folder, format, partitionBy=_PARTITION, **FORMAT_OPTIONS[format])
+        rows.withColumn(PARTITION, F.expr(by)).write.parquet(folder, partitionBy=PARTITION)
         paths = [f"{folder}/{subfolder}" for subfolder in self.files.names(folder)]
-        return StoredTable(paths, rows.schema.toNullable().toDDL(), format)
+        return StoredTable(paths, rows.schema.toNullable().toDDL())
 
     def commit(self, base: Version, tables: Mapping[str, StoredTable], **notes: Any) -> Version:
         """Make ``tables`` the version after ``base``, in place of all of its tables."""
-        if base.kind not in (None, self.kind):
-            raise ValueError(f"{self.root} is a folder of the kind '{base.kind}', not '{self.kind}'")
+        self._require_own_kind(base)
         version = Version(base.number + 1, dict(tables), notes, self.kind)
-        portable = replace(version, tables={name: table.moved(self.root, _OWN_ROOT) for name, table in tables.items()})
+        portable = replace(version, tables={name: self._portable(table) for name, table in tables.items()})
         try:
             self.files.create_text(self._manifest(version.number), json.dumps(asdict(portable)))
         except FileExistsError:
@@ -146,11 +175,20 @@ class VersionedFolder:
         latest = self._latest_number()
         kept = (self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1))
         paths = (path for version in kept for table in version.tables.values() for path in table.paths)
-        used = {path.partition(f"/{_PARTITION}=")[0] for path in paths}
+        depth = self.root.count("/") + len(("data", "table", "part"))
+        used = {"/".join(path.split("/")[: depth + 1]) for path in paths}
         tables = (f"{self.root}/data/{name}" for name in self.files.names(f"{self.root}/data"))
         folders = (f"{table}/{part}" for table in tables for part in self.files.names(table))
         return [folder for folder in folders if folder not in used]
 
+    def _require_own_kind(self, version: Version) -> None:
+        if version.kind not in (None, self.kind):
+            raise ValueError(f"{self.root} is a folder of the kind '{version.kind}', not '{self.kind}'")
+
+    def _portable(self, table: StoredTable) -> StoredTable:
+        table = table.moved(self.root, _OWN_ROOT)
+        return table.moved(self._outer, _OUTER_ROOT) if self._nested else table
+
     def _fresh_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
 
@@ -171,7 +209,7 @@ class VersionedFolder:
         return present
 
 
-def source_file_of(path: str) -> str:
-    """The file whose rows ``VersionedFolder.write_per_file`` put at ``path``."""
-    partition = path.rpartition(f"/{_PARTITION}=")[2]
+def partition_of(path: str) -> str:
+    """The value whose rows ``VersionedFolder.write_partitioned`` put at ``path``, as text."""
+    partition = path.rpartition(f"/{PARTITION}=")[2]
     return "" if partition == _UNNAMED_PARTITION else unquote(partition)

@@ -5,7 +5,7 @@
     commits/, data/   staging, the star schema and the claim history, changed together by each load
     audit/            run log, quality results and rejected rows; only ever appended to
     reporting/        the published marts, outlier checks and risk score
-    exports/          the CSV exports of the latest delivery
+    exports/<table>/  the CSV exports of the latest delivery
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.model import AUDIT_TABLES, RUN_EVENTS, STAR_TABLES, Table
+from claimloom.sources.export_folder import ExportFolder
 from claimloom.sources.files import Files, escape_glob
 from claimloom.sources.tables import Tables, parquet_path
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
@@ -31,8 +32,8 @@ class Warehouse:
         self.spark = spark
         self.core = VersionedFolder(spark, root, "warehouse")
         self.root = self.core.root
-        self.reporting = VersionedFolder(spark, f"{self.root}/reporting", "reporting")
-        self.exports = VersionedFolder(spark, f"{self.root}/exports", "exports")
+        self.reporting = VersionedFolder(spark, f"{self.root}/reporting", "reporting", nested=True)
+        self.exports = ExportFolder(spark, f"{self.root}/exports", "exports")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse:

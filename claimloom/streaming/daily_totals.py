@@ -23,6 +23,7 @@ _CLAIM = "source_file, line_id, incident_date, incident_state, total_claim_amoun
 _LATEST_CLAIMS = runtime.ChangeLog(
     "latest_claims",
     keys=("policy_number",),
+    partition=runtime.POLICY_RANGE,
     ddl="policy_number bigint, source_file string, line_id bigint, incident_date date, incident_state string, "
     "total_claim_amount decimal(12,2), fraud_reported_flag int",
 )
@@ -42,15 +43,14 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 def _apply_batch(folder: VersionedFolder, base: Version, claims: DataFrame) -> dict[str, StoredTable]:
     """Add the rows that are now their policy's latest to the totals, and take out those they replace."""
     latest = claims.groupBy("policy_number").agg(F.max("claim").alias("claim")).select("policy_number", "claim.*")
-    if base.number:
-        arrived = materialize(latest, "arrived-claims")
-        known = _LATEST_CLAIMS.current(folder, base, among=arrived)
-        is_outdated = F.expr(
-            "new.policy_number = old.policy_number AND (new.source_file, new.line_id) <= (old.source_file, old.line_id)"
-        )
-        latest = arrived.alias("new").join(known.alias("old"), is_outdated, "left_anti")
-    latest_claims, added = _LATEST_CLAIMS.append(folder, base, latest)
-    replaced = _LATEST_CLAIMS.current(folder, base, among=added)
+    arrived = materialize(latest, "arrived-claims")
+    known = materialize(_LATEST_CLAIMS.current(folder, base, among=arrived), "known-claims")
+    is_outdated = F.expr(
+        "new.policy_number = old.policy_number AND (new.source_file, new.line_id) <= (old.source_file, old.line_id)"
+    )
+    newer = arrived.alias("new").join(known.alias("old"), is_outdated, "left_anti")
+    latest_claims, added = _LATEST_CLAIMS.append(folder, base, newer)
+    replaced = known.join(added, "policy_number", "left_semi")
 
     totals = (
         base.table_or_empty(TOTALS, _TOTALS_DDL)

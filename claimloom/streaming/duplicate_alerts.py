@@ -16,8 +16,8 @@ _DDL = (
     "source_file string, policy_number bigint, occurrences bigint, first_seen_at timestamp, "
     "duplicate_at timestamp, last_seen_at timestamp"
 )
-_SIGHTINGS = runtime.ChangeLog("sightings", _KEY, _DDL)
-_ALERTS = runtime.ChangeLog("alerts", _KEY, _DDL)
+_SIGHTINGS = runtime.ChangeLog("sightings", _KEY, "source_file", _DDL)
+_ALERTS = runtime.ChangeLog("alerts", _KEY, "source_file", _DDL)
 
 
 def start(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:

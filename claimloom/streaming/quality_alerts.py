@@ -42,9 +42,8 @@ def alerts(events: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def start(events: DataFrame, audit: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append alerts to ``output``."""
-    writer = runtime.append_rows(alerts(events, audit), output)
-    return runtime.start_stateful(events.sparkSession, writer, output, interval)
+    """Append alerts to ``output``. Open both streams in ``runtime.with_state_on_disk`` for a long life."""
+    return runtime.start(runtime.append_rows(alerts(events, audit), output), output, interval)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -6,7 +6,8 @@ folder resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimloom.sources.scratch import scratch_scope
-from claimloom.sources.versioned import MAX_PARTS, StoredTable, Version, VersionedFolder
+from claimloom.sources.versioned import StoredTable, Version, VersionedFolder, partition_of
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A partition of a change log is merged into one part when it has this many.
+MAX_PARTS = 32
 
-# A stream keeps its number of stores for life, and may start before the cluster has scaled up.
-_MIN_CORES_ASSUMED = 8
+# Neighbouring policy numbers, which tend to arrive together, share one of 256 partitions.
+POLICY_RANGE = "pmod(shiftright(policy_number, 20), 256)"
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BatchStep = Callable[[VersionedFolder, Version, DataFrame], Mapping[str, StoredTable]]
 
@@ -30,19 +35,16 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return triggered.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def start_stateful(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """``start`` for a stream that uses Spark's state stores, with no more of them than there are cores.
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, whose streams keep their state in RocksDB unless those name another store.
 
-    Spark makes one store per shuffle partition and commits each in every batch, so the thousands of
-    partitions that suit a load would cost far more than the small state of these streams.
+    State that is never evicted then need not fit in memory, and a batch touches only its own keys.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES_ASSUMED)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
-    try:
-        return start(writer, output, interval)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    session = spark.newSession()
+    for name, value in ({_STATE_PROVIDER: _ROCKSDB} | spark.conf.getAll).items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def append_rows(rows: DataFrame, output: str) -> DataStreamWriter:
@@ -82,31 +84,45 @@ class ChangeLog:
 
     Spark's per-key state would send every row of a much-repeated policy through one Python call.
     With the state in a table, a batch is first reduced to one row per key by an ordinary aggregate.
+    ``partition`` is SQL over the keys with few values. A batch opens only the partitions of its own keys.
     """
 
     name: str
     keys: tuple[str, ...]
+    partition: str
     ddl: str
 
     def current(self, folder: VersionedFolder, version: Version, among: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, or of only the keys that ``among`` has."""
         stored = self._stored(version)
-        rows = stored.read(folder.spark)
-        if among is not None:
-            rows = rows.join(among, list(self.keys), "left_semi")
-        return (self._newest(rows) if len(stored.paths) > 1 else rows).drop("version")
+        if among is None:
+            return self._newest(stored.read(folder.spark)).drop("version")
+        partitions = among.selectExpr(f"string({self.partition})").distinct().collect() if stored.paths else []
+        rows = _within(stored, {partition for (partition,) in partitions}).read(folder.spark)
+        return self._newest(rows.join(among, list(self.keys), "left_semi")).drop("version")
 
     def append(self, folder: VersionedFolder, base: Version, changed: DataFrame) -> tuple[StoredTable, DataFrame]:
         """Write one changed row per key. Returns the table to commit, and the changes as written."""
-        part = folder.write(self.name, changed.withColumn("version", F.lit(base.number + 1).cast("bigint")))
+        part = self._write(folder, changed.withColumn("version", F.lit(base.number + 1).cast("bigint")))
         stored = self._stored(base)
         stored = replace(stored, paths=stored.paths + part.paths)
-        if len(stored.paths) >= MAX_PARTS:
-            stored = folder.write(self.name, self._newest(stored.read(folder.spark)))
+        parts = Counter(map(partition_of, stored.paths))
+        if full := {partition for partition, count in parts.items() if count >= MAX_PARTS}:
+            merged = self._write(folder, self._newest(_within(stored, full).read(folder.spark)))
+            stored = replace(stored, paths=_within(stored, parts.keys() - full).paths + merged.paths)
         return stored, part.read(folder.spark).drop("version")
 
     def _stored(self, version: Version) -> StoredTable:
         return version.table_or_empty(self.name, f"{self.ddl}, version bigint")
 
+    def _write(self, folder: VersionedFolder, rows: DataFrame) -> StoredTable:
+        """Rebalancing gives a small partition one file, and still cuts a large one into many."""
+        gathered = rows.withColumn("home", F.expr(self.partition)).hint("rebalance", "home").drop("home")
+        return folder.write_partitioned(self.name, gathered, self.partition)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), version) AS newest")).select("newest.*")
+
+
+def _within(table: StoredTable, partitions: Collection[str]) -> StoredTable:
+    return replace(table, paths=[path for path in table.paths if partition_of(path) in partitions])

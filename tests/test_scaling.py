@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.model import CUSTOMER, RAW_CLAIMS
-from claimloom.operators.merge import MergePlan, upsert
+from claimloom.model import CUSTOMER, DIMENSIONS, FACTS, RAW_CLAIMS
+from claimloom.operators.merge import MergePlan, broken_keys, upsert
 from claimloom.operators.ordering import with_source_row_number
 from claimloom.operators.partitioning import HotPolicies, with_group_summary
 from claimloom.operators.validation import accepted_deliveries, duplicate_rows
@@ -94,6 +94,14 @@ def test_a_few_corrections_do_not_shuffle_the_stored_table(spark, sample_dir, pl
     assert "Exchange hashpartitioning" not in plan_of(upsert(CUSTOMER, tables[CUSTOMER], plan.changes(CUSTOMER)))
 
 
+def test_the_key_check_of_a_small_delivery_picks_its_keys_out_before_any_shuffle(spark, sample_dir, capsys):
+    tables = open_tables(spark, sample_dir)
+
+    broken_keys(tables, tables[FACTS].where("claim_key < 9"), DIMENSIONS).explain()
+
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out)) == {"BroadcastHashJoin"}
+
+
 def test_constraints_are_checked_without_a_shuffle_however_small_the_input(spark, sample_dir, plan_of):
     assert "Exchange" not in plan_of(intake.constraint_violations(spark, sample_dir))
 

@@ -17,7 +17,7 @@ from claimloom.model import QUALITY_AUDIT
 from claimloom.sources import versioned
 from claimloom.sources.literals import literal_rows
 from claimloom.sources.scratch import materialize, scratch_scope
-from claimloom.sources.versioned import ConcurrentCommit, StoredTable, VersionedFolder, source_file_of
+from claimloom.sources.versioned import ConcurrentCommit, StoredTable, VersionedFolder, partition_of
 from claimloom.sources.warehouse import Warehouse
 from tests.support import rows_of
 
@@ -63,30 +63,33 @@ def test_a_column_that_older_files_lack_reads_as_null(spark, folder):
     assert version.table_or_empty("absent", "id bigint").read(spark).isEmpty()
 
 
-def test_a_table_of_many_parts_is_compacted(spark, folder, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
-    table, part_counts = StoredTable([], "id bigint"), []
+def test_small_parts_are_compacted_and_large_ones_left_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr(versioned, "SMALL_PART_BYTES", 20_000)
+    table = large = folder.write("ids", spark.range(-50_000, 0))
+    part_counts = []
 
     for start in range(4):
         table = folder.append("ids", table, spark.range(start, start + 1))
         part_counts.append(len(table.paths))
 
-    assert part_counts == [1, 2, 1, 2]
-    assert rows_of(table.read(spark)) == [(0,), (1,), (2,), (3,)]
+    assert part_counts == [2, 3, 2, 3]
+    assert table.paths[:1] == large.paths
+    assert rows_of(table.read(spark)) == [(number,) for number in range(-50_000, 4)]
 
 
 def test_any_file_name_survives_as_a_path(spark, folder):
     names = ["", "007", "a b.csv", "in/out=50%2F[1]*.csv", "sinistrés 🎲.csv", "_hidden", "null"]
-    written = folder.write_per_file("rows", literal_rows(spark, zip(names), "source_file string"))
+    written = folder.write_partitioned("rows", literal_rows(spark, zip(names), "source_file string"))
 
-    assert {source_file_of(path): rows_of(StoredTable([path], written.ddl).read(spark)) for path in written.paths} == {
+    assert {partition_of(path): rows_of(StoredTable([path], written.ddl).read(spark)) for path in written.paths} == {
         name: [(name,)] for name in names
     }
 
 
 def test_unreferenced_folders_are_those_that_no_kept_version_reads(spark, folder):
     old, draft = (folder.write("ids", spark.range(1)) for _ in range(2))
-    new = folder.write_per_file("ids", spark.range(1).selectExpr("'a.csv' AS source_file"))
+    new = folder.write_partitioned("ids", spark.range(1).selectExpr("'a.csv' AS source_file"))
     folder.commit(folder.commit(folder.current(), {"ids": old}), {"ids": new})
 
     assert folder.unreferenced(keep_versions=5) == draft.paths
@@ -112,15 +115,37 @@ def test_an_error_waits_for_the_actions_beside_it(spark, tmp_path):
     assert Path(tmp_path, "ids", "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize(
-    ("job", "tables"),
-    [(derive_claim_features, 1), (csv_star_exports, 7), (dashboard_model_export, 7), (reporting_layer_publish, 10)],
-)
+@pytest.mark.parametrize(("job", "tables"), [(derive_claim_features, 1), (reporting_layer_publish, 7)])
 def test_a_second_run_replaces_the_first(spark, awkward_dir, folder, job, tables):
     first, second = (rows_of(job(spark, awkward_dir, folder.root)) for _ in range(2))
 
     assert first == second
-    assert len(folder.current().tables) == len(folder.unreferenced(keep_versions=1)) == tables
+    assert len(folder.unreferenced(keep_versions=1)) == tables
+
+
+@pytest.mark.parametrize(
+    ("job", "file_format", "exported_facts"),
+    [(csv_star_exports, "csv", "sum(claim_rows)"), (dashboard_model_export, "parquet", "count(*)")],
+)
+def test_any_reader_finds_only_the_last_export_at_its_fixed_path(
+    spark, sample_dir, awkward_dir, tmp_path, job, file_format, exported_facts
+):
+    counts = []
+    for source in (sample_dir, awkward_dir):
+        counts += rows_of(job(spark, source, str(tmp_path)).selectExpr(exported_facts))
+        assert (spark.read.load(f"{tmp_path}/fact_claims", file_format, header=True).count(),) == counts[-1]
+
+    assert counts[0] != counts[1]
+    assert len(VersionedFolder(spark, str(tmp_path)).unreferenced(keep_versions=1)) == 7
+
+
+def test_an_export_displaces_nothing_but_an_earlier_export(spark, awkward_dir, warehouse, tmp_path):
+    (tmp_path / "own" / "dim_date").mkdir(parents=True)
+
+    with pytest.raises(FileExistsError, match="dim_date is not an earlier export"):
+        dashboard_model_export(spark, awkward_dir, str(tmp_path / "own"))
+    with pytest.raises(ValueError, match="'warehouse', not 'dashboard'"):
+        dashboard_model_export(spark, awkward_dir, warehouse.root)
 
 
 def test_a_job_that_is_pointed_at_a_warehouse_does_not_replace_its_tables(spark, awkward_dir, warehouse):
