@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import astuple
+from fractions import Fraction
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.concurrency import map_together, run_together
-from claimloom.model import AUDIT_TABLES, CLAIM_HISTORY, FACTS, KEYED_TABLES, RUN_EVENTS, STAGING, STAR_TABLES, VEHICLE
+from claimloom.model import FACTS, RUN_EVENTS, STATE_GRANTS, VEHICLE
 from claimloom.operators.cleaning import with_derived_columns
+from claimloom.operators.outliers import Moments, Quartiles
 from claimloom.operators.run_events import run_states
+from claimloom.operators.scoring import portfolio_threshold, threshold_note
 from claimloom.plans import marts, outliers, risk
 from claimloom.sources.catalog import Source, open_tables, output_folder
 from claimloom.sources.tables import Tables
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warehouse import OWN_TABLES, Warehouse
 
 MARTS_LAYER = "marts"
 ANALYTICS_LAYER = "analytics"
 
 MARTS: tuple[Callable[..., DataFrame], ...] = (
-    risk.fraud_risk_score,
     marts.mart_claim_summary_by_state,
     marts.mart_fraud_risk_factors,
     marts.mart_vehicle_loss_profile,
@@ -30,6 +34,8 @@ MARTS: tuple[Callable[..., DataFrame], ...] = (
     marts.mart_claims_to_premium,
 )
 
+_METRICS = "outlier_fraud_metrics"
+
 # How many claims a row of each aggregated result stands for. In the others a row is a claim.
 _CLAIMS_PER_ROW = {
     "mart_claim_summary_by_state": "total_claims",
@@ -37,18 +43,19 @@ _CLAIMS_PER_ROW = {
     "mart_vehicle_loss_profile": "total_claims",
     "mart_customer_demographics": "total_claims",
     "mart_claims_to_premium": "total_policies_claimed",
-    "outlier_fraud_metrics": "true_positive + false_positive + false_negative + true_negative",
+    _METRICS: "true_positive + false_positive + false_negative + true_negative",
 }
 
 
 def reporting_layer_publish(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the ten results to ``output``, and return each one's size and coverage as a reader finds it."""
     folder = output_folder(spark, output, "reporting")
+    publish(folder, open_tables(spark, source))
     summaries = []
-    for published_name, table in publish(folder, open_tables(spark, source)).tables.items():
+    for published_name, rows in published_results(folder).items():
         layer, _, name = published_name.partition(".")
         summaries.append(
-            table.read(spark).selectExpr(
+            rows.selectExpr(
                 f"'{name}' AS result_name",
                 f"'{layer}' AS layer",
                 "count(*) AS row_count",
@@ -58,33 +65,53 @@ def reporting_layer_publish(spark: SparkSession, source: Source, output: str | N
     return reduce(DataFrame.unionByName, summaries)
 
 
-def publish(folder: VersionedFolder, tables: Tables, built_from: Sequence[str] | None = None) -> Version:
+def publish(folder: VersionedFolder, tables: Tables, built_from: str | None = None) -> Version:
     """Compute the ten results from one state of the warehouse and switch readers to all at once.
 
-    Each is stored under ``<layer>.<name>``, such as ``marts.fraud_risk_score``. ``built_from`` records
-    the paths of the tables, so that ``refresh`` can tell whether the results are still current.
+    The three outlier results with a row per claim are only the facts and some constants. They are not
+    copied: the commit holds the constants and names the files of the facts. ``built_from`` identifies
+    the state of the tables, so that a warehouse can tell whether the results are still current.
     """
     spark = folder.spark
     base = folder.current()
+    results: dict[str, StoredTable] = {}
+    statistics: dict[str, Any] = {}
 
-    def write_mart(report: Callable[..., DataFrame]) -> dict[str, StoredTable]:
+    def write_mart(report: Callable[..., DataFrame], source: Tables = tables) -> None:
         name = f"{MARTS_LAYER}.{report.__name__}"
-        return {name: folder.write(name, report(spark, tables))}
+        results[name] = folder.write(name, report(spark, source))
+
+    def write_score() -> None:
+        statistics.update(threshold_note(portfolio_threshold(tables)))
+        write_mart(risk.fraud_risk_score, Tables(lambda table: tables[table], statistics=lambda: statistics))
+
+    def write_outliers() -> None:
+        moments, quartiles = outliers.amount_limits(tables[FACTS])
+        statistics.update(moments=astuple(moments), quartiles=list(map(str, astuple(quartiles))))
+        results[FACTS.name] = tables.locate(FACTS) or folder.write(FACTS.name, tables[FACTS])
+        name = f"{ANALYTICS_LAYER}.{_METRICS}"
+        results[name] = folder.write(name, outliers.all_checks(tables[FACTS], moments, quartiles)[_METRICS])
+
+    run_together(spark, write_score, write_outliers, *(partial(write_mart, report) for report in MARTS))
+    return folder.commit(base, dict(sorted(results.items())), built_from=built_from, **statistics)
 
-    def write_outliers() -> dict[str, StoredTable]:
-        checks = {f"{ANALYTICS_LAYER}.{name}": rows for name, rows in outliers.all_checks(tables[FACTS]).items()}
-        return map_together(spark, lambda name: folder.write(name, checks[name]), checks)
 
-    written = run_together(spark, write_outliers, *(partial(write_mart, report) for report in MARTS))
-    results = {name: table for part in written for name, table in part.items()}
-    return folder.commit(base, results, built_from=built_from)
+def published_results(folder: VersionedFolder) -> dict[str, DataFrame]:
+    """The current results by ``<layer>.<name>``, such as ``marts.fraud_risk_score``; none before the first."""
+    version = folder.current()
+    results = {name: table.read(folder.spark) for name, table in version.tables.items()}
+    if FACTS.name not in results:
+        return results
+    limits = Moments(*version.notes["moments"]), Quartiles(*map(Fraction, version.notes["quartiles"]))
+    checks = outliers.all_checks(results.pop(FACTS.name), *limits)
+    return {f"{ANALYTICS_LAYER}.{name}": rows for name, rows in checks.items()} | results
 
 
 def refresh(warehouse: Warehouse, version: Version) -> None:
     """Bring the warehouse's reporting layer up to ``version``, unless no claim has changed since."""
-    paths = [path for table in KEYED_TABLES for path in version.table_or_empty(table.name, table.ddl).paths]
-    if warehouse.reporting.current().notes.get("built_from") != paths:
-        publish(warehouse.reporting, warehouse.tables(version), paths)
+    tables = warehouse.tables(version)
+    if not tables.statistics():
+        publish(warehouse.reporting, tables, warehouse.state_of_claims(version))
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
@@ -96,12 +123,13 @@ def register_views(warehouse: Warehouse) -> list[str]:
     tables = warehouse.tables()
     views = {
         table.name: with_derived_columns(table, tables[table])
-        for table in (STAGING, *STAR_TABLES, CLAIM_HISTORY, *AUDIT_TABLES)
+        for table in (*OWN_TABLES, STATE_GRANTS)
+        if table in tables
     }
     views[VEHICLE.name] = _vehicles_with_age(tables)
     views["run_log"] = run_states(tables[RUN_EVENTS])
-    for published_name, table in warehouse.reporting.current().tables.items():
-        views[published_name.partition(".")[2]] = table.read(warehouse.spark)
+    for published_name, rows in published_results(warehouse.reporting).items():
+        views[published_name.partition(".")[2]] = rows
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)

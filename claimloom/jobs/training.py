@@ -8,7 +8,7 @@ from claimloom.operators.fraud_model import FraudModel, model_inputs
 from claimloom.operators.ranking import roc_areas
 from claimloom.plans.risk import HOLDOUT_START
 from claimloom.sources.catalog import Source, open_tables, output_folder
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import materialize, scratch_scope
 
 
 def fraud_model_holdout(
@@ -28,7 +28,8 @@ def fraud_model_comparison(
 
 def _scored_holdout(spark: SparkSession, source: Source, output: str | None, holdout_start: int) -> DataFrame:
     columns = ("claim_key", "fraud_reported_flag", f"incident_date_key >= {holdout_start:d} AS held_out")
-    inputs = materialize(model_inputs(open_tables(spark, source), *columns), "model-inputs")
+    inputs = model_inputs(open_tables(spark, source), *columns)
     folder = output_folder(spark, output, "fraud-model")
-    FraudModel.train(inputs.where("NOT held_out")).save(folder)
+    with scratch_scope(spark):
+        FraudModel.train(materialize(inputs.where("NOT held_out"), "model-inputs")).save(folder)
     return FraudModel.load(folder).predict(inputs.where("held_out"))

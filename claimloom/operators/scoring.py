@@ -7,8 +7,9 @@ correlation with fraud is an artefact of the data, and no ground for investigati
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from fractions import Fraction
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from claimloom.functions.cohorts import TENURE_GROUPS
 from claimloom.functions.ratios import multiple_in_basis_points
 from claimloom.model import FACTS, INCIDENT, POLICY
 from claimloom.operators.quantiles import exact_quantiles
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import materialize, scratch_scope
 from claimloom.sources.tables import Tables
 
 
@@ -51,6 +52,7 @@ CONDITIONS = {
 
 # The last rule holds for a claims-to-premium multiple above this quantile of the portfolio's.
 MULTIPLE_QUANTILE = 0.75
+THRESHOLD = "multiple_threshold"
 
 # Each band with its lowest score, from the riskiest down.
 HIGH_BAND = "High"
@@ -95,13 +97,31 @@ def with_score(inputs: DataFrame, threshold: Fraction | int | None) -> DataFrame
     )
 
 
+def threshold_of(inputs: DataFrame) -> Fraction | None:
+    """``multiple_threshold`` for inputs that take joins. Its passes share a table of the multiples, freed at the end."""
+    with scratch_scope(inputs.sparkSession):
+        return multiple_threshold(materialize(inputs.select("multiple"), "multiples"))
+
+
+def portfolio_threshold(tables: Tables, notes: Mapping[str, Any] | None = None) -> Fraction | None:
+    """The threshold of all scored claims: as ``notes`` have it, as published for these tables, or else worked out."""
+    noted = notes or tables.statistics()
+    if THRESHOLD in noted:
+        return noted[THRESHOLD] and Fraction(*noted[THRESHOLD])
+    return threshold_of(scoring_inputs(tables))
+
+
+def threshold_note(threshold: Fraction | None) -> dict[str, tuple[int, int] | None]:
+    """The threshold as ``portfolio_threshold`` finds it in the notes of a commit."""
+    return {THRESHOLD: None if threshold is None else threshold.as_integer_ratio()}
+
+
 def scored_claims(tables: Tables, *columns: str, how: str = "inner") -> DataFrame:
     """The facts with ``columns`` and their score against the portfolio's own threshold.
 
-    The threshold takes passes of its own, so the joins run once, into a narrow scratch table.
+    The threshold is a constant of the plan, so a filter on the result reaches the scans and changes no score.
     """
-    inputs = materialize(scoring_inputs(tables, *columns, how=how), "scoring")
-    return with_score(inputs, multiple_threshold(inputs))
+    return with_score(scoring_inputs(tables, *columns, how=how), portfolio_threshold(tables))
 
 
 def band_order() -> Column:

@@ -38,7 +38,7 @@ def outlier_iqr(spark: SparkSession, source: Source) -> DataFrame:
 def outlier_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Every claim with both outlier flags and their union, next to the reported fraud flag."""
     facts = open_tables(spark, source)[FACTS]
-    return _flags(facts, *_limits(facts))
+    return _flags(facts, *amount_limits(facts))
 
 
 def outlier_fraud_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,9 +46,14 @@ def outlier_fraud_metrics(spark: SparkSession, source: Source) -> DataFrame:
     return _metrics(outlier_flags(spark, source))
 
 
-def all_checks(facts: DataFrame) -> dict[str, DataFrame]:
-    """The four results above by name, with their statistics computed only once."""
-    moments, quartiles = _limits(facts)
+def amount_limits(facts: DataFrame) -> tuple[Moments, Quartiles]:
+    """The statistics that both checks rest on."""
+    moments, quartiles = run_together(facts.sparkSession, lambda: Moments.of(facts), lambda: Quartiles.of(facts))
+    return moments, quartiles
+
+
+def all_checks(facts: DataFrame, moments: Moments, quartiles: Quartiles) -> dict[str, DataFrame]:
+    """The four results above by name, given their ``amount_limits``."""
     flags = _flags(facts, moments, quartiles)
     return {
         "outlier_mean_3sd": _checked(facts, moments, "mean_3sd_flag"),
@@ -132,11 +137,6 @@ def approx_outlier_thresholds(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _limits(facts: DataFrame) -> tuple[Moments, Quartiles]:
-    moments, quartiles = run_together(facts.sparkSession, lambda: Moments.of(facts), lambda: Quartiles.of(facts))
-    return moments, quartiles
-
-
 def _constants(values: Mapping[str, float | None]) -> list[Column]:
     return [F.lit(value).cast("double").alias(name) for name, value in values.items()]
 

@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.concurrency import run_together
-from claimloom.model import CLAIM_COLUMNS, FACTS, INCIDENT, KEYED_TABLES, POLICY, RAW_CLAIMS, KeyedTable
+from claimloom.model import (
+    CLAIM_COLUMNS,
+    CLAIM_HISTORY,
+    FACTS,
+    INCIDENT,
+    KEYED_TABLES,
+    POLICY,
+    RAW_CLAIMS,
+    STAGING,
+    KeyedTable,
+)
 from claimloom.operators.cleaning import clean
 from claimloom.operators.merge import MergePlan, upsert
 from claimloom.operators.partitioning import HotPolicies
 from claimloom.operators.scoring import scored_claims
 from claimloom.operators.validation import accepted_deliveries
 from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.scratch import materialize_result
 from claimloom.sources.tables import Tables
 
 
@@ -25,31 +36,36 @@ def load_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     delivered = accepted_deliveries(tables[RAW_CLAIMS]).rows
-    return MergePlan.of(delivered, tables, KEYED_TABLES, carry=["line_id"]).rows.select(
-        "line_id", "source_file", "policy_number", "claim_key", *(f"{table.name}_action" for table in KEYED_TABLES)
-    )
+
+    def actions() -> DataFrame:
+        return MergePlan.of(delivered, tables, KEYED_TABLES, carry=["line_id"]).rows.select(
+            "line_id", "source_file", "policy_number", "claim_key", *(f"{table.name}_action" for table in KEYED_TABLES)
+        )
+
+    return materialize_result(spark, actions, "dry-run")
 
 
 def claims_not_in_source(spark: SparkSession, source: Source) -> DataFrame:
     """Stored claims that the latest delivery lacks, with how many files hold each and which last did.
 
-    Such claims are reported and never deleted. Refused files count like any other.
+    Such claims are reported and never deleted. Among waiting deliveries, refused files count like any other.
+    A warehouse has none waiting: its claims are set against the file loaded last, and only loaded files count.
     """
     tables = open_tables(spark, source)
-    raw = tables[RAW_CLAIMS]
-    seen = (
-        clean(raw)
-        .groupBy("policy_number")
-        .agg(F.count_distinct("source_file").alias("files_seen"), F.expr("max(DISTINCT source_file) AS last_seen_file"))
-    )
-    latest_file = raw.agg(F.max("source_file")).scalar()
-    return (
-        tables[FACTS]
-        .join(seen, "policy_number", "left")
-        .where(F.isnull("last_seen_file") | (F.col("last_seen_file") != latest_file))
-        .select("claim_key", "claim_id", "policy_number", "total_claim_amount", "files_seen", "last_seen_file")
-        .fillna({"files_seen": 0})
+    sightings = (
+        F.count_distinct("source_file").alias("files_seen"),
+        F.expr("max(DISTINCT source_file) AS last_seen_file"),
     )
+    if RAW_CLAIMS in tables or STAGING not in tables:
+        raw = tables[RAW_CLAIMS]
+        claims = tables[FACTS].join(clean(raw).groupBy("policy_number").agg(*sightings), "policy_number", "left")
+        absent = claims.where(F.isnull("last_seen_file") | (F.col("last_seen_file") != _last_file(raw)))
+    else:
+        staged = tables[STAGING].where(F.col("source_file") == _last_file(tables[STAGING]))
+        seen = tables[CLAIM_HISTORY].groupBy("claim_key").agg(*sightings)
+        absent = tables[FACTS].join(staged, "policy_number", "left_anti").join(seen, "claim_key", "left")
+    columns = ("claim_key", "claim_id", "policy_number", "total_claim_amount", "files_seen", "last_seen_file")
+    return absent.select(*columns).fillna({"files_seen": 0})
 
 
 def delivery_change_preview(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +98,14 @@ def risk_band_shift_after_load(spark: SparkSession, source: Source) -> DataFrame
     Corrections and new claims also shift the portfolio's threshold, so even an undelivered claim
     can move. 'Unscored' facts lack a dimension row; 'New' ones are not stored yet.
     """
-    tables = open_tables(spark, source)
+    return materialize_result(spark, lambda: _band_shifts(spark, open_tables(spark, source)), "band-shifts")
+
+
+def _last_file(rows: DataFrame) -> Column:
+    return rows.agg(F.max("source_file")).scalar()
+
+
+def _band_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     before, after = run_together(
         spark,
         lambda: scored_claims(tables, "claim_key", how="left"),

@@ -24,11 +24,14 @@ from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.streaks import streaks
 from claimloom.operators.validation import CONSTRAINTS
 from claimloom.sources.catalog import Source, open_tables
+from claimloom.sources.scratch import materialize
 
 
 def warehouse_table_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows in each table of the star schema."""
-    counts = open_tables(spark, source).row_counts({table: table.name for table in STAR_TABLES})
+    """The number of rows in each table of the star schema, and in staging if the source has it."""
+    tables = open_tables(spark, source)
+    counted = (STAGING, *STAR_TABLES) if STAGING in tables else STAR_TABLES
+    counts = tables.row_counts({table: table.name for table in counted})
     return counts.unpivot([], counts.columns, "table_name", "row_count")
 
 
@@ -51,15 +54,20 @@ def warehouse_constraint_audit(spark: SparkSession, source: Source) -> DataFrame
 
 
 def quality_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every foreign key of a fact that points to no row, both date keys included."""
+    """Every foreign key of a fact that points to no row, both date keys included.
+
+    The missing keys are found first, from keys alone. They are few as a rule, and then no claim is shuffled.
+    """
     tables = open_tables(spark, source)
-    orphans = (
-        tables[FACTS]
-        .selectExpr("claim_key", f"'{column}' AS key_column", "claim_id", f"{column} AS key_value")
-        .join(tables[table], F.expr(f"key_value = {key}"), "left_anti")
-        for column, (table, key) in FOREIGN_KEYS.items()
+    each_key = f"posexplode(array({', '.join(FOREIGN_KEYS)})) AS (place, key_value)"
+    uses = tables[FACTS].selectExpr("claim_key", "claim_id", each_key)
+    targets = enumerate(FOREIGN_KEYS.values())
+    stored = (tables[table].selectExpr(str(place), key, "true") for place, (table, key) in targets)
+    keys = reduce(DataFrame.union, stored, uses.selectExpr("place", "key_value", "false AS found"))
+    missing = keys.groupBy("place", "key_value").agg(F.expr("any(found) AS found")).where("NOT found")
+    return uses.join(materialize(missing, "missing-keys"), ["place", "key_value"], "left_semi").select(
+        "claim_key", F.lit(list(FOREIGN_KEYS))[F.col("place")].alias("key_column"), "claim_id", "key_value"
     )
-    return reduce(DataFrame.unionByName, orphans)
 
 
 def quality_flagged_claims(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,13 +19,12 @@ from claimloom.operators.scoring import (
     MULTIPLE_QUANTILE,
     RULES,
     band_order,
-    multiple_threshold,
     scored_claims,
     scoring_inputs,
+    threshold_of,
     with_score,
 )
 from claimloom.sources.catalog import Source, open_tables
-from claimloom.sources.scratch import materialize
 
 # Incidents from this date key on are held out when a score or model is validated.
 HOLDOUT_START = 20250101
@@ -113,9 +112,9 @@ def risk_score_holdout(spark: SparkSession, source: Source, holdout_start: int =
     The threshold for the multiple comes from the training claims alone.
     """
     period = f"IF(incident_date_key < {holdout_start:d}, 'train', 'holdout') AS period"
-    inputs = materialize(scoring_inputs(open_tables(spark, source), period, "fraud_reported_flag"), "scoring")
+    inputs = scoring_inputs(open_tables(spark, source), period, "fraud_reported_flag")
     return (
-        with_score(inputs, multiple_threshold(inputs.where("period = 'train'")))
+        with_score(inputs, threshold_of(inputs.where("period = 'train'")))
         .groupBy("period", "risk_band")
         .agg(*_counts(), M.fraud_rate_pct().alias("fraud_rate_pct"))
         .withColumn("recall_pct", percent("fraud_claims", "sum(fraud_claims) OVER (PARTITION BY period)"))
@@ -127,7 +126,7 @@ def approx_risk_bands(spark: SparkSession, source: Source) -> DataFrame:
 
     The counts are exact for the ``threshold`` that is reported.
     """
-    inputs = materialize(scoring_inputs(open_tables(spark, source), "fraud_reported_flag"), "scoring")
+    inputs = scoring_inputs(open_tables(spark, source), "fraud_reported_flag")
     threshold = inputs.agg(F.percentile_approx("multiple", MULTIPLE_QUANTILE, SKETCH_ACCURACY)).first()[0]
     reported = F.lit(threshold).cast("double") / BASIS_POINTS
     return with_score(inputs, threshold).groupBy("risk_band").agg(reported.alias("threshold"), *_counts())

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.model import Table
 from claimloom.sources.export_folder import ExportFolder
-from claimloom.sources.files import ANY_FILE_AGE, Files, escape_glob
+from claimloom.sources.files import Files
 from claimloom.sources.scratch import scratch_folder
-from claimloom.sources.tables import Tables, parquet_path
-from claimloom.sources.versioned import VersionedFolder
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.tables import MissingTable, Tables, parquet_path
+from claimloom.sources.versioned import StoredTable, VersionedFolder
+from claimloom.sources.warehouse import ADOPTED_TABLES, Warehouse
 
 Source = str | Mapping[str, DataFrame] | Tables
 
@@ -20,16 +21,18 @@ Source = str | Mapping[str, DataFrame] | Tables
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a warehouse, of a folder of ``<table>.parquet``, or given as DataFrames by name.
 
-    A warehouse is pinned to its current version, so a report never mixes two loads.
+    A warehouse is pinned to its current version, so a report never mixes two loads. Asking for a
+    table that the source lacks raises ``MissingTable``.
     """
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
-        return Tables(lambda table: source[table.name])
+        return Tables(partial(_given_table, source))
     version = VersionedFolder(spark, source).current()
     if version.number:
         return Warehouse(spark, source).tables(version)
-    return Tables(lambda table: spark.read.schema(table.ddl).parquet(escape_glob(parquet_path(source, table))))
+    locate = partial(_table_in_folder, spark, source)
+    return Tables(lambda table: locate(table).read(spark), locate)
 
 
 def output_folder(spark: SparkSession, output: str | None, kind: str) -> VersionedFolder:
@@ -42,20 +45,33 @@ def export_folder(spark: SparkSession, output: str | None, kind: str) -> ExportF
     return ExportFolder(spark, output or scratch_folder(spark, kind), kind)
 
 
-def working_warehouse(spark: SparkSession, source: Source, output: str | None) -> Warehouse:
+def working_warehouse(
+    spark: SparkSession, source: Source, output: str | None, adopted: Sequence[Table] = ADOPTED_TABLES
+) -> Warehouse:
     """The warehouse that a job writes to: ``output``, or else one in scratch space.
 
-    If it does not exist yet and ``source`` is a folder of tables, it starts from those.
+    If it does not exist yet and ``source`` is a folder of tables or a warehouse, it starts from those.
     """
     root = output or scratch_folder(spark, "warehouse")
-    return Warehouse.create(spark, root, adopt_from=source if isinstance(source, str) else None)
+    return Warehouse.create(spark, root, source if isinstance(source, str) else None, adopted)
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """``<table>.parquet`` as a stream. If it is a folder, files that are added later arrive too."""
-    path = parquet_path(folder, table)
-    if not Files(spark, path).exists(path):
-        raise FileNotFoundError(f"No table at {path}")
-    # A file stream takes a single file only if it is named by a pattern.
-    pattern = f"{escape_glob(folder)}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.ddl).options(**ANY_FILE_AGE).parquet(pattern)
+    """An audit table of a warehouse, or ``<table>.parquet``, as a stream in which later additions arrive too."""
+    if VersionedFolder(spark, folder).current().number:
+        return Warehouse(spark, folder).stream(table)
+    return _table_in_folder(spark, folder, table).streams(spark)[0]
+
+
+def _given_table(source: Mapping[str, DataFrame], table: Table) -> DataFrame:
+    if table.name not in source:
+        raise MissingTable(table, "the given DataFrames")
+    return source[table.name]
+
+
+def _table_in_folder(spark: SparkSession, folder: str, table: Table) -> StoredTable:
+    files = Files(spark, folder)
+    path = files.qualified(parquet_path(folder, table))
+    if not files.exists(path):
+        raise MissingTable(table, folder)
+    return StoredTable([path], table.ddl)

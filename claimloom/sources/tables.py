@@ -4,24 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from claimloom.model import FACTS, KeyedTable, Table
+from claimloom.sources.versioned import StoredTable
+
+
+class MissingTable(FileNotFoundError):
+    """The source does not hold a table that a report or job reads."""
+
+    def __init__(self, table: Table, source: str) -> None:
+        super().__init__(f"There is no table {table.name} in {source}")
 
 
 class Tables:
-    """A fixed state of the tables, indexed by their definitions in ``claimloom.model``."""
+    """A fixed state of the tables, indexed by their definitions in ``claimloom.model``.
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    ``locate`` tells which files hold exactly a table's rows, if any do. ``statistics`` gives what was
+    worked out when reports on this very state were published, so that it need not be again.
+    """
+
+    def __init__(
+        self,
+        read: Callable[[Table], DataFrame],
+        locate: Callable[[Table], StoredTable | None] = lambda table: None,
+        statistics: Callable[[], Mapping[str, Any]] = dict,
+    ) -> None:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
+        self.locate = locate
+        self.statistics = statistics
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table.name not in self._opened:
             self._opened[table.name] = self._read(table)
         return self._opened[table.name]
 
+    def __contains__(self, table: Table) -> bool:
+        try:
+            self[table]
+        except MissingTable:
+            return False
+        return True
+
     def claims_with(self, *dimensions: KeyedTable, how: str = "inner") -> DataFrame:
         """Facts with the attributes of the dimensions; a name that both have means the fact's.
 

@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.sources.files import Files, escape_glob
+from claimloom.sources.files import ANY_FILE_AGE, Files, escape_glob
 from claimloom.sources.literals import literal_rows
 
 # Once a table has gained this many small parts, they are merged into one. Larger parts are left alone.
@@ -49,11 +49,17 @@ class StoredTable:
     ddl: str
     format: str = "parquet"
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, **options: Any) -> DataFrame:
         if not self.paths:
             return literal_rows(spark, [], self.ddl)
         paths = [escape_glob(path) for path in self.paths]
-        return spark.read.load(paths, self.format, self.ddl, **FORMAT_OPTIONS[self.format])
+        return spark.read.load(paths, self.format, self.ddl, **FORMAT_OPTIONS.get(self.format, {}), **options)
+
+    def streams(self, spark: SparkSession, **options: Any) -> list[DataFrame]:
+        """A file stream for each path. A stream takes a single file only if it is named by a pattern."""
+        split = (escape_glob(path).rpartition("/") for path in self.paths)
+        patterns = (f"{parent}/{{{name}}}" for parent, _, name in split)
+        return [spark.readStream.load(pattern, self.format, self.ddl, **ANY_FILE_AGE, **options) for pattern in patterns]
 
     def moved(self, old_root: str, new_root: str) -> StoredTable:
         """The table with those of its paths that lie under one root put under the other."""

@@ -2,7 +2,7 @@
 
 ::
 
-    commits/, data/   staging, the star schema and the claim history, changed together by each load
+    commits/, data/   staging, the star schema, the claim history and the grants; a load changes them together
     audit/            run log, quality results and rejected rows; only ever appended to
     reporting/        the published marts, outlier checks and risk score
     exports/<table>/  the CSV exports of the latest delivery
@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -18,12 +19,26 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.model import AUDIT_TABLES, RUN_EVENTS, STAR_TABLES, Table
+from claimloom.model import (
+    AUDIT_TABLES,
+    CLAIM_HISTORY,
+    KEYED_TABLES,
+    RUN_EVENTS,
+    STAGING,
+    STAR_TABLES,
+    STATE_GRANTS,
+    Table,
+)
 from claimloom.sources.export_folder import ExportFolder
-from claimloom.sources.files import Files, escape_glob
-from claimloom.sources.tables import Tables, parquet_path
+from claimloom.sources.tables import MissingTable, Tables, parquet_path
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
 
+# The tables that loads fill, which are empty until then.
+OWN_TABLES = (STAGING, *STAR_TABLES, CLAIM_HISTORY, *AUDIT_TABLES)
+ADOPTED_TABLES = (*STAR_TABLES, *AUDIT_TABLES, STATE_GRANTS)
+
+_MANIFEST_EVENTS = f"notes struct<events: array<struct<{RUN_EVENTS.ddl}>>>"
+
 
 class Warehouse:
     """A warehouse folder. It keeps no state in memory, so any process can open it and go on."""
@@ -44,29 +59,64 @@ class Warehouse:
         return warehouse
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, adopt_from: str | None = None) -> Warehouse:
+    def create(
+        cls, spark: SparkSession, root: str, adopt_from: str | None = None, adopted: Sequence[Table] = ADOPTED_TABLES
+    ) -> Warehouse:
         """Open the warehouse, creating it first if there is none.
 
-        A new warehouse is empty, or starts from whichever star and audit tables the folder
-        ``adopt_from`` holds as ``<table>.parquet``. Those files are referred to, not copied or changed.
+        A new warehouse is empty, or starts from whichever of the ``adopted`` tables the folder ``adopt_from``
+        holds, as ``<table>.parquet`` or in its last commit. Those files are referred to, not copied or changed.
         """
         warehouse = cls(spark, root)
         if warehouse.core.current().number == 0:
-            warehouse.core.commit(Version(), _existing_tables(spark, adopt_from) if adopt_from else {})
+            warehouse.core.commit(Version(), _existing_tables(spark, adopt_from, adopted) if adopt_from else {})
         return warehouse
 
     def tables(self, version: Version | None = None) -> Tables:
         """The tables of a version, by default the current one, and the audit tables.
 
-        A table that the version does not hold is empty, and a column that its files lack is null.
+        One of ``OWN_TABLES`` that the version does not hold is empty, and a column that its files lack is null.
         """
         pinned = version or self.core.current()
 
+        def locate(table: Table) -> StoredTable:
+            if table.name not in (*pinned.tables, *(own.name for own in OWN_TABLES)):
+                raise MissingTable(table, f"the warehouse {self.root}")
+            return pinned.table_or_empty(table.name, table.ddl)
+
         def read(table: Table) -> DataFrame:
-            rows = pinned.table_or_empty(table.name, table.ddl).read(self.spark)
+            rows = locate(table).read(self.spark)
             return reduce(DataFrame.unionByName, self._appended(table), rows) if table in AUDIT_TABLES else rows
 
-        return Tables(read)
+        def statistics() -> Mapping[str, Any]:
+            published = self.reporting.current().notes
+            return published if published.get("built_from") == self.state_of_claims(pinned) else {}
+
+        return Tables(read, lambda table: None if table in AUDIT_TABLES else locate(table), statistics)
+
+    def state_of_claims(self, version: Version) -> str:
+        """A digest that two versions share only if their facts and dimensions lie in the same files."""
+        stored = (version.table_or_empty(table.name, table.ddl).moved(self.root, "") for table in KEYED_TABLES)
+        return hashlib.sha256(json.dumps([table.paths for table in stored]).encode()).hexdigest()
+
+    def stream(self, table: Table) -> DataFrame:
+        """An audit table as a stream: the adopted history, and all that loads have added or will add."""
+        if table not in AUDIT_TABLES:
+            raise MissingTable(table, f"the audit history of the warehouse {self.root}")
+        appended = self._audit_table(table)
+        self.core.files.make_folder(*appended.paths)
+        streams = self.core.current().table_or_empty(table.name, table.ddl).streams(self.spark)
+        streams += appended.streams(self.spark, recursiveFileLookup=True)
+        if table is RUN_EVENTS:
+            (commits,) = StoredTable([self.core.commits], _MANIFEST_EVENTS, "json").streams(self.spark)
+            streams.append(commits.selectExpr("inline(notes.events)"))
+        return reduce(DataFrame.unionByName, streams)
+
+    def set_grants(self, grants: DataFrame) -> None:
+        """Replace the table of which ``user_name`` may see the claims of which ``incident_state``."""
+        base = self.core.current()
+        written = self.core.write(STATE_GRANTS.name, grants.select(*STATE_GRANTS.columns))
+        self.core.commit(base, {**base.tables, STATE_GRANTS.name: written})
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the quality audit or the rejected rows, and return them as stored."""
@@ -83,21 +133,23 @@ class Warehouse:
     def _audit_folder(self, table: Table) -> str:
         return f"{self.root}/audit/{table.name}"
 
+    def _audit_table(self, table: Table) -> StoredTable:
+        return StoredTable([self._audit_folder(table)], table.ddl, "json" if table is RUN_EVENTS else "parquet")
+
     def _appended(self, table: Table) -> list[DataFrame]:
         parts = []
-        folder = self._audit_folder(table)
-        if self.core.files.exists(folder):
-            file_format = "json" if table is RUN_EVENTS else "parquet"
-            parts.append(self.spark.read.load(escape_glob(folder), file_format, table.ddl, recursiveFileLookup=True))
+        if self.core.files.exists(self._audit_folder(table)):
+            parts.append(self._audit_table(table).read(self.spark, recursiveFileLookup=True))
         if table is RUN_EVENTS:
             # SUCCESS events are part of their commit, so they appear at the same instant as its data.
-            manifest = f"notes struct<events: array<struct<{table.ddl}>>>"
-            commits = self.spark.read.json(escape_glob(self.core.commits), manifest)
+            commits = StoredTable([self.core.commits], _MANIFEST_EVENTS, "json").read(self.spark)
             parts.append(commits.selectExpr("inline(notes.events)"))
         return parts
 
 
-def _existing_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
-    files = Files(spark, folder)
-    paths = {table: parquet_path(files.qualified(folder), table) for table in (*STAR_TABLES, *AUDIT_TABLES)}
-    return {table.name: StoredTable([path], table.ddl) for table, path in paths.items() if files.exists(path)}
+def _existing_tables(spark: SparkSession, root: str, wanted: Sequence[Table]) -> dict[str, StoredTable]:
+    folder = VersionedFolder(spark, root)
+    if committed := folder.current().tables:
+        return {table.name: committed[table.name] for table in wanted if table.name in committed}
+    paths = {table: parquet_path(folder.root, table) for table in wanted}
+    return {table.name: StoredTable([path], table.ddl) for table, path in paths.items() if folder.files.exists(path)}

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.model import FACTS, QUALITY_AUDIT, RAW_CLAIMS, RUN_EVENTS
-from claimloom.operators.scoring import multiple_threshold, scoring_inputs
+from claimloom.model import QUALITY_AUDIT, RAW_CLAIMS, RUN_EVENTS
 from claimloom.sources.catalog import open_tables, stream_table
-from claimloom.sources.scratch import materialize, scratch_folder
-from claimloom.streaming import arrival_quality, daily_totals, duplicate_alerts, quality_alerts, risk_triage
+from claimloom.sources.scratch import scratch_folder
+from claimloom.streaming import arrival_quality, daily_totals, duplicate_alerts, quality_alerts, risk_triage, runtime
 
 
 def stream_arrival_quality(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -39,15 +38,14 @@ def stream_duplicate_alerts(spark: SparkSession, source: str, output: str | None
 def stream_risk_triage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Arriving rows that reach the High band against the threshold of the stored portfolio."""
     output = output or scratch_folder(spark, "risk-triage")
-    tables = open_tables(spark, source)
-    threshold = multiple_threshold(materialize(scoring_inputs(tables).select("multiple"), "multiples"))
-    risk_triage.start(stream_table(spark, source, RAW_CLAIMS), tables[FACTS], threshold, output).awaitTermination()
+    risk_triage.start(stream_table(spark, source, RAW_CLAIMS), open_tables(spark, source), output).awaitTermination()
     return risk_triage.read(spark, output)
 
 
 def stream_quality_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Critical check failures found within an hour of their run's commit."""
+    """Critical check failures found within an hour of their run's commit. ``source`` may be a warehouse."""
     output = output or scratch_folder(spark, "quality-alerts")
-    events, audit = (stream_table(spark, source, table) for table in (RUN_EVENTS, QUALITY_AUDIT))
+    session = runtime.with_state_on_disk(spark)
+    events, audit = (stream_table(session, source, table) for table in (RUN_EVENTS, QUALITY_AUDIT))
     quality_alerts.start(events, audit, output).awaitTermination()
     return quality_alerts.read(spark, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 from functools import partial
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.model import FACTS
 from claimloom.operators.cleaning import clean
 from claimloom.operators.partitioning import HotPolicies
-from claimloom.operators.scoring import HIGH_BAND, with_score, with_scoring_inputs
+from claimloom.operators.scoring import HIGH_BAND, portfolio_threshold, threshold_note, with_score, with_scoring_inputs
 from claimloom.sources.scratch import materialize
+from claimloom.sources.tables import Tables
 from claimloom.sources.versioned import StoredTable, Version, VersionedFolder
 from claimloom.streaming import runtime
 
@@ -21,6 +24,9 @@ _DDL = (
     "line_id bigint, source_file string, policy_number bigint, claim_id string, "
     "total_claim_amount decimal(12,2), risk_score int"
 )
+_CLAIM_IDS = runtime.ChangeLog(
+    "claim_ids", ("policy_number",), runtime.POLICY_RANGE, "policy_number bigint, claim_id string"
+)
 
 
 def high_band_rows(raw: DataFrame, threshold: Fraction | None) -> DataFrame:
@@ -31,11 +37,15 @@ def high_band_rows(raw: DataFrame, threshold: Fraction | None) -> DataFrame:
     )
 
 
-def start(
-    raw: DataFrame, facts: DataFrame, threshold: Fraction | None, output: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append referrals to ``output``, each with its claim id if ``facts`` has the policy."""
-    writer = runtime.commit_batches(high_band_rows(raw, threshold), output, partial(_apply_batch, facts))
+def start(raw: DataFrame, portfolio: Tables, output: str, interval: str | None = None) -> StreamingQuery:
+    """Append referrals to ``output``, each with its claim id if the ``portfolio`` has the policy.
+
+    The portfolio's threshold is saved with the output at the first start, and holds from then on.
+    """
+    saved = VersionedFolder(raw.sparkSession, f"{output}/portfolio")
+    threshold = portfolio_threshold(portfolio, saved.current().notes)
+    claim_ids = _save_portfolio(saved, portfolio[FACTS], threshold)
+    writer = runtime.commit_batches(high_band_rows(raw, threshold), output, partial(_apply_batch, claim_ids))
     return runtime.start(writer, output, interval)
 
 
@@ -44,13 +54,27 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return runtime.committed_rows(spark, output, TABLE, _DDL)
 
 
-def _apply_batch(facts: DataFrame, folder: VersionedFolder, base: Version, rows: DataFrame) -> dict[str, StoredTable]:
-    """A left join straight to the facts would shuffle them all in every batch, however small.
+def _save_portfolio(folder: VersionedFolder, facts: DataFrame, threshold: Fraction | None) -> Version:
+    """Commit the threshold, and the claim ids laid out by policy so that a batch need not scan the facts.
 
-    With the batch's size known, Spark can broadcast its policies and pick out their facts in the scan.
+    New claims have higher keys, and only they are added, unless a checksum shows that the others were renumbered.
     """
+    base = folder.current()
+    is_new = F.col("claim_key") > base.notes["last_key"] if base.notes.get("last_key") is not None else F.lit(True)
+    row_hash = F.xxhash64("policy_number", "claim_id")
+    sums = facts.agg(F.max("claim_key"), F.bit_xor(row_hash), F.bit_xor(F.when(~is_new, row_hash)))
+    last_key, checksum, known = sums.first()
+    if base.number and checksum == base.notes["checksum"]:
+        return base
+    if known != base.notes.get("checksum"):
+        base, is_new = replace(base, tables={}), F.lit(True)
+    table, _ = _CLAIM_IDS.append(folder, base, facts.where(is_new).select("policy_number", "claim_id"))
+    notes = {"last_key": last_key, "checksum": checksum} | threshold_note(threshold)
+    return folder.commit(base, {_CLAIM_IDS.name: table}, **notes)
+
+
+def _apply_batch(saved: Version, folder: VersionedFolder, base: Version, rows: DataFrame) -> dict[str, StoredTable]:
     referred = materialize(rows, "referred")
-    policies = referred.select("policy_number").distinct()
-    claim_ids = facts.select("policy_number", "claim_id").join(policies, "policy_number", "left_semi")
+    claim_ids = _CLAIM_IDS.current(folder, saved, among=referred.select("policy_number").distinct())
     referrals = HotPolicies.of(referred).join(referred, claim_ids, "left")
     return {TABLE: folder.append(TABLE, base.table_or_empty(TABLE, _DDL), referrals)}
