@@ -47,6 +47,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

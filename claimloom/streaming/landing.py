@@ -1,50 +1,86 @@
 """Watching a landing folder, and loading each delivery that arrives in it exactly once.
 
-Senders move a finished file, or a finished folder of part files, into the landing folder. Each batch
-takes whatever has arrived since the last one, in name order, as one ``Load``.
+A delivery is a file, or a folder of part files that is complete once it holds the marker ``_SUCCESS``.
+Each batch takes whatever has become complete since the last one, in name order, as one ``Load``.
+
+Spark's file source reports neither a marker, an empty file nor a replaced one, and offers a part only
+once, even if the rest of its folder is still to come. So the stream only sets the pace, and each batch
+compares the folder with the run log, in which every run records the parts that it was given.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.jobs.load import Load, Steps, finish_load
-from claimloom.jobs.staging import delivered_files, stage
+from claimloom.jobs.run_log import Run
+from claimloom.jobs.staging import Delivery, stage
 from claimloom.model import CLAIM_HISTORY, FACTS, QUALITY_AUDIT, RUN_EVENTS
-from claimloom.sources.claim_csv import parse_file_lines, stream_file_lines
-from claimloom.sources.scratch import scratch_scope
+from claimloom.sources.claim_csv import read_claim_parts
+from claimloom.sources.files import FileEntry, Files
+from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import runtime
 
+logger = logging.getLogger(__name__)
+
+COMPLETION_MARKER = "_SUCCESS"
+
+# The parts of each complete delivery, by its name.
+Landed = Mapping[str, Sequence[FileEntry]]
+
 
 def start(warehouse: Warehouse, landing: str, interval: str | None = None, steps: Steps = Steps.ALL) -> StreamingQuery:
     """Load what lands in the folder. A refused file is logged as FAILED and does not stop the stream."""
+    files = Files(warehouse.spark, landing)
+    if not files.exists(landing):
+        raise FileNotFoundError(f"No landing folder at {landing}")
+    landing, handled = files.qualified(landing), None
 
-    def handle(lines: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(lines.sparkSession):
-            load_arrivals(Warehouse(lines.sparkSession, warehouse.root), lines, steps)
+    def handle(_tick: DataFrame, _batch_id: int) -> None:
+        nonlocal handled
+        if handled is None:
+            _make_up_last_load(warehouse, steps)
+        landed = _complete_deliveries(files, landing)
+        if landed != handled:
+            load_arrivals(warehouse, landing, landed, steps)
+            handled = landed
 
-    writer = stream_file_lines(warehouse.spark, landing).writeStream.foreachBatch(handle)
-    return runtime.start(writer, f"{warehouse.root}/landing", interval)
+    clock = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return runtime.start(clock.writeStream.foreachBatch(handle), scratch_folder(warehouse.spark, "clock"), interval)
 
 
-def load_arrivals(warehouse: Warehouse, lines: DataFrame, steps: Steps = Steps.ALL) -> None:
-    """Load the files of one batch that the run log does not show as loaded or refused.
+def load_arrivals(warehouse: Warehouse, landing: str, landed: Landed, steps: Steps = Steps.ALL) -> None:
+    """Give a run to each delivery that the run log does not know as it is now.
 
-    The log decides and not the checkpoint, so an old file that comes again cannot undo newer ones.
+    A refused one is tried again once it has changed in any way. A loaded one is never loaded again, so an
+    old file cannot undo newer ones; if its parts or their sizes have changed, that is logged as FAILED.
     """
-    arrived = delivered_files(lines)
-    settled = _settled_files(warehouse, arrived)
-    if settled:
-        _make_up_last_load(warehouse, settled, steps)
-    new = [name for name in arrived if name not in settled]
+    marks = {name: _marks(landing, parts) for name, parts in landed.items()}
+    loaded, refused = _settled(warehouse, list(landed))
+    open_names = [name for name in landed if (name, marks[name]["version"]) not in refused]
+
+    changed = [name for name in open_names if loaded.get(name) not in (None, marks[name]["parts"])]
+    for name in changed:
+        reason = f"{name} has changed since it was loaded. Send the new rows under another name."
+        logger.error("Refused: %s", reason)
+        warehouse.log([Run(name, marks=marks[name]).refused(reason)])
+
+    new = [name for name in open_names if name not in loaded]
+
+    def read() -> dict[str, Delivery]:
+        paths = [part.path for name in new for part in landed[name]]
+        return stage(warehouse.core, read_claim_parts(warehouse.spark, landing, paths), new)
+
     if new:
-        new_lines = lines.where(F.col("source_file").isin(new))
-        Load(warehouse, new, lambda: stage(warehouse.core, parse_file_lines(new_lines), new), steps=steps).run()
+        Load(warehouse, new, read, steps=steps, marks=marks).run()
 
 
 def delivered_claims(warehouse: Warehouse) -> DataFrame:
@@ -60,15 +96,40 @@ def delivered_claims(warehouse: Warehouse) -> DataFrame:
     return facts.join(deliveries, "claim_key")
 
 
-def _settled_files(warehouse: Warehouse, names: Sequence[str]) -> list[str]:
-    events = warehouse.tables()[RUN_EVENTS].where(F.col("source_file").isin(list(names)))
-    return delivered_files(events.where("status = 'SUCCESS' OR get_json_object(details, '$.refused') = 'true'"))
+def _complete_deliveries(files: Files, landing: str) -> Landed:
+    landed = {}
+    for name in files.names(landing):
+        path = f"{landing}/{name}"
+        if files.is_file(path) or files.exists(f"{path}/{COMPLETION_MARKER}"):
+            landed[name] = files.walk(path)
+        else:
+            logger.warning("%s waits for its %s", name, COMPLETION_MARKER)
+    return landed
+
+
+def _marks(landing: str, parts: Sequence[FileEntry]) -> dict[str, str]:
+    """Digests of the names and sizes of the ``parts``, and of those with their times as its ``version``."""
+    sized = [(part.path.removeprefix(landing), part.size) for part in parts]
+    described = {"parts": sized, "version": [sized, [part.modified for part in parts]]}
+    return {name: hashlib.sha256(json.dumps(value).encode()).hexdigest() for name, value in described.items()}
+
+
+def _settled(warehouse: Warehouse, names: list[str]) -> tuple[dict[str, str | None], set[tuple[str, str]]]:
+    """The parts that each loaded delivery had, unless it was loaded by hand, and each refused version."""
+    events = warehouse.tables()[RUN_EVENTS].where(F.col("source_file").isin(names))
+    details = events.select("source_file", "status", F.json_tuple("details", "refused", "parts", "version"))
+    ends = details.toDF("name", "status", "refused", "parts", "version").where("status = 'SUCCESS' OR refused = 'true'")
+    runs = ends.distinct().collect()
+    loaded = {run.name: run.parts for run in runs if not run.refused}
+    return loaded, {(run.name, run.version) for run in runs if run.refused}
 
 
-def _make_up_last_load(warehouse: Warehouse, repeated: Sequence[str], steps: Steps) -> None:
-    """Finish the last commit if its files come again: the stream may have stopped right after it."""
+def _make_up_last_load(warehouse: Warehouse, steps: Steps) -> None:
+    """Finish the last commit if it lacks its audit or its reports: the stream may have stopped right after it."""
     version = warehouse.core.current()
-    runs = [event["run_id"] for event in version.notes.get("events", ()) if event["source_file"] in repeated]
+    runs = [event["run_id"] for event in version.notes.get("events", ())]
     if runs:
-        audited = not warehouse.tables()[QUALITY_AUDIT].where(F.col("run_id").isin(runs)).isEmpty()
-        finish_load(warehouse, version, steps & ~Steps.AUDIT if audited else steps)
+        tables = warehouse.tables(version)
+        audited = not tables[QUALITY_AUDIT].where(F.col("run_id").isin(runs)).isEmpty()
+        if not (audited and tables.statistics()):
+            finish_load(warehouse, version, steps & ~Steps.AUDIT if audited else steps)

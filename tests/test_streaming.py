@@ -10,18 +10,19 @@ from pyspark.errors import StreamingQueryException
 
 from claimloom.jobs import audit
 from claimloom.jobs.load import Steps
-from claimloom.model import QUALITY_AUDIT, RAW_CLAIMS, REJECTED_ROWS, RUN_EVENTS
+from claimloom.model import FACTS, QUALITY_AUDIT, RAW_CLAIMS, REJECTED_ROWS, RUN_EVENTS
 from claimloom.operators.run_events import run_states
 from claimloom.sources.versioned import VersionedFolder
 from claimloom.streaming import catch_up, catch_up_sql, landing, runtime
 from tests.awkward_tables import awkward_tables
-from tests.builders import add_part, at, claim, delivered, write_csv, write_tables
+from tests.builders import add_part, at, claim, delivered, stored, write_csv, write_tables
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
 STREAMED = (RAW_CLAIMS, RUN_EVENTS, QUALITY_AUDIT)
 SELF_COMMITTING = ("stream_arrival_quality", "stream_daily_claim_totals", "stream_duplicate_alerts")
 BATCHES = 4
 LONG_AGO = (10**9, 10**9)
+HIGH_RISK = {"incident_severity": "Major Damage", "incident_type": "Multi-vehicle Collision"}
 
 
 def expected(name: str, folder: str):
@@ -73,6 +74,53 @@ def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(spark, tm
     assert rows_of(totals, "claim_count") == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "state", "column", "outcome"),
+    [
+        ("stream_daily_claim_totals", "data/latest_claims/*/delivery=5", "claim_count", [(2,)]),
+        ("stream_duplicate_alerts", "data/sightings/*/delivery=b.csv", "occurrences", [(2,)]),
+        ("stream_risk_triage", "portfolio/data/claim_ids/*/delivery=5", "risk_score", [(4,)] * 3),
+    ],
+)
+def test_a_batch_does_not_read_the_state_of_other_keys(spark, tmp_path, name, state, column, outcome):
+    near, far = claim(1, **HIGH_RISK), claim(5 << 20, **HIGH_RISK)
+    first, again, other = delivered({"a.csv": [near, near], "b.csv": [far]})
+    source = write_tables(tmp_path / "source", {**stored([near, far]), RAW_CLAIMS: [first, other]})
+    getattr(catch_up, name)(spark, source, str(tmp_path / "output"))
+
+    # The damage is made up for the test: reading this file would now fail.
+    (unrelated,) = (tmp_path / "output").glob(f"{state}/*.parquet")
+    unrelated.write_bytes(b"not Parquet")
+    add_part(Path(source), RAW_CLAIMS, [again])
+
+    assert rows_of(getattr(catch_up, name)(spark, source, str(tmp_path / "output")), column) == outcome
+
+
+def test_triage_keeps_its_threshold_and_learns_of_new_claims_when_it_restarts(spark, tmp_path):
+    costly = {"incident_severity": "Major Damage", "total_claim_amount": "7000"}
+    before, after = delivered({"a.csv": [claim(2, **costly), claim(2, **costly)]})
+    source = write_tables(tmp_path / "source", {**stored([claim(1)]), RAW_CLAIMS: [before]})
+    catch_up.stream_risk_triage(spark, source, str(tmp_path / "output"))
+
+    for table, rows in stored([claim(1), claim(2, total_claim_amount="900000")]).items():
+        add_part(Path(source), table, rows[1:])
+    add_part(Path(source), RAW_CLAIMS, [after])
+
+    referrals = catch_up.stream_risk_triage(spark, source, str(tmp_path / "output"))
+    assert rows_of(referrals, "claim_id", "risk_score") == [(None, 4), ("CLM-10002", 4)]
+
+
+def test_state_is_on_disk_and_partitioned_as_the_untouched_session_says(spark, configure, awkward_dir, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "9"})
+    settings = spark.conf.getAll
+
+    catch_up.stream_quality_alerts(spark, awkward_dir, str(tmp_path))
+
+    assert spark.conf.getAll == settings
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 9
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
 def test_each_landed_file_is_loaded_or_refused_once(warehouse, tmp_path):
     folder = tmp_path / "landing"
     write_csv(folder / "2.csv", [claim(1), claim(1)])
@@ -93,6 +141,44 @@ def test_each_landed_file_is_loaded_or_refused_once(warehouse, tmp_path):
     assert warehouse.tables()[REJECTED_ROWS].count() == 2
 
 
+def watch(warehouse, folder: Path) -> tuple[list[int], list[tuple]]:
+    """Catch up with a landing folder, and give the stored policies and all runs."""
+    landing.start(warehouse, str(folder), steps=Steps.NONE).awaitTermination()
+    tables = warehouse.tables()
+    policies = [policy for (policy,) in rows_of(tables[FACTS], "policy_number")]
+    return policies, rows_of(run_states(tables[RUN_EVENTS]), "source_file", "status")
+
+
+def test_a_folder_is_loaded_whole_once_it_is_marked_and_a_later_part_fails(warehouse, tmp_path):
+    folder = tmp_path / "landing [1]"
+    write_csv(folder / "d1" / "p0.csv", [claim(1), claim(2)])
+    assert watch(warehouse, folder) == ([], [])
+    write_csv(folder / "d1" / "p1.csv", [claim(3), claim(4)])
+    assert watch(warehouse, folder) == ([], [])
+
+    (folder / "d1" / landing.COMPLETION_MARKER).touch()
+    loaded = watch(warehouse, folder)
+    assert loaded == ([1, 2, 3, 4], [("d1", "SUCCESS")])
+    os.utime(write_csv(folder / "d1" / "p0.csv", [claim(1), claim(2)]), LONG_AGO)
+    assert watch(warehouse, folder) == loaded
+
+    write_csv(folder / "d1" / "p2.csv", [claim(5)])
+    for _ in range(2):
+        assert watch(warehouse, folder) == ([1, 2, 3, 4], [("d1", "FAILED"), ("d1", "SUCCESS")])
+
+
+def test_empty_deliveries_fail_and_a_corrected_file_may_keep_its_name(warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    (folder / "d1").mkdir(parents=True)
+    (folder / "d1" / landing.COMPLETION_MARKER).touch()
+    assert watch(warehouse, folder) == ([], [("d1", "FAILED")])
+    (folder / "a.csv").touch()
+    assert watch(warehouse, folder) == ([], [("a.csv", "FAILED"), ("d1", "FAILED")])
+
+    write_csv(folder / "a.csv", [claim(1)])
+    assert watch(warehouse, folder) == ([1], [("a.csv", "FAILED"), ("a.csv", "SUCCESS"), ("d1", "FAILED")])
+
+
 def test_a_stream_that_stopped_after_a_commit_makes_up_the_audit_without_loading_again(
     warehouse, tmp_path, monkeypatch
 ):
