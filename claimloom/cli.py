@@ -14,20 +14,20 @@ from claimloom.functions.display import with_dollar_text
 from claimloom.jobs.audit import audit_against_file
 from claimloom.jobs.load import DeliveryRefused, load_file
 from claimloom.jobs.reporting import register_views
-from claimloom.model import RAW_CLAIMS
+from claimloom.model import RAW_CLAIMS, STATE_GRANTS
 from claimloom.operators.slicing import ALL_OPEN, SLICERS, Slicers
 from claimloom.registry import named_functions
 from claimloom.session import build_session
 from claimloom.sources.catalog import open_tables
 from claimloom.sources.claim_csv import read_claim_file
-from claimloom.sources.versioned import FORMAT_OPTIONS
+from claimloom.sources.versioned import FORMAT_OPTIONS, StoredTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import landing
 
 logger = logging.getLogger(__name__)
 
 # Options of the ``run`` command that go to the named function as keyword arguments.
-_PASSED_ON = ("output", "run_id", "expected_rows", "fail_fast", "holdout_start", "state")
+_PASSED_ON = ("output", "run_id", "expected_rows", "fail_fast", "holdout_start", "state", "user")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,10 +64,16 @@ def _watch(args: Namespace) -> None:
 
 
 def _audit(args: Namespace) -> None:
-    """Run the quality suite against a CSV delivery, and add the results to the audit history."""
+    """Check stored staging and facts against a CSV delivery, and add the results to the audit history."""
     _present(audit_against_file(Warehouse.open(_session(), args.warehouse), args.source, args.run_id), args)
 
 
+def _grants(args: Namespace) -> None:
+    """Replace the warehouse's table of who may see the claims of which state."""
+    warehouse = Warehouse.open(_session(), args.warehouse)
+    warehouse.set_grants(StoredTable([args.source], STATE_GRANTS.ddl, "csv").read(warehouse.spark, enforceSchema=False))
+
+
 def _run(args: Namespace) -> None:
     """Run a report or job by name."""
     spark, source = _session(), args.source
@@ -144,10 +150,12 @@ def _parser() -> ArgumentParser:
     load.add_argument("--expected-rows", type=int, help="warn if the file holds another number of rows")
 
     watch = command("watch", _watch, warehouse, adopt)
-    watch.add_argument("--landing", required=True, help="the folder that finished deliveries are moved into")
+    watch.add_argument("--landing", required=True, help="the folder that deliveries arrive in")
     watch.add_argument("--interval", help="keep watching, such as every '5 minutes'; otherwise catch up and stop")
 
     command("audit", _audit, warehouse, delivery, result).add_argument("--run-id", help="default: a new one")
+    grants = command("grants", _grants, warehouse)
+    grants.add_argument("--source", required=True, help="a CSV file with the header user_name,incident_state")
     _add_run_options(command("run", _run, result))
     command("sql", _sql, warehouse, result).add_argument("query")
     command("list", _list)
@@ -174,6 +182,7 @@ def _add_run_options(run: ArgumentParser) -> None:
     run.add_argument("--fail-fast", action="store_true", default=None, help="fail on repeated policy numbers")
     run.add_argument("--holdout-start", type=int, metavar="YYYYMMDD", help="the first incident day held out")
     run.add_argument("--state", help="the one state that a role may read")
+    run.add_argument("--user", help="show a dashboard page with only the states granted to this user")
     for slicer in SLICERS:
         run.add_argument(f"--{slicer.replace('_', '-')}", nargs="+", metavar="VALUE", help="a dashboard slicer")
     run.add_argument("--open-slicers", action="store_true", help="clear a page's preset selection")

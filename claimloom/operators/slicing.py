@@ -7,7 +7,7 @@ band left open. Every other filter, a role's included, applies to the base as we
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import IS_FRAUD
 from claimloom.functions.ratios import fraction
 from claimloom.functions.text import one_of
-from claimloom.model import FACTS, INCIDENT, POLICY
+from claimloom.model import FACTS, INCIDENT, POLICY, STATE_GRANTS
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.scoring import HIGH_BAND, scored_claims
 from claimloom.sources.tables import Tables
@@ -35,6 +35,14 @@ class Slicers:
         chosen = {slicer: values for slicer in slicers if (values := getattr(self, slicer)) is not None}
         return " AND ".join(one_of(name, values) if values else "false" for name, values in chosen.items()) or "true"
 
+    def for_user(self, tables: Tables, user: str | None) -> Slicers:
+        """The selection within the states granted to a user, which is empty without grants. None sees all."""
+        if user is None:
+            return self
+        grants = tables[STATE_GRANTS].where(F.col("user_name") == user).where(self.keeps("incident_state"))
+        states = grants.select("incident_state").dropna().distinct().collect()
+        return replace(self, incident_state=sorted(state for (state,) in states))
+
 
 SLICERS = tuple(field.name for field in fields(Slicers))
 ALL_OPEN = Slicers()

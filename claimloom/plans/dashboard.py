@@ -2,6 +2,8 @@
 
 As in a BI tool, a visual that needs no risk score counts every fact, and shows those that lack a
 dimension row under a null label. Ratios are unrounded fractions; formatting is the dashboard's job.
+
+Every page takes a ``user``, and then shows only the incident states that ``state_grants`` gives them.
 """
 
 from __future__ import annotations
@@ -30,12 +32,26 @@ SEVERITY_COLUMNS = {
     "total_loss": "Total Loss",
 }
 
+# The visuals of the three pages, each with the columns of its category and subcategory.
+VISUALS = {
+    "incident_severity": ("incident_severity", None),
+    "auto_make": ("auto_make", None),
+    "risk_band": ("risk_band", None),
+    "tenure_group": ("tenure_group", None),
+    "incident_date": ("full_date", None),
+    "day_name": ("day_name", None),
+    "incident_state": ("incident_state", None),
+    "state_severity": ("incident_state", "incident_severity"),
+}
+
 _RATE_MEASURES = ("claim_count", "reported_fraud_claims", "fraud_rate", "fraud_lift")
 
 
-def bi_measures_by_severity(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_measures_by_severity(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """The executive measures for each severity, and in a row marked ``is_total`` for all claims."""
-    claims = selection(open_tables(spark, source), slicers).claims_with(INCIDENT, how="left")
+    claims = _selected(spark, source, slicers, user).claims_with(INCIDENT, how="left")
     by_severity = claims.groupBy("incident_severity").agg(
         M.claims().alias("claims"),
         F.expr(M.LOSS).alias("loss"),
@@ -60,9 +76,11 @@ def bi_measures_by_severity(spark: SparkSession, source: Source, slicers: Slicer
     )
 
 
-def bi_slicer_cube(spark: SparkSession, source: Source) -> DataFrame:
+def bi_slicer_cube(spark: SparkSession, source: Source, user: str | None = None) -> DataFrame:
     """Count, fraud and risk measures for every setting of the four slicers, to be looked up, not computed."""
-    return measure_cube(_sliceable(open_tables(spark, source))).select(
+    tables = open_tables(spark, source)
+    visible = _sliceable(tables).where(ALL_OPEN.for_user(tables, user).keeps("incident_state"))
+    return measure_cube(visible).select(
         "open_slicers",
         *SLICERS,
         "claim_count",
@@ -76,37 +94,49 @@ def bi_slicer_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def bi_sliced_kpis(spark: SparkSession, source: Source, slicers: Slicers = REFERRAL_SLICERS) -> DataFrame:
+def bi_sliced_kpis(
+    spark: SparkSession, source: Source, slicers: Slicers = REFERRAL_SLICERS, user: str | None = None
+) -> DataFrame:
     """The cards: all twelve measures for a selection in one row, or no row if it is empty."""
-    return measures(_sliceable(open_tables(spark, source)), slicers=slicers)
+    tables = open_tables(spark, source)
+    return measures(_sliceable(tables), slicers=slicers.for_user(tables, user))
 
 
-def bi_lift_by_band(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_lift_by_band(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """The risk page's table: claims, fraud rate and lift per band, the riskiest first."""
-    bands = measures(_sliceable(open_tables(spark, source)), ["risk_band"], slicers)
+    tables = open_tables(spark, source)
+    bands = measures(_sliceable(tables), ["risk_band"], slicers.for_user(tables, user))
     return bands.select("risk_band", *_RATE_MEASURES).orderBy(band_order())
 
 
-def bi_sliced_make_rates(spark: SparkSession, source: Source, slicers: Slicers = REFERRAL_SLICERS) -> DataFrame:
+def bi_sliced_make_rates(
+    spark: SparkSession, source: Source, slicers: Slicers = REFERRAL_SLICERS, user: str | None = None
+) -> DataFrame:
     """Fraud rate per make in a selection, and its lift over the same make in all bands."""
     tables = open_tables(spark, source)
     claims = _sliceable(tables, "vehicle_key").join(tables.attributes(VEHICLE), "vehicle_key", "left")
-    return measures(claims, ["auto_make"], slicers).select("auto_make", *_RATE_MEASURES)
+    return measures(claims, ["auto_make"], slicers.for_user(tables, user)).select("auto_make", *_RATE_MEASURES)
 
 
-def bi_high_band_claims(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_high_band_claims(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """The investigators' worklist: every selected claim of the High band."""
-    claim = ("claim_key", "claim_id", "policy_number")
+    tables, claim = open_tables(spark, source), ("claim_key", "claim_id", "policy_number")
     return (
-        _sliceable(open_tables(spark, source), *claim)
-        .where(f"risk_band = '{HIGH_BAND}' AND {slicers.keeps(*SLICERS)}")
+        _sliceable(tables, *claim)
+        .where(f"risk_band = '{HIGH_BAND}' AND {slicers.for_user(tables, user).keeps(*SLICERS)}")
         .select(*claim, "risk_score", "total_claim_amount", "incident_severity", "fraud_reported_flag")
     )
 
 
-def bi_tenure_fraud_rate(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_tenure_fraud_rate(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """Fraud rate by tenure cohort, from the newest customers to the oldest, then the unknown."""
-    claims = selection(open_tables(spark, source), slicers).claims_with(POLICY, how="left")
+    claims = _selected(spark, source, slicers, user).claims_with(POLICY, how="left")
     return (
         claims.withColumn("tenure_group", cohorts.tenure_group())
         .groupBy("tenure_group")
@@ -120,24 +150,30 @@ def bi_tenure_fraud_rate(spark: SparkSession, source: Source, slicers: Slicers =
     )
 
 
-def bi_daily_trend(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_daily_trend(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """Claims and their amount for each incident date that has any."""
-    days = totals_by_incident_day(selection(open_tables(spark, source), slicers), how="left")
+    days = totals_by_incident_day(_selected(spark, source, slicers, user), how="left")
     return days.groupBy("full_date").agg(
         F.sum("claims").alias("claim_count"), M.total("amount").alias("total_claims_amount")
     )
 
 
-def bi_weekday_counts(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_weekday_counts(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """Claims by weekday of the incident, from Monday on."""
-    days = totals_by_incident_day(selection(open_tables(spark, source), slicers), how="left")
+    days = totals_by_incident_day(_selected(spark, source, slicers, user), how="left")
     weekdays = days.groupBy("day_of_week", "day_name").agg(F.sum("claims").alias("claim_count"))
     return weekdays.orderBy(F.asc_nulls_last("day_of_week"))
 
 
-def bi_date_roles_by_year(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_date_roles_by_year(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """Claims by the year of the incident, side by side with claims by the year the policy was bound."""
-    tables = selection(open_tables(spark, source), slicers)
+    tables = _selected(spark, source, slicers, user)
     roles = {"incident": "is_incident", "bind": "NOT is_incident"}
     days = (
         tables[FACTS]
@@ -155,9 +191,11 @@ def bi_date_roles_by_year(spark: SparkSession, source: Source, slicers: Slicers
     return days.join(tables[CALENDAR], "date_key", "left").groupBy("year").agg(*totals)
 
 
-def bi_state_severity_matrix(spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN) -> DataFrame:
+def bi_state_severity_matrix(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
     """The geography page: claims by incident state and severity, with each state's total and fraud rate."""
-    claims = selection(open_tables(spark, source), slicers).claims_with(INCIDENT, how="left")
+    claims = _selected(spark, source, slicers, user).claims_with(INCIDENT, how="left")
     is_known = one_of("incident_severity", SEVERITY_COLUMNS.values())
     return claims.groupBy("incident_state").agg(
         *(F.expr(f"count_if(incident_severity = '{label}') AS {name}") for name, label in SEVERITY_COLUMNS.items()),
@@ -187,9 +225,9 @@ def rls_user_kpis(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("incident_state")
         .agg(M.claims().alias("claims"), F.expr(M.LOSS).alias("loss"), M.fraud_claims().alias("fraud"))
     )
-    grants = tables[STATE_GRANTS].where("user_name IS NOT NULL").select("user_name", "incident_state").distinct()
     return (
-        grants.join(states, "incident_state", "left")
+        _grants(tables)
+        .join(states, "incident_state", "left")
         .fillna(0)
         .groupBy("user_name")
         .agg(
@@ -202,8 +240,70 @@ def rls_user_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _sliceable(tables: Tables, *columns: str) -> DataFrame:
+def rls_user_dashboard(
+    spark: SparkSession, source: Source, slicers: Slicers = ALL_OPEN, user: str | None = None
+) -> DataFrame:
+    """The eight ``VISUALS`` for each user, or for one, over only the states granted to them.
+
+    Bands are those of the whole portfolio, and a band's lift is against the user's banded claims. All visuals
+    are summed per state in one pass, so claims are not copied for every user who may see them.
+    """
+    tables = open_tables(spark, source)
+    claims = (
+        _sliceable(tables, "vehicle_key", "incident_date_key AS date_key", how="left")
+        .where(slicers.for_user(tables, user).keeps(*(slicer for slicer in SLICERS if slicer != "risk_band")))
+        .join(tables.attributes(VEHICLE), "vehicle_key", "left")
+        .join(tables[CALENDAR], "date_key", "left")
+    )
+    cells = ", ".join(
+        f"'{visual}', string({category}), string({subcategory or 'NULL'})"
+        for visual, (category, subcategory) in VISUALS.items()
+    )
+    cell, selected, banded = ("visual", "category", "subcategory"), slicers.keeps("risk_band"), "risk_band IS NOT NULL"
+    totals = {
+        "claims": f"count_if({selected})",
+        "loss": f"sum(IF({selected}, total_claim_amount, 0))",
+        "fraud": f"count_if({selected} AND {M.IS_FRAUD})",
+        "banded": f"count_if({banded})",
+        "banded_fraud": f"count_if({banded} AND {M.IS_FRAUD})",
+    }
+    states = (
+        claims.selectExpr("*", f"stack({len(VISUALS)}, {cells}) AS ({', '.join(cell)})")
+        .groupBy("incident_state", *cell)
+        .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+    )
+    grants = _grants(tables) if user is None else _grants(tables).where(F.col("user_name") == user)
+    users = grants.join(states, "incident_state").groupBy("user_name", *cell)
+    in_visual = "OVER (PARTITION BY user_name, visual)"
+    base_rate = fraction(f"sum(banded_fraud) {in_visual}", f"sum(banded) {in_visual}")
+    lift = F.try_divide(fraction("fraud", "claims"), base_rate)
+    return (
+        users.agg(*(F.sum(name).alias(name) for name in totals))
+        .select(
+            "user_name",
+            *cell,
+            F.col("claims").alias("claim_count"),
+            F.col("loss").cast("decimal(22,2)").alias("total_claims_amount"),
+            F.col("fraud").alias("reported_fraud_claims"),
+            fraction("fraud", "claims").alias("fraud_rate"),
+            F.when(F.expr("visual = 'risk_band' AND category IS NOT NULL"), lift).alias("fraud_lift"),
+        )
+        .where("claim_count > 0")
+    )
+
+
+def _grants(tables: Tables) -> DataFrame:
+    return tables[STATE_GRANTS].where("user_name IS NOT NULL").select("user_name", "incident_state").distinct()
+
+
+def _selected(spark: SparkSession, source: Source, slicers: Slicers, user: str | None) -> Tables:
+    tables = open_tables(spark, source)
+    return selection(tables, slicers.for_user(tables, user))
+
+
+def _sliceable(tables: Tables, *columns: str, how: str = "inner") -> DataFrame:
     """Scored claims with all that ``slicing.measures`` needs, and ``columns``."""
     amounts = ("total_claim_amount", "policy_annual_premium", "fraud_reported_flag")
-    scored = scored_claims(tables, "incident_state", "incident_severity", "months_as_customer", *amounts, *columns)
+    sliced_by = ("incident_state", "incident_severity", "months_as_customer")
+    scored = scored_claims(tables, *sliced_by, *amounts, *columns, how=how)
     return scored.withColumn("tenure_group", cohorts.tenure_group())

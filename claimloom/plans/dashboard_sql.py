@@ -134,3 +134,28 @@ FROM (SELECT DISTINCT user_name, incident_state FROM state_grants WHERE user_nam
 LEFT JOIN (fact_claims JOIN dim_incident USING (incident_key)) USING (incident_state)
 GROUP BY 1
 """
+
+_VISUALS = " UNION ALL ".join(
+    f"SELECT *, '{column}' AS visual, {column}::TEXT AS category, NULL::TEXT AS subcategory FROM visible"
+    for column in "incident_severity auto_make risk_band tenure_group incident_date day_name incident_state".split()
+)
+
+RLS_USER_DASHBOARD = f"""
+WITH visible AS (
+    SELECT user_name, incident_state, incident_severity, auto_make, risk_band, {TENURE_GROUP} AS tenure_group,
+           full_date AS incident_date, day_name, total_claim_amount, fraud_reported_flag
+    FROM fact_claims JOIN dim_incident USING (incident_key)
+    JOIN (SELECT DISTINCT * FROM state_grants WHERE user_name IS NOT NULL) USING (incident_state)
+    LEFT JOIN dim_policy USING (policy_key)
+    LEFT JOIN dim_vehicle USING (vehicle_key)
+    LEFT JOIN dim_date ON date_key = incident_date_key
+    LEFT JOIN (SELECT claim_key, risk_band FROM {SCORED}) USING (claim_key)
+), bases AS (
+    SELECT user_name, {_FRAUD_RATE} AS base_rate FROM visible WHERE risk_band IS NOT NULL GROUP BY 1
+)
+SELECT user_name, visual, category, subcategory, count(*) AS claim_count, {_AMOUNT}, {_FRAUD_MEASURES},
+       if(visual = 'risk_band' AND category IS NOT NULL, fraud_rate / nullif(max(base_rate), 0), NULL) AS fraud_lift
+FROM ({_VISUALS} UNION ALL SELECT *, 'state_severity', incident_state, incident_severity FROM visible)
+LEFT JOIN bases USING (user_name)
+GROUP BY 1, 2, 3, 4
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.model import STATE_GRANTS
 from claimloom.operators.slicing import Slicers
 from claimloom.plans import dashboard
 from claimloom.plans.risk import fraud_risk_score, risk_band_lift
@@ -31,7 +34,8 @@ PORTFOLIO = [
 
 @pytest.fixture(scope="module")
 def portfolio(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("portfolio"), stored(PORTFOLIO))
+    grants = [{"user_name": "ann", "incident_state": state} for state in ("OH", "OH", "ny", None)]
+    return write_tables(tmp_path_factory.mktemp("portfolio"), {**stored(PORTFOLIO), STATE_GRANTS: grants})
 
 
 def test_scores_and_bands(spark, portfolio):
@@ -62,24 +66,45 @@ def test_a_role_sees_lift_within_its_own_state(spark, portfolio):
     assert dashboard.rls_state_role_bands(spark, portfolio, "NY') OR ('' = '").isEmpty()
 
 
+def test_a_role_s_state_reaches_the_scan_and_its_page_leaves_no_scratch_table(spark, portfolio, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*"))
+
+    dashboard.rls_state_role_bands(spark, portfolio).explain()
+
+    assert "EqualTo(incident_state,OH)" in capsys.readouterr().out
+    assert set(scratch.glob("*")) == before
+
+
+def test_a_user_s_visuals_have_lift_within_their_states_whatever_the_band_slicer(spark, portfolio):
+    visuals = dashboard.rls_user_dashboard(spark, portfolio, Slicers(risk_band=["High", "Low"]), "ann")
+
+    assert set(rows_of(visuals.groupBy("visual").sum("claim_count"))) == {(name, 3) for name in dashboard.VISUALS}
+    assert rows_of(visuals.where("fraud_lift IS NOT NULL"), "category", "fraud_lift") == [("High", 4.0), ("Low", 0.0)]
+
+
 @pytest.mark.parametrize(
-    ("slicers", "policies"),
+    ("slicers", "user", "policies"),
     [
-        (Slicers(incident_state=["OH"], risk_band=["High", "Low"]), [1, 6, 7]),
-        (Slicers(incident_severity=["Major Damage"], tenure_group=["5-10 Years"]), [2, 4]),
-        (Slicers(incident_state=[]), []),
+        (Slicers(incident_state=["OH"], risk_band=["High", "Low"]), None, [1, 6, 7]),
+        (Slicers(incident_severity=["Major Damage"], tenure_group=["5-10 Years"]), None, [2, 4]),
+        (Slicers(incident_state=[]), None, []),
+        (Slicers(incident_state=["NY", "OH"], incident_severity=["Major Damage"]), "ann", [1, 4]),
+        (Slicers(), "a stranger", []),
     ],
 )
-def test_every_page_follows_the_slicers(spark, portfolio, slicers, policies):
+def test_every_page_follows_the_slicers_and_the_grants(spark, portfolio, slicers, user, policies):
     pages = (
         dashboard.bi_daily_trend,
         dashboard.bi_weekday_counts,
         dashboard.bi_tenure_fraud_rate,
         dashboard.bi_state_severity_matrix,
         dashboard.bi_sliced_make_rates,
+        dashboard.bi_sliced_kpis,
     )
 
     for page in pages:
-        assert (page(spark, portfolio, slicers).agg(F.sum("claim_count")).first()[0] or 0) == len(policies), page
-    worklist = rows_of(dashboard.bi_high_band_claims(spark, portfolio, slicers), "policy_number")
+        assert (page(spark, portfolio, slicers, user).agg(F.sum("claim_count")).first()[0] or 0) == len(policies), page
+    worklist = rows_of(dashboard.bi_high_band_claims(spark, portfolio, slicers, user), "policy_number")
     assert worklist == [(policy,) for policy in policies if policy <= 3]
