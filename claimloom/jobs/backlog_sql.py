@@ -1,8 +1,9 @@
 """What the load job leaves behind, as DuckDB SQL."""
 
-from claimloom.functions.shared_sql import FRAUD, FRAUD_RATE_PCT, average, quotient, total
+from claimloom.functions.shared_sql import FRAUD, FRAUD_RATE_PCT, average, quotient, strip, total
 from claimloom.operators.cleaning_sql import STAGING
-from claimloom.operators.merge_sql import MERGE
+from claimloom.operators.merge_sql import DIMENSION_KEYS, MERGE
+from claimloom.plans.quality_sql import SENTINELS
 
 MERGE_TABLE_COUNTS = f"WITH {MERGE} SELECT * FROM table_counts"
 
@@ -77,3 +78,74 @@ last_load AS (
 SELECT * EXCLUDE (attempts), if(attempt = 3, 14, 0)::BIGINT AS audit_rows
 FROM runs JOIN visible ON list_contains(attempts, attempt)
 """
+
+
+def _as_loaded(table: str, key: str) -> str:
+    return f"""{table}_then AS (
+    SELECT loaded, h.*, m.{key}
+    FROM loads JOIN {table}_history h ON h.source_file IS NULL OR h.source_file <= loaded
+    JOIN {table}_merged m USING (policy_number)
+    QUALIFY row_number() OVER (PARTITION BY loaded, policy_number ORDER BY h.source_file DESC NULLS LAST) = 1
+)"""
+
+
+def _count(rows: str, condition: str = "true") -> str:
+    return f"(SELECT count(*) FROM {rows} WHERE own.loaded IS NOT DISTINCT FROM loads.loaded AND {condition})"
+
+
+_FACTS, _INCIDENTS = "fact_claims_then own", "dim_incident_then own"
+_SAME_LOAD = "other.loaded IS NOT DISTINCT FROM own.loaded"
+_IS_DATED = """(incident_date_key IN (SELECT date_key FROM dim_date) OR incident_date_key IN (
+    SELECT strftime(full_date, '%Y%m%d')::BIGINT FROM days WHERE days.source_file <= own.loaded))"""
+_IS_BEFORE_BIND = f"""{_IS_DATED} AND EXISTS (
+    SELECT 1 FROM dim_policy_then other WHERE {_SAME_LOAD} AND other.policy_key = own.policy_key
+    AND own.incident_date_key < strftime(other.policy_bind_date, '%Y%m%d')::BIGINT)"""
+_ORPHANS = ", ".join(
+    _count(_FACTS, f"NOT EXISTS (SELECT 1 FROM {table}_then other WHERE {_SAME_LOAD} AND other.{key} = own.{key})")
+    + f" AS orphan_fk_{table}"
+    for table, key in DIMENSION_KEYS.items()
+)
+
+# The counts of the quality suite on the warehouse as it was after each file of a table ``loads``.
+COUNTS_AS_LOADED = f"""
+{", ".join(_as_loaded(table, key) for table, key in (DIMENSION_KEYS | {"fact_claims": "claim_key"}).items())},
+counts_as_loaded AS (
+    SELECT loaded, {_count(_FACTS)} AS claims, {_count(_FACTS, "own.source_file = own.loaded")} AS staged_rows,
+           {_count(_INCIDENTS, "own.source_file = own.loaded AND authorities_contacted = 'None'")} AS staged_none,
+           {_count(_FACTS, "total_claim_amount != injury_claim + property_claim + vehicle_claim")}
+               AS claim_arithmetic_integrity,
+           {_ORPHANS}, {_count(_FACTS, f"NOT {_IS_DATED}")} AS orphan_fk_dim_date,
+           {_count(_FACTS, "umbrella_limit < 0")} AS anomaly_negative_umbrella_limit,
+           {_count(_FACTS, _IS_BEFORE_BIND)} AS anomaly_incident_prior_to_policy_bind,
+           {_count(_INCIDENTS, f"{SENTINELS} > 0")} AS sentinel_value_cleansing
+    FROM loads
+)"""
+
+# The results without their details, which are free text.
+STANDALONE_RESULTS = f"""
+WITH {MERGE}, loads AS (SELECT max(source_file) AS loaded FROM accepted), {COUNTS_AS_LOADED},
+audited AS (
+    SELECT source_file, count(*) AS file_rows, count(*) FILTER ({strip("authorities_contacted")} = 'None') AS file_none
+    FROM raw_claims
+    GROUP BY 1
+), failures AS (
+    SELECT * EXCLUDE (loaded, file_none, staged_none), abs(file_rows - staged_rows) AS raw_to_staging_reconciliation,
+           0::BIGINT AS staging_to_fact_reconciliation,
+           abs(file_none - staged_none) AS authorities_contacted_none_preservation,
+           0::BIGINT AS fraud_reported_target_validation, 0::BIGINT AS anomaly_fraud_correlation_comparison
+    FROM audited, counts_as_loaded
+)
+SELECT source_file, check_name,
+       CASE WHEN check_name LIKE '%fraud%' THEN 'INFO' WHEN check_name LIKE 'anomaly%' THEN 'WARNING'
+            ELSE 'CRITICAL' END AS severity,
+       CASE WHEN check_name LIKE 'raw%' THEN file_rows WHEN check_name LIKE 'staging%' THEN staged_rows
+            ELSE claims END AS records_evaluated,
+       records_failed,
+       CASE WHEN records_failed = 0 THEN 'PASSED' WHEN check_name LIKE '%bind' THEN 'FLAGGED' ELSE 'FAILED' END
+           AS status,
+       claims - staged_rows AS not_in_source
+FROM (
+    UNPIVOT failures ON COLUMNS(* EXCLUDE (source_file, file_rows, claims, staged_rows))
+    INTO NAME check_name VALUE records_failed
+)
+"""

@@ -177,17 +177,20 @@ def fraud_comparison(claims_with_severity: DataFrame, *more: Column) -> DataFram
 def check_results(tables: Tables, totals: DataFrame, staged: DataFrame, loaded_together: bool = False) -> DataFrame:
     """Fourteen rows for each file of ``totals``, which has the columns of ``source_totals``.
 
+    A file is held against the staged rows of its name, or of its ``staged_file`` if ``totals`` has that column.
     ``loaded_together`` says that the staged files went into one commit. Where a later one of them
     replaced an incident, the earlier file is then not blamed for the difference.
     """
+    if "staged_file" not in totals.columns:
+        totals = totals.withColumn("staged_file", F.col("source_file"))
     counts = (
-        totals.join(_delivery_counts(tables, staged, loaded_together), "source_file", "left")
+        totals.join(_delivery_counts(tables, staged, loaded_together), "staged_file", "left")
         .fillna(0)
         .withColumn("warehouse", _warehouse_counts(tables).select(F.struct("*")).scalar())
         .select("*", "warehouse.*")
     )
     results = ", ".join(_result(place, check) for place, check in enumerate(CHECKS))
-    return counts.selectExpr("source_file", f"inline(array({results}))")
+    return counts.selectExpr("source_file", "claims - matched_claims AS not_in_source", f"inline(array({results}))")
 
 
 def _warehouse_counts(tables: Tables) -> DataFrame:
@@ -223,7 +226,7 @@ def _delivery_counts(tables: Tables, staged: DataFrame, loaded_together: bool) -
         .withColumn("replaced", F.expr(replaced))
         .join(tables[FACTS].select("policy_number", "claim_key"), "policy_number", "left")
         .join(tables[INCIDENT].selectExpr("policy_number", f"{is_none} AS stored_none"), "policy_number", "left")
-        .groupBy("source_file")
+        .groupBy(F.col("source_file").alias("staged_file"))
         .agg(
             F.expr("sum(occurrences) AS staged_rows"),
             F.expr("count(claim_key) AS matched_claims"),

@@ -16,6 +16,7 @@ from claimloom.model import (
     KEYED_TABLES,
     POLICY,
     QUALITY_AUDIT,
+    STAGING,
     STAR_TABLES,
     Table,
 )

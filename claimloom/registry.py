@@ -7,13 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from claimloom.jobs import audit, backlog, csv_files, dashboard_model, reporting, staging, table_merges, training
+from claimloom.jobs import (
+    audit,
+    backlog,
+    csv_files,
+    dashboard_model,
+    policy_history,
+    reporting,
+    staging,
+    table_merges,
+    training,
+)
 from claimloom.plans import analyses, dashboard, intake, marts, outliers, previews, quality, risk, rule_search, runs
 from claimloom.streaming import catch_up
 
 _MODULES = (
     *(intake, previews, runs, quality, marts, analyses, outliers, risk, rule_search, dashboard),
-    *(staging, csv_files, table_merges, backlog, audit, reporting, dashboard_model, training),
+    *(staging, csv_files, table_merges, policy_history, backlog, audit, reporting, dashboard_model, training),
     catch_up,
 )
 

@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.model import QUALITY_AUDIT, RAW_CLAIMS, RUN_EVENTS
-from claimloom.sources.catalog import open_tables, stream_table
+from claimloom.jobs.backlog import resume_backlog
+from claimloom.model import QUALITY_AUDIT, RAW_CLAIMS, RUN_EVENTS, STAR_TABLES
+from claimloom.sources.catalog import open_tables, stream_table, working_warehouse
 from claimloom.sources.scratch import scratch_folder
-from claimloom.streaming import arrival_quality, daily_totals, duplicate_alerts, quality_alerts, risk_triage, runtime
+from claimloom.streaming import (
+    arrival_quality,
+    daily_totals,
+    duplicate_alerts,
+    load_alerts,
+    quality_alerts,
+    risk_triage,
+    runtime,
+)
 
 
 def stream_arrival_quality(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -49,3 +58,15 @@ def stream_quality_alerts(spark: SparkSession, source: str, output: str | None =
     events, audit = (stream_table(session, source, table) for table in (RUN_EVENTS, QUALITY_AUDIT))
     quality_alerts.start(events, audit, output).awaitTermination()
     return quality_alerts.read(spark, output)
+
+
+def stream_load_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load the deliveries that are still waiting, and alert on each critical check that fails after a commit.
+
+    ``output`` is the warehouse, which starts from the stored star schema without any audit history. The
+    alerts are kept in its folder ``alerts``.
+    """
+    warehouse = working_warehouse(spark, source, output, adopted=STAR_TABLES)
+    resume_backlog(warehouse, source)
+    load_alerts.start(warehouse, f"{warehouse.root}/alerts").awaitTermination()
+    return load_alerts.read(spark, f"{warehouse.root}/alerts")

@@ -1,7 +1,9 @@
 """What the streams hold once everything has arrived, as DuckDB SQL."""
 
 from claimloom.functions.shared_sql import multiple, strip, total
+from claimloom.jobs.backlog_sql import COUNTS_AS_LOADED
 from claimloom.operators.cleaning_sql import STAGING
+from claimloom.operators.merge_sql import MERGE
 from claimloom.plans.risk_sql import SCORED
 
 STREAM_ARRIVAL_QUALITY = f"""
@@ -56,3 +58,14 @@ FROM run_events e JOIN quality_audit a USING (run_id)
 WHERE e.status = 'SUCCESS' AND a.status = 'FAILED' AND severity = 'CRITICAL'
   AND checked_at BETWEEN event_at AND event_at + INTERVAL 1 HOUR
 """
+
+# The alerts without their run ids, which are new each time.
+LOAD_ALERTS = f"""
+WITH {MERGE}, loads AS (SELECT DISTINCT source_file AS loaded FROM accepted), {COUNTS_AS_LOADED}
+SELECT loaded AS source_file, check_name, claims AS records_evaluated, records_failed
+FROM (
+    UNPIVOT counts_as_loaded ON COLUMNS(* EXCLUDE (loaded, claims, staged_rows, staged_none))
+    INTO NAME check_name VALUE records_failed
+)
+WHERE records_failed > 0 AND check_name NOT LIKE 'anomaly%'
+"""

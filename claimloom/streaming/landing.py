@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.jobs.load import Load, Steps, finish_load
-from claimloom.jobs.run_log import Run
+from claimloom.jobs.load import Load, Steps, make_up_last_load
+from claimloom.jobs.run_log import IS_SETTLED, Run
 from claimloom.jobs.staging import Delivery, stage
-from claimloom.model import CLAIM_HISTORY, FACTS, QUALITY_AUDIT, RUN_EVENTS
+from claimloom.model import CLAIM_HISTORY, FACTS, RUN_EVENTS
 from claimloom.sources.claim_csv import read_claim_parts
 from claimloom.sources.files import FileEntry, Files
 from claimloom.sources.scratch import scratch_folder
@@ -47,7 +47,7 @@ def start(warehouse: Warehouse, landing: str, interval: str | None = None, steps
     def handle(_tick: DataFrame, _batch_id: int) -> None:
         nonlocal handled
         if handled is None:
-            _make_up_last_load(warehouse, steps)
+            make_up_last_load(warehouse, steps)
         landed = _complete_deliveries(files, landing)
         if landed != handled:
             load_arrivals(warehouse, landing, landed, steps)
@@ -71,7 +71,8 @@ def load_arrivals(warehouse: Warehouse, landing: str, landed: Landed, steps: Ste
     for name in changed:
         reason = f"{name} has changed since it was loaded. Send the new rows under another name."
         logger.error("Refused: %s", reason)
-        warehouse.log([Run(name, marks=marks[name]).refused(reason)])
+        run = Run(name, marks=marks[name])
+        warehouse.log([run.started(), run.refused(reason)])
 
     new = [name for name in open_names if name not in loaded]
 
@@ -116,20 +117,8 @@ def _marks(landing: str, parts: Sequence[FileEntry]) -> dict[str, str]:
 
 def _settled(warehouse: Warehouse, names: list[str]) -> tuple[dict[str, str | None], set[tuple[str, str]]]:
     """The parts that each loaded delivery had, unless it was loaded by hand, and each refused version."""
-    events = warehouse.tables()[RUN_EVENTS].where(F.col("source_file").isin(names))
-    details = events.select("source_file", "status", F.json_tuple("details", "refused", "parts", "version"))
-    ends = details.toDF("name", "status", "refused", "parts", "version").where("status = 'SUCCESS' OR refused = 'true'")
-    runs = ends.distinct().collect()
+    events = warehouse.tables()[RUN_EVENTS].where(F.col("source_file").isin(names)).where(IS_SETTLED)
+    members = ("refused", "parts", "version")
+    runs = events.select("source_file", F.json_tuple("details", *members)).toDF("name", *members).distinct().collect()
     loaded = {run.name: run.parts for run in runs if not run.refused}
     return loaded, {(run.name, run.version) for run in runs if run.refused}
-
-
-def _make_up_last_load(warehouse: Warehouse, steps: Steps) -> None:
-    """Finish the last commit if it lacks its audit or its reports: the stream may have stopped right after it."""
-    version = warehouse.core.current()
-    runs = [event["run_id"] for event in version.notes.get("events", ())]
-    if runs:
-        tables = warehouse.tables(version)
-        audited = not tables[QUALITY_AUDIT].where(F.col("run_id").isin(runs)).isEmpty()
-        if not (audited and tables.statistics()):
-            finish_load(warehouse, version, steps & ~Steps.AUDIT if audited else steps)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and inspecting what a load has left."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from claimloom.jobs.reporting import published_results
+from claimloom.model import QUALITY_AUDIT, RUN_EVENTS, STAGING
+from claimloom.plans.marts import mart_vehicle_loss_profile
+from claimloom.sources.warehouse import Warehouse
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
 
 
@@ -40,6 +45,19 @@ def assert_same_rows(actual: DataFrame, expected, ordered: bool = False) -> None
         assert all(map(_same_value, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
+def assert_fully_loaded(warehouse: Warehouse, stopped_runs: int = 0) -> None:
+    """Each committed run that was not stopped has its quality results, and reports and exports are current."""
+    tables = warehouse.tables()
+    commits = tables[RUN_EVENTS].where("status = 'SUCCESS' AND source_file IS NOT NULL").select("run_id")
+    audited = rows_of(commits.join(tables[QUALITY_AUDIT], "run_id").groupBy("run_id").count(), "count")
+    assert audited and audited == [(14,)] * (commits.count() - stopped_runs)
+
+    published = published_results(warehouse.reporting)["marts.mart_vehicle_loss_profile"]
+    assert rows_of(published) == rows_of(mart_vehicle_loss_profile(warehouse.spark, tables))
+    line = ("source_file", "line_id")
+    assert rows_of(warehouse.exports.read(STAGING.name), *line) == rows_of(tables[STAGING], *line)
+
+
 def _collected(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 

@@ -64,12 +64,26 @@ def test_sql_reads_the_run_log(folder, capsys):
     assert main(["sql", "--warehouse", f"{folder}/elsewhere", query]) == 1
 
 
-def test_a_failed_check_is_reported_but_is_no_error(folder, capsys):
-    unloaded = write_csv(folder / "week2.csv", [claim(4)])
+@pytest.mark.parametrize("claims", [[claim(1)], []], ids=["one row", "no rows"])
+def test_a_file_that_differs_from_stored_staging_fails_its_check_but_is_no_error(folder, capsys, claims):
+    shortened = write_csv(folder / "shortened" / "week1.csv", claims)
 
-    assert main(["audit", "--warehouse", f"{folder}/warehouse", "--source", unloaded]) == 0
-    (failed,) = (line for line in capsys.readouterr().out.splitlines() if "FAILED" in line)
-    assert "staging_to_fact_reconciliation" in failed
+    assert main(["audit", "--warehouse", f"{folder}/warehouse", "--source", shortened]) == 0
+    results = [line for line in capsys.readouterr().out.splitlines() if "week1.csv" in line]
+    (failed,) = (line for line in results if "FAILED" in line)
+    assert len(results) == 14
+    assert "raw_to_staging_reconciliation" in failed and f"{len(claims)} rows were read and 3 staged" in failed
+
+
+def test_a_user_sees_the_states_that_the_warehouse_grants_them(folder, capsys):
+    page = ["run", "bi_weekday_counts", "--source", f"{folder}/warehouse", "--user", "ann"]
+    (folder / "grants.csv").write_text("user_name,incident_state\nann,NY\n")
+    assert main(page) == 1
+
+    assert main(["grants", "--warehouse", f"{folder}/warehouse", "--source", f"{folder}/grants.csv"]) == 0
+
+    assert main(page) == 0
+    assert "|Tuesday |2 " in capsys.readouterr().out
 
 
 def test_an_option_that_a_report_does_not_take_is_misuse():
