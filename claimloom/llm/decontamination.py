@@ -103,8 +103,8 @@ def _windows(texts: DataFrame, widths: list[int], choose: _Chooser) -> DataFrame
         canonicalizer = Canonicalizer()
         for records in record_batches:
             for rows, chunk in Texts.of(records["text"]).chunks():
-                tokens = canonicalizer.tokens(chunk)
-                for is_template, sequence in ((False, ~tokens.values), (True, tokens.template())):
+                for is_template, tokens in zip((False, True), canonicalizer.tokens(chunk), strict=True):
+                    sequence = tokens.template()
                     for width in widths:
                         hashes = hash_windows(sequence, width)
                         starts = choose(hashes, width, np.diff(tokens.offsets))

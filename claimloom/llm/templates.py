@@ -67,7 +67,8 @@ class Canonicalizer:
         self._sieve = np.zeros(1 << _TABLE_BITS, bool)
         self._sieve[hashes >> 64 - _TABLE_BITS] = True
 
-    def tokens(self, texts: Texts) -> Tokens:
+    def tokens(self, texts: Texts) -> tuple[Tokens, Tokens]:
+        """The texts as they stand, with plain words only, and the same with slots."""
         raw, data = texts.data, letters_and_digits(texts.data)
         digit = (raw >= ord("0")) & (raw <= ord("9"))
         between = 1 + np.flatnonzero(digit[:-2] & digit[2:])
@@ -89,7 +90,10 @@ class Canonicalizer:
         follows = 1 + np.flatnonzero((kinds[1:] == kinds[:-1]) & ((kinds[1:] == NAME) | (kinds[1:] == NUMBER)))
         gaps = words.ends[follows - 1]
         joined = (words.starts[follows] == gaps + 1) & np.isin(raw[gaps], list(b" -"))
-        return _merge_into_previous(Tokens(values, kinds, words.offsets), np.setdiff1d(follows[joined], words.offsets))
+        followers = np.setdiff1d(follows[joined], words.offsets)
+        # Complemented hashes keep the windows of the two forms apart.
+        plain = Tokens(~values, np.full_like(kinds, WORD), words.offsets)
+        return plain, _merge_into_previous(Tokens(values, kinds, words.offsets), followers)
 
 
 def slot_patterns(slots: np.ndarray) -> np.ndarray:

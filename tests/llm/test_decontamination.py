@@ -23,6 +23,8 @@ def test_other_values_are_caught_only_if_the_slots_are_consistent(spark):
     cases = {
         f"{prose(1, 30)} {ITEM} {prose(2, 30)}": verbatim,
         ITEM.upper().replace(" ", "\n ").replace(",", " —"): verbatim,
+        ITEM.upper(): verbatim,
+        ITEM.title(): verbatim,
         QUESTION.format("Émile", "1,250.5", "km", "Mary Jane", "twenty-five"): changed,
         QUESTION.format("Tom", "7", "km", "Eve", "9").replace(" km", "km"): changed,
         QUESTION.format("Tom", "7", "km", "Eve", "9").replace("does Tom", "does Eve"): clean,
