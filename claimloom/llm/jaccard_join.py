@@ -160,7 +160,10 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """The sets of every two families that must meet. The lighter one is the guest, and both sides are cut in parts."""
+    """The sets of every two families that must meet. The lighter one is the guest, and both sides are cut in parts.
+
+    A signature has few families even if it has many sets: each of those chose a pivot at least as typical as them all.
+    """
     weights = members.groupBy("family").agg(F.sum("weight").alias("weight"), F.count("*").alias("sets"))
     postings = sets.join(members, "node").select("family", F.explode("signatures").alias("signature")).distinct()
     sharing = postings.join(postings.toDF("other", "signature"), "signature").where("family < other")

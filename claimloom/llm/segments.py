@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +55,7 @@ def pack_segments(rows: DataFrame, batches: int = 1) -> DataFrame:
     spark, others = rows.sparkSession, rows.drop("text").schema
 
     def pack(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << ROW_BITS)
+        numbers = _segment_numbers(TaskContext.get().partitionId())
         for records in record_batches:
             weights = Texts.of(records["text"]).lengths + (SEGMENT_BYTES >> ROW_BITS)
             for chunk in slices_by_weight(weights, batches * SEGMENT_BYTES):
@@ -90,6 +89,11 @@ def map_segments(segments: DataFrame, work: Callable[[Segment], Iterable[pa.Reco
     return segments.mapInArrow(run, schema)
 
 
+def _segment_numbers(task: int) -> Iterator[int]:
+    yield from range(task << ROW_BITS, task + 1 << ROW_BITS)
+    raise ValueError("A partition of the documents is too large to be packed. Give them more partitions.")
+
+
 def _segment_row(number: int, batch: int, members: pa.RecordBatch) -> pa.RecordBatch:
     texts = Texts.of(members["text"])
     arrays = {"lengths": texts.lengths} | {name: members[name] for name in members.schema.names if name != "text"}
