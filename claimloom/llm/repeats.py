@@ -5,23 +5,27 @@ of its own, which is merged with every level and scanned for long matches. Like
 counter it then absorbs the levels of its own size, so ``n`` batches lie in at most ``log2(n) + 1``
 levels and an entry is rewritten no more often than that. All arrays are cut into the same shards, and
 a task merges one shard at a time.
+
+A passage may be in a third of all documents. Its copies are dropped within each segment before the
+shuffle and again as a shard streams in, and the windows around a frequent seed are spread over all shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimloom.llm.arrays import list_column, offsets_of, runs_of
+from claimloom.llm.arrays import list_column, mix, offsets_of, runs_of
 from claimloom.llm.census import Census, frequencies
 from claimloom.llm.frames import id_of, partitions_of, text_of
 from claimloom.llm.segments import Segment, map_segments, pack_segments, total_bytes
-from claimloom.llm.suffix_arrays import SuffixFormat, covered_bytes, pack_spans, split_crowded
+from claimloom.llm.suffix_arrays import NEW, SuffixFormat, covered_bytes, pack_spans, split_crowded
 from claimloom.llm.texts import Texts
 from claimloom.sources.scratch import materialize_result, scratch_folder, scratch_scope
 from claimloom.sources.versioned import VersionedFolder
@@ -29,11 +33,17 @@ from claimloom.sources.versioned import VersionedFolder
 ENTRIES_PER_SHARD = 1 << 19
 _ENTRIES_PER_ROW = 1 << 15
 
-_NEW_BATCH = -1
+# The census calls a seed crowded from this frequency on, which is over 4,096 documents.
+CROWDED_FREQUENCY = 13
+
+_NO_SEGMENT = -1
 _LAST_ID = np.iinfo(np.int64).max
 
-_RUNS = "shard long, text binary, numbers binary"
-_SCANNED = f"{_RUNS}, segment long, spans binary"
+# A row holds either a sorted run of entries or the spans that were found in one segment.
+_ARROW_ROW = pa.schema(
+    {"shard": pa.int32(), "text": pa.binary(), "numbers": pa.binary(), "segment": pa.int64(), "spans": pa.binary()}
+)
+_ROW = from_arrow_schema(_ARROW_ROW)
 _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
 
 
@@ -57,18 +67,15 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, batches: int = 3)
 
     def find_spans() -> DataFrame:
         census = _count_seeds(segments, layout)
-        crowded = census.crowded()
 
         def shared_anchors(segment: Segment) -> np.ndarray:
             anchors = layout.anchors(segment.texts)
-            return anchors[frequencies(segment, anchors["hash"]) > 0]
+            frequency = frequencies(segment, anchors["hash"])
+            return split_crowded(anchors[frequency > 0], frequency[frequency > 0] >= CROWDED_FREQUENCY)
 
         index = SuffixIndex(spark, scratch_folder(spark, "suffix-index"), min_bytes)
-        spans = None
-        for batch in range(batches):
-            found = index.add(census.answered(segments.where(F.col("batch") == batch)), shared_anchors, crowded)
-            spans = found if spans is None else spans.union(found)
-        return spans
+        each_batch = (census.answered(segments.where(F.col("batch") == batch)) for batch in range(batches))
+        return reduce(DataFrame.union, [index.add(batch, shared_anchors) for batch in each_batch])
 
     return _cut_spans(segments, materialize_result(spark, find_spans, "repeated-spans"))
 
@@ -85,52 +92,56 @@ class SuffixIndex:
         return sorted(map(int, self._folder.current().tables))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """Index a batch, and return its rows of what ``remove_repeats`` gives for all documents so far."""
+        """Index a batch, and return its rows of what ``remove_repeats`` gives for all documents so far.
+
+        The seeds that are crowded in the first batch are treated so in all, which affects only speed and memory.
+        """
         layout = self._layout
         segments = pack_segments(documents.select(id_of(documents), text_of(documents)))
         crowded = self._folder.current().notes.get("crowded")
         if crowded is None:
             with scratch_scope(documents.sparkSession):
                 crowded = _count_seeds(segments, layout).crowded()
-        return _cut_spans(segments, self.add(segments, lambda segment: layout.anchors(segment.texts), crowded, True))
+
+        def all_anchors(segment: Segment) -> np.ndarray:
+            anchors = layout.anchors(segment.texts)
+            return split_crowded(anchors, np.isin(anchors["hash"] >> 32, np.array(crowded, np.uint64)))
+
+        return _cut_spans(segments, self.add(segments, all_anchors, only_own_spans=True, crowded=crowded))
 
     def add(
-        self,
-        segments: DataFrame,
-        anchors_of: Callable[[Segment], np.ndarray],
-        crowded: list[int],
-        only_own_spans: bool = False,
+        self, segments: DataFrame, anchors_of: Callable[[Segment], np.ndarray], only_own_spans: bool = False, **notes
     ) -> DataFrame:
         """Index the given anchors of a batch, and return the packed ``spans`` by ``segment`` that it shows to repeat.
 
-        Those may lie in earlier batches with larger ids too. ``crowded`` must be the same for every batch.
+        Unless ``only_own_spans`` is set, that includes spans of earlier batches with larger ids.
         """
-        layout, base = self._layout, self._folder.current()
+        spark, layout, base = self._folder.spark, self._layout, self._folder.current()
         indexed = base.notes.get("bytes", 0) + total_bytes(segments)
         needed = max(indexed // (layout.bytes_per_anchor * ENTRIES_PER_SHARD) + 1, partitions_of(segments))
         shards = 1 << (needed - 1).bit_length()
-        shards_by_level = base.notes.get("shards", {})
         target = min(set(range(len(base.tables) + 1)) - set(map(int, base.tables)))
 
-        def build(segment: Segment) -> list[pa.RecordBatch]:
+        def build(segment: Segment) -> Iterator[pa.RecordBatch]:
             doc_ids = segment["doc_id"].fill_null(_LAST_ID).to_numpy()
-            anchors = split_crowded(anchors_of(segment), crowded)
-            return _sorted_runs(layout, layout.entries(segment.texts, anchors, doc_ids, segment.number), crowded, shards)
+            return _sharded(layout, layout.entries(segment.texts, anchors_of(segment), doc_ids, segment.number), shards)
 
-        def merge(shard: pa.Table) -> pa.Table:
-            return _merge_scan(layout, shard, target, only_own_spans)
+        def merge(key: tuple[pa.Scalar, ...], shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _merge_scan(layout, key[0].as_py(), shard, target, only_own_spans)
 
-        runs = map_segments(segments, build, _RUNS).withColumn("level", F.lit(_NEW_BATCH))
+        runs = map_segments(segments, build, _ROW).withColumn("level", F.lit(NEW))
         for level, table in base.tables.items():
-            stored = table.read(self._folder.spark).where("shard IS NOT NULL").select("shard", "text", "numbers")
-            if shards_by_level[level] != shards:
-                stored = stored.mapInArrow(partial(_reshard, layout, crowded, shards), _RUNS)
+            stored = table.read(spark).where("text IS NOT NULL")
+            if base.notes["shards"][level] != shards:
+                stored = stored.mapInArrow(partial(_reshard, layout, shards), _ROW)
             runs = runs.union(stored.withColumn("level", F.lit(int(level))))
-        scanned = self._folder.write(f"level-{target}", runs.groupBy("shard").applyInArrow(merge, _SCANNED))
+        by_shard = runs.repartitionById(shards, "shard").groupBy("shard")
+        scanned = self._folder.write(f"level-{target}", by_shard.applyInArrow(merge, _ROW))
 
-        tables = {level: table for level, table in base.tables.items() if int(level) > target} | {str(target): scanned}
-        self._folder.commit(base, tables, bytes=indexed, shards=shards_by_level | {str(target): shards}, crowded=crowded)
-        return scanned.read(self._folder.spark).where("segment IS NOT NULL").select("segment", "spans")
+        higher = {level: table for level, table in base.tables.items() if int(level) > target}
+        notes |= {"bytes": indexed, "shards": base.notes.get("shards", {}) | {str(target): shards}}
+        self._folder.commit(base, higher | {str(target): scanned}, **notes)
+        return scanned.read(spark).where("segment IS NOT NULL").select("segment", "spans")
 
 
 def _count_seeds(segments: DataFrame, layout: SuffixFormat) -> Census:
@@ -145,49 +156,59 @@ def _count_seeds(segments: DataFrame, layout: SuffixFormat) -> Census:
     return Census(segments, once_per_document, total_bytes(segments) // layout.bytes_per_anchor)
 
 
-def _sorted_runs(layout: SuffixFormat, entries: np.ndarray, crowded: list[int], shards: int) -> list[pa.RecordBatch]:
-    """The suffix array of some entries, cut into its shards."""
-    homes, order = layout.shards(entries, crowded, shards), layout.suffix_order(entries)
-    order = order[np.argsort(homes[order], kind="stable")]
-    return _run_rows(layout, entries[order], homes[order]).to_batches()
+def _sharded(layout: SuffixFormat, entries: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """The suffix array of some entries, cut into its shards, and the spans of the repeats among them."""
+    entries, spans = layout.merge([entries])
+    homes = layout.shards(entries, shards)
+    order = np.argsort(homes, kind="stable")
+    yield _run_rows(layout, entries[order], homes[order])
+    yield _span_rows(spans, shards)
 
 
-def _reshard(
-    layout: SuffixFormat, crowded: list[int], shards: int, record_batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _reshard(layout: SuffixFormat, shards: int, record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for records in record_batches:
         for text, numbers in zip(records["text"], records["numbers"], strict=True):
-            yield from _sorted_runs(layout, layout.unpack(text.as_py(), numbers.as_py()), crowded, shards)
+            yield from _sharded(layout, layout.unpack(text.as_py(), numbers.as_py(), NEW), shards)
 
 
-def _run_rows(layout: SuffixFormat, entries: np.ndarray, homes: np.ndarray) -> pa.Table:
+def _merge_scan(
+    layout: SuffixFormat, shard: int, record_batches: Iterator[pa.RecordBatch], target: int, only_own_spans: bool
+) -> Iterator[pa.RecordBatch]:
+    """Merge all runs of a shard. Yields the spans, and its part of level ``target``, which absorbs all below."""
+    runs, room = [], ENTRIES_PER_SHARD
+    for records in record_batches:
+        yield records.filter(records["spans"].is_valid()).drop_columns("level")
+        packed = records.filter(records["text"].is_valid()).select(["text", "numbers", "level"])
+        for row in zip(*packed.columns, strict=True):
+            runs.append(layout.unpack(*(value.as_py() for value in row)))
+            if only_own_spans:
+                runs[-1]["segment"][runs[-1]["level"] != NEW] = _NO_SEGMENT
+            if (room := room - len(runs[-1])) < 0:
+                entries, spans = layout.merge(runs)
+                runs, room = [entries], max(ENTRIES_PER_SHARD, len(entries))
+                yield _span_rows(spans)
+
+    entries, spans = layout.merge(runs)
+    yield _span_rows(np.concatenate([spans, layout.scan(entries)]))
+    level = entries[entries["level"] < target]
+    yield _run_rows(layout, level, np.full(len(level), shard))
+
+
+def _run_rows(layout: SuffixFormat, entries: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
     starts, sizes = runs_of(homes, np.arange(len(homes)) // _ENTRIES_PER_ROW)
-    packed = [layout.pack(entries[start : start + size]) for start, size in zip(starts, sizes, strict=True)]
-    text, numbers = (pa.array([row[part] for row in packed], pa.binary()) for part in range(2))
-    return pa.table({"shard": homes[starts], "text": text, "numbers": numbers})
-
-
-def _merge_scan(layout: SuffixFormat, shard: pa.Table, target: int, only_own_spans: bool) -> pa.Table:
-    """Merge all runs of a shard. Returns its part of level ``target``, which absorbs all below, and the spans."""
-    entries, levels = _merged(layout, shard)
-    fresh = levels == _NEW_BATCH
-    if only_own_spans:
-        entries["segment"][~fresh] = -1
-    spans, standing = layout.scan(entries, fresh)
-    level = entries[standing & (levels < target)]
-    segments, packed = pack_spans(spans[spans[:, 0] >= 0])
-    runs = _run_rows(layout, level, np.full(len(level), shard["shard"][0].as_py()))
-    found = pa.table({"segment": segments, "spans": pa.array(packed, pa.binary())})
-    return pa.concat_tables([runs, found], promote_options="default")
-
-
-def _merged(layout: SuffixFormat, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    runs = list(map(layout.unpack, shard["text"].to_pylist(), shard["numbers"].to_pylist()))
-    levels = np.repeat(shard["level"].to_numpy(), [len(run) for run in runs])
-    entries = np.concatenate(runs)
-    del runs
-    order = layout.suffix_order(entries)
-    return entries[order], levels[order]
+    packed = (layout.pack(entries[start : start + size]) for start, size in zip(starts, sizes, strict=True))
+    return _rows([(home, *run, None, None) for home, run in zip(homes[starts].tolist(), packed, strict=True)])
+
+
+def _span_rows(spans: np.ndarray, shards: int = 1) -> pa.RecordBatch:
+    """Spans that are found before the shuffle pass through any of the ``shards``."""
+    segments, packed = pack_spans(spans[spans[:, 0] != _NO_SEGMENT])
+    homes = (mix(segments.astype(np.uint64)) % shards).tolist()
+    return _rows([(home, None, None, *found) for home, *found in zip(homes, segments.tolist(), packed, strict=True)])
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ARROW_ROW)))
 
 
 def _cut_spans(segments: DataFrame, spans: DataFrame) -> DataFrame:

@@ -33,9 +33,13 @@ _PLACE_MASK = np.uint64(2 * _STRETCH - 1)
 _WINDOWS_AT_ONCE = 1 << 17
 
 # The anchor is at ``position``. Its windows are ``windows`` consecutive ones; the first starts ``lead`` bytes earlier.
-ANCHOR = np.dtype([("hash", "<u8"), ("row", "<i8"), ("position", "<i8"), ("lead", "<i8"), ("windows", "<i8")])
+_PLACE = ("position", "lead", "windows", "crowded")
+ANCHOR = np.dtype([("hash", "<u8"), *((name, "<i4") for name in ("row", *_PLACE))])
 
-_NUMBERS = ("lead", "windows", "doc_id", "segment", "position")
+_NUMBERS = (*_PLACE, "doc_id", "segment")
+
+# The ``level`` of entries that are in none yet.
+NEW = -1
 
 
 class SuffixFormat:
@@ -49,7 +53,8 @@ class SuffixFormat:
         self.reach = length - self.seed
         self.bytes_per_anchor = self.reach // 2 + 1
         text = [("suffix", "u1", (length,)), ("before", "u1", (self.reach,)), ("lead", "<i2"), ("windows", "<i2")]
-        self.entry = np.dtype([*text, ("doc_id", "<i8"), ("segment", "<i8"), ("position", "<i4")])
+        origin = [("doc_id", "<i8"), ("segment", "<i8"), ("position", "<i4"), ("crowded", "<i2"), ("level", "<i2")]
+        self.entry = np.dtype(text + origin)
         self._text_bytes = np.dtype(text).itemsize
 
     def anchors(self, texts: Texts) -> np.ndarray:
@@ -65,53 +70,56 @@ class SuffixFormat:
         padded = np.pad(texts.data, (self.reach, self.length))
         context = sliding_window_view(padded, self.reach + self.length)[anchors["position"]]
         self._set_context(entries, context * self._reached(anchors))
-        for name in ("lead", "windows", "position"):
+        for name in _PLACE:
             entries[name] = anchors[name]
-        entries["doc_id"], entries["segment"] = doc_ids[anchors["row"]], segment
+        entries["doc_id"], entries["segment"], entries["level"] = doc_ids[anchors["row"]], segment, NEW
         return entries
 
-    def suffix_order(self, entries: np.ndarray) -> np.ndarray:
-        """The order of the entries by suffix. NumPy's stable sort finds sorted runs in its input and merges them."""
-        return np.argsort(self._leading(entries, self._text_bytes), kind="stable")
-
-    def shards(self, entries: np.ndarray, crowded: list[int], shards: int) -> np.ndarray:
-        """A shard for each entry that all occurrences of its windows share.
+    def merge(self, runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Sort entries by suffix, and drop those whose whole text a smaller id has. The list is emptied.
 
-        The seed decides, unless it is crowded; such an entry has a single window, and that decides.
+        Returns the suffix array, and the spans of the dropped entries as rows of segment, start and end.
+        NumPy's stable sort finds the runs that are already sorted, and only merges those.
         """
-        table = entries.view(np.uint8).reshape(len(entries), self.entry.itemsize)
-        hashes = _hash_rows(table[:, : self.seed])
-        spread = is_crowded(hashes, crowded)
-        hashes[spread] = _hash_rows(table[spread, : self._text_bytes])
-        return (hashes % shards).astype(np.int64)
+        entries = np.concatenate([np.empty(0, self.entry), *runs])
+        runs.clear()
+        entries = entries[np.argsort(self._leading(entries, self._text_bytes), kind="stable")]
+        repeated = _has_smaller_id(self._leading(entries, self._text_bytes), entries["doc_id"])
+        return entries[~repeated], self._spans(entries[repeated], 0, entries["windows"][repeated])
 
-    def scan(self, entries: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Find in sorted entries the windows that also occur under a smaller id.
+    def scan(self, entries: np.ndarray) -> np.ndarray:
+        """The spans of all windows in a merged array that neighbours with the same seed have under a smaller id.
 
-        Returns their spans as rows of segment, start and end, and marks the entries that no smaller
-        id has exactly. The others can be forgotten. Old entries are not compared with each other again.
+        Seeds without a new entry have been scanned before, and are passed over.
         """
-        standing = ~_has_smaller_id(self._leading(entries, self._text_bytes), entries["doc_id"])
-        repeats = entries[~standing]
-        spans = [self._spans(repeats, 0, repeats["windows"])]
-
-        rest = entries[standing]
-        starts, sizes = runs_of(self._leading(rest, self.seed))
-        several = np.minimum.reduceat(rest["doc_id"], starts) < np.maximum.reduceat(rest["doc_id"], starts)
-        contested = several & np.logical_or.reduceat(fresh[standing], starts)
+        starts, sizes = runs_of(self._leading(entries, self.seed))
+        several = np.minimum.reduceat(entries["doc_id"], starts) < np.maximum.reduceat(entries["doc_id"], starts)
+        contested = several & np.logical_or.reduceat(entries["level"] == NEW, starts)
         starts, sizes = starts[contested], sizes[contested]
+        spans = [np.empty((0, 3), np.int64)]
         for seeds in slices_by_weight(sizes * self.bytes_per_anchor, _WINDOWS_AT_ONCE):
-            spans.append(self._repeated_windows(rest[ranges(starts[seeds], sizes[seeds])]))
-        return np.concatenate(spans), standing
+            spans.append(self._repeated_windows(entries[ranges(starts[seeds], sizes[seeds])]))
+        return np.concatenate(spans)
+
+    def shards(self, entries: np.ndarray, shards: int) -> np.ndarray:
+        """A shard for each entry that all occurrences of its windows share.
+
+        The seed decides, unless it is crowded; such an entry has a single window, and that decides.
+        """
+        table = entries.view(np.uint8).reshape(len(entries), self.entry.itemsize)
+        hashes, crowded = _hash_rows(table[:, : self.seed]), entries["crowded"] > 0
+        hashes[crowded] = _hash_rows(table[crowded, : self._text_bytes])
+        return (hashes % shards).astype(np.int64)
 
     def pack(self, entries: np.ndarray) -> tuple[bytes, bytes]:
         """The text and the numbers of some entries, compressed."""
         text = self._context(entries)[self._reached(entries)]
         return zstandard.compress(text), pack_integers(*(entries[name] for name in _NUMBERS))
 
-    def unpack(self, text: bytes, numbers: bytes) -> np.ndarray:
+    def unpack(self, text: bytes, numbers: bytes, level: int) -> np.ndarray:
         columns = unpack_integers(numbers, len(_NUMBERS))
         entries = np.empty(columns.shape[1], self.entry)
+        entries["level"] = level
         for name, column in zip(_NUMBERS, columns, strict=True):
             entries[name] = column
         context = np.zeros((len(entries), self.reach + self.length), np.uint8)
@@ -131,7 +139,7 @@ class SuffixFormat:
         rows = owners_of(np.diff(np.clip(texts.offsets - start, 0, len(lowest))))
         firsts, counts = runs_of(lowest, rows)
         places = (lowest[firsts] & _PLACE_MASK).astype(np.int64)
-        anchors = np.empty(len(firsts), ANCHOR)
+        anchors = np.zeros(len(firsts), ANCHOR)
         anchors["hash"], anchors["row"] = mix(hashes[places]), rows[firsts]
         anchors["position"], anchors["lead"] = start + places, places - firsts
         anchors["windows"] = np.minimum(counts, texts.offsets[rows[firsts] + 1] - self.length + 1 - start - firsts)
@@ -168,18 +176,16 @@ class SuffixFormat:
         return entries.view({"names": ["key"], "formats": [f"S{width}"], "itemsize": self.entry.itemsize})["key"]
 
 
-def is_crowded(hashes: np.ndarray, crowded: list[int]) -> np.ndarray:
-    return np.isin(hashes >> 32, np.array(crowded, np.uint64))
-
+def split_crowded(anchors: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """Repeat the marked anchors once per window, so that their windows can go to different shards.
 
-def split_crowded(anchors: np.ndarray, crowded: list[int]) -> np.ndarray:
-    """Repeat each crowded anchor once per window, so that its windows can go to different shards."""
-    split = is_crowded(anchors["hash"], crowded)
-    counts = anchors["windows"][split]
-    singles = np.repeat(anchors[split], counts)
+    All anchors with the same seed must be marked alike, in every batch of an index.
+    """
+    counts = anchors["windows"][crowded]
+    singles = np.repeat(anchors[crowded], counts)
     singles["lead"] -= ranges(0, counts)
-    singles["windows"] = 1
-    return np.concatenate([anchors[~split], singles])
+    singles["windows"] = singles["crowded"] = 1
+    return np.concatenate([anchors[~crowded], singles])
 
 
 def pack_spans(spans: np.ndarray) -> tuple[np.ndarray, list[bytes]]:

@@ -52,7 +52,8 @@ def tangled_rows(count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("length", "batches"), [(50, 4), (13, 1)])
-def test_removes_exactly_the_windows_of_smaller_ids(spark, length, batches):
+def test_removes_exactly_the_windows_of_smaller_ids(spark, monkeypatch, length, batches):
+    monkeypatch.setattr(repeats, "CROWDED_FREQUENCY", 7)
     rows = tangled_rows(300)
     assert collected(remove_repeats(documents_of(spark, rows), length, batches)) == brute_force(rows, length)
 
@@ -85,13 +86,19 @@ def test_entries_are_in_suffix_order_and_a_crowded_seed_is_spread():
     layout, phrase = SuffixFormat(50), "the very same phrase in each of all these documents"
     texts = Texts.of(pa.array([f"{prose(number, 4)} {phrase} {prose(-number, 4)}" for number in range(400)]))
     anchors = layout.anchors(texts)
-    entries = layout.entries(texts, anchors, np.arange(400), 0)
-    suffixes = [entry["suffix"].tobytes() for entry in entries[layout.suffix_order(entries)]]
+    entries, _ = layout.merge([layout.entries(texts, anchors, np.arange(400), 0)])
+    suffixes = [entry["suffix"].tobytes() for entry in entries]
     assert suffixes == sorted(suffixes)
 
     hashes, counts = np.unique(anchors["hash"], return_counts=True)
-    hottest = hashes[counts.argmax()]
-    crowded = [int(hottest >> 32)]
-    singles = layout.entries(texts, split_crowded(anchors[anchors["hash"] == hottest], crowded), np.arange(400), 0)
-    assert counts.max() >= 400
-    assert np.bincount(layout.shards(singles, crowded, 16)).max() < len(singles) / 3
+    hottest = anchors[anchors["hash"] == hashes[counts.argmax()]]
+    singles, _ = layout.merge([layout.entries(texts, split_crowded(hottest, hottest["windows"] > 0), np.arange(400), 0)])
+    assert len(hottest) >= 400
+    assert np.bincount(layout.shards(singles, 16)).max() < len(singles) / 8
+
+
+def test_a_segment_sends_a_passage_once_however_many_of_its_documents_have_it():
+    layout, texts = SuffixFormat(50), Texts.of(pa.array([prose("passage", 30)] * 1000))
+    anchors = layout.anchors(texts)
+    entries, spans = layout.merge([layout.entries(texts, anchors, np.arange(1000), 0)])
+    assert len(entries) + len(spans) == len(anchors) > 300 * len(entries)
