@@ -162,9 +162,9 @@ def _write_file(
     for records in record_batches:
         doc_ids.append(records["doc_id"].drop_null().to_numpy().copy())
         for _, texts in Texts.of(records["text"]).chunks(_ENCODED_BYTES):
-            ids, counts = encoder.encode(texts)
-            stream.write(np.insert(ids.astype(f"<u{width}"), np.cumsum(counts), end_id))
-            lengths.append(counts + 1)
+            for ids, counts in encoder.encode(texts):
+                stream.write(np.insert(ids.astype(f"<u{width}"), np.cumsum(counts), end_id))
+                lengths.append(counts + 1)
 
     doc_ids, bounds = np.concatenate(doc_ids), offsets_of(np.concatenate(lengths))
     first_id = doc_ids[0] if len(doc_ids) else 0

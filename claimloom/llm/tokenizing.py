@@ -8,8 +8,10 @@ repeats. Other tokenizers, and texts that hold an added token, are left in one p
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -19,8 +21,9 @@ from claimloom.llm.texts import SPACE, Texts
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# The library holds some hundred bytes for every token of a call, and is fastest on short strings.
 _JOINED_BYTES = 1 << 11
-_TOKENS_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 14
 
 
 class TextEncoder:
@@ -32,6 +35,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, models.BPE):
+            # The library's word cache outlives its tokenizer, so a worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
         self._can_cut = _is_byte_level_bpe(self._tokenizer, vocabulary)
@@ -39,26 +45,34 @@ class TextEncoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and how many each text has."""
+    def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time, their ids one after another and how many each has."""
+        columns, firsts = zip(*(self._pieces(chunk) for _, chunk in texts.chunks()), strict=True)
+        # Memory from the system's pool goes back as soon as it is freed.
+        coded = pc.dictionary_encode(pa.chunked_array(columns), memory_pool=pa.system_memory_pool()).chunks
+        del columns
+        pieces = [chunk.indices.to_numpy() for chunk in coded]
+        openers = np.concatenate([own[first] for own, first in zip(pieces, firsts, strict=True)])
+        ids, starts, counts = self._encode_distinct(Texts.of(coded[-1].dictionary), openers)
+        for own, first in zip(pieces, firsts, strict=True):
+            yield ids[ranges(starts[own], counts[own])], np.add.reduceat(counts[own], first)
+
+    def _pieces(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and where the first of each is. An empty text has an empty piece."""
         cuts = self._cuts(texts)
         bounds = np.sort(np.concatenate([texts.offsets, cuts]), kind="stable")
-        firsts = np.arange(len(texts) + 1) + np.searchsorted(cuts, texts.offsets)
-        coded = Texts(texts.data, bounds).column().dictionary_encode()
-        pieces, distinct = coded.indices.to_numpy(), Texts.of(coded.dictionary)
+        return Texts(texts.data, bounds).column(), np.arange(len(texts)) + np.searchsorted(cuts, texts.offsets[:-1])
 
-        # The first piece of a text need not start at a cut, so it cannot follow another.
-        opens_text = np.zeros(len(distinct), bool)
-        opens_text[pieces[firsts[:-1]]] = True
+    def _encode_distinct(self, pieces: Texts, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, with the start and number of each piece's. One that opens a text starts at no cut, and goes alone."""
+        opens_text = np.zeros(len(pieces), bool)
+        opens_text[openers] = True
         alone, joined = np.flatnonzero(opens_text), np.flatnonzero(~opens_text)
-        parts = [self._encode_each(chunk) for _, chunk in distinct.take(alone).chunks()]
-        parts += [self._encode_joined(chunk) for _, chunk in distinct.take(joined).chunks()]
-        known_ids, known_counts = (np.concatenate(part) for part in zip(*parts, strict=True))
-
-        known = np.argsort(np.concatenate([alone, joined]), kind="stable").astype(np.int32)[pieces]
-        starts, counts = offsets_of(known_counts), known_counts.astype(np.int32)[known]
-        ids = [known_ids[ranges(starts[known[some]], counts[some])] for some in slices_by_weight(counts, _TOKENS_AT_ONCE)]
-        return np.concatenate(ids), np.add.reduceat(counts, firsts[:-1], dtype=np.int64)
+        parts = [self._encode_each(chunk) for _, chunk in pieces.take(alone).chunks(_BYTES_AT_ONCE)]
+        parts += [self._encode_joined(chunk) for _, chunk in pieces.take(joined).chunks(_BYTES_AT_ONCE)]
+        ids, counts = (np.concatenate(part) for part in zip(*parts, strict=True))
+        places = np.argsort(np.concatenate([alone, joined]), kind="stable")
+        return ids, offsets_of(counts)[places], counts[places]
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         """The places strictly within a text where a token certainly starts."""

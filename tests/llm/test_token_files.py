@@ -40,7 +40,7 @@ def encoders() -> tuple[TextEncoder, Tokenizer]:
 @given(st.lists(st.lists(st.sampled_from([*_TRICKY, " ", " ", "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
 def test_encoding_in_pieces_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
-    ids, counts = encoder.encode(Texts.of(pa.array(texts)))
+    ((ids, counts),) = encoder.encode(Texts.of(pa.array(texts)))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
