@@ -70,7 +70,7 @@ def csv_warehouse_first_load(spark: SparkSession, source: Source, output: str |
         reporting.refresh(warehouse, warehouse.core.current())
 
     tables = warehouse.tables()
-    scores = warehouse.reporting.read(f"{reporting.MARTS_LAYER}.fraud_risk_score")
+    scores = reporting.published_results(warehouse.reporting)[reporting.SCORE]
     last_files = tables[CLAIM_HISTORY].groupBy("claim_key").agg(F.max("source_file").alias("source_file"))
     return (
         tables.claims_with(VEHICLE)

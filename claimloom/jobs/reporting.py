@@ -1,4 +1,4 @@
-"""The reporting layer: five marts, the risk score and four outlier results, stored for analysts."""
+"""The reporting layer: five marts, the risk score and four outlier results, published for analysts."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.concurrency import map_together, run_together
-from claimloom.model import FACTS, RUN_EVENTS, STATE_GRANTS, VEHICLE
+from claimloom.model import FACTS, INCIDENT, POLICY, RUN_EVENTS, STATE_GRANTS, VEHICLE
 from claimloom.operators.cleaning import with_derived_columns
 from claimloom.operators.outliers import Moments, Quartiles
 from claimloom.operators.run_events import run_states
@@ -34,6 +34,8 @@ MARTS: tuple[Callable[..., DataFrame], ...] = (
     marts.mart_claims_to_premium,
 )
 
+SCORE = f"{MARTS_LAYER}.fraud_risk_score"
+_VIEWED = (FACTS, POLICY, INCIDENT)
 _METRICS = "outlier_fraud_metrics"
 
 # How many claims a row of each aggregated result stands for. In the others a row is a claim.
@@ -68,43 +70,41 @@ def reporting_layer_publish(spark: SparkSession, source: Source, output: str | N
 def publish(folder: VersionedFolder, tables: Tables, built_from: str | None = None) -> Version:
     """Compute the ten results from one state of the warehouse and switch readers to all at once.
 
-    The three outlier results with a row per claim are only the facts and some constants. They are not
-    copied: the commit holds the constants and names the files of the facts. ``built_from`` identifies
-    the state of the tables, so that a warehouse can tell whether the results are still current.
+    The score and the three outlier results with a row per claim follow from the tables and a few constants.
+    They are served as views: the commit holds the constants and names the tables' files, and copies no claim.
+    ``built_from`` identifies the state of the tables, so that a warehouse can tell whether the results are current.
     """
     spark = folder.spark
     base = folder.current()
-    results: dict[str, StoredTable] = {}
-    statistics: dict[str, Any] = {}
+    results = {table.name: tables.locate(table) or folder.write(table.name, tables[table]) for table in _VIEWED}
 
-    def write_mart(report: Callable[..., DataFrame], source: Tables = tables) -> None:
+    def write_mart(report: Callable[..., DataFrame]) -> None:
         name = f"{MARTS_LAYER}.{report.__name__}"
-        results[name] = folder.write(name, report(spark, source))
+        results[name] = folder.write(name, report(spark, tables))
 
-    def write_score() -> None:
-        statistics.update(threshold_note(portfolio_threshold(tables)))
-        write_mart(risk.fraud_risk_score, Tables(lambda table: tables[table], statistics=lambda: statistics))
-
-    def write_outliers() -> None:
+    def write_metrics() -> dict[str, Any]:
         moments, quartiles = outliers.amount_limits(tables[FACTS])
-        statistics.update(moments=astuple(moments), quartiles=list(map(str, astuple(quartiles))))
-        results[FACTS.name] = tables.locate(FACTS) or folder.write(FACTS.name, tables[FACTS])
         name = f"{ANALYTICS_LAYER}.{_METRICS}"
         results[name] = folder.write(name, outliers.all_checks(tables[FACTS], moments, quartiles)[_METRICS])
+        return {"moments": astuple(moments), "quartiles": list(map(str, astuple(quartiles)))}
 
-    run_together(spark, write_score, write_outliers, *(partial(write_mart, report) for report in MARTS))
-    return folder.commit(base, dict(sorted(results.items())), built_from=built_from, **statistics)
+    writes = (partial(write_mart, report) for report in MARTS)
+    threshold, limits, *_ = run_together(spark, partial(portfolio_threshold, tables), write_metrics, *writes)
+    return folder.commit(base, results, built_from=built_from, **limits, **threshold_note(threshold))
 
 
 def published_results(folder: VersionedFolder) -> dict[str, DataFrame]:
     """The current results by ``<layer>.<name>``, such as ``marts.fraud_risk_score``; none before the first."""
     version = folder.current()
     results = {name: table.read(folder.spark) for name, table in version.tables.items()}
-    if FACTS.name not in results:
-        return results
-    limits = Moments(*version.notes["moments"]), Quartiles(*map(Fraction, version.notes["quartiles"]))
-    checks = outliers.all_checks(results.pop(FACTS.name), *limits)
-    return {f"{ANALYTICS_LAYER}.{name}": rows for name, rows in checks.items()} | results
+    if FACTS.name in results:
+        viewed = {table.name: results.pop(table.name) for table in _VIEWED}
+        tables = Tables(lambda table: viewed[table.name], statistics=lambda: version.notes)
+        results[SCORE] = risk.fraud_risk_score(folder.spark, tables)
+        limits = Moments(*version.notes["moments"]), Quartiles(*map(Fraction, version.notes["quartiles"]))
+        for name, rows in outliers.all_checks(tables[FACTS], *limits).items():
+            results.setdefault(f"{ANALYTICS_LAYER}.{name}", rows)
+    return dict(sorted(results.items()))
 
 
 def refresh(warehouse: Warehouse, version: Version) -> None:

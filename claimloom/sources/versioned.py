@@ -125,8 +125,8 @@ class VersionedFolder:
 
     def append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
         """Like ``write``, for a Parquet table that keeps the rows of ``table`` and gains ``rows``."""
-        latest = table.paths[-2 * MAX_SMALL_PARTS :]
-        small = [path for path in latest if self.files.size(path) < SMALL_PART_BYTES]
+        parts = [path for path in table.paths if path.rpartition("/")[0] == f"{self.root}/data/{name}"]
+        small = [path for path in parts[-2 * MAX_SMALL_PARTS :] if self.files.size(path) < SMALL_PART_BYTES]
         if len(small) + 1 >= MAX_SMALL_PARTS:
             rows = replace(table, paths=small).read(self.spark).unionByName(rows).hint("rebalance")
             table = replace(table, paths=[path for path in table.paths if path not in small])

@@ -115,7 +115,7 @@ def test_an_error_waits_for_the_actions_beside_it(spark, tmp_path):
     assert Path(tmp_path, "ids", "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize(("job", "tables"), [(derive_claim_features, 1), (reporting_layer_publish, 7)])
+@pytest.mark.parametrize(("job", "tables"), [(derive_claim_features, 1), (reporting_layer_publish, 6)])
 def test_a_second_run_replaces_the_first(spark, awkward_dir, folder, job, tables):
     first, second = (rows_of(job(spark, awkward_dir, folder.root)) for _ in range(2))
 
