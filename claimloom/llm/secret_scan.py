@@ -27,7 +27,7 @@ _SCANS = "blob binary, rules array<string>, findings array<struct<rule: string,
 
 
 class Rule(NamedTuple):
-    """A kind of secret: the leftmost, non-overlapping matches of ``pattern`` whose ``group`` is long enough."""
+    """A kind of secret: ``group`` of each leftmost, non-overlapping match of ``pattern``, if it is long enough."""
 
     kind: str
     pattern: str
@@ -40,23 +40,23 @@ class Rule(NamedTuple):
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return [match.span() for match in matches if len(match[self.group] or "") >= self.min_length]
+        return [match.span(self.group) for match in matches if len(match[self.group] or "") >= self.min_length]
 
 
-# Assignments to suggestive names, cloud access key ids, and long hexadecimal strings.
+# Values assigned to suggestive names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-# Besides those: PEM private keys, JSON web tokens, bearer tokens, and credentials in URLs.
+# Besides those: PEM private keys, JSON web tokens, bearer tokens, and passwords in URLs.
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
-    Rule("url_credentials", r"://[^\s:/@]++:[^\s/@]++@"),
+    Rule("bearer", r"Bearer ([\w.~+/-]{20,}=*)", 1),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)@", 1),
 )
 
 
@@ -76,7 +76,7 @@ class SecretLedger:
     ) -> DataFrame:
         """For each row, its ``identity`` columns, such as a path and a commit, and the ``findings`` in its text.
 
-        A finding is a ``kind`` with the ``start`` and ``end`` of the whole match in code points. They are
+        A finding is a ``kind`` with the ``start`` and ``end`` of the secret itself in code points. They are
         sorted by start, then in the order of the rules. A null text is empty and has none; a text of any
         length is scanned whole. Identities may be null or repeated, and no rows give no rows.
         """

@@ -109,7 +109,7 @@ def test_secret_findings(spark, larger_sample_dir):
     expected = []
     for doc_id, text in table(larger_sample_dir, "documents", "doc_id", "text"):
         by_kind = [
-            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, (pattern, group, least) in patterns.items()
         ]
         spans = sorted((span for spans in by_kind for span in spans), key=lambda span: span[1])

@@ -24,13 +24,13 @@ def findings(scanned) -> list[tuple]:
 
 def test_spans_are_in_code_points_and_short_matches_are_dropped(spark, ledger):
     cases = {
-        f"🙂 Token = '{HEX}'": [("assign", 2, 35), ("hex", 11, 35)],
+        f"🙂 Token = '{HEX}'": [("assign", 11, 35), ("hex", 11, 35)],
         f"{ACCESS} {ACCESS[:-1]} {HEX[:-1]} passwd:short": [("access", 0, 20)],
-        'API_KEY": "abcdef" ſecret=abcdef': [("assign", 0, 17)],
+        'API_KEY": "abcdef" ſecret=abcdef': [("assign", 11, 17)],
         "token: token: abcdefgh": [],
-        "see https://ann:made-up@example.org/": [("url_credentials", 9, 24)],
+        "see https://ann:made-up@example.org/": [("url_password", 16, 23)],
         "-----BEGIN PRIVATE KEY-----\nmadeUp\n-----END PRIVATE KEY-----": [("private_key", 0, 60)],
-        "Bearer eyJmadeUp00.eyJmadeUp00.madeUpmadeUpmadeUp": [("bearer", 0, 49), ("web_token", 7, 49)],
+        "Bearer eyJmadeUp00.eyJmadeUp00.madeUpmadeUpmadeUp": [("bearer", 7, 49), ("web_token", 7, 49)],
     }
     assert findings(ledger.scan(documents_of(spark, list(enumerate(cases))))) == list(enumerate(cases.values()))
 
