@@ -123,8 +123,9 @@ class SuffixIndex:
         target = min(set(range(len(base.tables) + 1)) - set(map(int, base.tables)))
 
         def build(segment: Segment) -> Iterator[pa.RecordBatch]:
-            doc_ids = segment["doc_id"].fill_null(_LAST_ID).to_numpy()
-            return _sharded(layout, layout.entries(segment.texts, anchors_of(segment), doc_ids, segment.number), shards)
+            doc_ids, anchors = segment["doc_id"].fill_null(_LAST_ID).to_numpy(), anchors_of(segment)
+            for some in np.array_split(anchors, len(anchors) // ENTRIES_PER_SHARD + 1):
+                yield from _sharded(layout, layout.entries(segment.texts, some, doc_ids, segment.number), shards)
 
         def merge(key: tuple[pa.Scalar, ...], shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _merge_scan(layout, key[0].as_py(), shard, target, only_own_spans)
