@@ -18,12 +18,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import id_of, look_up, partitions_of, salted, text_of
+from claimloom.llm.frames import id_of, keep_rows, look_up, partitions_of, salted, text_of
 from claimloom.sources.scratch import materialize, materialize_result
 
+Keep = Literal["smallest", "largest"]
 _PREFERENCE = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}
 
 
+def unchanged(text: Column) -> Column:
+    return text
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -31,8 +36,8 @@ def lower_ascii(text: Column) -> Column:
 
 def exact_duplicates(
     documents: DataFrame,
-    normalize: Callable[[Column], Column] = lambda text: text,
-    keep: Literal["smallest", "largest"] = "smallest",
+    normalize: Callable[[Column], Column] = unchanged,
+    keep: Keep = "smallest",
     fan_in: int = 8,
     digest: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
@@ -70,6 +75,15 @@ def exact_duplicates(
     return materialize_result(documents.sparkSession, build, "exact-duplicates")
 
 
+def drop_exact_duplicates(
+    documents: DataFrame, normalize: Callable[[Column], Column] = unchanged, keep: Keep = "smallest"
+) -> DataFrame:
+    """Exactly one whole row of each group of ``exact_duplicates``."""
+    kept = exact_duplicates(documents, normalize, keep).where("kept").selectExpr("struct(doc_id, text_sha256) AS key")
+    key = F.struct(id_of(documents), F.sha2(normalize(text_of(documents)), 256).alias("text_sha256"))
+    return keep_rows(documents, key, kept)
+
+
 def _tree_merge(rows: DataFrame, keys: list[str], preferred: Column, fan_in: int) -> DataFrame:
     """One entry for each value of ``keys``, with its ``keep_id`` and ``group_size``."""
     bits = max(partitions_of(rows) - 1, 1).bit_length()

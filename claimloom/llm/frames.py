@@ -28,9 +28,9 @@ def row_key(documents: DataFrame) -> Column:
     return F.struct(id_of(documents), F.xxhash64(text_of(documents)).alias("text_hash"))
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``row_key`` in the column ``key``."""
-    keyed = documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
+def keep_rows(documents: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each value of ``key`` that ``keys`` has in a column of that name."""
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
     return keyed.withColumn("copy", copy).where("copy = 1").join(keys, "key", "left_semi").select("row.*")
 

@@ -59,7 +59,8 @@ def similarity_groups(documents: DataFrame, words: int = 5, threshold: float = 0
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep exactly one row of each of the ``similarity_groups``: that with the smallest id, then text hash."""
-    return keep_rows(documents, _grouped(documents, words, threshold).where("key = leader").select("key"))
+    leaders = _grouped(documents, words, threshold).where("key = leader").select("key")
+    return keep_rows(documents, row_key(documents), leaders)
 
 
 def _grouped(documents: DataFrame, words: int, threshold: float) -> DataFrame:

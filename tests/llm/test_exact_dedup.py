@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.llm.exact_dedup import exact_duplicates, lower_ascii
+from claimloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, lower_ascii
 from tests.llm.corpora import documents_of, in_order, odd_rows, prose
 from tests.support import rows_of
 
@@ -46,5 +46,12 @@ def test_texts_with_the_same_digest_are_kept_apart(spark):
     assert rows_of(found) == brute_force(copied_rows())
 
 
+def test_exactly_one_whole_row_of_each_group_stays(spark):
+    documents = documents_of(spark, odd_rows())
+    kept = drop_exact_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert [row[0] for row in rows_of(kept, "doc_id")] == [None, -(2**63), -1, 1, 2, 3, 4, 5, 6, 7, 8, 8, 9]
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents_of(spark, [])).collect() == []
