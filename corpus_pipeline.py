@@ -10,6 +10,7 @@ be null. Of repeated rows, one outlasts the second stage. No text is shortened,
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from claimloom.llm import queries
 from claimloom.llm.decontamination import drop_contaminated
 from claimloom.llm.jaccard_join import drop_near_duplicates
 from claimloom.llm.mixing import mix_sources
+from claimloom.session import build_session
 from claimloom.sources.scratch import materialize_result, scratch_folder, scratch_scope
 
 
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for name, stage in filters:
             docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
         return encode(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token files")
+    args = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), args.source, args.output)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
