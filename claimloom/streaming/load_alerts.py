@@ -15,10 +15,10 @@ _DDL = "source_file string, check_name string, run_id string, records_evaluated
 
 def alerts(events: DataFrame, audit: DataFrame) -> DataFrame:
     """A row for each committed run and critical check that failed in it, whichever side arrives first."""
-    commits = events.where("status = 'SUCCESS'").select("run_id", "source_file").dropDuplicates(["run_id"])
+    commits = events.where("status = 'SUCCESS'").select("run_id", "source_file")
     failures = audit.where(IS_CRITICAL_FAILURE).select("check_name", "run_id", "records_evaluated", "records_failed")
-    failures = failures.dropDuplicates(["run_id", "check_name"])
-    return commits.join(failures, "run_id").select("source_file", *failures.columns)
+    alerted = commits.join(failures, "run_id").dropDuplicates(["run_id", "check_name"])
+    return alerted.select("source_file", *failures.columns)
 
 
 def start(warehouse: Warehouse, output: str, interval: str | None = None) -> StreamingQuery:
