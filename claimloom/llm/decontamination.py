@@ -142,7 +142,8 @@ def _judge(matches: DataFrame) -> DataFrame:
         F.count("*").alias("n_windows"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("mapping"),
     )
-    one_to_one = " AND ".join(f"size(array_distinct(mapping.{side})) = size(mapping)" for side in ("item_slots", "slots"))
+    sides = ("item_slots", "slots")
+    one_to_one = " AND ".join(f"size(array_distinct(mapping.{side})) = size(mapping)" for side in sides)
     items = passages.where(one_to_one).groupBy("key", "item_id").agg(
         F.expr("NOT any(verbatim) AS reparameterized"),
         F.expr("greatest(sum(if(verbatim, n_windows, 0)), sum(if(verbatim, 0, n_windows))) AS n_windows"),

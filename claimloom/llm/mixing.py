@@ -124,8 +124,9 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_repeats: in
     weight, cap = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), F.col("source_size") * float(max_repeats)
     order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "stratum")
     everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped = F.sum(cap).over(order.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    sharing = F.sum(weight).over(everyone) - F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, 0)) + weight
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    capped = F.sum(cap).over(so_far) - cap
+    sharing = F.sum(weight).over(everyone) - F.sum(weight).over(so_far) + weight
     level = F.when(weight > 0, (share * F.sum("source_size").over(everyone) - capped) / sharing)
     target = F.least(cap, weight * F.coalesce(F.max("level").over(everyone), F.lit(0.0)))
     planned = weighed.withColumn("level", level).withColumn("target", target)

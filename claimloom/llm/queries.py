@@ -118,7 +118,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """The secrets in each document as ``kind:start:end``, with counts and a digest of those of the base rules."""
-    scanned = SecretLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(read_table(spark, folder, "documents"))
+    documents = read_table(spark, folder, "documents")
+    scanned = SecretLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(documents)
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:

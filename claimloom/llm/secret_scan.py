@@ -68,7 +68,7 @@ class SecretLedger:
         self._folder = VersionedFolder(spark, root, "secret ledger")
 
     def scans(self) -> DataFrame:
-        """A row for each time that a ``blob`` was scanned, with the versions of the ``rules`` and their ``findings``."""
+        """A row for each scan of a ``blob``, with the versions of the ``rules`` and their ``findings``."""
         return self._folder.current().table_or_empty("scans", _SCANS).read(self._spark)
 
     def scan(

@@ -26,7 +26,9 @@ UNIT_NAMES = """
 """.split()
 
 # Abbreviated units, and those without a regular plural.
-UNIT_FORMS = "mm cm m km ft mph mg g kg oz lb lbs ml l sec min h hr hrs usd eur inch inches foot feet yen percent".split()
+UNIT_FORMS = """
+    mm cm m km ft mph mg g kg oz lb lbs ml l sec min h hr hrs usd eur inch inches foot feet yen percent
+""".split()
 
 # Words that often open an English sentence, where their capital does not make them a name.
 SENTENCE_OPENERS = """
@@ -59,7 +61,8 @@ class Canonicalizer:
 
     def __init__(self) -> None:
         units = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_FORMS]
-        listed = dict.fromkeys(SENTENCE_OPENERS, WORD) | dict.fromkeys(NUMBER_WORDS, NUMBER) | dict.fromkeys(units, UNIT)
+        listed = dict.fromkeys(SENTENCE_OPENERS, WORD) | dict.fromkeys(NUMBER_WORDS, NUMBER)
+        listed |= dict.fromkeys(units, UNIT)
         words = Texts.of(pa.array(list(listed)))
         hashes = hash_words(words.data, words.runs(words.data != SPACE))
         order = np.argsort(hashes)
@@ -107,4 +110,5 @@ def _merge_into_previous(tokens: Tokens, followers: np.ndarray) -> Tokens:
     _, lengths = np.unique(heads, return_counts=True)
     values = np.delete(tokens.values, followers)
     np.add.at(values, heads, mix(tokens.values[followers] + ranges(1, lengths).astype(np.uint64)))
-    return Tokens(values, np.delete(tokens.kinds, followers), tokens.offsets - np.searchsorted(followers, tokens.offsets))
+    offsets = tokens.offsets - np.searchsorted(followers, tokens.offsets)
+    return Tokens(values, np.delete(tokens.kinds, followers), offsets)

@@ -110,7 +110,8 @@ def test_a_conversation_of_one_crowded_turn_is_still_cut_into_parts(spark):
 
 
 def test_no_rows_give_no_rows_and_the_tool_columns_are_optional(spark):
-    assert format_chats(literal_rows(spark, [], "conv_id string, turn int, role string, text string"), {}).collect() == []
+    messages = literal_rows(spark, [], "conv_id string, turn int, role string, text string")
+    assert format_chats(messages, {}).collect() == []
 
 
 @pytest.mark.parametrize("text", ["", "NaN", "1e999", '"\\ud800"', "[" * 100 + "]" * 100, "[" * 100_000], ids=len)

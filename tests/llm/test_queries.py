@@ -59,7 +59,8 @@ def test_benchmark_contamination(spark, larger_sample_dir):
     items = [" ".join(text.split()) for (text,) in table(larger_sample_dir, "benchmark", "text")]
     documents = table(larger_sample_dir, "documents", "doc_id", "text")
     leaks = {doc_id for doc_id, text in documents if any(item in " ".join(text.split()) for item in items)}
-    found = {row.doc_id for row in queries.benchmark_contamination(spark, larger_sample_dir).collect() if row.contaminated}
+    judged = queries.benchmark_contamination(spark, larger_sample_dir).collect()
+    found = {row.doc_id for row in judged if row.contaminated}
     assert leaks and leaks <= found and len(found) < 1.2 * len(leaks)
 
 

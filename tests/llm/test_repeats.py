@@ -92,7 +92,8 @@ def test_entries_are_in_suffix_order_and_a_crowded_seed_is_spread():
 
     hashes, counts = np.unique(anchors["hash"], return_counts=True)
     hottest = anchors[anchors["hash"] == hashes[counts.argmax()]]
-    singles, _ = layout.merge([layout.entries(texts, split_crowded(hottest, hottest["windows"] > 0), np.arange(400), 0)])
+    split = split_crowded(hottest, np.ones(len(hottest), bool))
+    singles, _ = layout.merge([layout.entries(texts, split, np.arange(400), 0)])
     assert len(hottest) >= 400
     assert np.bincount(layout.shards(singles, 16)).max() < len(singles) / 8
 

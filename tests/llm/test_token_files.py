@@ -51,7 +51,8 @@ def test_files_give_back_every_text_in_the_order_of_the_ids(spark, configure, tm
     rows = [*odd_rows(), *((900 - number, prose(number, number)) for number in range(200))]
     folder = tmp_path / "odd name [100%]"
     write_tokens(documents_of(spark, rows), str(folder), name, end_id)
-    starts, doc_ids, lengths, packed = zip(*rows_of(read_tokens(spark, str(folder)), "start", "doc_id", "n_tokens", "ids"))
+    read_back = rows_of(read_tokens(spark, str(folder)), "start", "doc_id", "n_tokens", "ids")
+    starts, doc_ids, lengths, packed = zip(*read_back, strict=True)
     ids = [tuple(np.frombuffer(own, "<u4").tolist()) for own in packed]
 
     tokenizer = Tokenizer.from_str(definition(name))
