@@ -98,7 +98,7 @@ def with_score(inputs: DataFrame, threshold: Fraction | int | None) -> DataFrame
 
 
 def threshold_of(inputs: DataFrame) -> Fraction | None:
-    """``multiple_threshold`` for inputs that take joins. Its passes share a table of the multiples, freed at the end."""
+    """``multiple_threshold`` for inputs that take joins. Its passes share a short-lived table of the multiples."""
     with scratch_scope(inputs.sparkSession):
         return multiple_threshold(materialize(inputs.select("multiple"), "multiples"))
 

@@ -59,7 +59,8 @@ class StoredTable:
         """A file stream for each path. A stream takes a single file only if it is named by a pattern."""
         split = (escape_glob(path).rpartition("/") for path in self.paths)
         patterns = (f"{parent}/{{{name}}}" for parent, _, name in split)
-        return [spark.readStream.load(pattern, self.format, self.ddl, **ANY_FILE_AGE, **options) for pattern in patterns]
+        options |= ANY_FILE_AGE
+        return [spark.readStream.load(pattern, self.format, self.ddl, **options) for pattern in patterns]
 
     def moved(self, old_root: str, new_root: str) -> StoredTable:
         """The table with those of its paths that lie under one root put under the other."""
