@@ -61,7 +61,7 @@ def format_chats(messages: DataFrame, tools: Mapping[str, tool_json.Schema], par
     ``part``, ``n_messages``, ``n_calls``, the sorted ``problems``, ``json``, and ``valid`` if there are none.
 
     No message is dropped for a problem: an unknown role or tool, bad arguments, a missing result or
-    reference, an orphaned or second result, a reused call id, or a cycle, which is entered at its earliest call.
+    reference, an orphaned result, an id that is used again, or a cycle, which is entered at its earliest call.
     Repeated rows count once. Null turns come last, and equal ones in an order fixed by role and content.
     A null text is empty, and none is shortened. Rows without ``conv_id`` form one conversation. No rows give no rows.
     """
@@ -123,9 +123,18 @@ def _references(arguments: pa.Array) -> pa.Array:
 
 
 def _link(rows: DataFrame) -> DataFrame:
-    """Give the calls and results of each ``call`` the part of its first call, and the references that are ``known``."""
-    calls = rows.where(F.col("role") == CALL).groupBy("call")
-    calls = materialize(calls.agg(F.min("part").alias("home"), F.min_by("uses", "number").alias("uses")), "calls")
+    """Mark the first call and first result of each ``call`` as ``linked``, and bring them into the same part.
+
+    ``known`` lists the references of such a call that exist. Later rows with its id stay where they are.
+    """
+    is_call = f"FILTER (WHERE role = '{CALL}')"
+    ids = rows.groupBy("call").agg(
+        F.expr(f"array(min(number) {is_call}, min(number) FILTER (WHERE role = '{RESULT}')) AS firsts"),
+        F.expr(f"min(part) {is_call} AS home"),
+        F.expr(f"min_by(uses, number) {is_call} AS uses"),
+    )
+    ids = materialize(ids, "calls")
+    calls = ids.where("home IS NOT NULL")
     uses = calls.select(F.col("call").alias("user"), F.explode("uses").alias("call_id"))
     uses = uses.select("user", F.struct("user.conv_id", "call_id").alias("call"))
 
@@ -140,21 +149,20 @@ def _link(rows: DataFrame) -> DataFrame:
         if homes.where("has_moved").isEmpty():
             break
 
-    all_ids = rows.select("call").distinct().join(homes.drop("has_moved"), "call", "left")
-    return look_up(rows, all_ids, "call", "number").withColumn("part", F.coalesce("home", "part")).drop("call", "home")
+    links = ids.select("call", "firsts").join(homes.drop("has_moved"), "call", "left")
+    placed = look_up(rows, links, "call", "number").withColumn("linked", F.array_contains("firsts", F.col("number")))
+    part = F.expr("if(linked AND home IS NOT NULL, home, part)")
+    return placed.withColumn("part", part).drop("call", "firsts", "home")
 
 
 def _record(messages: list[Message], tools: Mapping[str, tool_json.Schema]) -> dict[str, Any]:
     """Format one part, whose messages are in the order of the log."""
-    calls: dict[str, int] = {}
-    for place, message in enumerate(messages):
-        if message["role"] == CALL and message["call_id"] is not None:
-            calls.setdefault(message["call_id"], place)
-    results: dict[int, list[Message]] = defaultdict(list)
+    calls = {own["call_id"]: place for place, own in enumerate(messages) if own["role"] == CALL and own["linked"]}
+    results: dict[int, Message] = {}
     needs: dict[int, set[int]] = {}
     for place, message in enumerate(messages):
-        if message["role"] == RESULT and message["call_id"] in calls:
-            results[calls[message["call_id"]]].append(message)
+        if message["role"] == RESULT and message["linked"] and message["call_id"] in calls:
+            results[calls[message["call_id"]]] = message
         else:
             needs[place] = {calls[name] for name in message["uses"] if name in calls}
 
@@ -163,12 +171,12 @@ def _record(messages: list[Message], tools: Mapping[str, tool_json.Schema]) -> d
         message = messages[place]
         if message["role"] == CALL:
             shown, found = _format_call(message, tools)
-            found += _link_problems(message, calls.get(message["call_id"]) == place, len(results[place]), breaks_cycle)
+            found += _link_problems(message, place in results, breaks_cycle)
             problems.update(f"call {message['call_id']}: {problem}" for problem in found)
-            formatted += [shown, *map(_format_text, results[place])]
+            formatted += [shown, _format_text(results[place])] if place in results else [shown]
             continue
         if message["role"] == RESULT:
-            problems.add(f"result {message['call_id']}: no such call")
+            problems.add(f"result {message['call_id']}: {_id_problem(message) or 'no such call'}")
         elif message["role"] not in SPEAKERS:
             problems.add(f"turn {message['turn']}: unknown role")
         formatted.append(_format_text(message))
@@ -228,9 +236,15 @@ def _format_call(message: Message, tools: Mapping[str, tool_json.Schema]) -> tup
     return {"role": "assistant", "tool_calls": [call]}, problems
 
 
-def _link_problems(call: Message, owns_id: bool, results: int, breaks_cycle: bool) -> list[str]:
-    if not owns_id:
-        return ["no id" if call["call_id"] is None else "id used again"]
-    problems = {"no result": results == 0, "several results": results > 1, "depends on itself": breaks_cycle}
+def _link_problems(call: Message, has_result: bool, breaks_cycle: bool) -> list[str]:
+    if problem := _id_problem(call):
+        return [problem]
+    problems = {"no result": not has_result, "depends on itself": breaks_cycle}
     unknown = (f"unknown reference {name}" for name in call["uses"] if name not in (call["known"] or ()))
     return [*(problem for problem, holds in problems.items() if holds), *unknown]
+
+
+def _id_problem(message: Message) -> str | None:
+    if message["call_id"] is None:
+        return "no id"
+    return None if message["linked"] else "id used again"

@@ -63,8 +63,8 @@ def test_a_conversation_becomes_canonical_json(spark):
 def test_every_problem_is_named_and_no_message_is_dropped(spark):
     cases = [
         ([merge("a")], ["call a: no result"]),
-        ([result("a"), result(None)], ["result None: no such call", "result a: no such call"]),
-        ([merge("a"), result("a"), result("a", "again")], ["call a: several results"]),
+        ([result("a"), result(None)], ["result None: no id", "result a: no such call"]),
+        ([merge("a"), result("a"), result("a", "again")], ["result a: id used again"]),
         ([merge("a"), merge("a"), result("a")], ["call a: id used again"]),
         ([call(None, None, None)], [f"call None: {it}" for it in ("arguments are not JSON", "no id", "unknown tool")]),
         ([call("a", '{"city": "x", "city": "y"}'), result("a")], ["call a: arguments are not JSON"]),
@@ -104,9 +104,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert [message["content"] for message in json.loads(record.json)["messages"]] == ["first", "", long_text, "last"]
 
 
-def test_a_conversation_of_one_crowded_turn_is_still_cut_into_parts(spark):
-    records = formatted(spark, [(1, 0, *say("user", str(number))) for number in range(250)], part_messages=100)
-    assert [record.n_messages for record in records] == [100, 100, 50]
+def test_a_conversation_of_one_crowded_turn_and_call_id_is_still_cut_into_parts(spark):
+    texts = list(map(str, range(125)))
+    log = [message for text in texts for message in (say("user", text), call("a", text), result("a", text))]
+    records = formatted(spark, [(1, 0, *message) for message in log], part_messages=100)
+    # Only the first result moves, to the first call.
+    assert [record.n_messages for record in records] == [100, 101, 99, 75]
 
 
 def test_no_rows_give_no_rows_and_the_tool_columns_are_optional(spark):
