@@ -61,8 +61,8 @@ def write_tokens(
     """
     spark = documents.sparkSession
     files = Files(spark, folder)
-    if files.exists(_manifest(folder)):
-        raise FileExistsError(f"{folder} already holds token files")
+    if files.names(folder):
+        raise FileExistsError(f"{folder} is not empty")
     root = files.qualified(folder)
     definition = Path(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), tokenizer).read_text(encoding="utf-8")
 
