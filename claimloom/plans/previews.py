@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,21 +75,28 @@ def delivery_change_preview(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     delivered = clean(tables[RAW_CLAIMS])
-    hot = HotPolicies.of(delivered)
-
-    def changes(table: KeyedTable) -> DataFrame:
-        columns = [name for name in table.attributes if name in CLAIM_COLUMNS]
-        stored = tables[table].selectExpr("policy_number", *(f"{name} AS stored_{name}" for name in columns))
-        changed = ", ".join(f"'{name}', count_if(NOT {name} <=> stored_{name})" for name in columns)
-        return (
-            hot.join(delivered, stored)
-            .groupBy("source_file")
-            .agg(F.expr("count(*) AS rows_compared"), F.expr(f"map({changed}) AS changed"))
-            .selectExpr("*", f"'{table.name}' AS table_name", "explode(changed) AS (column_name, rows_changed)")
-            .select("source_file", "table_name", "column_name", "rows_compared", "rows_changed")
-        )
-
-    return reduce(DataFrame.unionByName, map(changes, KEYED_TABLES))
+    compared = {table: [name for name in table.attributes if name in CLAIM_COLUMNS] for table in KEYED_TABLES}
+
+    # The stored tables are stacked, so that the deliveries are cleaned and shuffled only once.
+    def stored(table: KeyedTable) -> DataFrame:
+        values = (f"{name} AS stored_{name}" for name in compared[table])
+        return tables[table].selectExpr("policy_number", f"'{table.name}' AS table_name", *values)
+
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(stored, KEYED_TABLES))
+    counts = ", ".join(
+        f"struct('{table.name}', '{name}', count_if(NOT {name} <=> stored_{name}))"
+        for table, names in compared.items()
+        for name in names
+    )
+    return (
+        HotPolicies.of(delivered)
+        .join(delivered, stacked)
+        .groupBy("source_file", "table_name")
+        .agg(F.expr("count(*) AS rows_compared"), F.expr(f"array({counts}) AS counts"))
+        .selectExpr("*", "inline(counts) AS (owner, column_name, rows_changed)")
+        .where("owner = table_name")
+        .select("source_file", "table_name", "column_name", "rows_compared", "rows_changed")
+    )
 
 
 def risk_band_shift_after_load(spark: SparkSession, source: Source) -> DataFrame:
