@@ -8,6 +8,7 @@ repeats. Other tokenizers, and texts that hold an added token, are left in one p
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from claimloom.llm.texts import SPACE, Texts
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 # The library holds some hundred bytes for every token of a call, and is fastest on short strings.
 _JOINED_BYTES = 1 << 11
 _BYTES_AT_ONCE = 1 << 14
@@ -64,10 +68,10 @@ class TextEncoder:
         return Texts(texts.data, bounds).column(), np.arange(len(texts)) + np.searchsorted(cuts, texts.offsets[:-1])
 
     def _encode_distinct(self, pieces: Texts, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, with the start and number of each piece's. One that opens a text starts at no cut, and goes alone."""
-        opens_text = np.zeros(len(pieces), bool)
-        opens_text[openers] = True
-        alone, joined = np.flatnonzero(opens_text), np.flatnonzero(~opens_text)
+        """Ids, with the start and number of each piece's. Only those that were cut at a space can follow any other."""
+        can_follow = pc.starts_with(pieces.column(), " ").to_numpy(zero_copy_only=False)
+        can_follow[openers] = False
+        alone, joined = np.flatnonzero(~can_follow), np.flatnonzero(can_follow)
         parts = [self._encode_each(chunk) for _, chunk in pieces.take(alone).chunks(_BYTES_AT_ONCE)]
         parts += [self._encode_joined(chunk) for _, chunk in pieces.take(joined).chunks(_BYTES_AT_ONCE)]
         ids, counts = (np.concatenate(part) for part in zip(*parts, strict=True))
@@ -82,6 +86,9 @@ class TextEncoder:
         is_cut[:-2] = (texts.data[:-1] == SPACE) & (texts.data[1:] > SPACE)
         for lead in _WIDE_SPACE_LEADS:
             is_cut[:-2] &= texts.data[1:] != lead
+        # A mark between a letter and a cut is a token too. On its own, it no longer makes its word a new piece.
+        marks = np.flatnonzero(is_cut[2:]) + 1
+        is_cut[marks[_IS_MARK[texts.data[marks]] & _IS_LETTER[texts.data[marks - 1]]]] = True
         is_cut[texts.offsets] = is_cut[texts.offsets - 1] = False
         for token in self._added:
             for row in pc.indices_nonzero(pc.match_substring(texts.column(), token)).to_pylist():

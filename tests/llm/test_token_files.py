@@ -25,6 +25,7 @@ from tests.support import rows_of
 BYTE_LEVEL = "byte_bpe_50k.json"
 
 _TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s", "'", "a", "The", "é", "12", "…", "🙂"]
+_TRICKY += [" ", " ", ".", ", ", "a. ", "<|endoftext|>"]
 
 
 def definition(name: str) -> str:
@@ -37,7 +38,7 @@ def encoders() -> tuple[TextEncoder, Tokenizer]:
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*_TRICKY, " ", " ", "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(_TRICKY)).map("".join) | st.text(), min_size=1))
 def test_encoding_in_pieces_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     ((ids, counts),) = encoder.encode(Texts.of(pa.array(texts)))
