@@ -43,7 +43,7 @@ _TRAILER = "<2QqQ8s"
 _TRAILER_BYTES = struct.calcsize(_TRAILER)
 
 # The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 1 << 24
+_ENCODED_BYTES = 1 << 25
 _READ_TOKENS = 1 << 20
 _READ_DOCUMENTS = 1 << 14
 
