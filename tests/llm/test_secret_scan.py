@@ -30,7 +30,7 @@ def test_spans_are_in_code_points_and_short_matches_are_dropped(spark, ledger):
         "token: token: abcdefgh": [],
         "see https://ann:made-up@example.org/": [("url_password", 16, 23)],
         "-----BEGIN PRIVATE KEY-----\nmadeUp\n-----END PRIVATE KEY-----": [("private_key", 0, 60)],
-        "Bearer eyJmadeUp00.eyJmadeUp00.madeUpmadeUpmadeUp": [("bearer", 7, 49), ("web_token", 7, 49)],
+        "Bearer eyJmadeUp00.eyJmadeUp00.madeUpmadeUpmadeUp": [("web_token", 7, 49), ("bearer", 7, 49)],
     }
     assert findings(ledger.scan(documents_of(spark, list(enumerate(cases))))) == list(enumerate(cases.values()))
 
