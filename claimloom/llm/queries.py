@@ -117,7 +117,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts and a digest of those of the base rules."""
+    """The matches in each document as ``kind:start:end``, with counts and a digest of those of the base rules.
+
+    ``secret_spans`` narrows each of the ``spans`` to the secret itself.
+    """
     documents = read_table(spark, folder, "documents")
     scanned = SecretLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(documents)
     kinds = [rule.kind for rule in BASE_RULES]
@@ -125,10 +128,11 @@ def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None)
     def of_kinds(*wanted: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*wanted))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    def listed(findings: Column, start: str = "start", end: str = "end") -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found[start], found[end]))
         return F.array_join(spans, ",")
 
     counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds)
     digest = F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256")
-    return scanned.select("doc_id", *counts, digest, listed(F.col("findings")).alias("spans"))
+    secrets = listed(F.col("findings"), "secret_start", "secret_end").alias("secret_spans")
+    return scanned.select("doc_id", *counts, digest, listed(F.col("findings")).alias("spans"), secrets)

@@ -22,12 +22,16 @@ from claimloom.llm.frames import look_up, text_of
 from claimloom.sources.scratch import materialize, scratch_scope
 from claimloom.sources.versioned import VersionedFolder
 
-_FINDING = pa.struct([("rule", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_SCANS = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
+_BOUNDS = ("start", "end", "secret_start", "secret_end")
+_FINDING = pa.struct([("rule", pa.string()), *((bound, pa.int64()) for bound in _BOUNDS)])
+_SCANS = (
+    "blob binary, rules array<string>, "
+    "findings array<struct<rule: string, start: long, end: long, secret_start: long, secret_end: long>>"
+)
 
 
 class Rule(NamedTuple):
-    """A kind of secret: ``group`` of each leftmost, non-overlapping match of ``pattern``, if it is long enough."""
+    """A kind of finding: each leftmost, non-overlapping match of ``pattern`` whose secret ``group`` is long enough."""
 
     kind: str
     pattern: str
@@ -36,11 +40,14 @@ class Rule(NamedTuple):
 
     @property
     def version(self) -> str:
-        return hashlib.sha256(json.dumps(self).encode()).hexdigest()[:16]
+        """Changes with the rule and with what is recorded of a match, so that neither leaves stale findings."""
+        return hashlib.sha256(json.dumps([self, _BOUNDS]).encode()).hexdigest()[:16]
 
-    def spans(self, text: str) -> list[tuple[int, int]]:
+    def spans(self, text: str) -> list[tuple[int, int, int, int]]:
+        """The start and end of each match, then those of the secret in it."""
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return [match.span(self.group) for match in matches if len(match[self.group] or "") >= self.min_length]
+        found = (match for match in matches if len(match[self.group] or "") >= self.min_length)
+        return [(*match.span(), *match.span(self.group)) for match in found]
 
 
 # Values assigned to suggestive names, cloud access key ids, and long hexadecimal strings.
@@ -76,7 +83,8 @@ class SecretLedger:
     ) -> DataFrame:
         """For each row, its ``identity`` columns, such as a path and a commit, and the ``findings`` in its text.
 
-        A finding is a ``kind`` with the ``start`` and ``end`` of the secret itself in code points. They are
+        A finding is a ``kind`` with the ``start`` and ``end`` of the whole match in code points, and with
+        ``secret_start`` and ``secret_end`` around the part to redact, such as an assigned value. They are
         sorted by start, then in the order of the rules. A null text is empty and has none; a text of any
         length is scanned whole. Identities may be null or repeated, and no rows give no rows.
         """
@@ -127,10 +135,10 @@ def _as_kinds(findings: Column, by_version: dict[str, Rule]) -> Column:
 
     def ranked(found: Column) -> Column:
         rank = F.array_position(versions, found["rule"]).cast("int")
-        return F.struct(found["start"].alias("start"), rank.alias("rank"), found["end"].alias("end"))
+        return F.struct(found["start"].alias("start"), rank.alias("rank"), found.alias("found"))
 
-    def named(found: Column) -> Column:
-        kind = F.element_at(kinds, found["rank"])
-        return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
+    def named(entry: Column) -> Column:
+        kind = F.element_at(kinds, entry["rank"])
+        return F.struct(kind.alias("kind"), *(entry["found"][bound].alias(bound) for bound in _BOUNDS))
 
     return F.transform(F.sort_array(F.transform(findings, ranked)), named)

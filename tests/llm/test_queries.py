@@ -110,13 +110,19 @@ def test_secret_findings(spark, larger_sample_dir):
     expected = []
     for doc_id, text in table(larger_sample_dir, "documents", "doc_id", "text"):
         by_kind = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, (pattern, group, least) in patterns.items()
         ]
         spans = sorted((span for spans in by_kind for span in spans), key=lambda span: span[1])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         expected.append((doc_id, *map(len, by_kind), hashlib.sha256(listed.encode()).hexdigest()))
-    assert rows_of(queries.secret_findings(spark, larger_sample_dir).drop("spans")) == expected
+    found = queries.secret_findings(spark, larger_sample_dir)
+    assert rows_of(found.drop("spans", "secret_spans")) == expected
+
+    texts = dict(table(larger_sample_dir, "documents", "doc_id", "text"))
+    for doc_id, secret_spans in rows_of(found, "doc_id", "secret_spans"):
+        values = [f"{match.start(2)}:{match.end(2)}" for match in re.finditer(patterns["assign"][0], texts[doc_id])]
+        assert re.findall(r"assign:([\d:]+)", secret_spans) == values
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):

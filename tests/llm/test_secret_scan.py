@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 import pytest
 
 from claimloom.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, SecretLedger
@@ -18,21 +20,29 @@ def ledger(spark, tmp_path) -> SecretLedger:
     return SecretLedger(spark, str(tmp_path))
 
 
-def findings(scanned) -> list[tuple]:
-    return in_order((*row[:-1], list(map(tuple, row.findings))) for row in scanned.collect())
+def findings(scanned, bounds: tuple[str, ...] = ("start", "end")) -> list[tuple]:
+    shown = attrgetter("kind", *bounds)
+    return in_order((*row[:-1], list(map(shown, row.findings))) for row in scanned.collect())
 
 
 def test_spans_are_in_code_points_and_short_matches_are_dropped(spark, ledger):
     cases = {
-        f"🙂 Token = '{HEX}'": [("assign", 11, 35), ("hex", 11, 35)],
-        f"{ACCESS} {ACCESS[:-1]} {HEX[:-1]} passwd:short": [("access", 0, 20)],
-        'API_KEY": "abcdef" ſecret=abcdef': [("assign", 11, 17)],
+        f"🙂 Token = '{HEX}'": [("assign", 2, 35, 11, 35), ("hex", 11, 35, 11, 35)],
+        f"{ACCESS} {ACCESS[:-1]} {HEX[:-1]} passwd:short": [("access", 0, 20, 0, 20)],
+        'API_KEY": "abcdef" ſecret=abcdef': [("assign", 0, 17, 11, 17)],
         "token: token: abcdefgh": [],
-        "see https://ann:made-up@example.org/": [("url_password", 16, 23)],
-        "-----BEGIN PRIVATE KEY-----\nmadeUp\n-----END PRIVATE KEY-----": [("private_key", 0, 60)],
-        "Bearer eyJmadeUp00.eyJmadeUp00.madeUpmadeUpmadeUp": [("web_token", 7, 49), ("bearer", 7, 49)],
+        "see https://ann:made-up@example.org/": [("url_password", 9, 24, 16, 23)],
+        "-----BEGIN PRIVATE KEY-----\nmadeUp\n-----END PRIVATE KEY-----": [("private_key", 0, 60, 0, 60)],
+        "Bearer eyJmadeUp00.eyJmadeUp00.madeUpmadeUpmadeUp": [("bearer", 0, 49, 7, 49), ("web_token", 7, 49, 7, 49)],
     }
-    assert findings(ledger.scan(documents_of(spark, list(enumerate(cases))))) == list(enumerate(cases.values()))
+    scanned = ledger.scan(documents_of(spark, list(enumerate(cases))))
+    assert findings(scanned, ("start", "end", "secret_start", "secret_end")) == list(enumerate(cases.values()))
+
+
+def test_findings_that_start_together_are_in_the_order_of_their_rules(spark, ledger):
+    rules = [Rule("word", r"\w+"), Rule("digits", r"\A\d+")]
+    scanned = ledger.scan(documents_of(spark, [(1, HEX)]), rules=rules)
+    assert findings(scanned) == [(1, [("word", 0, 24), ("digits", 0, 10)])]
 
 
 def test_only_unseen_pairs_of_text_and_rule_are_scanned(spark, ledger):
