@@ -4,8 +4,10 @@ Logs record calls and results as they happen: results come late or not at all, a
 before the one whose result it uses. Here results are hash-joined to their calls, calls are put in an order
 in which each follows what it depends on, and arguments are checked against the tool's schema.
 
-A conversation of any length is cut into parts of ``part_messages``, so no task holds a whole one. Links
-are resolved across parts, and a call moves on to the latest part that it depends on, taking its result along.
+The join is partitioned: one shuffle brings each part of a conversation to a task, which builds a hash table
+of its calls and probes it with its results. A conversation of more than ``part_messages`` is first cut into
+several parts, so no task holds a whole one. Its links are then resolved across parts, and a call moves on
+to the latest part that it depends on, taking its result along.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import batched, groupby
-from operator import itemgetter
-from typing import Any
+from operator import attrgetter
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm import tool_json
-from claimloom.llm.frames import look_up
+from claimloom.llm.frames import look_up, salted
 from claimloom.operators.ordering import with_running_totals
 from claimloom.sources.scratch import materialize
 
@@ -49,7 +51,21 @@ _RECORD = pa.schema(
     }
 )
 
-Message = dict[str, Any]
+_NOT_JSON = object()
+
+
+class Message(NamedTuple):
+    """A row of the log, with what other parts say about it: whether they had its id first, and the calls they have."""
+
+    conv_id: Any
+    part: int
+    turn: int | None
+    role: str | None
+    text: str
+    call_id: str | None
+    tool_name: str | None
+    superseded: bool | None
+    known: list[str] | None
 
 
 def format_chats(messages: DataFrame, tools: Mapping[str, tool_json.Schema], part_messages: int = 1024) -> DataFrame:
@@ -69,10 +85,13 @@ def format_chats(messages: DataFrame, tools: Mapping[str, tool_json.Schema], par
         raise ValueError("A part must hold at least one message.")
     for schema in tools.values():
         tool_json.require_supported(schema)
-    rows = materialize(_numbered(messages, part_messages), "messages")
-    is_linked = F.col("role").isin(CALL, RESULT) & F.col("call_id").isNotNull()
-    linked = _link(rows.where(is_linked).withColumn("call", F.struct("conv_id", "call_id")))
-    placed = linked.unionByName(rows.where(~F.coalesce(is_linked, F.lit(False))), allowMissingColumns=True)
+    rows = _positioned(messages)
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("size"), F.collect_set("salt").alias("salts"))
+    long_ones = sizes.where(F.col("size") > part_messages).select("conversation", F.explode("salts").alias("salt"))
+    long_ones = materialize(long_ones, "long-conversations")
+    whole = rows.join(long_ones, long_ones.columns, "left_anti").withColumn("part", F.lit(0).cast("long"))
+    cut = _cut_into_parts(rows.join(long_ones, long_ones.columns, "left_semi").drop(*long_ones.columns), part_messages)
+    placed = whole.unionByName(cut, allowMissingColumns=True).select(*Message._fields)
 
     def serialize(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         id_type = None
@@ -82,50 +101,69 @@ def format_chats(messages: DataFrame, tools: Mapping[str, tool_json.Schema], par
             for records in record_batches:
                 id_type = records["conv_id"].type
                 for start in range(0, len(records), _ROWS_AT_ONCE):
-                    yield from records.slice(start, _ROWS_AT_ONCE).to_pylist()
+                    columns = records.slice(start, _ROWS_AT_ONCE).columns
+                    yield from map(Message, *(column.to_pylist() for column in columns))
 
-        parts = (_record(list(part), tools) for _, part in groupby(each_message(), itemgetter("conv_id", "part")))
+        distinct = (message for message, _ in groupby(each_message()))
+        parts = (_record(list(part), tools) for _, part in groupby(distinct, attrgetter("conv_id", "part")))
         for some in batched(parts, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(some), _RECORD.insert(0, pa.field("conv_id", id_type)))
 
-    ordered = placed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "number")
+    ordered = placed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", _position(), *_COLUMNS)
     columns = "part long, n_messages long, n_calls long, problems array<string>, json string"
     records = ordered.mapInArrow(serialize, f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}")
     return records.withColumn("valid", F.size("problems") == 0)
 
 
-def _numbered(messages: DataFrame, part_messages: int) -> DataFrame:
-    """The distinct messages with their ``number`` in the conversation, their ``part`` and the calls that they use."""
+def _positioned(messages: DataFrame) -> DataFrame:
+    """The columns of the log, with a ``conversation`` key that is never null and a ``salt`` to join on it."""
     columns = (
         (messages[name] if name in messages.columns else F.lit(None)).cast(kind).alias(name)
         for name, kind in _COLUMNS.items()
     )
-    rows = messages.select("conv_id", *columns).fillna({"text": ""}).distinct()
+    rows = messages.select("conv_id", *columns, F.struct("conv_id").alias("conversation")).fillna({"text": ""})
+    return salted(rows.withColumn("position", _position()), "position")
+
+
+def _position() -> Column:
     role_rank = F.coalesce(F.array_position(F.lit([*SPEAKERS, CALL, RESULT]), F.col("role")), F.lit(0))
     tie_break = F.shiftleft(role_rank, 29) + F.pmod(F.xxhash64(*_COLUMNS), F.lit(1 << 29))
     turn = F.greatest(F.least("turn", F.lit(_LAST_TURN)), F.lit(-_LAST_TURN))
-    rows = rows.withColumn("position", F.shiftleft(turn, 32) + tie_break)
-    numbered = with_running_totals(rows, {"number": "1"}, ["position"], ["conv_id"], _BLOCK_BITS).drop("position")
-    uses = F.arrow_udf(_references, "array<string>")(F.when(F.col("role") == CALL, F.col("text")))
-    return numbered.withColumns({"part": F.expr(f"(number - 1) div {part_messages}"), "uses": uses})
+    return F.shiftleft(turn, 32) + tie_break
+
+
+def _cut_into_parts(rows: DataFrame, part_messages: int) -> DataFrame:
+    """The distinct messages with their ``part``, so that linked calls and results have the same."""
+    numbered = with_running_totals(rows.distinct(), {"number": "1"}, ["position"], ["conv_id"], _BLOCK_BITS)
+    uses = F.arrow_udf(_each_texts_references, "array<string>")(F.when(F.col("role") == CALL, F.col("text")))
+    numbered = numbered.withColumns({"part": F.expr(f"(number - 1) div {part_messages}"), "uses": uses})
+    numbered = materialize(numbered.drop("position"), "messages")
+    has_link = F.col("role").isin(CALL, RESULT) & F.col("call_id").isNotNull()
+    linked = _link(numbered.where(has_link).withColumn("call", F.struct("conv_id", "call_id")))
+    return linked.unionByName(numbered.where(~F.coalesce(has_link, F.lit(False))), allowMissingColumns=True)
+
+
+def _each_texts_references(texts: pa.Array) -> pa.Array:
+    return pa.array([_references(text and _arguments(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+
 
+def _arguments(text: str) -> Any:
+    try:
+        return tool_json.parse(text)
+    except ValueError:
+        return _NOT_JSON
 
-def _references(arguments: pa.Array) -> pa.Array:
-    def named_in(text: str | None) -> list[str]:
-        try:
-            values = tool_json.walk(text and tool_json.parse(text))
-        except ValueError:
-            return []
-        named = (value.get(REFERENCE) for _, value in values if isinstance(value, dict) and len(value) == 1)
-        return sorted({name for name in named if isinstance(name, str)})
 
-    return pa.array([named_in(text) for text in arguments.to_pylist()], pa.list_(pa.string()))
+def _references(arguments: Any) -> list[str]:
+    values = (value for _, value in tool_json.walk(arguments))
+    named = (value.get(REFERENCE) for value in values if isinstance(value, dict) and len(value) == 1)
+    return sorted({name for name in named if isinstance(name, str)})
 
 
 def _link(rows: DataFrame) -> DataFrame:
-    """Mark the first call and first result of each ``call`` as ``linked``, and bring them into the same part.
+    """Bring the first call and first result of each ``call`` into the same part.
 
-    ``known`` lists the references of such a call that exist. Later rows with its id stay where they are.
+    ``known`` lists the references of such a call that exist. Later rows with its id are ``superseded``, and stay put.
     """
     is_call = f"FILTER (WHERE role = '{CALL}')"
     ids = rows.groupBy("call").agg(
@@ -150,46 +188,63 @@ def _link(rows: DataFrame) -> DataFrame:
             break
 
     links = ids.select("call", "firsts").join(homes.drop("has_moved"), "call", "left")
-    placed = look_up(rows, links, "call", "number").withColumn("linked", F.array_contains("firsts", F.col("number")))
-    part = F.expr("if(linked AND home IS NOT NULL, home, part)")
+    superseded = F.array_position("firsts", F.col("number")) == 0
+    placed = look_up(rows, links, "call", "number").withColumn("superseded", superseded)
+    part = F.expr("if(superseded OR home IS NULL, part, home)")
     return placed.withColumn("part", part).drop("call", "firsts", "home")
 
 
 def _record(messages: list[Message], tools: Mapping[str, tool_json.Schema]) -> dict[str, Any]:
     """Format one part, whose messages are in the order of the log."""
-    calls = {own["call_id"]: place for place, own in enumerate(messages) if own["role"] == CALL and own["linked"]}
-    results: dict[int, Message] = {}
-    needs: dict[int, set[int]] = {}
-    for place, message in enumerate(messages):
-        if message["role"] == RESULT and message["linked"] and message["call_id"] in calls:
-            results[calls[message["call_id"]]] = message
-        else:
-            needs[place] = {calls[name] for name in message["uses"] if name in calls}
+    calls, results = _places_by_id(messages, CALL), _places_by_id(messages, RESULT)
+    answers = {calls[call_id]: place for call_id, place in results.items() if call_id in calls}
+    arguments = {place: _arguments(message.text) for place, message in enumerate(messages) if message.role == CALL}
+    uses = {place: _references(value) for place, value in arguments.items()}
+    needs = {place: {calls[name] for name in uses.get(place, ()) if name in calls} for place in range(len(messages))}
+    for place in answers.values():
+        del needs[place]
+
+    def link_problems(place: int, breaks_cycle: bool) -> list[str]:
+        if problem := _id_problem(messages[place], place, calls):
+            return [problem]
+        found = {"no result": place not in answers, "depends on itself": breaks_cycle}
+        elsewhere = messages[place].known or ()
+        found |= {f"unknown reference {name}": name not in calls and name not in elsewhere for name in uses[place]}
+        return [problem for problem, holds in found.items() if holds]
 
     formatted, problems = [], set()
     for place, breaks_cycle in _topological(needs):
         message = messages[place]
-        if message["role"] == CALL:
-            shown, found = _format_call(message, tools)
-            found += _link_problems(message, place in results, breaks_cycle)
-            problems.update(f"call {message['call_id']}: {problem}" for problem in found)
-            formatted += [shown, _format_text(results[place])] if place in results else [shown]
+        if message.role == CALL:
+            shown, found = _format_call(message, arguments[place], tools)
+            found += link_problems(place, breaks_cycle)
+            problems.update(f"call {message.call_id}: {problem}" for problem in found)
+            formatted += [shown, _format_text(messages[answers[place]])] if place in answers else [shown]
             continue
-        if message["role"] == RESULT:
-            problems.add(f"result {message['call_id']}: {_id_problem(message) or 'no such call'}")
-        elif message["role"] not in SPEAKERS:
-            problems.add(f"turn {message['turn']}: unknown role")
+        if message.role == RESULT:
+            problems.add(f"result {message.call_id}: {_id_problem(message, place, results) or 'no such call'}")
+        elif message.role not in SPEAKERS:
+            problems.add(f"turn {message.turn}: unknown role")
         formatted.append(_format_text(message))
     return {
-        "conv_id": messages[0]["conv_id"],
-        "part": messages[0]["part"],
+        "conv_id": messages[0].conv_id,
+        "part": messages[0].part,
         "n_messages": len(formatted),
-        "n_calls": sum(message["role"] == CALL for message in messages),
+        "n_calls": len(arguments),
         "problems": sorted(problems),
         "json": tool_json.canonical({"messages": formatted}),
     }
 
 
+def _places_by_id(messages: list[Message], role: str) -> dict[str, int]:
+    """Where the first message of a role with each call id is, unless an earlier part has it."""
+    places: dict[str, int] = {}
+    for place, message in enumerate(messages):
+        if message.role == role and message.call_id is not None and not message.superseded:
+            places.setdefault(message.call_id, place)
+    return places
+
+
 def _topological(needs: dict[int, set[int]]) -> Iterator[tuple[int, bool]]:
     """Kahn's order, always taking the earliest step that is ready, with whether a step was taken to break a cycle."""
     users = defaultdict(list)
@@ -217,34 +272,26 @@ def _earliest_on_a_cycle(needs: dict[int, set[int]]) -> int:
     return min(list(path)[path[step] :])
 
 
-def _format_text(message: Message) -> Message:
-    answered = {"tool_call_id": message["call_id"]} if message["role"] == RESULT else {}
-    return {"role": message["role"], "content": message["text"]} | answered
+def _format_text(message: Message) -> dict[str, Any]:
+    answered = {"tool_call_id": message.call_id} if message.role == RESULT else {}
+    return {"role": message.role, "content": message.text} | answered
 
 
-def _format_call(message: Message, tools: Mapping[str, tool_json.Schema]) -> tuple[Message, list[str]]:
+def _format_call(
+    message: Message, arguments: Any, tools: Mapping[str, tool_json.Schema]
+) -> tuple[dict[str, Any], list[str]]:
     """The call as an assistant's message, and what is wrong with it. Arguments that are not JSON stay text."""
-    name, arguments = message["tool_name"], message["text"]
-    problems = [] if name in tools else ["unknown tool"]
-    try:
-        arguments = tool_json.parse(arguments)
-    except ValueError:
+    problems = [] if message.tool_name in tools else ["unknown tool"]
+    if arguments is _NOT_JSON:
+        arguments = message.text
         problems.append("arguments are not JSON")
     else:
-        problems.extend(tool_json.violations(arguments, tools.get(name, True)))
-    call = {"id": message["call_id"], "name": name, "arguments": arguments}
+        problems.extend(tool_json.violations(arguments, tools.get(message.tool_name, True)))
+    call = {"id": message.call_id, "name": message.tool_name, "arguments": arguments}
     return {"role": "assistant", "tool_calls": [call]}, problems
 
 
-def _link_problems(call: Message, has_result: bool, breaks_cycle: bool) -> list[str]:
-    if problem := _id_problem(call):
-        return [problem]
-    problems = {"no result": not has_result, "depends on itself": breaks_cycle}
-    unknown = (f"unknown reference {name}" for name in call["uses"] if name not in (call["known"] or ()))
-    return [*(problem for problem, holds in problems.items() if holds), *unknown]
-
-
-def _id_problem(message: Message) -> str | None:
-    if message["call_id"] is None:
+def _id_problem(message: Message, place: int, firsts: dict[str, int]) -> str | None:
+    if message.call_id is None:
         return "no id"
-    return None if message["linked"] else "id used again"
+    return None if firsts.get(message.call_id) == place else "id used again"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,28 @@ def test_calls_follow_what_they_use_across_the_parts_of_a_long_conversation(spar
     assert all(places[other] < places[name] for name, used in uses.items() for other in used)
 
 
+def test_cutting_into_parts_changes_neither_the_messages_nor_their_problems(spark):
+    dice = random.Random(11)
+
+    def any_message() -> tuple:
+        number = dice.randrange(1, 9)
+        used = merge(f"c{number}", f"c{dice.randrange(number)}")
+        return dice.choice([used, result(f"c{number}"), say("user", str(number))])
+
+    rows = numbered(*([any_message() for _ in range(dice.randrange(1, 16))] for _ in range(40)))
+    rows += dice.sample(rows, 30)
+
+    def by_conversation(part_messages: int) -> dict:
+        found = defaultdict(lambda: (Counter(), set()))
+        for record in formatted(spark, rows, part_messages=part_messages):
+            messages, problems = found[record.conv_id]
+            messages.update(map(tool_json.canonical, json.loads(record.json)["messages"]))
+            problems.update(record.problems)
+        return found
+
+    assert by_conversation(4) == by_conversation(100)
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long_text = "é" * 1_000_000
     turns = [(None, say("user", "last")), (5, say("assistant", long_text)), (5, say("user", None))]
