@@ -11,6 +11,9 @@ from claimloom.llm.texts import LOW_BYTES, SPACE, Texts, eight_bytes_at, hash_wo
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# The code of a term that every word counts as. It is the smallest, and so has place 0 in a vocabulary.
+ANY_WORD = np.uint64(0)
+
 _SIEVE_BITS = 20
 
 
@@ -23,19 +26,27 @@ def distinct_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_terms(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the place in a sorted vocabulary of codes, and the count of each term that a row has, in that order."""
+    """The row, the place in the vocabulary, and the count of each term that a row has, in that order.
+
+    The vocabulary is a sorted array of codes that starts with ``ANY_WORD``.
+    """
     # Few occurrences are of the vocabulary, and a table of its leading bits spares the others a search.
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[vocabulary >> 64 - _SIEVE_BITS] = True
-    cells = [np.empty(0, np.int64)]
+    cells, word_counts = [], np.zeros(len(texts), np.int64)
     for chunk_rows, chunk in texts.chunks():
-        for rows, codes in _occurrences(chunk):
+        occurrences = list(_occurrences(chunk))
+        word_rows, _ = occurrences[0]
+        word_counts[chunk_rows] = np.bincount(word_rows, minlength=len(chunk))
+        for rows, codes in occurrences:
             likely = np.flatnonzero(sieve[(codes >> 64 - _SIEVE_BITS).view(np.int64)])
             terms = np.minimum(np.searchsorted(vocabulary, codes[likely]), len(vocabulary) - 1)
             known = vocabulary[terms] == codes[likely]
             cells.append((chunk_rows.start + rows[likely[known]]) * len(vocabulary) + terms[known])
+    cells.append(np.flatnonzero(word_counts) * len(vocabulary))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return *np.divmod(cells, max(len(vocabulary), 1)), counts
+    rows, terms = np.divmod(cells, len(vocabulary))
+    return rows, terms, np.where(terms == 0, word_counts[rows], counts)
 
 
 def _occurrences(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:

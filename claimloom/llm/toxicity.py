@@ -1,7 +1,8 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
 A few insults vanish among a long text's other words, so texts are compared only on the terms that the
-labels show to matter. They are TF-IDF vectors over that vocabulary, with document frequencies from the whole
+labels show to matter, and on one that counts all words: a chance hit in a long text is then far from the
+same hit in a short one. They are TF-IDF vectors over that vocabulary, with document frequencies from the whole
 corpus, and a block-max index gives the exact nearest examples by cosine. Their votes, weighted by nearness,
 become a probability through a logistic curve fitted on examples that were set aside for it.
 """
@@ -20,14 +21,14 @@ from pyspark.sql import functions as F
 from claimloom.llm.arrays import GOLDEN, list_column, mix, offsets_of, runs_of
 from claimloom.llm.block_max import BlockMaxIndex
 from claimloom.llm.frames import id_of, text_of
-from claimloom.llm.terms import count_terms, distinct_terms
+from claimloom.llm.terms import ANY_WORD, count_terms, distinct_terms
 from claimloom.llm.texts import Texts, shingle_sets
 from claimloom.sources.scratch import materialize, scratch_scope
 
 # A term must pass a likelihood-ratio test that one in a million passes by chance, since about that many are tried,
 # and be this many times as frequent in toxic examples as in clean ones.
 MIN_G_STATISTIC = 24.0
-MIN_LIFT = 8
+MIN_LIFT = 16
 
 _CALIBRATE_ON_ONE_IN = 5
 _SKETCH_BANDS = 4
@@ -54,6 +55,10 @@ class TermCounts(NamedTuple):
     def where(self, wanted: np.ndarray) -> TermCounts:
         return TermCounts(*(column[wanted] for column in self))
 
+    def telling(self) -> TermCounts:
+        """The rows that have a term besides ``ANY_WORD``."""
+        return self.where(np.isin(self.rows, self.rows[self.terms > 0]))
+
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         """TF-IDF with logarithmic counts, scaled so that each row has length 1."""
         weights = (1 + np.log(self.counts)) * idf[self.terms]
@@ -61,20 +66,22 @@ class TermCounts(NamedTuple):
 
 
 class Voters:
-    """The examples that have a term of the vocabulary, in a block-max index."""
+    """The examples that have a telling term, in a block-max index."""
 
     def __init__(self, examples: TermCounts, toxic: np.ndarray, idf: np.ndarray, neighbours: int) -> None:
         self.toxic, self._idf, self._neighbours = toxic, idf, neighbours
+        examples = examples.telling()
         weights = examples.unit_weights(idf)
         starts, sizes = runs_of(examples.rows)
-        # Examples with the same heaviest term share blocks, which keeps the bounds tight.
-        heaviest = examples.terms[np.lexsort((-weights, examples.rows))[starts]]
+        # Examples with the same heaviest telling term share blocks, which keeps the bounds tight.
+        heaviest = examples.terms[np.lexsort((-weights, examples.terms == 0, examples.rows))[starts]]
         order = np.argsort(heaviest, kind="stable")
         self._examples = examples.rows[starts][order]
         self._index = BlockMaxIndex(np.repeat(np.argsort(order), sizes), examples.terms, weights, len(idf))
 
     def poll(self, texts: TermCounts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The toxic share of the vote on each of ``size`` texts; then the text, example and cosine of every vote."""
+        texts = texts.telling()
         weights = texts.unit_weights(self._idf)
         votes = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for start, length in zip(*runs_of(texts.rows), strict=True):
@@ -113,7 +120,7 @@ class ToxicityModel(NamedTuple):
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` and ``evidence`` for each row, from its whole text alone.
 
-        A text without a term of the vocabulary, such as a null or empty one, has no evidence and the score
+        A text without a telling term, such as a null or empty one, has no evidence and the score
         of a vote without toxic share. Null ids and repeated rows are scored like others; no rows give no rows.
         """
         judged = documents.select(id_of(documents), self.verdict(text_of(documents)).alias("verdict"))
@@ -192,7 +199,7 @@ def _sketch(column: pa.Array) -> pa.Array:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted codes of the terms that mark toxic examples: without those that are set aside, and with them."""
+    """The vocabulary of the terms that mark toxic examples: without those that are set aside, and with them."""
 
     def tally(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in record_batches:
@@ -215,7 +222,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
         telling = holders.where(toxic * all_clean >= MIN_LIFT * clean * all_toxic)
         telling = telling.withColumn("g", _g_statistic(toxic, clean, all_toxic, all_clean))
         top = telling.where(F.col("g") >= MIN_G_STATISTIC).orderBy(F.desc("g"), "code").limit(max_terms)
-        return np.sort(np.array([row.code for row in top.collect()], np.int64).view(np.uint64))
+        return np.union1d(ANY_WORD, np.array([row.code for row in top.collect()], np.int64).view(np.uint64))
 
     counts = [F.col(name) for name in names]
     return strongest(*counts[2:], *totals[2:]), strongest(*counts[:2], *totals[:2])

@@ -81,6 +81,17 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_counts(spark, mod
     assert model.score(documents_of(spark, [])).collect() == []
 
 
+def test_a_word_that_long_clean_texts_have_by_chance_marks_only_short_ones(spark):
+    def text(number: int) -> str:
+        words, has_it = {0: (12, True), 1: (12, True), 2: (3000, number % 40 == 2)}.get(number % 8, (12, False))
+        return prose(number, words) + f" {INSULTS[0]}" * has_it
+
+    documents = documents_of(spark, [(number, text(number)) for number in range(1000)])
+    model = fit_toxicity(documents, labels_of(spark, [(number, int(number % 8 < 2)) for number in range(800)]))
+    kept = model.drop_toxic(documents.where("doc_id >= 800"))
+    assert rows_of(kept, "doc_id") == [(number,) for number in range(800, 1000) if number % 8 >= 2]
+
+
 def test_without_examples_all_texts_get_the_same_low_score(spark):
     model = fit_toxicity(documents_of(spark, []), labels_of(spark, []))
     ((score,),) = model.score(documents_of(spark, CORPUS)).select(F.col("score")).distinct().collect()
