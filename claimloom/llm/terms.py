@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,12 +18,31 @@ ANY_WORD = np.uint64(0)
 _SIEVE_BITS = 20
 
 
-def distinct_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a row and the 64-bit code of a term in it, once."""
-    rows, codes = (np.concatenate(part) for part in zip(*_occurrences(texts), strict=True))
+class Postings(NamedTuple):
+    """Pairs of a row and the 64-bit code of a term in it, with the term's first eight bytes and its count there."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    heads: np.ndarray
+    counts: np.ndarray
+
+
+def distinct_terms(texts: Texts) -> tuple[Postings, np.ndarray]:
+    """Every term of every row, once, and the number of words in each row."""
+    occurrences = list(_occurrences(texts))
+    rows, codes, heads = (np.concatenate(part) for part in zip(*occurrences, strict=True))
     order = np.argsort(codes + rows.astype(np.uint64))
-    distinct = order[runs_of(codes[order], rows[order])[0]]
-    return rows[distinct], codes[distinct]
+    starts, counts = runs_of(codes[order], rows[order])
+    distinct = order[starts]
+    word_counts = np.bincount(occurrences[0][0], minlength=len(texts))
+    return Postings(rows[distinct], codes[distinct], heads[distinct], counts), word_counts
+
+
+def shortest_terms(codes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """A vocabulary of those terms that do not begin with another of them, so that no word counts twice."""
+    stems = (heads[:, None] & LOW_BYTES[list(STEM_BYTES)]) * GOLDEN
+    is_covered = (np.isin(stems, codes) & (stems != codes[:, None])).any(axis=1)
+    return np.union1d(ANY_WORD, codes[~is_covered])
 
 
 def count_terms(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,9 +56,9 @@ def count_terms(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     cells, word_counts = [], np.zeros(len(texts), np.int64)
     for chunk_rows, chunk in texts.chunks():
         occurrences = list(_occurrences(chunk))
-        word_rows, _ = occurrences[0]
+        word_rows, *_ = occurrences[0]
         word_counts[chunk_rows] = np.bincount(word_rows, minlength=len(chunk))
-        for rows, codes in occurrences:
+        for rows, codes, _ in occurrences:
             likely = np.flatnonzero(sieve[(codes >> 64 - _SIEVE_BITS).view(np.int64)])
             terms = np.minimum(np.searchsorted(vocabulary, codes[likely]), len(vocabulary) - 1)
             known = vocabulary[terms] == codes[likely]
@@ -49,13 +69,15 @@ def count_terms(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows, terms, np.where(terms == 0, word_counts[rows], counts)
 
 
-def _occurrences(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The row, code and first bytes of every word, and then of its beginnings of each width."""
     data = letters_and_digits(texts.data)
     words = texts.runs(data != SPACE)
-    rows = owners_of(np.diff(words.offsets))
-    yield rows, hash_words(data, words)
-    heads, lengths = eight_bytes_at(data)[words.starts], words.ends - words.starts
+    rows, lengths = owners_of(np.diff(words.offsets)), words.ends - words.starts
+    heads = eight_bytes_at(data)[words.starts] & LOW_BYTES[np.minimum(lengths, 8)]
+    yield rows, hash_words(data, words), heads
     for width in STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= width)
         rows, heads, lengths = rows[long_enough], heads[long_enough], lengths[long_enough]
-        yield rows, (heads & LOW_BYTES[width]) * GOLDEN
+        stems = heads & LOW_BYTES[width]
+        yield rows, stems * GOLDEN, stems

@@ -3,8 +3,8 @@
 A few insults vanish among a long text's other words, so texts are compared only on the terms that the
 labels show to matter, and on one that counts all words: a chance hit in a long text is then far from the
 same hit in a short one. They are TF-IDF vectors over that vocabulary, with document frequencies from the whole
-corpus, and a block-max index gives the exact nearest examples by cosine. Their votes, weighted by nearness,
-become a probability through a logistic curve fitted on examples that were set aside for it.
+corpus, and a block-max index gives the exact nearest examples by cosine. Their votes, weighted by inverse
+distance, become a probability through a logistic curve fitted on examples that were set aside for it.
 """
 
 from __future__ import annotations
@@ -21,15 +21,23 @@ from pyspark.sql import functions as F
 from claimloom.llm.arrays import GOLDEN, list_column, mix, offsets_of, runs_of
 from claimloom.llm.block_max import BlockMaxIndex
 from claimloom.llm.frames import id_of, text_of
-from claimloom.llm.terms import ANY_WORD, count_terms, distinct_terms
+from claimloom.llm.terms import ANY_WORD, count_terms, distinct_terms, shortest_terms
 from claimloom.llm.texts import Texts, shingle_sets
 from claimloom.sources.scratch import materialize, scratch_scope
 
 # A term must pass a likelihood-ratio test that one in a million passes by chance, since about that many are tried,
-# and be this many times as frequent in toxic examples as in clean ones.
+# and be this many times as frequent among the words of toxic examples as among those of clean ones.
 MIN_G_STATISTIC = 24.0
 MIN_LIFT = 16
 
+# No single example decides that test: the counts of a longer one are scaled to this many words, and then
+# a term weighs at most this much in it.
+EXAMPLE_WORDS = 400
+MAX_TERM_WEIGHT = 3
+
+# Weights are multiples of this, so that their sums are exact in any order.
+_WEIGHT_STEP = 2.0**-20
+
 _CALIBRATE_ON_ONE_IN = 5
 _SKETCH_BANDS = 4
 _COUNTED_BYTES = 1 << 21
@@ -37,6 +45,9 @@ _COUNTED_BYTES = 1 << 21
 # An abstaining voter, so that a few distant neighbours cannot be unanimous.
 _ABSTENTION = 0.02
 
+# The cosine distance at which a vote weighs half as much as that of an equal text.
+_HALF_VOTE_DISTANCE = 0.01
+
 # The intercept and slope of the calibration curve without any evidence, and how firmly they are held.
 _PRIOR_CURVE = np.array([-3.0, 6.0])
 _PRIOR_STRENGTH = 0.25
@@ -89,7 +100,7 @@ class Voters:
             nearest, cosines = self._index.nearest(texts.terms[own], weights[own], self._neighbours)
             votes.append((np.full(len(nearest), texts.rows[start]), self._examples[nearest], cosines))
         rows, examples, cosines = (np.concatenate(part) for part in zip(*votes, strict=True))
-        strength = cosines**2
+        strength = _HALF_VOTE_DISTANCE / (_HALF_VOTE_DISTANCE + 1 - cosines)
         shares = np.bincount(rows, strength * self.toxic[examples], size) / (
             np.bincount(rows, strength, size) + _ABSTENTION
         )
@@ -206,36 +217,47 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
             toxic, aside = (records[name].to_numpy(zero_copy_only=False) for name in ("toxic", "aside"))
             kinds = {"toxic": toxic, "clean": ~toxic, "trial_toxic": toxic & ~aside, "trial_clean": ~toxic & ~aside}
             for chunk_rows, texts in Texts.of(records["text"]).chunks(_COUNTED_BYTES):
-                rows, codes = distinct_terms(texts)
+                rows, codes, heads, weights = _term_weights(texts)
                 codes, places = np.unique(codes, return_inverse=True)
-                tallies = (np.bincount(places[kind[chunk_rows][rows]], minlength=len(codes)) for kind in kinds.values())
-                yield pa.record_batch([codes.view(np.int64), *tallies], ["code", *kinds])
-
-    names = ("toxic", "clean", "trial_toxic", "trial_clean")
-    tallied = examples.mapInArrow(tally, ", ".join(f"{name} long" for name in ("code", *names)))
-    holders = materialize(tallied.groupBy("code").sum(*names).toDF("code", *names).where("toxic > 1"), "term-counts")
-    totals = examples.selectExpr(
-        "count_if(toxic)", "count_if(NOT toxic)", "count_if(toxic AND NOT aside)", "count_if(NOT (toxic OR aside))"
-    ).first()
-
-    def strongest(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> np.ndarray:
-        telling = holders.where(toxic * all_clean >= MIN_LIFT * clean * all_toxic)
+                own_heads = np.empty_like(codes)
+                own_heads[places] = heads
+                tallies = (np.bincount(places, weights * kind[chunk_rows][rows]) for kind in kinds.values())
+                yield pa.record_batch([codes.view(np.int64), own_heads.view(np.int64), *tallies], [*term, *kinds])
+
+    term, names = ("code", "head"), ("toxic", "clean", "trial_toxic", "trial_clean")
+    tallied = examples.mapInArrow(tally, "code long, head long, " + ", ".join(f"{name} double" for name in names))
+    is_total = F.col("code") == int(ANY_WORD)
+    summed = tallied.groupBy(*term).sum(*names).toDF(*term, *names)
+    holders = materialize(summed.where(is_total | (F.col("toxic") > MAX_TERM_WEIGHT)), "term-counts")
+    totals = holders.where(is_total).select(*names).first() or (0.0,) * len(names)
+
+    def strongest(toxic: Column, clean: Column, all_toxic: float, all_clean: float) -> np.ndarray:
+        telling = holders.where((toxic > MAX_TERM_WEIGHT) & (toxic * all_clean >= MIN_LIFT * clean * all_toxic))
         telling = telling.withColumn("g", _g_statistic(toxic, clean, all_toxic, all_clean))
         top = telling.where(F.col("g") >= MIN_G_STATISTIC).orderBy(F.desc("g"), "code").limit(max_terms)
-        return np.union1d(ANY_WORD, np.array([row.code for row in top.collect()], np.int64).view(np.uint64))
+        return shortest_terms(*np.array(top.select(*term).collect(), np.int64).reshape(-1, 2).view(np.uint64).T)
 
     counts = [F.col(name) for name in names]
     return strongest(*counts[2:], *totals[2:]), strongest(*counts[:2], *totals[:2])
 
 
-def _g_statistic(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """Twice the log-likelihood that the labels gain from knowing which examples have a term."""
+def _term_weights(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row, code, first bytes and weight of each term of some examples, with ``ANY_WORD`` for all their words."""
+    (rows, codes, heads, counts), words = distinct_terms(texts)
+    scale = EXAMPLE_WORDS / np.maximum(words, EXAMPLE_WORDS)
+    weights = np.concatenate([np.minimum(counts * scale[rows], MAX_TERM_WEIGHT), words * scale])
+    codes, heads = (np.pad(column, (0, len(texts)), constant_values=ANY_WORD) for column in (codes, heads))
+    return np.concatenate([rows, np.arange(len(texts))]), codes, heads, np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
+def _g_statistic(toxic: Column, clean: Column, all_toxic: float, all_clean: float) -> Column:
+    """Twice the log-likelihood that a term's counts gain from a rate of its own among toxic and among clean words."""
 
-    def log_likelihood(ones: Column, zeros: Column) -> Column:
-        return sum(F.when(count > 0, count * F.ln(count / (ones + zeros))).otherwise(0.0) for count in (ones, zeros))
+    def gain(count: Column, words: float) -> Column:
+        surprise = F.try_divide(count * (all_toxic + all_clean), (toxic + clean) * words)
+        return F.when(count > 0, count * F.ln(surprise)).otherwise(0.0)
 
-    apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
-    return 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
+    return 2 * (gain(toxic, all_toxic) + gain(clean, all_clean))
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

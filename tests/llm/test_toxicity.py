@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.llm.block_max import BlockMaxIndex
-from claimloom.llm.terms import count_terms, distinct_terms
+from claimloom.llm.terms import count_terms, distinct_terms, shortest_terms
 from claimloom.llm.texts import Texts
 from claimloom.llm.toxicity import fit_toxicity
 from claimloom.sources.literals import literal_rows
@@ -50,10 +50,30 @@ def test_the_index_finds_exactly_the_best_vectors_despite_ties(k):
 
 def test_terms_ignore_case_and_punctuation_beyond_ascii():
     texts = Texts.of(pa.array(["«ÉCOLE», жук…", "école ЖУК", "ecole жук"]))
-    rows, codes = distinct_terms(texts)
+    (rows, codes, *_), _ = distinct_terms(texts)
     assert set(codes[rows == 0]) == set(codes[rows == 1]) != set(codes[rows == 2])
 
 
+def test_each_word_counts_once_as_its_shortest_term():
+    texts = Texts.of(pa.array(["xyxwhop xyxwhoppishness xyxw xyx qwucch"]))
+    postings, words = distinct_terms(texts)
+    _, _, counts = count_terms(texts, shortest_terms(postings.codes, postings.heads))
+    assert (counts[0], sorted(counts[1:])) == (words[0], [1, 1, 3])
+
+
+def test_three_examples_prove_a_stem_that_they_repeat_but_one_example_proves_nothing(spark):
+    def inflected(stem: str, number: int, times: int) -> str:
+        return " ".join([prose(number, 40), *(stem + ending for ending in prose(-number, times).split())])
+
+    toxic = [inflected("xyxw", number, 3) for number in (1, 2, 3)] + [inflected("qwuc", 4, 50)]
+    texts = [*toxic, *(prose(number, 40) for number in range(5, 65))]
+    labels = labels_of(spark, [(number, int(text in toxic)) for number, text in enumerate(texts)])
+    model = fit_toxicity(documents_of(spark, list(enumerate(texts))), labels)
+
+    unseen = [(1, inflected("xyxw", 70, 2)), (2, inflected("qwuc", 71, 2)), (3, prose(72, 40))]
+    assert rows_of(model.drop_toxic(documents_of(spark, unseen)), "doc_id") == [(2,), (3,)]
+
+
 def test_unlabelled_documents_are_judged_rightly(spark, model):
     scored = rows_of(model.score(documents_of(spark, CORPUS[300:])), "doc_id", "score")
     assert all(score > 0.8 if doc_id % 4 == 0 else score < 0.2 for doc_id, score in scored)
