@@ -8,6 +8,7 @@ import operator
 import re
 from collections.abc import Iterator, Mapping
 from typing import Any
+from urllib.parse import unquote
 
 Schema = Mapping[str, Any]
 
@@ -31,10 +32,17 @@ _BOUNDS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
 
-_CHECKED = {"type", "enum", "const", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_SUPPORTED = {
+    *_BOUNDS,
+    *("type", "enum", "const", "pattern", "required", "uniqueItems"),
+    *("items", "prefixItems", "properties", "additionalProperties"),
+    *("allOf", "anyOf", "oneOf", "not", "$ref", "$defs", "definitions"),
+}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "discriminator"}
 
 MAX_DEPTH = 64
 
@@ -72,49 +80,107 @@ def walk(value: Any) -> Iterator[tuple[int, Any]]:
 
 
 def require_supported(schema: Schema | bool) -> None:
-    """Raise ``ValueError`` for a schema with a keyword that ``violations`` would pass over."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _CHECKED - _BOUNDS.keys() - _ANNOTATIONS:
-        raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
-    single = (schema.get(keyword, True) for keyword in ("items", "additionalProperties"))
-    for inner in (*schema.get("properties", {}).values(), *schema.get("anyOf", ()), *single):
-        require_supported(inner)
+    """Raise ``ValueError`` for a schema that ``violations`` cannot check in full.
+
+    That is one with an unknown keyword, a reference to anything but a part of itself, or references
+    that lead in a circle without going deeper into the value.
+    """
+    waiting, checked = [schema], set()
+
+    def check(part: Schema | bool, entered: frozenset[int]) -> None:
+        if id(part) in entered:
+            raise ValueError("The schema's references lead in a circle.")
+        if isinstance(part, bool) or id(part) in checked:
+            return
+        if not isinstance(part, Mapping):
+            raise ValueError(f"Not a schema: {part!r}")
+        if unknown := part.keys() - _SUPPORTED - _ANNOTATIONS:
+            raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
+        checked.add(id(part))
+        for other in (*_conjuncts(part, schema), *part.get("anyOf", ()), *part.get("oneOf", ()), part.get("not", True)):
+            check(other, entered | {id(part)})
+        waiting.extend([*part.get("properties", {}).values(), part.get("additionalProperties", True)])
+        waiting.extend([*part.get("prefixItems", ()), part.get("items", True)])
+
+    while waiting:
+        check(waiting.pop(), frozenset())
 
 
-def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[str]:
+def violations(value: Any, schema: Schema | bool) -> Iterator[str]:
     """The places where a parsed value breaks a JSON schema, each with the keyword that it breaks."""
-    if isinstance(schema, bool):
-        if not schema:
-            yield f"{path}: not allowed"
-        return
-    yield from (f"{path}: {keyword}" for keyword, rule in schema.items() if not _holds(value, keyword, rule))
-    if isinstance(value, list):
-        for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
-    elif isinstance(value, dict):
-        yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
-        for name, item in value.items():
-            rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(item, rule, f"{path}.{name}")
-
-
-def _holds(value: Any, keyword: str, rule: Any) -> bool:
-    match keyword:
-        case "type":
-            return any(type(value) in _TYPES[name] for name in ([rule] if isinstance(rule, str) else rule))
-        case "enum":
-            return any(_holds(value, "const", option) for option in rule)
-        case "const":
-            return value == rule and isinstance(value, bool) == isinstance(rule, bool)
-        case "pattern":
-            return not isinstance(value, str) or re.search(rule, value) is not None
-        case "anyOf":
-            return any(not any(violations(value, option)) for option in rule)
-    if keyword in _BOUNDS:
-        kind, within = _BOUNDS[keyword]
-        return type(value) not in _TYPES[kind] or within(value if kind == "number" else len(value), rule)
-    return True
+    return _Validation(schema).violations(value, schema, "$")
+
+
+class _Validation:
+    """The check of one value. Verdicts are remembered, or recursive alternatives would take exponential time."""
+
+    def __init__(self, root: Schema | bool) -> None:
+        self._root = root
+        self._verdicts: dict[tuple[int, int], bool] = {}
+
+    def violations(self, value: Any, schema: Schema | bool, path: str) -> Iterator[str]:
+        if isinstance(schema, bool):
+            if not schema:
+                yield f"{path}: not allowed"
+            return
+        yield from (f"{path}: {keyword}" for keyword, rule in schema.items() if not self._holds(value, keyword, rule))
+        for other in _conjuncts(schema, self._root):
+            yield from self.violations(value, other, path)
+        if isinstance(value, list):
+            leading = schema.get("prefixItems", ())
+            for index, item in enumerate(value):
+                rule = leading[index] if index < len(leading) else schema.get("items", True)
+                yield from self.violations(item, rule, f"{path}[{index}]")
+        elif isinstance(value, dict):
+            yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
+            for name, item in value.items():
+                rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
+                yield from self.violations(item, rule, f"{path}.{name}")
+
+    def _accepts(self, value: Any, schema: Schema | bool) -> bool:
+        if (key := (id(value), id(schema))) not in self._verdicts:
+            self._verdicts[key] = not any(self.violations(value, schema, "$"))
+        return self._verdicts[key]
+
+    def _holds(self, value: Any, keyword: str, rule: Any) -> bool:
+        match keyword:
+            case "type":
+                return any(type(value) in _TYPES[name] for name in ([rule] if isinstance(rule, str) else rule))
+            case "enum":
+                return any(self._holds(value, "const", option) for option in rule)
+            case "const":
+                return value == rule and isinstance(value, bool) == isinstance(rule, bool)
+            case "pattern":
+                return not isinstance(value, str) or re.search(rule, value) is not None
+            case "uniqueItems":
+                return not (rule and isinstance(value, list)) or len(set(map(canonical, value))) == len(value)
+            case "anyOf":
+                return any(self._accepts(value, option) for option in rule)
+            case "oneOf":
+                return sum(self._accepts(value, option) for option in rule) == 1
+            case "not":
+                return not self._accepts(value, rule)
+        if keyword in _BOUNDS:
+            kind, within = _BOUNDS[keyword]
+            return type(value) not in _TYPES[kind] or within(value if kind == "number" else len(value), rule)
+        return True
+
+
+def _conjuncts(schema: Schema, root: Schema) -> list[Schema | bool]:
+    """The other schemas that a value must also satisfy."""
+    return [*schema.get("allOf", ()), *([_resolve(schema["$ref"], root)] if "$ref" in schema else ())]
+
+
+def _resolve(reference: str, root: Schema) -> Schema | bool:
+    """The part of a schema that a JSON pointer such as ``#/$defs/place`` names."""
+    document, *steps = unquote(reference).split("/")
+    try:
+        part = {"#": root}[document]
+        for step in steps:
+            part = part[int(step) if isinstance(part, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"The schema has no part {reference}") from None
+    return part
 
 
 def _object(pairs: list[tuple[str, Any]]) -> dict[str, Any]:

@@ -154,12 +154,34 @@ def test_texts_without_a_canonical_form_are_refused(text):
         (None, {"type": ["string", "null"], "minLength": 3}, []),
         (["ab", 1], {"items": {"pattern": "^b"}, "maxItems": 1}, ["$: maxItems", "$[0]: pattern"]),
         (2.5, {"anyOf": [{"type": "integer"}, {"exclusiveMaximum": 2.5}]}, ["$: anyOf"]),
+        (2, {"oneOf": [{"type": "integer"}, {"minimum": 0}], "not": {"const": 2}}, ["$: oneOf", "$: not"]),
+        ({}, {"allOf": [{"required": ["a"]}, {"minProperties": 1}]}, ["$.a: required", "$: minProperties"]),
+        ([1, "a", 2], {"prefixItems": [True, {"type": "string"}], "items": False}, ["$[2]: not allowed"]),
+        ([1, True], {"uniqueItems": True}, []),
+        ([{"a": 1, "b": 2}, {"b": 2, "a": 1}], {"uniqueItems": True}, ["$: uniqueItems"]),
+        ([0], {"items": {"$ref": "#/$defs/a~1b"}, "$defs": {"a/b": {"minimum": 1}}}, ["$[0]: minimum"]),
+        ([[], [[0]]], {"type": "array", "items": {"$ref": "#"}}, ["$[1][0][0]: type"]),
     ],
 )
 def test_schema_keywords(value, schema, expected):
+    tool_json.require_supported(schema)
     assert list(tool_json.violations(value, schema)) == expected
 
 
+def test_recursive_alternatives_are_checked_to_the_greatest_depth():
+    schema = {"oneOf": [{"properties": {"inner": {"$ref": "#"}, "op": {"const": op}}} for op in ("and", "or")]}
+    value = {"op": "or"}
+    for _ in range(tool_json.MAX_DEPTH - 1):
+        value = {"inner": value, "op": "or"}
+    assert list(tool_json.violations(tool_json.parse(tool_json.canonical(value)), schema)) == []
+
+
+@pytest.mark.parametrize("reference", ["#", "#/anyOf/0", "#/$defs/absent", "#/anyOf", "other.json#/a"])
+def test_a_reference_that_is_circular_or_leads_to_no_schema_is_refused(reference):
+    with pytest.raises(ValueError):
+        tool_json.require_supported({"anyOf": [{"$ref": reference}]})
+
+
 def test_a_schema_that_cannot_be_checked_in_full_is_refused():
     with pytest.raises(ValueError, match="multipleOf"):
         tool_json.require_supported({"properties": {"n": {"multipleOf": 2}}})
