@@ -5,7 +5,7 @@ Each batch takes whatever has become complete since the last one, in name order,
 
 Spark's file source reports neither a marker, an empty file nor a replaced one, and offers a part only
 once, even if the rest of its folder is still to come. So the stream only sets the pace, and each batch
-compares the folder with the run log, in which every run records the parts that it was given.
+compares the folder with the run log, in which every run records a checksum of what it was given.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from claimloom.jobs.load import Load, Steps, make_up_last_load
 from claimloom.jobs.run_log import IS_SETTLED, Run
 from claimloom.jobs.staging import Delivery, stage
 from claimloom.model import CLAIM_HISTORY, FACTS, RUN_EVENTS
-from claimloom.sources.claim_csv import read_claim_parts
+from claimloom.sources.claim_csv import line_checksums, read_claim_parts
 from claimloom.sources.files import FileEntry, Files
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.warehouse import Warehouse
@@ -48,10 +48,11 @@ def start(warehouse: Warehouse, landing: str, interval: str | None = None, steps
         nonlocal handled
         if handled is None:
             make_up_last_load(warehouse, steps)
+            handled = {}
         landed = _complete_deliveries(files, landing)
-        if landed != handled:
-            load_arrivals(warehouse, landing, landed, steps)
-            handled = landed
+        if arrivals := {name: parts for name, parts in landed.items() if handled.get(name) != parts}:
+            load_arrivals(warehouse, landing, arrivals, steps)
+        handled = landed
 
     clock = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return runtime.start(clock.writeStream.foreachBatch(handle), scratch_folder(warehouse.spark, "clock"), interval)
@@ -61,11 +62,17 @@ def load_arrivals(warehouse: Warehouse, landing: str, landed: Landed, steps: Ste
     """Give a run to each delivery that the run log does not know as it is now.
 
     A refused one is tried again once it has changed in any way. A loaded one is never loaded again, so an
-    old file cannot undo newer ones; if its parts or their sizes have changed, that is logged as FAILED.
+    old file cannot undo newer ones; if any of its lines has changed, that is logged as FAILED.
     """
-    marks = {name: _marks(landing, parts) for name, parts in landed.items()}
-    loaded, refused = _settled(warehouse, list(landed))
-    open_names = [name for name in landed if (name, marks[name]["version"]) not in refused]
+
+    def paths_of(names: list[str]) -> list[str]:
+        return [part.path for name in names for part in landed[name]]
+
+    versions = {name: _version(landing, parts) for name, parts in landed.items()}
+    loaded, settled = _settled(warehouse, list(landed))
+    open_names = [name for name in landed if (name, versions[name]) not in settled]
+    checksums = line_checksums(warehouse.spark, landing, paths_of(open_names))
+    marks = {name: {"parts": checksums.get(name, "0"), "version": versions[name]} for name in open_names}
 
     changed = [name for name in open_names if loaded.get(name) not in (None, marks[name]["parts"])]
     for name in changed:
@@ -77,8 +84,7 @@ def load_arrivals(warehouse: Warehouse, landing: str, landed: Landed, steps: Ste
     new = [name for name in open_names if name not in loaded]
 
     def read() -> dict[str, Delivery]:
-        paths = [part.path for name in new for part in landed[name]]
-        return stage(warehouse.core, read_claim_parts(warehouse.spark, landing, paths), new)
+        return stage(warehouse.core, read_claim_parts(warehouse.spark, landing, paths_of(new)), new)
 
     if new:
         Load(warehouse, new, read, steps=steps, marks=marks).run()
@@ -108,17 +114,16 @@ def _complete_deliveries(files: Files, landing: str) -> Landed:
     return landed
 
 
-def _marks(landing: str, parts: Sequence[FileEntry]) -> dict[str, str]:
-    """Digests of the names and sizes of the ``parts``, and of those with their times as its ``version``."""
-    sized = [(part.path.removeprefix(landing), part.size) for part in parts]
-    described = {"parts": sized, "version": [sized, [part.modified for part in parts]]}
-    return {name: hashlib.sha256(json.dumps(value).encode()).hexdigest() for name, value in described.items()}
+def _version(landing: str, parts: Sequence[FileEntry]) -> str:
+    """A digest of the names, sizes and times of the parts. While it stays the same, they need not be read."""
+    described = [[(part.path.removeprefix(landing), part.size) for part in parts], [part.modified for part in parts]]
+    return hashlib.sha256(json.dumps(described).encode()).hexdigest()
 
 
 def _settled(warehouse: Warehouse, names: list[str]) -> tuple[dict[str, str | None], set[tuple[str, str]]]:
-    """The parts that each loaded delivery had, unless it was loaded by hand, and each refused version."""
+    """The checksum of each loaded delivery, unless it was loaded by hand, and each loaded or refused version."""
     events = warehouse.tables()[RUN_EVENTS].where(F.col("source_file").isin(names)).where(IS_SETTLED)
     members = ("refused", "parts", "version")
     runs = events.select("source_file", F.json_tuple("details", *members)).toDF("name", *members).distinct().collect()
     loaded = {run.name: run.parts for run in runs if not run.refused}
-    return loaded, {(run.name, run.version) for run in runs if run.refused}
+    return loaded, {(run.name, run.version) for run in runs}

@@ -167,6 +167,16 @@ def test_a_folder_is_loaded_whole_once_it_is_marked_and_a_later_part_fails(wareh
         assert watch(warehouse, folder) == ([1, 2, 3, 4], [("d1", "FAILED"), ("d1", "SUCCESS")])
 
 
+def test_a_loaded_file_that_is_replaced_by_one_of_the_same_size_fails(warehouse, tmp_path):
+    path = tmp_path / "landing" / "a.csv"
+    size = os.path.getsize(write_csv(path, [claim(1, total_claim_amount="5000")]))
+    assert watch(warehouse, path.parent) == ([1], [("a.csv", "SUCCESS")])
+
+    assert os.path.getsize(write_csv(path, [claim(1, total_claim_amount="9000")])) == size
+    for _ in range(2):
+        assert watch(warehouse, path.parent) == ([1], [("a.csv", "FAILED"), ("a.csv", "SUCCESS")])
+
+
 def test_empty_deliveries_fail_and_a_corrected_file_may_keep_its_name(warehouse, tmp_path):
     folder = tmp_path / "landing"
     (folder / "d1").mkdir(parents=True)
