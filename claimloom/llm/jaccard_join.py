@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -191,19 +192,10 @@ def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Count each guest's shingles in an inverted index of the hosts, and link it to one host of each group it meets."""
-    hosts, guests = tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
-    nodes, sizes = hosts["node"].to_numpy(), pc.list_value_length(hosts["shingles"]).to_numpy().astype(np.int64)
-    shingles = pc.list_flatten(hosts["shingles"]).to_numpy()
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], owners_of(sizes)[order]
-
-    groups, links = np.arange(len(hosts)), []
-    for guest, own in zip(guests["node"].to_pylist(), guests["shingles"].to_numpy(), strict=True):
-        firsts = np.searchsorted(shingles, own)
-        postings = ranges(firsts, np.searchsorted(shingles, own, "right") - firsts)
-        shared = np.bincount(holders[postings], minlength=len(hosts))
-        similar = np.flatnonzero(_is_similar(shared, sizes + len(own), threshold))
+    """Link each guest to one host of each group that it meets."""
+    hosts, guests = _sides(tile)
+    nodes, groups, links = hosts["node"].to_numpy(), np.arange(len(hosts)), []
+    for guest, similar in zip(guests["node"].to_pylist(), _similar_hosts(hosts, guests, threshold), strict=True):
         if len(similar):
             met, one_each = np.unique(groups[similar], return_index=True)
             links.extend((guest, host) for host in nodes[similar[one_each]].tolist())
@@ -211,6 +203,32 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["guest", "host"])
 
 
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
+
+
+def _similar_hosts(hosts: pa.Table, guests: pa.Table, threshold: Fraction) -> Iterator[np.ndarray]:
+    """For each guest, the rows of the hosts that are similar to it, from an inverted index of the hosts.
+
+    Near copies would meet in nearly every posting. So each set is replaced by how it differs from the
+    shingles that most hosts have, which is little, and leaves the differences between any two as they are.
+    """
+    shingles, counts = np.unique(pc.list_flatten(hosts["shingles"]).to_numpy(), return_counts=True)
+    deviation = partial(np.setxor1d, shingles[2 * counts > len(hosts)], assume_unique=True)
+    deviations = [deviation(own) for own in hosts["shingles"].to_numpy()]
+    indexed, lengths = np.concatenate([shingles[:0], *deviations]), np.fromiter(map(len, deviations), np.int64)
+    order = np.argsort(indexed)
+    indexed, holders = indexed[order], owners_of(lengths)[order]
+
+    sizes = pc.list_value_length(hosts["shingles"]).to_numpy().astype(np.int64)
+    for guest in guests["shingles"].to_numpy():
+        own, both_sizes = deviation(guest), sizes + len(guest)
+        firsts = np.searchsorted(indexed, own)
+        postings = ranges(firsts, np.searchsorted(indexed, own, "right") - firsts)
+        differences = lengths + len(own) - 2 * np.bincount(holders[postings], minlength=len(hosts))
+        yield np.flatnonzero(_is_similar((both_sizes - differences) // 2, both_sizes, threshold))
+
+
 def _is_similar(shared: _Counts, both_sizes: _Counts, threshold: Fraction) -> _Counts:
     """``shared / (both_sizes - shared) >= threshold`` in integers."""
     return shared * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
