@@ -41,21 +41,29 @@ _BYTES_PER_SIGNATURE = 6
 _Counts = Column | np.ndarray
 
 _SETS = "address long, node long, n_shingles long, shingles array<long>, signatures array<long>"
+_TILE = ("host", "host_part", "guest_part")
+_SEAT = ("is_host", "node", "shingles")
 
 
-def similarity_groups(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have at least the Jaccard similarity ``threshold``.
 
     Returns for each row ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links
     lead to. No link is missed, and every one is checked on the full sets of 64-bit shingle hashes.
 
+    ``count_links`` adds ``n_links``, the number of other rows that each links with. No pair is listed for
+    that either, but all different texts of a group are then compared, which takes time quadratic in their number.
+
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words has one shingle;
     one that is null or blank has none and links to nothing. Repeated rows each get their result. A row
     without an id links like any other, and ``component_id`` is null only if no row of the group has one.
     A text of any length is handled whole; no rows give no rows.
     """
-    grouped = _grouped(documents, words, threshold)
-    return grouped.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    grouped = _grouped(documents, words, threshold, count_links)
+    counted = ["n_links"] if count_links else []
+    return grouped.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), *counted)
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -64,8 +72,8 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     return keep_rows(documents, row_key(documents), leaders)
 
 
-def _grouped(documents: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The ``key`` and ``n_shingles`` of each row, with the key of its group's ``leader``."""
+def _grouped(documents: DataFrame, words: int, threshold: float, count_links: bool = False) -> DataFrame:
+    """The ``key`` and ``n_shingles`` of each row, with the key of its group's ``leader`` and perhaps ``n_links``."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -78,16 +86,21 @@ def _grouped(documents: DataFrame, words: int, threshold: float) -> DataFrame:
             f"shiftleft(segment, {ROW_BITS}) + pos AS address", "col.*"
         )
         seniority = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key")
-        texts = rows.groupBy("digest").agg(F.min("address").alias("address"), F.min(seniority).alias("first"))
-        texts = materialize(texts, "distinct-texts")
+        texts = rows.groupBy("digest").agg(F.min("address"), F.min(seniority), F.count("*"))
+        texts = materialize(texts.toDF("digest", "address", "first", "copies"), "distinct-texts")
 
         sets = _signed_sets(segments, texts.select("address"), words, least)
-        components = connected_components(_spanning_links(sets.where("size(signatures) > 0"), least))
+        candidates = sets.where("size(signatures) > 0")
+        members = materialize(_families(candidates, least), "families")
+        components = connected_components(_spanning_links(candidates, members, least))
         placed = texts.join(sets.select("address", "node", "n_shingles").join(components, "node", "left"), "address")
+        measures = ["n_shingles"]
+        if count_links:
+            placed, measures = _with_link_counts(placed, candidates, members, least), [*measures, "n_links"]
         placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "components")
         led = with_group_totals(placed, "component", "address", leader=F.min("first"))
-        found = look_up(rows, led.select("digest", "n_shingles", "leader"), "digest", "address")
-        return found.selectExpr("key", "n_shingles", "if(n_shingles = 0, key, leader.key) AS leader")
+        found = look_up(rows, led.select("digest", *measures, "leader"), "digest", "address")
+        return found.selectExpr("key", *measures, "if(n_shingles = 0, key, leader.key) AS leader")
 
     return materialize_result(documents.sparkSession, build, "similarity-groups")
 
@@ -135,14 +148,23 @@ def _signed_sets(segments: DataFrame, addresses: DataFrame, words: int, threshol
     return materialize(map_segments(answered, select, _SETS), "shingle-sets")
 
 
-def _spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _spanning_links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between nodes that connect exactly the sets that all links would."""
-    members = materialize(_families(sets, threshold), "families")
     to_pivots = members.where("family >= 0").select("node", "family")
-    tiles = _tiles(sets, members).groupBy("host", "host_part", "guest_part")
+    tiles = _tiles(sets, members, F.col("family") < 0).select(*_TILE, *_SEAT).groupBy(*_TILE)
     return to_pivots.union(tiles.applyInArrow(lambda tile: _tile_links(tile, threshold), "guest long, host long"))
 
 
+def _with_link_counts(texts: DataFrame, sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add ``n_links`` to each distinct text: its other ``copies``, and all those of the texts that are similar."""
+    tiles = _tiles(sets, members.join(texts.select("node", "copies"), "node"), F.lit(True))
+    tiles = tiles.select(*_TILE, *_SEAT, "family", "copies").groupBy(*_TILE)
+    tallies = tiles.applyInArrow(lambda tile: _tile_partners(tile, threshold), "node long, partners long")
+    partners = tallies.groupBy("node").agg(F.sum("partners").alias("partners"))
+    n_links = F.expr("if(n_shingles = 0, 0, copies - 1 + coalesce(partners, 0))")
+    return texts.join(partners, "node", "left").withColumn("n_links", n_links).drop("partners")
+
+
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``node`` with its ``weight`` and ``family``: its pivot if they link, or else the pivot's complement."""
     postings = sets.select("node", F.explode("signatures").alias("signature"))
@@ -161,7 +183,7 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
+def _tiles(sets: DataFrame, members: DataFrame, meets_itself: Column) -> DataFrame:
     """The sets of every two families that must meet. The lighter one is the guest, and both sides are cut in parts.
 
     A signature has few families even if it has many sets: each of those chose a pivot at least as typical as them all.
@@ -169,8 +191,8 @@ def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
     weights = members.groupBy("family").agg(F.sum("weight").alias("weight"), F.count("*").alias("sets"))
     postings = sets.join(members, "node").select("family", F.explode("signatures").alias("signature")).distinct()
     sharing = postings.join(postings.toDF("other", "signature"), "signature").where("family < other")
-    unlinked = weights.where("family < 0 AND sets > 1").select("family", "family")
-    pairs = sharing.select("family", "other").distinct().union(unlinked)
+    within = weights.where(meets_itself & (F.col("sets") > 1)).select("family", "family")
+    pairs = sharing.select("family", "other").distinct().union(within)
     weighed = pairs.join(weights, "family").join(weights.toDF("other", "other_weight", "other_sets"), "other")
     meetings = weighed.selectExpr(
         "if(weight < other_weight, family, other) AS guest",
@@ -188,7 +210,7 @@ def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
     for side, is_own in (("host", "is_host"), ("guest", "NOT is_host")):
         parts = f"if({is_own}, array(pmod(xxhash64(node), {side}_parts)), sequence(0, {side}_parts - 1))"
         seats = seats.withColumn(f"{side}_part", F.explode(F.expr(parts)))
-    return seats.join(sets, "node").select("host", "host_part", "guest_part", "is_host", "node", "shingles")
+    return seats.join(sets, "node")
 
 
 def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -203,6 +225,19 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["guest", "host"])
 
 
+def _tile_partners(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The copies of other texts that each set links with. Two of one family meet twice, each once as the guest."""
+    hosts, guests = _sides(tile)
+    nodes, copies = hosts["node"].to_numpy(), hosts["copies"].to_numpy()
+    partners = np.zeros(len(tile), np.int64)
+    described = guests.select(["node", "copies", "family", "host"]).to_pylist()
+    for row, (guest, similar) in enumerate(zip(described, _similar_hosts(hosts, guests, threshold), strict=True)):
+        partners[len(hosts) + row] = copies[similar[nodes[similar] != guest["node"]]].sum()
+        if guest["family"] != guest["host"]:
+            partners[similar] += guest["copies"]
+    return pa.table({"node": np.concatenate([nodes, guests["node"].to_numpy()]), "partners": partners})
+
+
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
 

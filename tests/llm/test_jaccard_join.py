@@ -22,18 +22,20 @@ from tests.llm.corpora import documents_of, edited, in_order, odd_rows, prose
 from tests.support import rows_of
 
 
-def brute_force(rows: list[tuple], words: int, percent: int) -> list[tuple]:
+def brute_force(rows: list[tuple], words: int, percent: int, count_links: bool = False) -> list[tuple]:
     split = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(own[at : at + words]) for at in range(max(len(own) - words + 1, bool(own)))} for own in split]
-    groups = [{row} for row in range(len(rows))]
+    groups, links = [{row} for row in range(len(rows))], Counter()
     for one, other in combinations(range(len(rows)), 2):
         shared = len(sets[one] & sets[other])
         if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
+            links.update((one, other))
             merged = groups[one] | groups[other]
             for row in merged:
                 groups[row] = merged
     leaders = (min((rows[row][0] for row in group if rows[row][0] is not None), default=None) for group in groups)
-    return in_order((row[0], len(own), leader) for row, own, leader in zip(rows, sets, leaders, strict=True))
+    grouped = [(row[0], len(own), leader) for row, own, leader in zip(rows, sets, leaders, strict=True)]
+    return in_order([(*row, links[place]) for place, row in enumerate(grouped)] if count_links else grouped)
 
 
 def clustered_rows() -> list[tuple]:
@@ -55,6 +57,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, words, percent):
     assert found == brute_force(rows, words, percent)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_WEIGHT", 4000)
+    clustered = clustered_rows()
+    rows = [*clustered, *clustered[::7], *((None, text.replace(" ", "\t")) for _, text in clustered[::11]), *odd_rows()]
+    found = rows_of(similarity_groups(documents_of(spark, rows), count_links=True))
+    assert found == brute_force(rows, 5, 80, count_links=True)
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     words = prose("limit", 12).split()
     rows = [*odd_rows(), (20, " ".join(words)), (21, "\n".join(words[:11])), (22, " ".join(words[2:]))]
@@ -70,8 +80,9 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert [row[0] for row in rows_of(kept, "doc_id")] == [None, None, -(2**63), -1, 0, 1, 2, 3, 5, 6, 7, 8, 8, 9, 10]
 
 
-def test_no_rows_give_no_rows(spark):
-    assert similarity_groups(documents_of(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_rows_give_no_rows(spark, count_links):
+    assert similarity_groups(documents_of(spark, []), count_links=count_links).collect() == []
 
 
 @settings(max_examples=300, deadline=None, database=None)
