@@ -6,6 +6,9 @@ slots are consistent: along the whole passage, equal values of the item became e
 document, and different ones stayed different. "Ann gives Bob what Ann has" is then a copy of
 "Tom gives Eve what Tom has", but not of "Tom gives Eve what Eve has".
 
+Every item is judged as if it were the only one. Items that must get the same verdict form a family, which
+enters the join once, so neither a common phrase nor many questions on one template multiply it.
+
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the join. A larger benchmark
 lets more of them through, which costs time but changes no result.
 """
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import list_column
-from claimloom.llm.frames import look_up, row_key, text_of
+from claimloom.llm.frames import look_up, row_key, text_of, with_group_totals
 from claimloom.llm.templates import WORD, Canonicalizer, Tokens, slot_patterns
 from claimloom.llm.texts import Texts, hash_windows
 from claimloom.sources.scratch import materialize, materialize_result
@@ -29,7 +32,7 @@ from claimloom.sources.scratch import materialize, materialize_result
 _FILTER_BITS = 19
 _BIT_SHIFTS = (0, 6, 12)
 
-_WINDOWS = "position long, width long, window long, pattern long, slots array<long>"
+_WINDOWS = "position long, place long, width long, window long, pattern long, slots array<long>"
 
 # Given the hashes of all windows of some width and the number of tokens in each text, the starts of those wanted.
 _Chooser = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
@@ -41,10 +44,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     A passage is ``window`` consecutive tokens of an item, or all of a shorter item that has ``min_tokens``.
     A template window must be at least half plain words. Returns ``doc_id``, ``contaminated``,
     ``reparameterized`` (some item occurs only with other values), ``n_windows`` that matched, and the
-    sorted ``item_ids``. A window that several items share is credited to the smallest of them.
+    sorted ``item_ids`` of all items that occur. Windows that start at the same word of a text count once.
 
     Null and empty texts match nothing, on either side; a text of any length is searched whole. Null ids and
-    repeated rows are judged like others, and repeated items count once. No documents give no rows, and
+    repeated rows are judged like others, and an item id is listed once. No documents give no rows, and
     an empty benchmark contaminates nothing.
     """
     found = _contaminated(documents, benchmark, window, min_tokens)
@@ -76,34 +79,51 @@ def _contaminated(documents: DataFrame, benchmark: DataFrame, window: int, min_t
 
         texts = documents.select(row_key(documents).alias("key"), text_of(documents))
         offered = _windows(texts, widths, lambda hashes, *_: _passing(bloom.value, hashes))
-        matches = look_up(materialize(offered, "corpus-windows"), wanted.drop("width"), "window", "key")
-        return _judge(matches.where("pattern = item_pattern"))
+        offered = materialize(offered, "corpus-windows")
+        met = wanted.join(offered.select("window", "pattern").distinct(), ["window", "pattern"], "left_semi")
+        families = materialize(_families(met), "families")
+        matches = look_up(offered, families.drop("item_id").distinct(), "window", "key")
+        return _judge(matches.where("pattern = item_pattern"), families.select("family", "item_id").distinct())
 
     return materialize_result(spark, build, "contamination")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """One row for each distinct window and pattern of slots, so that a common phrase cannot multiply the join."""
+    """The windows of each distinct item. Its slots are numbered, since it only matters which of them are equal."""
 
     def fitting(hashes: np.ndarray, width: int, lengths: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.repeat(np.minimum(lengths, window) == width, lengths)[: len(hashes)])
 
-    items = benchmark.select(F.col("item_id").alias("key"), text_of(benchmark))
-    windows = _windows(items, list(range(min_tokens, window + 1)), fitting)
-    first = windows.groupBy("window", "width", "pattern").agg(F.min(F.struct("key", "position", "slots")).alias("item"))
-    return first.select("window", "width", "pattern", "item.*").toDF(
-        "window", "width", "item_pattern", "item_id", "item_position", "item_slots"
-    )
+    key = F.struct("item_id", F.xxhash64(text_of(benchmark)).alias("text_hash"))
+    items = benchmark.select(key.alias("key"), text_of(benchmark)).distinct()
+    return _windows(items, list(range(min_tokens, window + 1)), fitting, numbered=True)
+
 
+def _families(windows: DataFrame) -> DataFrame:
+    """The windows of the items, each with the ``family`` that a match of it is credited to.
+
+    A window as it stands belongs to all items that hold it, wherever they do. Templates form a family if they
+    have the same windows at the same positions, with the same slots equal.
+    """
+    holders = windows.where("size(slots) = 0").select("window", "pattern", "slots", "key.item_id").distinct()
+    verbatim = with_group_totals(holders, "window", "item_id", family=F.bit_xor(F.xxhash64("item_id")))
 
-def _windows(texts: DataFrame, widths: list[int], choose: _Chooser) -> DataFrame:
+    shape = ("window", "pattern", "slots", "position")
+    templates = windows.where("size(slots) > 0")
+    templates = with_group_totals(templates, "key", "position", family=F.bit_xor(F.xxhash64(*shape)))
+    both = templates.select(*shape, "key.item_id", "family").unionByName(verbatim, allowMissingColumns=True)
+    return both.withColumnsRenamed({name: f"item_{name}" for name in ("pattern", "slots", "position")})
+
+
+def _windows(texts: DataFrame, widths: list[int], choose: _Chooser, numbered: bool = False) -> DataFrame:
     """The chosen windows of each ``key`` and ``text``. Those of the text as it stands have no slots."""
 
     def cut(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicalizer = Canonicalizer()
         for records in record_batches:
             for rows, chunk in Texts.of(records["text"]).chunks():
-                for is_template, tokens in zip((False, True), canonicalizer.tokens(chunk), strict=True):
+                plain, slotted = canonicalizer.tokens(chunk)
+                for is_template, tokens in ((False, plain), (True, slotted.numbered() if numbered else slotted)):
                     sequence = tokens.template()
                     for width in widths:
                         hashes = hash_windows(sequence, width)
@@ -121,12 +141,16 @@ def _window_rows(
     members = starts[:, None] + np.arange(width if is_template else 0)
     is_slot = tokens.kinds[members] != WORD
     usable = (starts + width <= tokens.offsets[rows + 1]) & (2 * is_slot.sum(axis=1) <= width)
+    if is_template:
+        # Without a slot, a template matches only where the window as it stands does.
+        usable &= is_slot.any(axis=1)
     rows, starts, slots = rows[usable], starts[usable], (tokens.values[members] * is_slot)[usable]
     patterns = slot_patterns(slots) if is_template else np.zeros(len(starts), np.uint64)
     return pa.record_batch(
         {
             "key": keys.take(rows),
             "position": starts - tokens.offsets[rows],
+            "place": tokens.places[starts],
             "width": np.full(len(starts), width),
             "window": hashes[starts].view(np.int64),
             "pattern": patterns.view(np.int64),
@@ -135,24 +159,26 @@ def _window_rows(
     )
 
 
-def _judge(matches: DataFrame) -> DataFrame:
-    """Windows at the same offset from their item form a passage, which is never longer than the item."""
+def _judge(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Template windows at the same offset from their family form a passage, which is never longer than an item."""
     offset, verbatim = F.expr("position - item_position AS offset"), F.expr("size(slots) = 0 AS verbatim")
-    passages = matches.groupBy("key", "item_id", offset, verbatim).agg(
-        F.count("*").alias("n_windows"),
+    passages = matches.groupBy("key", "family", offset, verbatim).agg(
+        F.collect_set("place").alias("places"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("mapping"),
     )
     sides = ("item_slots", "slots")
     one_to_one = " AND ".join(f"size(array_distinct(mapping.{side})) = size(mapping)" for side in sides)
-    items = passages.where(one_to_one).groupBy("key", "item_id").agg(
-        F.expr("NOT any(verbatim) AS reparameterized"),
-        F.expr("greatest(sum(if(verbatim, n_windows, 0)), sum(if(verbatim, 0, n_windows))) AS n_windows"),
-    )
-    return items.groupBy("key").agg(
+    passed = materialize(passages.where(one_to_one).select("key", "family", "verbatim", "places"), "passages")
+
+    places = passed.select("key", F.explode("places").alias("place"))
+    counts = places.groupBy("key").agg(F.count_distinct("place").alias("n_windows"))
+    credited = look_up(passed.drop("places").distinct(), members, "family", "key")
+    items = credited.groupBy("key", "item_id").agg(F.expr("NOT any(verbatim) AS reparameterized"))
+    found = items.groupBy("key").agg(
         F.expr("any(reparameterized) AS reparameterized"),
-        F.sum("n_windows").alias("n_windows"),
         F.sort_array(F.collect_list("item_id")).alias("item_ids"),
     )
+    return found.join(counts, "key")
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:

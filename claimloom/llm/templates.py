@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.arrays import GOLDEN, mix, ranges
+from claimloom.llm.arrays import GOLDEN, mix, ranges, runs_of
 from claimloom.llm.texts import SPACE, Texts, hash_words, letters_and_digits
 
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -41,16 +41,30 @@ _TABLE_BITS = 16
 
 
 class Tokens(NamedTuple):
-    """The hash of each token in lower case and its kind. Those of text ``i`` start at ``offsets[i]``."""
+    """The hash of each token in lower case and its kind. Those of text ``i`` start at ``offsets[i]``.
+
+    ``places`` counts the words of its text before each token, so it agrees between a text and its template.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     offsets: np.ndarray
+    places: np.ndarray
 
     def template(self) -> np.ndarray:
         """The hashes, with one placeholder for all tokens of each kind but plain words."""
         return np.where(self.kinds == WORD, self.values, mix(np.arange(UNIT + 1, dtype=np.uint64))[self.kinds])
 
+    def numbered(self) -> Tokens:
+        """The same tokens, with each slot's value replaced by the position, from 1, of its first slot in the text."""
+        slots = np.flatnonzero(self.kinds != WORD)
+        slots = slots[np.argsort(self.values[slots], kind="stable")]
+        rows = np.searchsorted(self.offsets, slots, "right") - 1
+        firsts, counts = runs_of(self.values[slots], rows)
+        values = self.values.copy()
+        values[slots] = np.repeat(slots[firsts] - self.offsets[rows[firsts]] + 1, counts)
+        return self._replace(values=values)
+
 
 class Canonicalizer:
     """Cuts texts into tokens, without regard to case, spacing or punctuation.
@@ -86,17 +100,18 @@ class Canonicalizer:
         capital = (raw[words.starts] != data[words.starts]) | (is_wide & (raw[second] != data[second]))
         kinds = np.where(digit[words.starts], np.int8(NUMBER), capital * np.int8(NAME))
         likely = np.flatnonzero(self._sieve[(values >> 64 - _TABLE_BITS).view(np.int64)])
-        places = np.minimum(np.searchsorted(self._hashes, values[likely]), len(self._hashes) - 1)
-        listed = self._hashes[places] == values[likely]
-        kinds[likely[listed]] = self._kinds[places[listed]]
+        entries = np.minimum(np.searchsorted(self._hashes, values[likely]), len(self._hashes) - 1)
+        listed = self._hashes[entries] == values[likely]
+        kinds[likely[listed]] = self._kinds[entries[listed]]
 
         follows = 1 + np.flatnonzero((kinds[1:] == kinds[:-1]) & ((kinds[1:] == NAME) | (kinds[1:] == NUMBER)))
         gaps = words.ends[follows - 1]
         joined = (words.starts[follows] == gaps + 1) & np.isin(raw[gaps], list(b" -"))
         followers = np.setdiff1d(follows[joined], words.offsets)
+        places = ranges(0, np.diff(words.offsets))
         # Complemented hashes keep the windows of the two forms apart.
-        plain = Tokens(~values, np.full_like(kinds, WORD), words.offsets)
-        return plain, _merge_into_previous(Tokens(values, kinds, words.offsets), followers)
+        plain = Tokens(~values, np.full_like(kinds, WORD), words.offsets, places)
+        return plain, _merge_into_previous(Tokens(values, kinds, words.offsets, places), followers)
 
 
 def slot_patterns(slots: np.ndarray) -> np.ndarray:
@@ -111,4 +126,4 @@ def _merge_into_previous(tokens: Tokens, followers: np.ndarray) -> Tokens:
     values = np.delete(tokens.values, followers)
     np.add.at(values, heads, mix(tokens.values[followers] + ranges(1, lengths).astype(np.uint64)))
     offsets = tokens.offsets - np.searchsorted(followers, tokens.offsets)
-    return Tokens(values, np.delete(tokens.kinds, followers), offsets)
+    return Tokens(values, np.delete(tokens.kinds, followers), offsets, np.delete(tokens.places, followers))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 from claimloom.llm.decontamination import drop_contaminated, find_contamination
 from claimloom.sources.literals import literal_rows
@@ -12,6 +13,10 @@ from tests.support import rows_of
 QUESTION = "{0} walks {1} {2} to meet {3}, and then rides {4} {2} back home. How far does {0} travel on that trip?"
 ITEM = QUESTION.format("Ann", "3", "miles", "Bob", "12")
 SHORT_ITEM = "which planet of ours has the largest known volcano"
+APPLES = (
+    "{} has {} apples in the basket that stands beside the door of {} "
+    "and then walks to town and buys {} more at the market"
+)
 
 
 def benchmark_of(spark, rows: list[tuple]):
@@ -19,7 +24,7 @@ def benchmark_of(spark, rows: list[tuple]):
 
 
 def test_other_values_are_caught_only_if_the_slots_are_consistent(spark):
-    verbatim, changed, clean = (True, False, [1]), (True, True, [1]), (False, False, [])
+    verbatim, changed, clean = (True, False, [1, 5]), (True, True, [1, 5]), (False, False, [])
     cases = {
         f"{prose(1, 30)} {ITEM} {prose(2, 30)}": verbatim,
         ITEM.upper().replace(" ", "\n ").replace(",", " —"): verbatim,
@@ -40,6 +45,53 @@ def test_other_values_are_caught_only_if_the_slots_are_consistent(spark):
     assert [row[1:] for row in rows_of(found.drop("n_windows"))] == list(cases.values())
 
 
+def test_an_item_with_other_equal_slots_does_not_hide_the_leak_of_its_sibling(spark):
+    items = [(1, APPLES.format("Ann", 3, "Bob", 3)), (2, APPLES.format("Ann", 3, "Bob", 5))]
+    texts = [APPLES.format("Tom", 4, "Eve", 9), APPLES.format("Tom", 4, "Eve", 4), APPLES.format("Tom", 4, "Tom", 9)]
+    documents, benchmark = documents_of(spark, list(enumerate(texts))), benchmark_of(spark, items)
+    assert rows_of(drop_contaminated(documents, benchmark), "doc_id") == [(2,)]
+    assert rows_of(find_contamination(documents, benchmark), "doc_id", "item_ids") == [(0, [2]), (1, [1]), (2, [])]
+
+
+def test_a_shared_window_credits_all_its_items_and_counts_once(spark):
+    phrase = prose("shared", 14)
+    items = [(number, f"{prose(number, number % 5)} {phrase} {prose(-number, 5)}") for number in range(200)]
+    items += [(number, APPLES.format("Ann", number, "Bob", 1)) for number in range(200, 400)]
+    documents = documents_of(spark, [(1, phrase), (1, phrase), (2, items[-1][1])])
+    found = rows_of(find_contamination(documents, benchmark_of(spark, items)), "doc_id", "n_windows", "item_ids")
+    assert found == [(1, 2, list(range(200)))] * 2 + [(2, 14, list(range(200, 400)))]
+
+
+def test_templates_are_those_that_a_search_of_every_item_and_offset_finds(spark):
+    dice, clauses = random.Random(4), [prose(("clause", number), 6).split() for number in range(2)]
+
+    def question() -> list[str]:
+        return [word for _ in range(dice.randint(2, 5)) for word in (*dice.choice(clauses), dice.choice("123"))]
+
+    def consistent(pairs: list[tuple[str, str]]) -> bool:
+        alike = all(left == right or (left + right).isdigit() for left, right in pairs)
+        return alike and all(len(set(side)) == len(set(pairs)) for side in zip(*pairs, strict=True))
+
+    def starts(words: list[str], item: list[str]) -> set[int]:
+        found, passages = set(), {}
+        for start, position in product(range(len(words) - 12), range(len(item) - 12)):
+            if consistent(pairs := list(zip(words[start : start + 13], item[position:], strict=False))):
+                passages.setdefault(start - position, {})[start] = pairs
+            if all(left == right for left, right in pairs):
+                found.add(start)
+        return found.union(*(passage for passage in passages.values() if consistent(sum(passage.values(), []))))
+
+    items, texts = [question() for _ in range(30)], [question() for _ in range(40)]
+    hits = [[starts(words, item) for item in items] for words in texts]
+    expected = [
+        (doc_id, len(set().union(*found)), [item_id for item_id, places in enumerate(found) if places])
+        for doc_id, found in enumerate(hits)
+    ]
+    documents = documents_of(spark, list(enumerate(map(" ".join, texts))))
+    found = find_contamination(documents, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+    assert rows_of(found, "doc_id", "n_windows", "item_ids") == expected
+
+
 def test_plain_passages_are_those_that_a_search_of_all_windows_finds(spark):
     dice, items = random.Random(9), [prose(("item", number), 30).split() for number in range(50)]
     rows = []
