@@ -5,6 +5,9 @@ labels show to matter, and on one that counts all words: a chance hit in a long
 same hit in a short one. They are TF-IDF vectors over that vocabulary, with document frequencies from the whole
 corpus, and a block-max index gives the exact nearest examples by cosine. Their votes, weighted by inverse
 distance, become a probability through a logistic curve fitted on examples that were set aside for it.
+
+Only examples and texts with a term that matters take part in the search. The other examples are near every
+long text by their word count alone, and would outvote the insults in it.
 """
 
 from __future__ import annotations
