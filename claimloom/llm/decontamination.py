@@ -22,27 +22,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import list_column
+from claimloom.llm.arrays import list_column, offsets_of, owners_of, ranges
 from claimloom.llm.frames import look_up, row_key, text_of, with_group_totals
 from claimloom.llm.templates import WORD, Canonicalizer, Tokens, slot_patterns
 from claimloom.llm.texts import Texts, hash_windows
 from claimloom.sources.scratch import materialize, materialize_result
 
+# A template with fewer plain words than this would match lists and tables of any values.
+MIN_PLAIN_WORDS = 3
+
 # The filter has 2 ** 19 words of 64 bits, which is 4 MB. A window sets three bits of one word.
 _FILTER_BITS = 19
 _BIT_SHIFTS = (0, 6, 12)
 
 _WINDOWS = "position long, place long, width long, window long, pattern long, slots array<long>"
 
-# Given the hashes of all windows of some width and the number of tokens in each text, the starts of those wanted.
-_Chooser = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+# Given the hashes of all windows of some width and the tokens that they were cut from, the starts of those wanted.
+_Chooser = Callable[[np.ndarray, int, Tokens], np.ndarray]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_tokens: int = 8) -> DataFrame:
     """Tell for each row whether it holds a passage of ``benchmark``, a table of ``item_id`` and ``text``.
 
     A passage is ``window`` consecutive tokens of an item, or all of a shorter item that has ``min_tokens``.
-    A template window must be at least half plain words. Returns ``doc_id``, ``contaminated``,
+    A template window must be at least half plain words. An item without such a window is matched by its
+    whole template, if that has ``MIN_PLAIN_WORDS``. Returns ``doc_id``, ``contaminated``,
     ``reparameterized`` (some item occurs only with other values), ``n_windows`` that matched, and the
     sorted ``item_ids`` of all items that occur. Windows that start at the same word of a text count once.
 
@@ -89,14 +93,25 @@ def _contaminated(documents: DataFrame, benchmark: DataFrame, window: int, min_t
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The windows of each distinct item. Its slots are numbered, since it only matters which of them are equal."""
+    """The windows of each distinct item. Its slots are numbered, since it only matters which of them are equal.
+
+    A passage must have ``needed`` windows: one, or all those of a template that is matched as a whole.
+    """
 
-    def fitting(hashes: np.ndarray, width: int, lengths: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.repeat(np.minimum(lengths, window) == width, lengths)[: len(hashes)])
+    def fitting(_hashes: np.ndarray, width: int, tokens: Tokens) -> np.ndarray:
+        lengths, plain_before = np.diff(tokens.offsets), offsets_of(tokens.kinds == WORD)
+        counts = np.where(np.minimum(lengths, window) == width, lengths - width + 1, 0)
+        rows, starts = owners_of(counts), ranges(tokens.offsets[:-1], counts)
+        wordy = 2 * (plain_before[starts + width] - plain_before[starts]) >= width
+        as_whole = np.diff(plain_before[tokens.offsets]) >= MIN_PLAIN_WORDS
+        as_whole[rows[wordy]] = False
+        return starts[wordy | as_whole[rows]]
 
     key = F.struct("item_id", F.xxhash64(text_of(benchmark)).alias("text_hash"))
     items = benchmark.select(key.alias("key"), text_of(benchmark)).distinct()
-    return _windows(items, list(range(min_tokens, window + 1)), fitting, numbered=True)
+    windows = _windows(items, list(range(min_tokens, window + 1)), fitting, numbered=True)
+    dense = "2 * size(array_remove(slots, 0L)) > width"
+    return windows.withColumn("needed", F.expr(f"if({dense}, count_if({dense}) OVER (PARTITION BY key), 1)"))
 
 
 def _families(windows: DataFrame) -> DataFrame:
@@ -105,10 +120,11 @@ def _families(windows: DataFrame) -> DataFrame:
     A window as it stands belongs to all items that hold it, wherever they do. Templates form a family if they
     have the same windows at the same positions, with the same slots equal.
     """
-    holders = windows.where("size(slots) = 0").select("window", "pattern", "slots", "key.item_id").distinct()
+    content = ("window", "pattern", "slots", "needed")
+    holders = windows.where("size(slots) = 0").select(*content, "key.item_id").distinct()
     verbatim = with_group_totals(holders, "window", "item_id", family=F.bit_xor(F.xxhash64("item_id")))
 
-    shape = ("window", "pattern", "slots", "position")
+    shape = (*content, "position")
     templates = windows.where("size(slots) > 0")
     templates = with_group_totals(templates, "key", "position", family=F.bit_xor(F.xxhash64(*shape)))
     both = templates.select(*shape, "key.item_id", "family").unionByName(verbatim, allowMissingColumns=True)
@@ -127,7 +143,7 @@ def _windows(texts: DataFrame, widths: list[int], choose: _Chooser, numbered: bo
                     sequence = tokens.template()
                     for width in widths:
                         hashes = hash_windows(sequence, width)
-                        starts = choose(hashes, width, np.diff(tokens.offsets))
+                        starts = choose(hashes, width, tokens)
                         if len(starts):
                             yield _window_rows(records["key"][rows], tokens, hashes, starts, width, is_template)
 
@@ -140,7 +156,7 @@ def _window_rows(
     rows = np.searchsorted(tokens.offsets, starts, "right") - 1
     members = starts[:, None] + np.arange(width if is_template else 0)
     is_slot = tokens.kinds[members] != WORD
-    usable = (starts + width <= tokens.offsets[rows + 1]) & (2 * is_slot.sum(axis=1) <= width)
+    usable = starts + width <= tokens.offsets[rows + 1]
     if is_template:
         # Without a slot, a template matches only where the window as it stands does.
         usable &= is_slot.any(axis=1)
@@ -164,11 +180,13 @@ def _judge(matches: DataFrame, members: DataFrame) -> DataFrame:
     offset, verbatim = F.expr("position - item_position AS offset"), F.expr("size(slots) = 0 AS verbatim")
     passages = matches.groupBy("key", "family", offset, verbatim).agg(
         F.collect_set("place").alias("places"),
+        F.max("needed").alias("needed"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("mapping"),
     )
     sides = ("item_slots", "slots")
     one_to_one = " AND ".join(f"size(array_distinct(mapping.{side})) = size(mapping)" for side in sides)
-    passed = materialize(passages.where(one_to_one).select("key", "family", "verbatim", "places"), "passages")
+    passed = passages.where(one_to_one).where("size(places) >= needed")
+    passed = materialize(passed.select("key", "family", "verbatim", "places"), "passages")
 
     places = passed.select("key", F.explode("places").alias("place"))
     counts = places.groupBy("key").agg(F.count_distinct("place").alias("n_windows"))

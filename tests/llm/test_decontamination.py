@@ -92,6 +92,25 @@ def test_templates_are_those_that_a_search_of_every_item_and_offset_finds(spark)
     assert rows_of(found, "doc_id", "n_windows", "item_ids") == expected
 
 
+def test_an_item_of_mostly_slots_is_matched_by_its_whole_template(spark):
+    prices = "{0} buys {1} {2} at {3} {4} and {5} {2} at {6} {4}. What does {0} pay?"
+    items = [(1, prices.format("Tom", 3, "kg", 5, "dollars", 2, 7)), (2, "Ann adds 3 kg to 5 kg and 7 kg")]
+    items += [(3, "2 kg, 4 kg, 6 kg and 8 kg together")]
+    leak = prices.format("Mary Jane", 4, "lb", 6, "euros", 8, 9)
+    cases = {
+        items[0][1]: (False, 5, [1]),
+        f"{prose(1, 20)} {leak} {prose(2, 20)}": (True, 5, [1]),
+        leak.replace("does Mary Jane", "does Eve"): (False, 0, []),
+        leak.replace("pay", "eat"): (False, 0, []),
+        leak.replace("buys", "sells"): (False, 0, []),
+        "Bob adds 1 oz to 2 oz and 9 oz": (True, 1, [2]),
+        items[2][1]: (False, 1, [3]),
+        "1 oz, 3 oz, 5 oz and 7 oz together": (False, 0, []),
+    }
+    found = find_contamination(documents_of(spark, list(enumerate(cases))), benchmark_of(spark, items * 2))
+    assert [row[2:] for row in rows_of(found)] == list(cases.values())
+
+
 def test_plain_passages_are_those_that_a_search_of_all_windows_finds(spark):
     dice, items = random.Random(9), [prose(("item", number), 30).split() for number in range(50)]
     rows = []
