@@ -7,10 +7,11 @@ import pytest
 from claimloom.functions import joins
 from claimloom.jobs.reconcile import reconcile
 from claimloom.jobs.staging import stage, staging_table
-from claimloom.model import DIMENSIONS, RAW_CLAIMS, STAGING
+from claimloom.model import DIMENSIONS, FACTS, KEYED_TABLES, RAW_CLAIMS, STAGING
 from claimloom.operators import merge
 from claimloom.operators.quality import check_results, source_totals
 from claimloom.operators.scoring import scoring_inputs
+from claimloom.operators.validation import duplicate_rows
 from claimloom.sources.catalog import open_tables, output_folder
 from tests.builders import claim, delivered, stored, write_tables
 
@@ -25,6 +26,11 @@ def tables(spark, tmp_path_factory):
     return source.replacing(STAGING, staging_table(staged.values()).read(spark))
 
 
+@pytest.fixture(scope="module")
+def fact_changes(tables):
+    return merge.MergePlan.of(tables[STAGING], tables, KEYED_TABLES).changes(FACTS)
+
+
 @pytest.fixture
 def nothing_is_few(monkeypatch):
     monkeypatch.setattr(joins, "FEW_ROWS", 0)
@@ -52,3 +58,10 @@ def test_reports_and_checks_broadcast_no_table_that_grows_with_the_claims(tables
 
     for result in results:
         assert all("staged_file" in join or "date_key" in join for join in steps_of(result, "BroadcastHashJoin"))
+
+
+def test_many_corrections_and_unrepeated_lines_are_not_broadcast(tables, fact_changes, steps_of, nothing_is_few):
+    merged = merge.upsert(FACTS, tables[FACTS], fact_changes)
+
+    assert not steps_of(merged, "BroadcastHashJoin [policy_number")
+    assert not steps_of(duplicate_rows(tables[STAGING]), "Broadcast")
