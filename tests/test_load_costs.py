@@ -8,12 +8,14 @@ from claimloom.functions import joins
 from claimloom.jobs.reconcile import reconcile
 from claimloom.jobs.staging import stage, staging_table
 from claimloom.model import DIMENSIONS, FACTS, KEYED_TABLES, RAW_CLAIMS, STAGING
-from claimloom.operators import merge
+from claimloom.operators import merge, ordering
 from claimloom.operators.quality import check_results, source_totals
 from claimloom.operators.scoring import scoring_inputs
 from claimloom.operators.validation import duplicate_rows
 from claimloom.sources.catalog import open_tables, output_folder
+from claimloom.sources.literals import literal_rows
 from tests.builders import claim, delivered, stored, write_tables
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +67,20 @@ def test_many_corrections_and_unrepeated_lines_are_not_broadcast(tables, fact_ch
 
     assert not steps_of(merged, "BroadcastHashJoin [policy_number")
     assert not steps_of(duplicate_rows(tables[STAGING]), "Broadcast")
+
+
+@pytest.mark.parametrize(
+    ("more_lines", "pages", "in_place"),
+    [([], 100, True), ([], 1, False), ([64], 100, False), ([None], 100, False)],
+    ids=["sound", "too many pages", "repeated id", "null id"],
+)
+def test_lines_get_the_same_numbers_without_a_shuffle(spark, monkeypatch, steps_of, more_lines, pages, in_place):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_PAGES", pages)
+    lines = [-(2**63), *range(-70, 200), *range(4000, 9000, 7), 2**63 - 1, *more_lines]
+    records = [(line, "a") for line in lines] + [(line, "b") for line in lines[::3]]
+    rows = literal_rows(spark, reversed(records), "line_id bigint, source_file string")
+
+    numbered = ordering.numbered_in_place(rows)
+
+    assert bool(steps_of(numbered, "BroadcastHashJoin")) == in_place
+    assert rows_of(numbered) == rows_of(ordering.with_source_row_number(rows))
