@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimloom.functions import joins
+from claimloom.jobs.merging import write_changes
 from claimloom.jobs.reconcile import reconcile
 from claimloom.jobs.staging import stage, staging_table
 from claimloom.model import DIMENSIONS, FACTS, KEYED_TABLES, RAW_CLAIMS, STAGING
@@ -84,3 +85,26 @@ def test_lines_get_the_same_numbers_without_a_shuffle(spark, monkeypatch, steps_
 
     assert bool(steps_of(numbered, "BroadcastHashJoin")) == in_place
     assert rows_of(numbered) == rows_of(ordering.with_source_row_number(rows))
+
+
+@pytest.mark.parametrize(("words", "most_candidates"), [(joins.SIEVE_WORDS, 510), (1, 10_000)])
+def test_a_sieve_spares_rows_the_join_and_loses_no_partner(spark, monkeypatch, nothing_is_few, words, most_candidates):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(-5000, 5000)
+
+    candidates, keys, others = joins.sieve(rows, spark.range(-5000, 5000, 20).selectExpr("int(id) AS id"), ["id"])
+
+    assert candidates.count() <= most_candidates
+    assert candidates.join(keys, "id").count() == 500
+    assert rows_of(candidates.union(others)) == rows_of(rows)
+
+
+def test_many_corrections_give_the_same_table_as_a_few(spark, warehouse, tables, fact_changes, monkeypatch):
+    columns = ("* EXCEPT (created_at, updated_at)", "created_at = updated_at")
+    expected = rows_of(merge.upsert(FACTS, tables[FACTS], fact_changes).selectExpr(*columns))
+    monkeypatch.setattr(joins, "FEW_ROWS", 0)
+
+    merged = write_changes(warehouse.core, FACTS, warehouse.core.write(FACTS.name, tables[FACTS]), fact_changes)
+
+    assert len(expected) == 50
+    assert rows_of(merged.read(spark).selectExpr(*columns)) == expected
