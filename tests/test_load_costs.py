@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
+from functools import partial
+
 import pytest
 
 from claimloom.functions import joins
+from claimloom.jobs.load import Load, Steps
 from claimloom.jobs.merging import write_changes
 from claimloom.jobs.reconcile import reconcile
 from claimloom.jobs.staging import stage, staging_table
@@ -108,3 +113,11 @@ def test_many_corrections_give_the_same_table_as_a_few(spark, warehouse, tables,
 
     assert len(expected) == 50
     assert rows_of(merged.read(spark).selectExpr(*columns)) == expected
+
+
+def test_a_load_exports_compressed_csv_that_other_tools_read(warehouse, tables, tmp_path):
+    Load(warehouse, ["a.csv"], partial(stage, warehouse.core, tables[RAW_CLAIMS]), steps=Steps.EXPORT).run()
+
+    parts = (tmp_path / "warehouse" / "exports" / FACTS.name).rglob("*.csv.gz")
+    records = [row for part in parts for row in csv.DictReader(gzip.decompress(part.read_bytes()).decode().split("\n"))]
+    assert sorted(int(row["policy_number"]) for row in records) == list(range(21, 51))
