@@ -13,7 +13,7 @@ from claimloom.jobs.load import Load, Steps
 from claimloom.jobs.merging import write_changes
 from claimloom.jobs.reconcile import reconcile
 from claimloom.jobs.staging import stage, staging_table
-from claimloom.model import DIMENSIONS, FACTS, KEYED_TABLES, RAW_CLAIMS, STAGING
+from claimloom.model import DIMENSIONS, FACTS, KEYED_TABLES, RAW_CLAIMS, STAGING, VEHICLE
 from claimloom.operators import merge, ordering
 from claimloom.operators.quality import check_results, source_totals
 from claimloom.operators.scoring import scoring_inputs
@@ -121,3 +121,12 @@ def test_a_load_exports_compressed_csv_that_other_tools_read(warehouse, tables,
     parts = (tmp_path / "warehouse" / "exports" / FACTS.name).rglob("*.csv.gz")
     records = [row for part in parts for row in csv.DictReader(gzip.decompress(part.read_bytes()).decode().split("\n"))]
     assert sorted(int(row["policy_number"]) for row in records) == list(range(21, 51))
+
+
+def test_the_keys_of_a_large_delivery_are_checked_in_one_grouping(tables, steps_of, nothing_is_few):
+    vehicles = tables[VEHICLE].where("vehicle_key NOT IN (1, 21)").union(tables[VEHICLE].where("vehicle_key % 20 = 2"))
+
+    broken = merge.broken_keys(tables.replacing(VEHICLE, vehicles), tables[STAGING], DIMENSIONS)
+
+    assert len(steps_of(broken, "Exchange hashpartitioning(place")) == 1
+    assert rows_of(broken) == [("vehicle_key", 2)]
