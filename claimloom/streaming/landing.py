@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.functions.joins import shuffled
 from claimloom.jobs.load import Load, Steps, make_up_last_load
 from claimloom.jobs.run_log import IS_SETTLED, Run
 from claimloom.jobs.staging import Delivery, stage
@@ -100,7 +101,7 @@ def delivered_claims(warehouse: Warehouse) -> DataFrame:
         F.expr("count_if(load_action = 'updated') AS times_updated"),
     )
     facts = tables[FACTS].select(*FACTS.identifiers, "policy_number", "total_claim_amount", "fraud_reported_flag")
-    return facts.join(deliveries, "claim_key")
+    return facts.join(shuffled(deliveries), "claim_key")
 
 
 def _complete_deliveries(files: Files, landing: str) -> Landed:
