@@ -6,6 +6,7 @@ import csv
 import gzip
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimloom.functions import joins
@@ -130,3 +131,11 @@ def test_the_keys_of_a_large_delivery_are_checked_in_one_grouping(tables, steps_
 
     assert len(steps_of(broken, "Exchange hashpartitioning(place")) == 1
     assert rows_of(broken) == [("vehicle_key", 2)]
+
+
+def test_staging_and_the_star_schema_are_stored_with_zstd(warehouse, tables, tmp_path):
+    warehouse.core.write(FACTS.name, tables[FACTS])
+    warehouse.core.write_partitioned(STAGING.name, tables[STAGING])
+
+    parts = (tmp_path / "warehouse").rglob("*.parquet")
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
