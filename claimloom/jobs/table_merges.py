@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.concurrency import map_together
+from claimloom.functions.joins import shuffled
 from claimloom.jobs.merging import require_sound_keys, write_changes
 from claimloom.model import (
     CALENDAR,
@@ -95,7 +96,7 @@ def _merged(spark: SparkSession, source: Source, output: str | None, table: Keye
         return plan.changes(table).select("policy_number", *features, "load_action")
 
     actions = materialize_result(spark, merge, "load-actions")
-    merged = with_derived_columns(table, folder.read(table.name)).join(actions, "policy_number", "left")
+    merged = with_derived_columns(table, folder.read(table.name)).join(shuffled(actions), "policy_number", "left")
     return merged.fillna({"load_action": "not_in_source"}).selectExpr(
         *table.identifiers, "policy_number", *table.attributes, *DERIVED_COLUMNS.get(table, ()), *actions.columns[1:]
     )

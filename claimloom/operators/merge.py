@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.concurrency import run_together
-from claimloom.functions.joins import are_few, shuffled, sieve
+from claimloom.functions.joins import are_few, join_wide, shuffled, sieve
 from claimloom.model import CLAIM_CODEC, FACTS, FOREIGN_KEYS, TIMESTAMP_COLUMNS, KeyedTable, Table
 from claimloom.operators.ordering import with_running_totals
 from claimloom.sources.scratch import materialize
@@ -71,7 +71,8 @@ class MergePlan:
         values = delivered.selectExpr(*(name for name in delivered.columns if name in wanted))
         # The actions need the rows sorted by policy anyway, so a merge join adds no shuffle.
         identifiers = _with_new_identifiers(policies, highest, tables).hint("merge")
-        keyed = _with_fingerprints(_with_fingerprints(values, tables).join(identifiers, "policy_number"), tables)
+        texts = [name for name, sql_type in values.dtypes if sql_type == "string" and name != "source_file"]
+        keyed = _with_fingerprints(join_wide(values, identifiers, "policy_number", texts), tables)
         return cls(tables, materialize(_with_actions(keyed, tables), "merge-plan", CLAIM_CODEC))
 
     def counts(self) -> dict[str, dict[KeyedTable, ActionCounts]]:
@@ -171,14 +172,14 @@ def _fingerprint(table: KeyedTable) -> str:
 
 
 def _with_fingerprints(rows: DataFrame, tables: Sequence[KeyedTable]) -> DataFrame:
-    """Add the fingerprints that are still missing and whose attributes are at hand.
+    """Add each table's fingerprint and ``is_latest``. Hashes do not compress, so this follows the shuffle.
 
-    Dimensions get theirs before the keys are joined and the facts after. Hashing all columns in
+    The last table gets its fingerprint before the window and the others after. Hashing all columns in
     one stage would generate a method too long for the JVM to compile.
     """
-    columns = set(rows.columns)
-    due = (table for table in tables if f"{table.name}_delivered" not in columns and columns >= set(table.attributes))
-    return rows.selectExpr("*", *(f"{_fingerprint(table)} AS {table.name}_delivered" for table in due))
+    *others, last = (f"{_fingerprint(table)} AS {table.name}_delivered" for table in tables)
+    is_latest = f"lead(source_file) OVER ({_BY_FILE}) IS NULL AS is_latest"
+    return rows.selectExpr("*", last).selectExpr("*", is_latest).selectExpr("*", *others)
 
 
 def _match_stored(delivered: DataFrame, stored: Tables, tables: Sequence[KeyedTable]) -> DataFrame:
@@ -219,7 +220,9 @@ def _with_new_identifiers(policies: DataFrame, highest: Mapping[str, int], table
     if any("claim_id" in table.identifiers for table in tables):
         claim_id = f"concat('{CLAIM_ID_PREFIX}', CAST({highest['claim_id']}BD + new_claim_key AS string))"
         identifiers.append(f"IF({FACTS.name}_stored IS NULL, {claim_id}, NULL) AS claim_id")
-    return with_running_totals(policies, is_new, order_by=["first_file", "first_line"]).selectExpr(
+    lacks_key = F.expr(" OR ".join(is_new.values()))
+    numbered = with_running_totals(policies.where(lacks_key), is_new, order_by=["first_file", "first_line"])
+    return numbered.unionByName(policies.where(~lacks_key), allowMissingColumns=True).selectExpr(
         "policy_number", *identifiers, *(f"{table.name}_stored" for table in tables)
     )
 
@@ -237,7 +240,6 @@ def _with_actions(keyed: DataFrame, tables: Sequence[KeyedTable]) -> DataFrame:
     action = "CASE {0} WHEN true THEN 'updated' WHEN false THEN 'unchanged' ELSE 'inserted' END AS {0}".format
     compared = keyed.selectExpr(
         f"* EXCEPT ({', '.join(f'{table.name}_stored, {table.name}_delivered' for table in tables)})",
-        f"lead(source_file) OVER ({_BY_FILE}) IS NULL AS is_latest",
         *(f"{comparison} AS {name}" for name, comparison in differs.items()),
     )
     return compared.selectExpr(f"* EXCEPT ({', '.join(differs)})", *map(action, differs))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import gzip
+import re
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -139,3 +141,21 @@ def test_staging_and_the_star_schema_are_stored_with_zstd(warehouse, tables, tmp
 
     parts = (tmp_path / "warehouse").rglob("*.parquet")
     assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
+def test_planning_a_merge_shuffles_no_fingerprint_of_a_delivered_row(tables, monkeypatch, capsys):
+    monkeypatch.setattr(merge, "materialize", lambda rows, *_options: rows)
+
+    merge.MergePlan.of(tables[STAGING], tables, KEYED_TABLES).rows.explain("formatted")
+
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffles and not any("_delivered" in columns for columns in shuffles)
+
+
+def test_texts_that_are_shuffled_as_one_arrive_unchanged(spark):
+    # These texts are made up for the test, to look like separators and their escapes.
+    texts = [None, "", ";", "%", "%00", "%3B", "%25", "%253B;", "a;\nü"]
+    records = [(place, *pair) for place, pair in enumerate(product(texts, texts))]
+    rows = literal_rows(spark, records, "id bigint, one string, two string")
+
+    assert rows_of(joins.join_wide(rows, spark.range(len(records)), "id", ["one", "two"])) == records
